@@ -1,0 +1,27 @@
+"""DuckDB SQL that states what each query returns, written independently of the Spark code.
+
+Each ``.sql`` file is one ``SELECT`` over the tables. A ``-- uses:`` line names other files that it
+reads as if they were views; they are put in front of it as common table expressions.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+FOLDER = Path(__file__).parent
+
+
+def statements(*more_folders: Path) -> dict[str, str]:
+    """A self-contained statement for each file here and in ``more_folders``, by file name."""
+    texts = {path.stem: path.read_text("utf-8") for folder in (FOLDER, *more_folders) for path in folder.glob("*.sql")}
+
+    def in_order(name: str) -> list[str]:
+        used = [other for line in re.findall(r"(?m)^-- uses: (.*)$", texts[name]) for other in line.split(", ")]
+        return list(dict.fromkeys([*(earlier for other in used for earlier in in_order(other)), name]))
+
+    def statement(name: str) -> str:
+        views = ",\n".join(f"{view} AS (\n{texts[view]})" for view in in_order(name))
+        return f"WITH {views}\nSELECT * FROM {name}"
+
+    return {name: statement(name) for name in sorted(texts)}

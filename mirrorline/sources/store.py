@@ -1,0 +1,94 @@
+"""Parquet tables that a job changes step by step, and that survive a stop at any point.
+
+A commit writes its rows to new folders and then replaces one small index file, so it costs only as
+much as it changes and takes effect wholly or not at all. Nothing is overwritten or removed. A store
+has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from mirrorline.sources.folders import Folder
+
+_INDEX = "index.json"
+# This many parts of the same generation are merged into one, which keeps their number logarithmic.
+_MERGE_AT = 8
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table of a store. With ``keys``, a row replaces the earlier one of its key; without, rows add up."""
+
+    name: str
+    schema: str
+    keys: tuple[str, ...] = ()
+
+
+class TableStore:
+    """The tables in one folder."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
+        self._folder = Folder.at(location)
+
+    def _index(self) -> dict:
+        if not self._folder.exists(_INDEX):
+            return {"version": 0, "last_step": -1, "tables": {}}
+        return json.loads(b"".join(self._folder.read_chunks(_INDEX)))
+
+    def has_step(self, step: int) -> bool:
+        """Whether a numbered step, such as a batch of a stream, was committed already."""
+        return step <= self._index()["last_step"]
+
+    def has_table(self, table: Table) -> bool:
+        """Whether anything was ever committed to ``table``."""
+        return table.name in self._index()["tables"]
+
+    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; later commits do not change the result.
+
+        ``matching`` keeps only rows that agree with one of its rows, whose columns must be keys.
+        """
+        return self._read_parts(table, self._index()["tables"].get(table.name, []), matching).drop("_version")
+
+    def _read_parts(self, table: Table, parts: list[dict], matching: DataFrame | None = None) -> DataFrame:
+        reader = self._spark.read.schema(f"{table.schema}, _version bigint")
+        rows = reader.parquet(*(f"{self._folder.uri}/{part['folder']}" for part in parts))
+        if not parts:
+            return rows.limit(0)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+        if not table.keys or len(parts) == 1:
+            return rows
+        newest = F.max_by(F.struct(*rows.drop(*table.keys).columns), "_version").alias("newest")
+        return rows.groupBy(*table.keys).agg(newest).select(*table.keys, "newest.*").select(*rows.columns)
+
+    def _write_part(self, table: Table, rows: DataFrame, generation: int) -> dict:
+        part = f"{table.name}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._folder.uri}/{part}")
+        return {"folder": part, "generation": generation}
+
+    def commit(self, changes: Mapping[Table, DataFrame], step: int | None = None) -> None:
+        """Add rows to one or more tables at once, and note that ``step`` and all before it are done."""
+        index = self._index()
+        index["version"] += 1
+        if step is not None:
+            index["last_step"] = step
+        for table, rows in changes.items():
+            columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
+            stamped = rows.select(*columns, F.lit(index["version"]).cast("bigint").alias("_version"))
+            parts = index["tables"].setdefault(table.name, [])
+            parts.append(self._write_part(table, stamped, generation=0))
+            while len(parts) >= _MERGE_AT and parts[-_MERGE_AT]["generation"] == parts[-1]["generation"]:
+                merged = self._read_parts(table, parts[-_MERGE_AT:])
+                parts[-_MERGE_AT:] = [self._write_part(table, merged, parts[-1]["generation"] + 1)]
+        with self._folder.staging() as staging, self._folder.write_whole(_INDEX, staging) as stream:
+            stream.write(json.dumps(index, indent=1).encode())

@@ -1,0 +1,154 @@
+"""Named text files whose line order matters, written and read in parallel.
+
+A text of up to about a million lines is one file. A longer one becomes a directory of that name with
+numbered parts, which separate tasks write. Readers accept both, and cut large files into byte ranges.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from mirrorline.execution import map_rows, materialize, run_tasks, task_count
+from mirrorline.functions.text import split_lines
+from mirrorline.operators.running import BLOCK_BITS
+from mirrorline.sources.folders import RESERVED_PREFIX, Folder, list_files
+
+PART_BITS = 20
+RANGE_BYTES = 16 << 20
+
+_PART_FILE = "part-{:013d}.lines"
+_PART_PATH = r"(?s)\A(.+)/part-(-?\d+)\.lines\z"
+
+
+def text_blocks(lines: DataFrame, keys: Sequence[str], block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Join ``line_no, line`` rows into newline-terminated ``text``, one row per key and ``block``.
+
+    Line numbers are unique within a key, so a block holds at most ``2 ** block_bits`` lines.
+    """
+    ordered = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    return lines.groupBy(*keys, F.shiftright("line_no", block_bits).alias("block")).agg(
+        F.concat(F.array_join(ordered["line"], "\n"), F.lit("\n")).cast("binary").alias("text")
+    )
+
+
+def write_texts(lines: DataFrame, location: str, names: DataFrame | None = None, part_bits: int = PART_BITS) -> None:
+    """Write ``name, line_no, line`` rows as UTF-8 texts below ``location``, replacing by name.
+
+    ``names`` lists texts that must exist afterwards even if they have no lines. Nothing is replaced
+    until every part is written. A file replaces a file atomically. Where the old or the new text is
+    a directory, the old one is set aside in a reserved folder.
+    """
+    folder = Folder.at(location)
+    n_tasks = task_count(lines.sparkSession)
+    set_aside = f"{RESERVED_PREFIX}replaced-{uuid.uuid4().hex}"
+
+    with folder.staging() as staging:
+
+        def write_parts(blocks: Iterator[dict]) -> Iterator[dict]:
+            for (name, part), group in groupby(blocks, itemgetter("name", "part")):
+                with folder.write_whole(f"{staging}/texts/{name}/{_PART_FILE.format(part)}", staging) as stream:
+                    for block in group:
+                        stream.write(block["text"])
+                yield {"name": name, "part": part}
+
+        def publish(texts: Iterator[dict]) -> None:
+            for text in texts:
+                name, n_parts = text["name"], text["n_parts"]
+                staged = f"{staging}/texts/{name}" + (f"/{_PART_FILE.format(text['part'])}" if n_parts == 1 else "")
+                if n_parts and not folder.exists(staged):
+                    continue  # An earlier attempt of this task has published it.
+                if folder.is_directory(name) or (n_parts > 1 and folder.exists(name)):
+                    folder.move(name, f"{set_aside}/{name}")
+                if n_parts:
+                    folder.move(staged, name)
+                else:
+                    with folder.write_whole(name, staging):
+                        pass
+
+        by_part = lines.withColumn("part", F.shiftright("line_no", part_bits)).repartition(n_tasks, "name", "part")
+        blocks = text_blocks(by_part, ["name", "part"]).sortWithinPartitions("name", "part", "block")
+        parts = materialize(map_rows(blocks, write_parts, "name string, part bigint"))
+        if names is not None:
+            parts = parts.unionByName(names.select("name"), allowMissingColumns=True)
+        texts = parts.repartition(n_tasks, "name").groupBy("name")
+        run_tasks(texts.agg(F.count("part").alias("n_parts"), F.min("part").alias("part")), publish)
+
+
+def list_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The files of the texts below a folder: ``name, path, size`` and the ``offset`` in the text."""
+    path = F.col("path")
+    earlier_parts = Window.partitionBy("name").orderBy(F.regexp_extract(path, _PART_PATH, 2).try_cast("bigint"))
+    return (
+        list_files(spark, location)
+        .select(F.regexp_replace(path, _PART_PATH, "$1").alias("name"), path, "size")
+        .withColumn("offset", F.sum("size").over(earlier_parts) - F.col("size"))
+    )
+
+
+def _line_start(stream: pa.NativeFile, position: int) -> int:
+    """Position of the first line that starts at or after ``position``, or the end of the file."""
+    if position == 0 or position >= stream.size():
+        return min(position, stream.size())
+    stream.seek(position - 1)
+    while chunk := stream.read(4096):
+        if b"\n" in chunk:
+            return stream.tell() - len(chunk) + chunk.index(b"\n") + 1
+    return stream.size()
+
+
+def read_texts(texts: DataFrame, location: str, lone_cr: bool = False, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Read rows of :func:`list_texts` as ``name, line_no, line``.
+
+    ``line_no`` orders a text's lines and has gaps between byte ranges. A byte order mark is kept.
+    """
+    folder = Folder.at(location)
+
+    def read_ranges(ranges: Iterator[dict]) -> Iterator[dict]:
+        for piece in ranges:
+            with folder.open(piece["path"]) as stream:
+                start, end = _line_start(stream, piece["start"]), _line_start(stream, piece["start"] + range_bytes)
+                text = stream.read_at(end - start, start).decode(errors="replace")
+            if text:
+                yield {"name": piece["name"], "start": piece["offset"] + start, "text": text.removesuffix("\n")}
+
+    ranges = (
+        texts.filter(F.col("size") > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))))
+        .repartition(task_count(texts.sparkSession), "path", "start")
+    )
+    return explode_lines(map_rows(ranges, read_ranges, "name string, start bigint, text string"), lone_cr)
+
+
+def explode_lines(chunks: DataFrame, lone_cr: bool) -> DataFrame:
+    """Replace each ``text`` that begins at byte ``start`` by its ``line_no, line`` rows."""
+    carried = chunks.drop("start", "text").columns
+    lines = chunks.select(*carried, "start", F.posexplode(split_lines(F.col("text"), lone_cr)).alias("index", "line"))
+    return lines.select(*carried, (F.col("start") + F.col("index") + 1).alias("line_no"), "line")
+
+
+def describe_texts(texts: DataFrame, location: str) -> DataFrame:
+    """``name, n_lines`` and the MD5 ``digest`` of each text in :func:`list_texts`.
+
+    MD5 is sequential by definition, so one task streams each text, in constant memory.
+    """
+    folder = Folder.at(location)
+
+    def describe(files: Iterator[dict]) -> Iterator[dict]:
+        for name, parts in groupby(files, itemgetter("name")):
+            digest, n_lines = hashlib.md5(), 0
+            for part in parts:
+                for chunk in folder.read_chunks(part["path"]):
+                    digest.update(chunk)
+                    n_lines += chunk.count(b"\n")
+            yield {"name": name, "n_lines": n_lines, "digest": digest.hexdigest()}
+
+    in_order = texts.repartition(task_count(texts.sparkSession), "name").sortWithinPartitions("name", "offset")
+    return map_rows(in_order, describe, "name string, n_lines bigint, digest string")
