@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _BATCH_ROWS = 10_000
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 8 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,40 +37,62 @@ def new_location(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder.
-
-    Later actions read the stored rows, so neither a second use nor a lost executor repeats the
-    requests and file writes that produced them.
-    """
+    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def materialize_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, as Parquet: readers skip columns, and joins see the true size."""
+    """Like :func:`materialize`, as a Parquet table. Use it for the lookup side of a join.
+
+    Spark then knows the true size before it touches the other side. It broadcasts the table only if
+    that is below ``spark.sql.autoBroadcastJoinThreshold``. Otherwise it plans a plain shuffle join, in
+    which adaptive execution can split a hot key; in a join that sits directly on an aggregation it cannot.
+    """
     location = new_location(rows.sparkSession, "table")
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def unsized(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting rows before it has measured them.
+
+    It estimates a step's output from its input, so everything read from a short list of large files
+    would pass for small. An empty relation without statistics voids that estimate.
+    """
+    spark = rows.sparkSession
+    return rows.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema))
+
+
 def task_count(spark: SparkSession) -> int:
-    """Number of tasks for a step whose cost lies outside its rows, such as opening files.
+    """Number of tasks that keeps the cluster busy: its cores, or more if shuffles are set to use more."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for a step whose cost lies outside its rows, such as opening files.
 
     Adaptive execution sizes tasks by shuffled bytes and would give such a step a single task.
     """
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames that have the same columns."""
-    return reduce(DataFrame.unionByName, parts)
+    """Stack DataFrames by column name. Columns that a part lacks are null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
+def _payload_size(value: object) -> int:
+    if isinstance(value, list):
+        return sum(map(len, value))
+    return len(value) if isinstance(value, (str, bytes)) else 0
 
 
 def map_rows(rows: DataFrame, task: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
     """Stream each partition through ``task``, for steps that wait on a file or a socket per row.
 
     Rows cross in Arrow batches. Output batches are cut by bytes as well as by rows, so a task may
-    yield any number of large values. Columns that a yielded row leaves out are null.
+    yield any number of large texts or lists of texts. Columns that a yielded row leaves out are null.
     """
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
@@ -79,7 +101,7 @@ def map_rows(rows: DataFrame, task: Callable[[Iterator[dict]], Iterable[dict]],
         ready, n_bytes = [], 0
         for result in task(row for batch in batches for row in batch.to_pylist()):
             ready.append(result)
-            n_bytes += sum(len(value) for value in result.values() if isinstance(value, (str, bytes)))
+            n_bytes += sum(map(_payload_size, result.values()))
             if len(ready) >= _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(ready, arrow_schema)
                 ready, n_bytes = [], 0

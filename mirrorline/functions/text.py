@@ -14,11 +14,6 @@ def strip_space(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def drop_last(text: Column, n_characters: Column | int) -> Column:
+def drop_last(text: Column | str, n_characters: Column | int) -> Column:
     """Remove the last ``n_characters`` code points."""
     return F.left(text, F.length(text) - n_characters)
-
-
-def split_lines(text: Column, lone_cr: bool) -> Column:
-    """Split at line feeds, and with ``lone_cr`` also at carriage returns that no line feed follows."""
-    return F.split(text, r"\r\n?|\n" if lone_cr else "\n")

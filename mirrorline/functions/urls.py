@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mirrorline.functions.text import drop_last
+from mirrorline.functions.text import drop_last, strip_space
 
 # Conventions of the archive and its mirrors: the scheme left out of mirror paths, the suffix of an
 # archive, the suffix of the marker left for a consumed file, and the entries asked for per page.
@@ -18,6 +18,11 @@ PAGE_SIZE = 1000
 _FORM_TO_PATH = {"+": "%20", "*": "%2A", "%7E": "~", "%2F": "/"}
 
 
+def line_url(line: Column) -> Column:
+    """A manifest line without the white space around it. The usual line needs no search for any."""
+    return F.when(line.startswith(SCHEME) & line.endswith(ARCHIVE_SUFFIX), line).otherwise(strip_space(line))
+
+
 def mirror_path(url: Column | str) -> Column:
     """Path of a URL below the mirror folder, which makes the host the top directory."""
     return F.replace(url, F.lit(SCHEME), F.lit(""))
@@ -43,12 +48,12 @@ def paths_held_by(path: Column) -> Column:
     return F.when(is_marker(path), F.array(path, object_path(path))).otherwise(F.array(path))
 
 
-def base_name(path: Column) -> Column:
+def base_name(path: Column | str) -> Column:
     """Text after the last slash."""
     return F.substring_index(path, "/", -1)
 
 
-def parent_directory(path: Column) -> Column:
+def parent_directory(path: Column | str) -> Column:
     """Text through the last slash, empty without one."""
     return drop_last(path, F.length(base_name(path)))
 
@@ -76,7 +81,7 @@ def percent_encode(text: Column | str) -> Column:
     return encoded
 
 
-def listing_url(endpoint: Column, prefix: Column, marker: Column, page_size: int = PAGE_SIZE) -> Column:
+def listing_url(endpoint: Column | str, prefix: Column | str, marker: Column, page_size: int = PAGE_SIZE) -> Column:
     """Request for the page of ``prefix`` after ``marker``; null without an endpoint."""
     resume = F.when(marker == "", "").otherwise(F.concat(F.lit("&marker="), percent_encode(marker)))
     return F.concat(

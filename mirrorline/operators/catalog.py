@@ -7,11 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirrorline.execution import materialize
+from mirrorline.execution import materialize, materialize_table
 from mirrorline.functions.archive_keys import market_of, period_text
 from mirrorline.functions.pages import listed_size, listed_time
 from mirrorline.functions.times import DAY, SECOND, floor_div, to_micros
-from mirrorline.functions.urls import ARCHIVE_SUFFIX, base_name, object_url, parent_directory
+from mirrorline.functions.urls import base_name, object_url, parent_directory
 from mirrorline.operators.listings import parse_listings
 from mirrorline.operators.running import order_statistics
 
@@ -23,13 +23,14 @@ def archive_catalog(listing_pages: DataFrame, base_url: str) -> DataFrame:
     An archive named ``SYMBOL-TAG-<day or month>.zip`` is *dated*; for any other, ``symbol``,
     ``grain`` and ``period_start`` are null.
     """
-    archives = F.filter("objects", lambda listed: listed["Key"].endswith(ARCHIVE_SUFFIX))
     version = F.struct(listed_time(F.col("LastModified")).alias("modified_at"), listed_size(F.col("Size")).alias("size"))
     key, period = F.col("object_key"), F.col("period")
     dated = period.try_cast("date").isNotNull()
     return (
         parse_listings(listing_pages)
-        .select(F.inline(archives))
+        # For an inner inline Spark would add a test for emptiness, and parse each page again to make it.
+        .select(F.inline_outer("objects"))
+        .filter("Key IS NOT NULL")
         .select(F.col("Key").alias("object_key"), version.alias("version"))
         .groupBy(key)
         .agg(F.max("version").alias("version"))
@@ -123,7 +124,7 @@ def unusual_archive_sizes(catalog: DataFrame, factor: float = 4.0, min_archives:
     size, median = F.col("size"), F.col("median_size")
     sized = materialize(dated_archives(catalog).filter(size.isNotNull()).select("object_key", "directory", size))
     middle = {"lower": _rank_at(1, 2), "upper": lambda n: floor_div(n, 2) + 1}
-    medians = (
+    medians = materialize_table(
         order_statistics(sized, ["directory"], "size", middle)
         .filter(F.col("n_values") >= min_archives)
         .select("directory", (F.col("lower") / 2 + F.col("upper") / 2).alias("median_size"))

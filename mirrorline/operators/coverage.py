@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirrorline.execution import materialize
+from mirrorline.execution import materialize, materialize_table
 from mirrorline.functions.archive_keys import monthly_twin
+from mirrorline.functions.globs import glob_regex
 from mirrorline.functions.patterns import expand_prefix, pattern_tail
 from mirrorline.functions.text import drop_last
 from mirrorline.functions.urls import mirror_path
 from mirrorline.operators.catalog import dated_archives
 from mirrorline.operators.inventory import held_paths, not_held, with_held
-from mirrorline.operators.running import running_total
+from mirrorline.operators.running import running_totals
 from mirrorline.operators.specs import active_specs
 
 _SERIES = ["directory", "symbol"]
@@ -43,8 +44,11 @@ def _count_specs(series: DataFrame, specs: DataFrame) -> DataFrame:
             F.substr(directory, F.col("last") + F.length(symbol)).alias("tail"),
         )
     )
+    patterns = active_specs(specs).withColumns(
+        {"tail": pattern_tail("pattern"), "symbol_regex": glob_regex("symbol_glob")}
+    )
     return (
-        splits.join(active_specs(specs).withColumn("tail", pattern_tail("pattern")), ["root", "tail"])
+        splits.join(patterns, ["root", "tail"])
         .filter(expand_prefix("pattern", symbol) == directory)
         .groupBy(*_SERIES)
         .agg(F.count_if(F.rlike(symbol, "symbol_regex")).alias("n_specs"))
@@ -55,7 +59,7 @@ def missing_archives(catalog: DataFrame, specs: DataFrame, mirror_files: DataFra
     """The dated archives that some spec selects and the mirror does not hold."""
     details = ["grain", "period_start", "size"]
     missing = materialize(not_held(_archive_paths(dated_archives(catalog)), mirror_files).select("url", *_SERIES, *details))
-    wanted = _count_specs(missing.select(*_SERIES).distinct(), specs).filter(F.col("n_specs") > 0)
+    wanted = materialize_table(_count_specs(missing.select(*_SERIES).distinct(), specs).filter("n_specs > 0"))
     return missing.join(wanted, _SERIES).select("url", "symbol", *details, "n_specs")
 
 
@@ -171,24 +175,24 @@ def monthly_first_plan(catalog: DataFrame, mirror_files: DataFrame) -> DataFrame
     )
 
 
-def place_in_sequence(rows: DataFrame, weight: Column) -> DataFrame:
-    """Line up rows by a hash of their unique ``url``, adding ``total_before`` and ``group_total``.
+def line_up(rows: DataFrame, **weights: Column) -> DataFrame:
+    """Order rows by a hash of their unique ``url``, adding ``line_no`` and running totals of ``weights``.
 
     The order depends on nothing but the URLs, and it spreads every directory over the sequence.
     """
     block = F.shiftright(F.xxhash64("url"), 48)
     # The one group is keyed by a column: a constant key would be planned as a single partition.
     keyed = rows.withColumn("_all", F.col("url").isNull())
-    return running_total(keyed, ["_all"], ["url"], block, weight).drop("_all")
+    placed = running_totals(keyed, ["_all"], ["url"], block, lines=F.lit(1), **weights)
+    return placed.withColumn("line_no", F.col("lines_before") + 1).drop("_all", "lines_before", "lines_total")
 
 
 def assign_shards(archives: DataFrame, n_shards: int = 10) -> DataFrame:
-    """Split ``url, size`` rows into shards of about equal bytes: ``url, weight, shard``.
+    """Split ``url, size`` rows into shards of about equal bytes: ``url, weight, shard, line_no``.
 
     The archives are lined up and the line is cut at equal distances, so no shard exceeds its share
     by more than one archive. An archive without a size weighs one byte.
     """
     weighted = materialize(archives.select("url", F.greatest("size", F.lit(1)).alias("weight")))
-    placed = place_in_sequence(weighted, F.col("weight").cast("decimal(20, 0)"))
-    shard = F.call_function("div", F.col("total_before") * n_shards, F.col("group_total"))
-    return placed.select("url", "weight", shard.cast("int").alias("shard"))
+    placed = line_up(weighted, bytes=F.col("weight").cast("decimal(20, 0)"))
+    return placed.selectExpr("url", "weight", f"int(bytes_before * {n_shards} DIV bytes_total) AS shard", "line_no")

@@ -6,126 +6,128 @@ names the marker of the next. Only these links are shuffled, never the entries o
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorline.execution import materialize
+from mirrorline.execution import materialize, materialize_table, union_all
 
 # A prefix with more pages than this is walked by joins instead of in one row.
 SHORT_LISTING_PAGES = 2048
 
-_PAGE = ["prefix", "marker"]
+# Why a page leads to no other; null if it names one.
+_ENDING = """
+    CASE WHEN NOT readable THEN 'unreadable'
+         WHEN NOT is_truncated THEN 'complete'
+         WHEN next_cursor IS NULL THEN 'no_cursor' END
+"""
 
 
 def follow_cursors(links: DataFrame, short_listing_pages: int = SHORT_LISTING_PAGES) -> DataFrame:
-    """Find each page's place in the listing of its prefix.
+    """Walk the listing of every prefix, and return the pages reached.
 
-    ``links`` has one row per page: ``prefix, marker, readable, is_truncated, next_cursor,
-    n_entries`` and any other narrow columns. The result adds ``page_no`` and ``entries_before``,
-    both null for a page that the walk never reaches, and ``has_successor``, which tells whether the
-    page that this one asks for exists.
+    ``links`` is materialized and has a row per page, repeats allowed: ``prefix, marker, readable,
+    is_truncated, next_cursor, n_entries`` and any other narrow columns. A reached page gets its
+    ``page_no`` and ``entries_before``, and its listing's ``n_pages``, ``n_reached`` and ``state``:
+    ``complete``, ``no_cursor`` (truncated, but with no way to go on), ``missing`` (the needed page is
+    absent), ``unreadable`` or ``loop``. A prefix that lacks its first page has one row without a page.
     """
-    links = links.withColumn("next_marker", F.when(F.col("is_truncated"), F.col("next_cursor")))
-    long_listings = links.groupBy("prefix").count().filter(F.col("count") > short_listing_pages)
-    most_pages = long_listings.agg(F.max("count")).first()[0]
-    if most_pages is None:
-        return _walk_in_row(links)
+    links = links.selectExpr("*", f"{_ENDING} AS ending", "if(is_truncated, next_cursor, NULL) AS next_marker")
+    long_listings = links.groupBy("prefix").count().filter(f"count > {short_listing_pages}")
+    if long_listings.isEmpty():
+        return _walk_in_row(links).drop("ending")
+    long_listings = materialize_table(long_listings)
     short = _walk_in_row(links.join(long_listings, "prefix", "left_anti"))
-    long = _walk_by_doubling(materialize(links.join(long_listings, "prefix", "left_semi")), most_pages)
-    return short.unionByName(long)
+    long = _walk_by_doubling(links.join(long_listings, "prefix", "left_semi"))
+    return short.unionByName(long).drop("ending")
 
 
 def _walk_in_row(links: DataFrame) -> DataFrame:
-    """Walk listings of a checked, small number of pages inside one array each."""
-    pages, markers = F.col("pages"), F.col("pages.marker")
-
-    def step(trail: Column, _: Column) -> Column:
-        current = F.get(pages, (F.element_at(trail, -1) - 1).cast("int"))
-        return F.array_append(trail, F.array_position(markers, current["next_marker"]))
+    """Walk listings of a checked, small number of pages inside one array each.
 
-    def number(trail: Column) -> Column:
-        return F.transform(
+    ``trail`` holds positions in ``pages``. Taking as many steps as there are pages reaches the end, or
+    else goes around a loop, of which only the first visits are kept.
+    """
+    steps = """
+        aggregate(
             pages,
-            lambda page, index: page.withField("page_no", F.array_position(trail, index + 1).cast("int")).withField(
-                "has_successor", F.array_contains(markers, page["next_marker"]).eqNullSafe(True)
-            ),
+            array(int(array_position(pages.marker, ''))),
+            (trail, _) -> array_append(trail, get(successors, element_at(trail, -1) - 1))
         )
-
-    earlier = Window.partitionBy("prefix").orderBy(F.asc_nulls_last("page_no"))
-    entries_before = F.sum("n_entries").over(earlier) - F.col("n_entries")
+    """
     return (
         links.groupBy("prefix")
         .agg(F.collect_list(F.struct(*links.drop("prefix").columns)).alias("pages"))
-        .select("prefix", F.inline(F.aggregate(pages, F.array(F.array_position(markers, "")), step, number)))
-        .withColumn("page_no", F.when(F.col("page_no") > 0, F.col("page_no")))
-        .withColumn("entries_before", F.when(F.col("page_no").isNotNull(), entries_before))
+        .selectExpr("*", "transform(pages, page -> int(array_position(pages.marker, page.next_marker))) AS successors")
+        .selectExpr("*", f"array_distinct(filter({steps}, position -> position > 0)) AS trail")
+        .selectExpr("*", "try_element_at(trail, -1) - 1 AS last")
+        .selectExpr(
+            "prefix",
+            "size(array_distinct(pages.marker)) AS n_pages",
+            "size(trail) AS n_reached",
+            "coalesce(get(pages, last).ending, if(get(successors, last) > 0, 'loop', 'missing')) AS state",
+            "transform(trail, position -> pages[position - 1]) AS reached",
+        )
+        .selectExpr("prefix", "n_pages", "n_reached", "state", "posexplode_outer(reached) AS (index, page)")
+        .selectExpr("prefix", "page.*", "n_pages", "n_reached", "state", "index + 1 AS page_no")
+        .selectExpr("*", "sum(n_entries) OVER (PARTITION BY prefix ORDER BY page_no) - n_entries AS entries_before")
     )
 
 
-def _walk_by_doubling(links: DataFrame, most_pages: int) -> DataFrame:
-    """Walk listings of any length by pointer jumping: every pass doubles the distance covered."""
-    reached = links.filter(F.col("marker") == "").select(
-        *_PAGE, F.lit(1).alias("page_no"), F.lit(0).cast("bigint").alias("entries_before")
+def _walk_by_doubling(links: DataFrame) -> DataFrame:
+    """Walk listings of any length by pointer jumping, spread over the cluster."""
+    pages = materialize(links.dropDuplicates(["prefix", "marker"]).withColumn("id", F.monotonically_increasing_id()))
+    sizes = materialize_table(pages.groupBy("prefix").agg(F.count("*").cast("int").alias("n_pages")))
+    targets = pages.selectExpr("prefix", "marker AS next_marker", "id AS target")
+    steps = materialize(pages.join(targets, ["prefix", "next_marker"]).select("id", "target", "n_entries"))
+
+    starts = pages.filter("marker = ''").join(sizes, "prefix").select("id", "n_pages")
+    visits = _first_visits(starts, steps, most_pages=sizes.agg(F.max("n_pages")).first()[0])
+    reached = materialize(pages.join(visits, "id").join(steps.select("id", "target"), "id", "left"))
+    ends = reached.groupBy("prefix").agg(
+        F.max("page_no").alias("n_reached"),
+        F.expr("max_by(coalesce(ending, if(target IS NULL, 'missing', 'loop')), page_no) AS state"),
     )
-    jumps = links.filter(F.col("next_marker").isNotNull()).select(
-        *_PAGE, F.col("next_marker").alias("target"), F.col("n_entries").cast("bigint").alias("passed")
+    listings = materialize_table(sizes.join(ends, "prefix", "left").fillna({"n_reached": 0, "state": "missing"}))
+    return union_all([reached.drop("id", "target").join(listings, "prefix"), listings.filter("n_reached = 0")])
+
+
+def _first_visits(starts: DataFrame, steps: DataFrame, most_pages: int) -> DataFrame:
+    """``id, page_no, entries_before`` of the pages that ``steps`` lead to from ``starts``.
+
+    A route leads to a ``target``, either from the page ``origin`` or, without one, from before the first
+    page. Each pass extends every route by the one from its target, which doubles the distance covered.
+    A loop would go on for ever, so no route gets longer than its listing has pages.
+    """
+    routes = union_all(
+        [
+            steps.selectExpr("id AS origin", "target", "1L AS length", "bigint(n_entries) AS passed"),
+            starts.selectExpr("id AS target", "1L AS length", "0L AS passed", "n_pages"),
+        ]
     )
-    distance = 1
-    while distance < most_pages:
-        further = reached.join(jumps, _PAGE).select(
-            "prefix",
-            F.col("target").alias("marker"),
-            (F.col("page_no") + distance).alias("page_no"),
-            (F.col("entries_before") + F.col("passed")).alias("entries_before"),
+    for _ in range((most_pages - 1).bit_length()):
+        onward = routes.selectExpr("origin AS target", "struct(target, length, passed) AS onward")
+        longer = routes.join(onward, "target").selectExpr(
+            "origin", "onward.target", "length + onward.length AS length", "passed + onward.passed AS passed", "n_pages"
         )
-        # A loop reaches a page again and again; the first visit counts.
-        reached = materialize(
-            reached.unionByName(further)
-            .groupBy(*_PAGE)
-            .agg(F.min("page_no").alias("page_no"), F.min("entries_before").alias("entries_before"))
-        )
-        distance *= 2
-        if distance < most_pages:
-            onward = jumps.toDF("prefix", "target", "next_target", "next_passed")
-            jumps = materialize(
-                jumps.join(onward, ["prefix", "target"]).select(
-                    *_PAGE, F.col("next_target").alias("target"), (F.col("passed") + F.col("next_passed")).alias("passed")
-                )
-            )
-    successors = links.select("prefix", F.col("marker").alias("next_marker"), F.lit(True).alias("has_successor"))
+        routes = materialize(longer.filter("n_pages IS NULL OR length <= n_pages").union(routes.filter("origin IS NULL")))
     return (
-        links.join(reached, _PAGE, "left")
-        .join(successors, ["prefix", "next_marker"], "left")
-        .fillna({"has_successor": False})
+        routes.filter("origin IS NULL")
+        .groupBy(F.col("target").alias("id"))
+        .agg(F.min("length").cast("int").alias("page_no"), F.min("passed").alias("entries_before"))
     )
 
 
-def listing_states(walk: DataFrame) -> DataFrame:
-    """Tell for each prefix of a :func:`follow_cursors` result how far its listing got.
+def listing_ends(walk: DataFrame) -> DataFrame:
+    """The last row of each listing in a :func:`follow_cursors` result, made to describe the whole listing.
 
-    ``state`` is ``complete``, ``no_cursor`` (truncated, but with no way to go on), ``missing`` (the
-    needed page is absent), ``unreadable`` or ``loop``. For the last three, ``marker`` names the page
-    needed. ``last_page`` is the row of the last page reached.
+    ``n_entries`` becomes the total of the ``pages_read``. ``pages_unreached`` counts the pages never
+    visited. ``needed_marker`` names the page at which an unfinished listing would go on.
     """
-    reached = F.col("page_no").isNotNull()
-    read = reached & F.col("readable")
-    last = F.col("last_page")
-    state = (
-        F.when(last.isNull(), "missing")
-        .when(~last["readable"], "unreadable")
-        .when(~last["is_truncated"], "complete")
-        .when(last["next_marker"].isNull(), "no_cursor")
-        .when(last["has_successor"], "loop")
-        .otherwise("missing")
-    )
-    marker = F.when(last.isNull(), "").when(~last["readable"], last["marker"]).otherwise(last["next_marker"])
-    return (
-        walk.groupBy("prefix")
-        .agg(
-            F.max_by(F.struct(*walk.drop("prefix").columns), "page_no").alias("last_page"),
-            F.count_if(read).cast("int").alias("pages_read"),
-            F.count_if(~reached).cast("int").alias("pages_unreached"),
-            F.sum(F.when(read, F.col("n_entries")).otherwise(0)).alias("n_entries"),
-        )
-        .withColumns({"state": state, "marker": marker})
+    return walk.filter("page_no IS NULL OR page_no = n_reached").withColumns(
+        {
+            "n_entries": F.expr("coalesce(entries_before + n_entries, 0)"),
+            "pages_read": F.expr("n_reached - int(state = 'unreadable')"),
+            "pages_unreached": F.expr("n_pages - n_reached"),
+            "needed_marker": F.expr("CASE WHEN page_no IS NULL THEN '' WHEN readable THEN next_marker ELSE marker END"),
+        }
     )

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorline.execution import materialize
-from mirrorline.functions.text import strip_space
-from mirrorline.functions.urls import ARCHIVE_SUFFIX, SCHEME, is_safe_path, mirror_path, object_url
+from mirrorline.execution import materialize, materialize_table
+from mirrorline.functions.urls import ARCHIVE_SUFFIX, SCHEME, is_safe_path, line_url, mirror_path, object_url
 from mirrorline.operators.running import renumber
 
 DELIVERY = ["manifest", "delivered_at"]
@@ -15,18 +14,28 @@ DELIVERY = ["manifest", "delivered_at"]
 
 def url_lines(lines: DataFrame) -> DataFrame:
     """Replace each ``line`` by its stripped ``url`` and drop the blank ones. Repeats stay."""
-    return lines.withColumn("url", strip_space("line")).filter(F.col("url") != "").drop("line")
+    return lines.withColumn("url", line_url(F.col("line"))).filter("url != ''").drop("line")
 
 
 def latest_deliveries(manifest_lines: DataFrame) -> DataFrame:
-    """``manifest, delivered_at`` of each manifest's newest delivery, even if it is all blank."""
-    return manifest_lines.groupBy("manifest").agg(F.max("delivered_at").alias("delivered_at"))
+    """A stored table of ``manifest, delivered_at`` for each manifest's newest delivery, even an all-blank one."""
+    return materialize_table(manifest_lines.groupBy("manifest").agg(F.max("delivered_at").alias("delivered_at")))
+
+
+def delivered_urls(manifest_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The URL lines of the given deliveries, with any further columns that those have."""
+    return url_lines(manifest_lines).join(deliveries, DELIVERY)
 
 
 def current_urls(manifest_lines: DataFrame) -> DataFrame:
     """``manifest, line_no, url`` for the URL lines of the latest deliveries."""
-    latest = manifest_lines.join(latest_deliveries(manifest_lines), DELIVERY, "left_semi")
-    return url_lines(latest).select("manifest", "line_no", "url")
+    return delivered_urls(manifest_lines, latest_deliveries(manifest_lines)).drop("delivered_at")
+
+
+def number_deliveries(deliveries: DataFrame) -> DataFrame:
+    """A stored table of the distinct deliveries, with ``delivery_no`` counting each manifest's from 0."""
+    delivery_no = "row_number() OVER (PARTITION BY manifest ORDER BY delivered_at) - 1 AS delivery_no"
+    return materialize_table(deliveries.select(*DELIVERY).distinct().selectExpr("*", delivery_no))
 
 
 def validate_urls(urls: DataFrame, base_url: str) -> DataFrame:
@@ -75,24 +84,47 @@ def new_urls(urls: DataFrame, known: DataFrame) -> DataFrame:
     return renumber(materialize(first_lines), ["manifest"], "line_no", "url_no").select(*pair, "url_no", *others)
 
 
+def url_sightings(manifest_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """When, and in how many of the :func:`number_deliveries`, each manifest listed each URL.
+
+    Returns ``manifest, url, first_seen, last_seen, n_deliveries`` per stretch of 64 deliveries. One bit
+    per delivery lets a task fold a URL's lines before the shuffle and still count repeats once.
+    """
+    return (
+        delivered_urls(manifest_lines, deliveries)
+        .groupBy("manifest", "url", F.expr("delivery_no DIV 64 AS stretch"))
+        .agg(
+            F.min("delivered_at").alias("first_seen"),
+            F.max("delivered_at").alias("last_seen"),
+            F.expr("bigint(bit_count(bit_or(shiftleft(1L, delivery_no % 64)))) AS n_deliveries"),
+        )
+        .drop("stretch")
+    )
+
+
 def manifest_changes(manifest_lines: DataFrame) -> DataFrame:
     """The URLs ``added`` and ``removed`` by each delivery, against the manifest's previous one.
 
-    Every line votes once for its own delivery and once for the next. A URL with only one kind of
-    vote in a delivery has changed, so the lines are shuffled once and never joined to each other.
+    For each stretch of 64 deliveries, a URL's lines fold into two bit masks: the deliveries that list
+    it, and those that follow one that does. It changed where they differ, so no delivery is ever
+    joined with another.
     """
-    following = F.lead("delivered_at").over(Window.partitionBy("manifest").orderBy("delivered_at"))
-    deliveries = manifest_lines.select(*DELIVERY).distinct().withColumn("next_at", following)
-    votes = F.posexplode(F.array("delivered_at", "next_at")).alias("lag", "delivered_at")
+    deliveries = number_deliveries(manifest_lines)
+
+    def mask(number: str) -> str:
+        return f"bit_or(if({number} DIV 64 = stretch, shiftleft(1L, {number} % 64), 0))"
+
     return (
-        url_lines(manifest_lines)
-        .join(deliveries, DELIVERY)
-        .select("manifest", "url", votes)
-        .filter(F.col("delivered_at").isNotNull())
-        .groupBy(*DELIVERY, "url")
-        .agg(F.bool_or(F.col("lag") == 0).alias("listed"), F.bool_or(F.col("lag") == 1).alias("listed_before"))
-        .filter(F.col("listed") != F.col("listed_before"))
-        .select(*DELIVERY, "url", F.when(F.col("listed"), "added").otherwise("removed").alias("change"))
+        delivered_urls(manifest_lines, deliveries)
+        .selectExpr("manifest", "url", "delivery_no", "delivery_no + 1 AS next_no")
+        .selectExpr("*", "explode(sequence(delivery_no DIV 64, next_no DIV 64)) AS stretch")
+        .groupBy("manifest", "url", "stretch")
+        .agg(F.expr(f"{mask('delivery_no')} AS listed"), F.expr(f"{mask('next_no')} AS listed_before"))
+        .selectExpr("*", "explode(sequence(0, length(bin(listed | listed_before)) - 1)) AS bit")
+        .filter("getbit(listed, bit) != getbit(listed_before, bit)")
+        .selectExpr("*", "int(stretch * 64 + bit) AS delivery_no")
+        .join(deliveries, ["manifest", "delivery_no"])
+        .selectExpr(*DELIVERY, "url", "if(getbit(listed, bit) = 1, 'added', 'removed') AS change")
     )
 
 
@@ -100,7 +132,8 @@ def manifest_overlap(urls: DataFrame) -> DataFrame:
     """For every two manifests that share HTTPS URLs: their sizes, overlap and Jaccard similarity.
 
     URLs that belong to the same manifests are counted together first, so pairs arise once per
-    distinct combination of manifests and not once per URL. Each of those pairs is a result row.
+    distinct combination of manifests and not once per URL. Each of those pairs is a result row, which
+    also bounds a combination's length by the square root of the result's.
     """
     combinations = materialize(
         urls.filter(F.col("url").startswith(SCHEME))
@@ -109,27 +142,18 @@ def manifest_overlap(urls: DataFrame) -> DataFrame:
         .groupBy("manifests")
         .agg(F.count("*").alias("n_urls"))
     )
-    members = combinations.select("manifests", "n_urls", F.posexplode("manifests").alias("index", "manifest_a"))
-    sizes = members.groupBy("manifest_a").agg(F.sum("n_urls").alias("n_a"))
-    later = F.slice("manifests", F.col("index") + 2, F.size("manifests"))
+    members = combinations.selectExpr("*", "posexplode(manifests) AS (index, manifest_a)")
+    sizes = materialize_table(members.groupBy("manifest_a").agg(F.sum("n_urls").alias("n_a")))
     shared = (
-        members.select("manifest_a", "n_urls", later.alias("later"))
-        .repartition("manifest_a")
-        .select("manifest_a", F.explode("later").alias("manifest_b"), "n_urls")
+        members.selectExpr("manifest_a", "n_urls", "slice(manifests, index + 2, size(manifests)) AS later")
+        .repartition("manifest_a", "later")
+        .selectExpr("manifest_a", "n_urls", "explode(later) AS manifest_b")
         .groupBy("manifest_a", "manifest_b")
         .agg(F.sum("n_urls").alias("n_shared"))
     )
-    n_a, n_b, n_shared = F.col("n_a"), F.col("n_b"), F.col("n_shared")
     return (
         shared.join(sizes, "manifest_a")
         .join(sizes.toDF("manifest_b", "n_b"), "manifest_b")
-        .select(
-            "manifest_a",
-            "manifest_b",
-            n_a,
-            n_b,
-            n_shared,
-            (n_shared / (n_a + n_b - n_shared)).alias("jaccard"),
-            (n_shared == F.least(n_a, n_b)).alias("nested"),
-        )
+        .select("manifest_a", "manifest_b", "n_a", "n_b", "n_shared")
+        .selectExpr("*", "n_shared / (n_a + n_b - n_shared) AS jaccard", "n_shared = least(n_a, n_b) AS nested")
     )

@@ -15,6 +15,7 @@ from mirrorline.functions.urls import (
     paths_held_by,
 )
 from mirrorline.operators.deliveries import latest_deliveries, url_lines
+from mirrorline.operators.outcomes import download_failures
 
 
 def held_paths(mirror_files: DataFrame) -> DataFrame:
@@ -140,14 +141,17 @@ def directory_usage(mirror_files: DataFrame) -> DataFrame:
     )
 
 
-def inventory_changes(mirror_files: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The downloads that are news to the inventory, each with its ``action``: ``inserted`` or ``updated``."""
-    known = mirror_files.select("path", F.col("modified_at").alias("known_at"))
-    action = F.when(F.col("known_at").isNull(), "inserted").when(F.col("modified_at") > F.col("known_at"), "updated")
+def merge_downloads(mirror_files: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The inventory after downloads of distinct paths, each row ``inserted``, ``updated`` or ``kept`` by ``action``."""
+    old, new = (
+        rows.selectExpr("path", f"struct(size, modified_at) AS {name}")
+        for rows, name in ((mirror_files, "old"), (downloads, "new"))
+    )
+    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new.modified_at > old.modified_at THEN 'updated' ELSE 'kept' END"
     return (
-        downloads.join(known, "path", "left")
-        .select("path", "size", "modified_at", action.alias("action"))
-        .filter(F.col("action").isNotNull())
+        old.join(new, "path", "full")
+        .selectExpr("path", f"{action} AS action", "if(action = 'kept', old, new) AS file")
+        .select("path", "file.*", "action")
     )
 
 
@@ -156,7 +160,7 @@ def open_failures(failures: DataFrame, mirror_files: DataFrame, catalog: DataFra
     # The least such struct is the latest row that has an error, ties going to the smallest error.
     recency = F.struct((F.expr("TIMESTAMP_NTZ '1970-01-01'") - F.col("failed_at")).alias("age"), "error")
     return (
-        failures.filter(F.col("stage") == "download")
+        download_failures(failures)
         .groupBy("url")
         .agg(
             F.count_distinct("run_id").alias("n_runs"),

@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorline.execution import materialize, materialize_table
+from mirrorline.execution import materialize_table
 from mirrorline.functions.pages import bucket_endpoint, listing_document
 from mirrorline.functions.text import strip_space
 from mirrorline.functions.urls import ARCHIVE_SUFFIX, PAGE_SIZE, landing_url, listing_url
-from mirrorline.operators.cursors import follow_cursors, listing_states
+from mirrorline.operators.cursors import follow_cursors, listing_ends
 
 PAGE_KEY = ["prefix", "marker"]
 NO_ENDPOINT = "no bucket endpoint"
 
-# The states in which a listing is broken, with the error recorded for each.
-_BROKEN_STATES = {"missing": "listing page missing", "unreadable": "listing page unreadable", "loop": "cursor loop"}
+_IS_WHOLE = "state IN ('complete', 'no_cursor') AND endpoint IS NOT NULL"
+_LISTING_ERROR = f"""
+    CASE WHEN state IS NULL THEN 'directory not listed'
+         WHEN endpoint IS NULL THEN '{NO_ENDPOINT}'
+         WHEN state = 'missing' THEN 'listing page missing'
+         WHEN state = 'unreadable' THEN coalesce(error, 'listing page unreadable')
+         WHEN state = 'loop' THEN 'cursor loop' END
+"""
 
 
 def resolve_endpoints(landing_pages: DataFrame) -> DataFrame:
@@ -27,7 +34,7 @@ def resolve_endpoints(landing_pages: DataFrame) -> DataFrame:
 
 def endpoint_failures(endpoints: DataFrame) -> DataFrame:
     """Failure rows for the landing pages that name no endpoint."""
-    return endpoints.filter(F.col("endpoint").isNull()).select("url", F.lit(NO_ENDPOINT).alias("error"))
+    return endpoints.filter("endpoint IS NULL").select("url", F.lit(NO_ENDPOINT).alias("error"))
 
 
 def parse_listings(listing_pages: DataFrame, suffix: str = ARCHIVE_SUFFIX) -> DataFrame:
@@ -36,36 +43,35 @@ def parse_listings(listing_pages: DataFrame, suffix: str = ARCHIVE_SUFFIX) -> Da
     * ``readable``: the page is a well-formed listing. If not, the columns below are null.
     * ``n_prefixes``, ``n_keys``: how many directory and object elements it has.
     * ``is_truncated``, ``next_cursor``: whether more follows, and after which marker.
-    * ``objects``: ``Key``, ``LastModified`` and ``Size`` of every object, as text.
+    * ``objects``: ``Key``, ``LastModified`` and ``Size``, as text, of the keys that end in ``suffix``.
     * ``subdirectories``, ``archives``: names relative to the prefix, in document order.
     """
-    page = F.col("_page")
-    readable = page.isNotNull() & page["malformed"].isNull()
-    objects = F.coalesce(page["Contents"], F.array())
-    prefixes = F.coalesce(page["CommonPrefixes"], F.array())
-
-    def relative(value: Column) -> Column:
-        return F.substr(value, F.length("prefix") + 1)
-
-    def not_empty(names: Column) -> Column:
-        return F.filter(names, lambda name: name != "")
-
-    cursors = F.array(F.get(page["NextMarker"], 0), F.try_element_at(objects, F.lit(-1))["Key"])
-    directory_values = F.flatten(F.array_compact(prefixes["Prefix"]))
-    archive_keys = F.filter(objects["Key"], lambda key: key.endswith(suffix))
     fields = {
-        "n_prefixes": F.size(prefixes),
-        "n_keys": F.size(objects),
-        "is_truncated": F.lower(strip_space(F.get(page["IsTruncated"], 0))).eqNullSafe("true"),
-        "next_cursor": F.get(not_empty(cursors), 0),
-        "objects": objects,
-        "subdirectories": not_empty(F.transform(directory_values, lambda value: F.btrim(relative(value), F.lit("/")))),
-        "archives": not_empty(F.transform(archive_keys, relative)),
+        "n_prefixes": "coalesce(array_size(page.CommonPrefixes), 0)",
+        "n_keys": "coalesce(array_size(page.Contents), 0)",
+        "is_truncated": "lower(flag) <=> 'true'",
+        "next_cursor": "coalesce(nullif(get(page.NextMarker, 0), ''), nullif(try_element_at(page.Contents, -1).Key, ''))",
+        "objects": "filter(coalesce(page.Contents, array()), listed -> endswith(listed.Key, suffix))",
+        "subdirectories": """
+            array_remove(transform(
+                array_compact(flatten(array_compact(coalesce(page.CommonPrefixes.Prefix, array())))),
+                value -> btrim(substr(value, length(prefix) + 1), '/')
+            ), '')
+        """,
+        "archives": """
+            array_remove(transform(
+                filter(coalesce(page.Contents.Key, array()), key -> endswith(key, suffix)),
+                key -> substr(key, length(prefix) + 1)
+            ), '')
+        """,
     }
     return (
-        listing_pages.withColumn("_page", listing_document(F.col("xml")))
-        .withColumns({"readable": readable, **{name: F.when(readable, value) for name, value in fields.items()}})
-        .drop("_page")
+        listing_pages.withColumns({"page": listing_document(F.col("xml")), "suffix": F.lit(suffix)})
+        .withColumn("flag", strip_space(F.get("page.IsTruncated", 0)))
+        .selectExpr("*", "page IS NOT NULL AND page.malformed IS NULL AS readable")
+        .selectExpr(
+            *listing_pages.columns, "readable", *(f"if(readable, {value}, NULL) AS {name}" for name, value in fields.items())
+        )
     )
 
 
@@ -73,75 +79,98 @@ def page_summaries(listing_pages: DataFrame) -> DataFrame:
     """Counts and paging state of each distinct page; ``xml`` is kept only if it is unreadable."""
     return (
         parse_listings(listing_pages)
-        .withColumn("xml", F.when(~F.col("readable"), F.col("xml")))
+        .withColumn("xml", F.expr("if(readable, NULL, xml)"))
         .drop("objects", "subdirectories", "archives")
-        .dropDuplicates(PAGE_KEY)
+        .distinct()
     )
 
 
-def explode_entries(pages: DataFrame) -> DataFrame:
-    """Turn parsed pages into one row per entry: ``pos`` from 1, ``kind`` and ``name``.
-
-    A page's directories come before its files.
-    """
+def _explode_entries(pages: DataFrame) -> DataFrame:
+    """One row per entry of parsed pages, directories before files: ``pos`` from 1, ``kind`` and ``name``."""
     carried = pages.drop("subdirectories", "archives").columns
-    names = F.posexplode(F.concat("subdirectories", "archives")).alias("index", "name")
-    kind = F.when(F.col("index") < F.col("n_subdirectories"), "dir").otherwise("file")
     return (
-        pages.withColumn("n_subdirectories", F.size("subdirectories"))
-        .select(*carried, "n_subdirectories", names)
-        .select(*carried, (F.col("index") + 1).alias("pos"), kind.alias("kind"), "name")
+        pages.selectExpr("*", "size(subdirectories) AS n_subdirectories")
+        .selectExpr(*carried, "n_subdirectories", "posexplode(concat(subdirectories, archives)) AS (index, name)")
+        .selectExpr(*carried, "index + 1 AS pos", "if(index < n_subdirectories, 'dir', 'file') AS kind", "name")
     )
 
 
 def listing_entries(listing_pages: DataFrame, suffix: str = ARCHIVE_SUFFIX) -> DataFrame:
     """Subdirectories and archives of each distinct readable page: ``prefix, marker, pos, kind, name``."""
     pages = parse_listings(listing_pages, suffix).select(*PAGE_KEY, "subdirectories", "archives")
-    return explode_entries(pages.dropDuplicates(PAGE_KEY))
+    return _explode_entries(pages.dropDuplicates(PAGE_KEY))
 
 
 @dataclass(frozen=True)
 class Listings:
     """The listings of a set of directories.
 
-    ``directories`` has one row per prefix with pages: ``state``, ``pages_read``, ``marker`` and
-    ``n_entries`` of its walk, its ``endpoint`` and whether it is ``broken``. ``pages`` holds the
-    pages of the listings that are not broken, with ``page_no`` and ``entries_before``.
+    A listing is *broken* if its walk meets an absent or unreadable page or a loop, if its landing page
+    names no endpoint, or if it has no pages. It then has no entries, since a part could pass for the whole.
+
+    ``walk`` is a :func:`follow_cursors` result with each directory's ``endpoint``. ``names`` holds the
+    entries of each ``page_id``. They are joined by page, which spreads even one huge listing evenly.
     """
 
     base_url: str
-    directories: DataFrame
-    pages: DataFrame
+    page_size: int
+    walk: DataFrame
+    names: DataFrame
+
+    def _pages(self, prefixes: DataFrame | None = None) -> DataFrame:
+        places = self.walk.filter(_IS_WHOLE).select("prefix", "page_id", "page_no", "entries_before")
+        wanted = places if prefixes is None else prefixes.join(places, "prefix")
+        return self.names.hint("merge").join(wanted, "page_id").drop("page_id")
+
+    def entries(self, prefixes: DataFrame | None = None) -> DataFrame:
+        """``prefix, entry_no, page_no, kind, name`` of all listings, or joined to rows with a ``prefix``."""
+        carried = ["prefix"] if prefixes is None else prefixes.columns
+        return _explode_entries(self._pages(prefixes)).selectExpr(
+            *carried, "entries_before + pos AS entry_no", "page_no", "kind", "name"
+        )
 
-    def entries(self) -> DataFrame:
-        """Every entry of every whole listing: ``prefix, entry_no, page_no, kind, name``."""
-        entry_no = (F.col("entries_before") + F.col("pos")).alias("entry_no")
-        return explode_entries(self.pages).select("prefix", entry_no, "page_no", "kind", "name")
+    def with_sizes(self, prefixes: DataFrame) -> DataFrame:
+        """Add ``n_entries`` to rows with a ``prefix``; it is null where the listing is broken."""
+        return prefixes.join(listing_ends(self.walk.filter(_IS_WHOLE)).select("prefix", "n_entries"), "prefix", "left")
+
+    @cached_property
+    def children(self) -> DataFrame:
+        """A stored table with the full ``child`` prefix of each ``prefix``'s subdirectories."""
+        names = self._pages().selectExpr("prefix", "explode(subdirectories) AS name")
+        return materialize_table(names.selectExpr("prefix", "prefix || name || '/' AS child"))
+
+    @cached_property
+    def distinct_counts(self) -> DataFrame:
+        """A stored table of ``prefix, n_dirs, n_archives``: the distinct names in each listing that is not broken."""
+        names = self.entries().select("prefix", "kind", "name").distinct()
+        counts = names.groupBy("prefix").agg(
+            F.expr("count_if(kind = 'dir') AS n_dirs"), F.expr("count_if(kind = 'file') AS n_archives")
+        )
+        whole = listing_ends(self.walk.filter(_IS_WHOLE)).select("prefix")
+        return materialize_table(whole.join(counts, "prefix", "left").fillna(0))
 
-    def describe(self, prefixes: DataFrame) -> DataFrame:
-        """Add ``broken`` and ``n_entries`` to rows with a ``prefix``; one without pages is broken."""
-        whole = self.directories.filter(~F.col("broken")).select("prefix", "n_entries")
-        return prefixes.join(whole, "prefix", "left").withColumn("broken", F.col("n_entries").isNull())
+    def _stops(self) -> DataFrame:
+        request = listing_url("endpoint", "prefix", F.col("needed_marker"), self.page_size)
+        return listing_ends(self.walk).withColumn("url", request)
 
     def failures(self, prefixes: DataFrame | None = None) -> DataFrame:
         """``url, attempts, error`` of the request at which each broken listing stopped.
 
         With ``prefixes``, exactly those are judged, including any that were never listed.
         """
-        judged = self.directories
+        judged = self._stops()
         if prefixes is not None:
             judged = prefixes.select("prefix").distinct().join(judged, "prefix", "left")
-        return judged.filter(~F.col("broken").eqNullSafe(False)).select(
-            F.coalesce("request_url", landing_url(self.base_url, "prefix")).alias("url"),
-            "attempts",
-            F.coalesce("error", F.lit("directory not listed")).alias("error"),
-        )
+        return judged.select(
+            F.coalesce("url", landing_url(self.base_url, "prefix")).alias("url"),
+            F.expr("if(state = 'unreadable' AND endpoint IS NOT NULL, attempts, NULL) AS attempts"),
+            F.expr(f"{_LISTING_ERROR} AS error"),
+        ).filter("error IS NOT NULL")
 
     def resume_requests(self) -> DataFrame:
         """The request with which each listing goes on that lacks a page or could not read one."""
-        return self.directories.filter(F.col("state").isin("missing", "unreadable")).select(
-            "prefix", F.col("state").alias("reason"), "pages_read", "marker", F.col("request_url").alias("url")
-        )
+        unfinished = self._stops().filter("state IN ('missing', 'unreadable')")
+        return unfinished.selectExpr("prefix", "state AS reason", "pages_read", "needed_marker AS marker", "url")
 
 
 def list_prefixes(
@@ -151,49 +180,21 @@ def list_prefixes(
     suffix: str = ARCHIVE_SUFFIX,
     page_size: int = PAGE_SIZE,
 ) -> Listings:
-    """Assemble the listing of every prefix in a crawl, parsing each page once.
-
-    A listing is broken if its walk meets an absent or unreadable page or a loop, or if its landing
-    page names no endpoint. A broken listing has no entries, since a part could pass for the whole.
-    """
-    n_entries = F.when(F.col("readable"), F.size("subdirectories") + F.size("archives")).otherwise(0)
-    link = [*PAGE_KEY, "readable", "is_truncated", "next_cursor", "n_entries", "attempts", "error"]
+    """Assemble the listing of every prefix in a crawl, parsing each page once."""
+    link = [*PAGE_KEY, "readable", "is_truncated", "next_cursor", "attempts", "error"]
     parsed = materialize_table(
-        parse_listings(listing_pages, suffix)
-        .withColumn("n_entries", n_entries)
-        .select(*link, "subdirectories", "archives")
-        .dropDuplicates(PAGE_KEY)
-    )
-    walk = materialize(follow_cursors(parsed.select(*link)))
-    directories = materialize(_judge(listing_states(walk), resolve_endpoints(landing_pages), base_url, page_size))
-    places = (
-        walk.filter(F.col("page_no").isNotNull())
-        .join(directories.filter("broken"), "prefix", "left_anti")
-        .select(*PAGE_KEY, "page_no", "entries_before")
-    )
-    pages = parsed.select(*PAGE_KEY, "subdirectories", "archives").join(places, PAGE_KEY).drop("marker")
-    return Listings(base_url, directories, pages)
-
-
-def _judge(states: DataFrame, endpoints: DataFrame, base_url: str, page_size: int) -> DataFrame:
-    error = F.when(F.col("endpoint").isNull(), NO_ENDPOINT)
-    unanswered = F.col("state") == "unreadable"
-    error = error.when(unanswered & F.col("last_page.error").isNotNull(), F.col("last_page.error"))
-    for state, message in _BROKEN_STATES.items():
-        error = error.when(F.col("state") == state, message)
-    return (
-        states.withColumn("url", landing_url(base_url, "prefix"))
-        .join(endpoints.select("url", "endpoint"), "url", "left")
-        .select(
-            "prefix",
-            "state",
-            "pages_read",
-            "marker",
-            "n_entries",
-            "endpoint",
-            error.isNotNull().alias("broken"),
-            listing_url(F.col("endpoint"), F.col("prefix"), F.col("marker"), page_size).alias("request_url"),
-            F.when(unanswered & F.col("endpoint").isNotNull(), F.col("last_page.attempts")).alias("attempts"),
-            error.alias("error"),
+        parse_listings(listing_pages, suffix).selectExpr(
+            *link,
+            "monotonically_increasing_id() AS page_id",
+            "subdirectories",
+            "archives",
+            "if(readable, size(subdirectories) + size(archives), 0) AS n_entries",
         )
     )
+    walk = (
+        follow_cursors(parsed.drop("subdirectories", "archives"))
+        .withColumn("url", landing_url(base_url, "prefix"))
+        .join(resolve_endpoints(landing_pages).select("url", "endpoint"), "url", "left")
+        .drop("url")
+    )
+    return Listings(base_url, page_size, materialize_table(walk), parsed.select("page_id", "subdirectories", "archives"))

@@ -1,4 +1,7 @@
-"""Summaries of a sync. An outcome row is ``url, path, status, attempts, size, digest, error``."""
+"""Summaries of a sync.
+
+An outcome row is ``url, status, attempts, size, digest, error``. Only a URL that was not held has one.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +11,25 @@ from pyspark.sql import functions as F
 SKIPPED, DOWNLOADED, FAILED = "skipped", "downloaded", "failed"
 UNSAFE_PATH = "unsafe path"
 
-STATUS_COUNTS = ["n_urls", "n_skipped", "n_downloaded", "n_failed"]
+# The stages in which a failure is recorded.
+LISTING, DOWNLOAD = "listing", "download"
+
+SYNC_TOTALS = ["n_urls", "n_skipped", "n_downloaded", "n_failed", "bytes_downloaded"]
+
+
+def with_outcomes(urls: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add its outcome to each ``url`` row. A URL that has none was skipped, without any attempt."""
+    return urls.join(outcomes, "url", "left").fillna({"status": SKIPPED, "attempts": 0})
+
+
+def failed_urls(outcomes: DataFrame) -> DataFrame:
+    """``url, attempts, error`` of the outcomes that are failures."""
+    return outcomes.filter(F.col("status") == FAILED).select("url", "attempts", "error")
 
 
 def failed_lines(urls: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """``manifest, url, attempts, error`` for each URL that failed, once per manifest that lists it."""
-    failed = outcomes.filter(F.col("status") == FAILED).select("url", "attempts", "error")
-    return urls.select("manifest", "url").join(failed, "url").distinct()
+    """``url, manifest, attempts, error`` for each URL that failed, once per manifest that lists it."""
+    return urls.select("manifest", "url").join(failed_urls(outcomes), "url").distinct()
 
 
 def manifest_status(manifests: DataFrame, urls: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -22,30 +37,26 @@ def manifest_status(manifests: DataFrame, urls: DataFrame, outcomes: DataFrame)
 
     Counts include repeated lines, bytes do not. A manifest without URLs is complete.
     """
-    status, n_lines = F.col("status"), F.col("n_lines")
     totals = (
-        urls.groupBy("manifest", "url")
-        .agg(F.count("*").alias("n_lines"))
-        .join(outcomes, "url")
+        with_outcomes(urls.select("manifest", "url"), outcomes)
+        .groupBy("manifest", "status", "size", F.expr("if(size > 0, url, NULL)"))
+        .count()
         .groupBy("manifest")
         .agg(
-            F.sum(n_lines).alias("n_urls"),
-            *(F.sum(F.when(status == name, n_lines)).alias(f"n_{name}") for name in (SKIPPED, DOWNLOADED, FAILED)),
+            F.sum("count").alias("n_urls"),
+            *(F.expr(f"sum(count) FILTER (WHERE status = '{name}') AS n_{name}") for name in (SKIPPED, DOWNLOADED, FAILED)),
             F.sum("size").alias("bytes_downloaded"),
         )
     )
-    return (
-        manifests.join(totals, "manifest", "left")
-        .fillna(0, [*STATUS_COUNTS, "bytes_downloaded"])
-        .withColumn("complete", F.col("n_failed") == 0)
-    )
+    return manifests.join(totals, "manifest", "left").fillna(0, SYNC_TOTALS).selectExpr("*", "n_failed = 0 AS complete")
+
+
+def download_failures(failures: DataFrame) -> DataFrame:
+    """The rows of a failure table that come from downloads."""
+    return failures.filter(F.col("stage") == DOWNLOAD)
 
 
 def with_retired(status: DataFrame, failures: DataFrame) -> DataFrame:
     """Add ``retired``: the manifest is complete, and no download failure was ever recorded for it."""
-    blocked = failures.filter(F.col("stage") == "download").select("manifest", F.lit(True).alias("blocked")).distinct()
-    return (
-        status.join(blocked, "manifest", "left")
-        .withColumn("retired", F.col("complete") & F.col("blocked").isNull())
-        .drop("blocked")
-    )
+    blocked = download_failures(failures).selectExpr("manifest", "true AS blocked").distinct()
+    return status.join(blocked, "manifest", "left").selectExpr(*status.columns, "complete AND blocked IS NULL AS retired")

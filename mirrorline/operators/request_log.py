@@ -23,7 +23,7 @@ from mirrorline.functions.times import (
     to_micros,
 )
 from mirrorline.functions.urls import mirror_path, url_host
-from mirrorline.operators.running import running_max, running_total
+from mirrorline.operators.running import running_max, running_totals
 
 TOO_MANY_REQUESTS = 429
 
@@ -137,9 +137,9 @@ def peak_concurrency(requests: DataFrame, limit: int = 10) -> DataFrame:
         .agg(F.sum(1 - F.col("is_end")).alias("n_started"), F.sum(1 - 2 * F.col("is_end")).alias("change"))
     )
     instant = F.col("instant")
-    load = F.col("total_before") + F.col("change")
+    load = F.col("load_before") + F.col("change")
     return (
-        running_total(instants, ["host"], ["instant"], floor_div(instant, MINUTE), F.col("change"))
+        running_totals(instants, ["host"], ["instant"], floor_div(instant, MINUTE), load="change")
         .filter(F.col("n_started") > 0)
         .groupBy("host", from_micros(floor_div(instant, HOUR) * HOUR).alias("hour_start"))
         .agg(

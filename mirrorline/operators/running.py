@@ -14,44 +14,47 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 16
+_BLOCK_BITS = 16
 
 
 def block_of(number: Column | str) -> Column:
     """Block of an integer: each block spans 65,536 consecutive values."""
-    return F.shiftright(number, BLOCK_BITS)
+    return F.shiftright(number, _BLOCK_BITS)
 
 
 def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, weight: Column
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **weights: Column | str
 ) -> DataFrame:
-    """Add ``total_before``, the weight of a group's earlier rows, and the whole ``group_total``.
+    """For each named weight add ``<name>_before``, its sum over the group's earlier rows, and ``<name>_total``.
 
-    Rows are ordered by ``block``, then by ``order``.
+    Rows are ordered by ``block``, then by ``order``. A null weight counts as 0.
     """
     blocked = rows.withColumn("_block", block)
     block_keys = [*keys, "_block"]
+    group, earlier_blocks = Window.partitionBy(*keys), _earlier(keys, ["_block"])
+    earlier_rows = _earlier(block_keys, order)
+
+    def total(weight: Column | str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(weight).over(window), F.lit(0))
+
     carried = (
         blocked.groupBy(*block_keys)
-        .agg(F.sum(weight).alias("_weight"))
+        .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
         .select(
             *block_keys,
-            F.sum("_weight").over(_earlier(keys, ["_block"])).alias("_carried"),
-            F.sum("_weight").over(Window.partitionBy(*keys)).alias("group_total"),
+            *(total(name, earlier_blocks).alias(f"{name}_before") for name in weights),
+            *(total(name, group).alias(f"{name}_total") for name in weights),
         )
     )
-    in_block = F.sum(weight).over(_earlier(block_keys, order))
-    total_before = F.coalesce("_carried", F.lit(0)) + F.coalesce(in_block, F.lit(0))
-    return blocked.join(carried, block_keys).withColumn("total_before", total_before).drop("_block", "_carried")
+    before = {f"{name}_before": F.col(f"{name}_before") + total(weights[name], earlier_rows) for name in weights}
+    return blocked.join(carried, block_keys).withColumns(before).drop("_block")
 
 
-def running_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column
-) -> DataFrame:
+def running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column) -> DataFrame:
     """Add ``max_before``, the greatest non-null ``value`` among a group's earlier rows."""
     blocked = rows.withColumn("_block", block)
     block_keys = [*keys, "_block"]
@@ -59,7 +62,7 @@ def running_max(
         blocked.groupBy(*block_keys)
         .agg(F.max(value).alias("_max"))
         .select(*block_keys, F.max("_max").over(_earlier(keys, ["_block"])).alias("_carried"))
-        .filter(F.col("_carried").isNotNull())
+        .filter("_carried IS NOT NULL")
     )
     max_before = F.greatest("_carried", F.max(value).over(_earlier(block_keys, order)))
     return blocked.join(carried, block_keys, "left").withColumn("max_before", max_before).drop("_block", "_carried")
@@ -67,8 +70,8 @@ def running_max(
 
 def renumber(rows: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame:
     """Count each group's rows from 1 as ``name``, by a ``position`` that is unique but has gaps."""
-    counted = running_total(rows, keys, [position], block_of(position), F.lit(1))
-    return counted.withColumn(name, F.col("total_before") + 1).drop("total_before", "group_total")
+    counted = running_totals(rows, keys, [position], block_of(position), n=F.lit(1))
+    return counted.selectExpr(*rows.columns, f"n_before + 1 AS {name}")
 
 
 def order_statistics(
@@ -79,10 +82,8 @@ def order_statistics(
     ``ranks`` maps each output column to a function from the group's size to a rank, counted from 1
     in ascending order. Equal values are counted before anything is sorted.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    ranked = running_total(histogram, keys, [value], block_of(value), F.col("_n"))
-    picks = [
-        F.max(F.when(F.col("total_before") < rank(F.col("group_total")), F.col(value))).alias(name)
-        for name, rank in ranks.items()
-    ]
-    return ranked.groupBy(*keys).agg(F.sum("_n").alias("n_values"), *picks)
+    histogram = rows.groupBy(*keys, value).count()
+    ranked = running_totals(histogram, keys, [value], block_of(value), n="count")
+    n_before, n_total = F.col("n_before"), F.col("n_total")
+    picks = [F.max(F.when(n_before < rank(n_total), F.col(value))).alias(name) for name, rank in ranks.items()]
+    return ranked.groupBy(*keys).agg(F.sum("count").alias("n_values"), *picks)

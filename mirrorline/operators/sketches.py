@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from mirrorline.functions.urls import MARKER_SUFFIX, url_host
 
-# A block of the held filter is one Spark bitmap. With these figures about one missing path in a
-# thousand passes for held.
-_BLOCK_BITS = 32_768
-_BITS_PER_FILE = 16
-_PROBES = 8
+# A block of the held filter has four 64-bit words, and a path sets two bits in each. With 16 files to a
+# block, about three missing paths in a thousand pass for held.
+_WORDS = ["word_0", "word_1", "word_2", "word_3"]
+_FILES_PER_BLOCK = 16
 
 
 def approx_distinct_urls(urls: DataFrame, sketch_bits: int = 13) -> DataFrame:
@@ -51,48 +50,42 @@ def approx_latency_quantiles(requests: DataFrame, accuracy: int = 2_000) -> Data
     )
 
 
-def _block(path: Column, n_blocks: int) -> Column:
+def _block(n_blocks: int) -> str:
     # A file and its markers fall into the same block, so a lookup needs one join.
-    return F.pmod(F.xxhash64(F.substring_index(path, MARKER_SUFFIX, 1)), F.lit(n_blocks))
+    bare_path = f"regexp_replace(path, r'(?:\\Q{MARKER_SUFFIX}\\E)+\\z', '')"
+    return f"pmod(xxhash64(if(endswith(path, '{MARKER_SUFFIX}'), {bare_path}, path), 'block'), {n_blocks}L) AS block"
 
 
-def _bits(path: Column) -> list[Column]:
-    return [F.pmod(F.xxhash64(F.xxhash64(path), F.lit(probe)), F.lit(_BLOCK_BITS)) for probe in range(_PROBES)]
+def _masks(path: str) -> list[str]:
+    """The bits of each word that stand for a path. Each bit is chosen by six bits of the path's hash."""
+    bits = [f"shiftleft(1L, int(shiftright(xxhash64({path}), {6 * index}) & 63))" for index in range(2 * len(_WORDS))]
+    return [f"({first} | {second})" for first, second in zip(bits[::2], bits[1::2])]
 
 
 def build_held_filter(mirror_files: DataFrame) -> DataFrame:
-    """A Bloom filter of the mirror's paths, two bytes per file: ``n_blocks, block, bitmap``.
+    """A blocked Bloom filter of the mirror's paths, of about 2.5 bytes per file.
 
-    The filter is a table of 4 KB blocks, so it is built and probed by shuffles at any size.
+    The filter is a table with one row per block, so it is built and probed by shuffles at any size.
     """
-    n_blocks = max(1, math.ceil(mirror_files.count() * _BITS_PER_FILE / _BLOCK_BITS))
-    path = F.col("path")
+    n_blocks = max(1, math.ceil(mirror_files.count() / _FILES_PER_BLOCK))
     return (
-        mirror_files.select(_block(path, n_blocks).alias("block"), F.array(*_bits(path)).cast("array<smallint>").alias("bits"))
-        # Shuffling bit numbers is cheaper than shuffling a nearly empty bitmap per task and block.
-        .repartition("block")
-        .select("block", F.explode("bits").alias("bit"))
+        mirror_files.selectExpr("path", _block(n_blocks))
         .groupBy("block")
-        .agg(F.bitmap_construct_agg(F.col("bit").cast("bigint")).alias("bitmap"))
-        .select(F.lit(n_blocks).cast("bigint").alias("n_blocks"), "block", "bitmap")
+        .agg(*(F.expr(f"bit_or({mask}) AS {word}") for word, mask in zip(_WORDS, _masks("path"))))
+        .selectExpr(f"{n_blocks}L AS n_blocks", "*")
     )
 
 
 def with_maybe_held(rows: DataFrame, held_filter: DataFrame) -> DataFrame:
     """Add ``maybe_held`` for each row's ``path``. False means that the mirror surely lacks it."""
-    n_blocks = held_filter.agg(F.max("n_blocks")).first()[0] or 1
+    any_block = held_filter.select("n_blocks").first()
 
-    def contains(path: Column) -> Column:
-        found = F.col("bitmap").isNotNull()
-        for bit in _bits(path):
-            byte = F.conv(F.hex(F.substr("bitmap", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
-            found &= F.bit_get(byte, (bit % 8).cast("int")) == 1
-        return found
+    def contains(path: str) -> str:
+        return " AND ".join(f"(~{word} & {mask}) = 0" for word, mask in zip(_WORDS, _masks(path)))
 
-    path = F.col("path")
-    maybe_held = contains(path) | contains(F.concat(path, F.lit(MARKER_SUFFIX)))
+    marker = f"path || '{MARKER_SUFFIX}'"
     return (
-        rows.withColumn("block", _block(path, n_blocks))
+        rows.selectExpr("*", _block(any_block.n_blocks if any_block else 1))
         .join(held_filter, "block", "left")
-        .select(*rows.columns, maybe_held.alias("maybe_held"))
+        .selectExpr(*rows.columns, f"coalesce({contains('path')} OR {contains(marker)}, false) AS maybe_held")
     )

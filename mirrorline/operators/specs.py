@@ -5,49 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorline.functions.globs import glob_regex
 from mirrorline.functions.patterns import PLACEHOLDER, manifest_name, root_prefix
 
+_DEFECT = f"""
+    CASE WHEN coalesce(pattern, '') = '' THEN 'no_pattern'
+         WHEN coalesce(symbol_glob, '') = '' THEN 'no_glob'
+         WHEN NOT contains(pattern, '{PLACEHOLDER}') THEN 'no_placeholder'
+         WHEN NOT endswith(pattern, '/') THEN 'no_slash' END
+"""
 
-def _checked(specs: DataFrame) -> DataFrame:
-    pattern, glob = F.col("pattern"), F.col("symbol_glob")
-    defect = (
-        F.when(pattern.isNull() | (pattern == ""), "no_pattern")
-        .when(glob.isNull() | (glob == ""), "no_glob")
-        .when(~pattern.contains(PLACEHOLDER), "no_placeholder")
-        .when(~pattern.endswith("/"), "no_slash")
-    )
-    valid = F.col("defect").isNull()
-    return specs.withColumn("defect", defect).withColumns(
-        {"manifest": F.when(valid, manifest_name(pattern, glob)), "root": F.when(valid, root_prefix(pattern))}
+
+def invalid_specs(specs: DataFrame) -> DataFrame:
+    """The specs that cannot be run, each with its ``defect``."""
+    return specs.selectExpr("*", f"{_DEFECT} AS defect").filter("defect IS NOT NULL")
+
+
+def _valid_specs(specs: DataFrame) -> DataFrame:
+    return specs.filter(f"{_DEFECT} IS NULL").withColumns(
+        {"manifest": manifest_name("pattern", "symbol_glob"), "root": root_prefix("pattern")}
     )
 
 
-def validate_specs(specs: DataFrame) -> DataFrame:
-    """Give every spec a ``status``, and the valid ones their ``manifest`` name and ``root`` prefix.
+def active_specs(specs: DataFrame) -> DataFrame:
+    """The specs to run: ``manifest, spec_id, pattern, symbol_glob, root``.
 
-    An invalid spec is ``no_pattern``, ``no_glob``, ``no_placeholder`` or ``no_slash``. Of the valid
-    specs that would write the same manifest, the last is ``active`` and the others ``superseded``.
+    Of the valid specs that would write the same manifest, only the last is run.
     """
-    checked = _checked(specs)
-    last = checked.groupBy("manifest").agg(F.max("spec_id").alias("spec_id")).select("spec_id", F.lit(True).alias("last"))
-    status = F.coalesce("defect", F.when(F.col("last"), "active").otherwise("superseded"))
-    return checked.join(last, "spec_id", "left").select("spec_id", status.alias("status"), "manifest", "root")
-
+    last = F.expr("max(struct(spec_id, pattern, symbol_glob, root)) AS last")
+    return _valid_specs(specs).groupBy("manifest").agg(last).select("manifest", "last.*")
 
-def invalid_specs(specs: DataFrame) -> DataFrame:
-    """The specs that cannot be run, each with its ``defect``."""
-    return _checked(specs).filter(F.col("defect").isNotNull()).drop("manifest", "root")
 
+def validate_specs(specs: DataFrame) -> DataFrame:
+    """Give every spec a ``status``, and the valid ones their ``manifest`` name and ``root`` prefix.
 
-def active_specs(specs: DataFrame) -> DataFrame:
-    """The specs to run: ``spec_id, manifest, pattern, root`` and the glob as ``symbol_regex``."""
-    return (
-        _checked(specs)
-        .filter(F.col("defect").isNull())
-        .groupBy("manifest")
-        .agg(F.max(F.struct("spec_id", "pattern", "root", "symbol_glob")).alias("spec"))
-        .select(
-            "spec.spec_id", "manifest", "spec.pattern", "spec.root", glob_regex("spec.symbol_glob").alias("symbol_regex")
-        )
+    A valid spec is ``active`` or ``superseded``. An invalid one is ``no_pattern``, ``no_glob``,
+    ``no_placeholder`` or ``no_slash``.
+    """
+    active = active_specs(specs).selectExpr("spec_id", "'active' AS status")
+    valid = _valid_specs(specs).join(active, "spec_id", "left").fillna({"status": "superseded"})
+    return valid.select("spec_id", "status", "manifest", "root").unionByName(
+        invalid_specs(specs).selectExpr("spec_id", "defect AS status"), allowMissingColumns=True
     )

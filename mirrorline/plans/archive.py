@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from mirrorline.functions.patterns import manifest_file_name
 from mirrorline.operators.discovery import Site
-from mirrorline.operators.outcomes import STATUS_COUNTS
+from mirrorline.operators.outcomes import SYNC_TOTALS
 from mirrorline.plans.discover import discover_to_bundle
 from mirrorline.plans.sync import sync_bundles
-from mirrorline.sources.bundles import bundle_location
+from mirrorline.sources.bundles import Bundles, bundle_location
 from mirrorline.sources.hosts import DOWNLOAD_POLICY, HTTP, FetchPolicy, Host
 from mirrorline.sources.mirror import Mirror
 from mirrorline.sources.run_log import RunLog
@@ -35,12 +35,16 @@ def mirror_archive(
     recorded under the same run.
     """
     found = discover_to_bundle(specs, site, run_date, bundles_location, log)
-    status = sync_bundles(specs.sparkSession, bundle_location(bundles_location, run_date), mirror, log, host, policy)
-    aborted = F.col("aborted")
-    state = F.when(aborted, "aborted").when(F.col("complete"), "complete").otherwise("incomplete")
-    numbers = [F.coalesce(F.when(~aborted, F.col(name)), F.lit(0)).alias(name) for name in (*STATUS_COUNTS, "bytes_downloaded")]
+    bundle = Bundles.from_files(specs.sparkSession, bundle_location(bundles_location, run_date))
+    status = sync_bundles(bundle, mirror, log, host, policy).withColumnRenamed("manifest", "member")
     return (
-        found.summary.select("spec_id", "manifest", aborted, manifest_file_name("manifest").alias("member"))
-        .join(status.withColumnRenamed("manifest", "member"), "member", "left")
-        .select("spec_id", "manifest", state.alias("state"), *numbers)
+        found.summary()
+        .select("spec_id", "manifest", "aborted", manifest_file_name("manifest").alias("member"))
+        .join(status, "member", "left")
+        .selectExpr(
+            "spec_id",
+            "manifest",
+            "CASE WHEN aborted THEN 'aborted' WHEN complete THEN 'complete' ELSE 'incomplete' END AS state",
+            *(f"if(aborted, 0, {name}) AS {name}" for name in SYNC_TOTALS),
+        )
     )

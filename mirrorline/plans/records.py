@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorline.execution import materialize
 from mirrorline.operators.catalog import archive_catalog
-from mirrorline.operators.deliveries import DELIVERY, latest_deliveries, url_lines
-from mirrorline.operators.inventory import inventory_changes
+from mirrorline.operators.deliveries import DELIVERY, latest_deliveries, number_deliveries, url_sightings
+from mirrorline.operators.inventory import merge_downloads
 from mirrorline.operators.request_log import latest_downloads
+from mirrorline.sources.batch_table import BatchTable
 from mirrorline.sources.folders import Folder
-from mirrorline.sources.store import Table, TableStore
 from mirrorline.sources.tables import SCHEMAS
 
 
@@ -25,76 +24,67 @@ def write_catalog(listing_pages: DataFrame, base_url: str, location: str) -> Dat
 class UrlRegistry:
     """Every URL that each manifest ever listed.
 
-    The registry remembers which deliveries it has merged, in the same commit as their URLs. Loads may
-    therefore come in any order, overlap, or be repeated after a stop.
+    A load counts only once the list of merged deliveries is written, which happens after its URLs. Loads
+    may therefore come in any order, overlap, or be repeated after a stop.
     """
 
-    _DELIVERIES = Table("deliveries", "manifest string, delivered_at timestamp_ntz")
-    _URLS = Table(
-        "urls",
-        "manifest string, url string, first_seen timestamp_ntz, last_seen timestamp_ntz, n_deliveries bigint",
-        keys=("manifest", "url"),
-    )
-
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._store = TableStore(spark, location)
+        self._deliveries = BatchTable(spark, f"{location}/deliveries", "manifest string, delivered_at timestamp_ntz")
+        self._urls = BatchTable(
+            spark,
+            f"{location}/urls",
+            "manifest string, url string, first_seen timestamp_ntz, last_seen timestamp_ntz, n_deliveries bigint",
+        )
+
+    def _next_load(self) -> int:
+        return self._deliveries.last_batch() + 1
 
     def merge(self, manifest_lines: DataFrame) -> None:
-        """Merge a load of whole deliveries. Only the rows that it touches are written."""
-        merged = self._store.read(self._DELIVERIES)
-        deliveries = materialize(manifest_lines.select(*DELIVERY).distinct().join(merged, DELIVERY, "left_anti"))
+        """Merge a load of whole deliveries. These list most known URLs again, so the table is written anew."""
+        load = self._next_load()
+        arrived = manifest_lines.select(*DELIVERY).distinct()
+        # Unlike an anti join, this is not pushed below the distinct, where it would shuffle every line.
+        deliveries = number_deliveries(arrived.exceptAll(self._deliveries.read()))
         if deliveries.isEmpty():
             return
-        keys = list(self._URLS.keys)
-        known = self._store.read(self._URLS).toDF(*keys, "known_first", "known_last", "known_count")
-        changed = (
-            url_lines(manifest_lines.join(deliveries, DELIVERY, "left_semi"))
-            .groupBy(*keys)
+        merged = (
+            url_sightings(manifest_lines, deliveries)
+            .unionByName(self._urls.read(before=load))
+            .groupBy("manifest", "url")
             .agg(
-                F.min("delivered_at").alias("first"),
-                F.max("delivered_at").alias("last"),
-                F.count_distinct("delivered_at").alias("count"),
-            )
-            .join(known, keys, "left")
-            .select(
-                *keys,
-                F.least("first", "known_first").alias("first_seen"),
-                F.greatest("last", "known_last").alias("last_seen"),
-                (F.col("count") + F.coalesce("known_count", F.lit(0))).alias("n_deliveries"),
+                F.min("first_seen").alias("first_seen"),
+                F.max("last_seen").alias("last_seen"),
+                F.sum("n_deliveries").alias("n_deliveries"),
             )
         )
-        self._store.commit({self._URLS: changed, self._DELIVERIES: deliveries})
+        self._urls.replace(merged, load)
+        self._deliveries.add(deliveries, load)
 
     def read(self) -> DataFrame:
         """The registry, with ``is_current`` telling whether the manifest's latest delivery lists the URL."""
-        latest = latest_deliveries(self._store.read(self._DELIVERIES))
-        return (
-            self._store.read(self._URLS)
-            .join(latest, "manifest")
-            .withColumn("is_current", F.col("last_seen") == F.col("delivered_at"))
-            .drop("delivered_at")
-        )
+        urls = self._urls.read(before=self._next_load())
+        latest = latest_deliveries(self._deliveries.read())
+        return urls.join(latest, "manifest").selectExpr(*urls.columns, "last_seen = delivered_at AS is_current")
 
 
 class StoredInventory:
     """The mirror's files as a table that follows the request log, so the folder is scanned only once."""
 
-    _FILES = Table("files", SCHEMAS["mirror_files"], keys=("path",))
-
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._store = TableStore(spark, location)
+        self._files = BatchTable(spark, location, f"{SCHEMAS['mirror_files']}, action string")
+
+    def _replace(self, rows: DataFrame) -> None:
+        self._files.replace(rows, self._files.last_batch() + 1)
 
     def load(self, mirror_files: DataFrame) -> None:
-        """Take in the result of a scan."""
-        self._store.commit({self._FILES: mirror_files})
+        """Start afresh from the result of a scan."""
+        self._replace(mirror_files.withColumn("action", F.lit("inserted")))
 
     def merge(self, fetch_log: DataFrame) -> DataFrame:
-        """Apply the logged downloads that are newer than the inventory, and return those changes."""
-        changes = materialize(inventory_changes(self.read(), latest_downloads(fetch_log)))
-        if not changes.isEmpty():
-            self._store.commit({self._FILES: changes})
-        return changes
+        """Apply the logged downloads that are news, and return every row with the ``action`` taken on it."""
+        self._replace(merge_downloads(self.read(), latest_downloads(fetch_log)))
+        return self._files.read()
 
     def read(self) -> DataFrame:
         """``path, size, modified_at`` of every file."""
-        return self._store.read(self._FILES)
+        return self._files.read().drop("action")

@@ -12,7 +12,7 @@ from mirrorline.queries.recording import ARCHIVE_URL, Recording
 def archive_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the table of all listed archives, with their size, time, symbol and period."""
     recording = Recording(spark, tables_dir)
-    return write_catalog(recording["listing_pages"], ARCHIVE_URL, recording.new_folder("catalog"))
+    return write_catalog(recording.listing_pages(), ARCHIVE_URL, recording.new_folder("catalog"))
 
 
 def calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

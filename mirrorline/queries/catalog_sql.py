@@ -9,14 +9,17 @@ WITH listed AS (
            try_cast(regexp_extract(element, '<Size>(\d+)<', 1) AS BIGINT) AS size,
            try_cast(regexp_extract(element, '<LastModified>([\d-]+T[\d:.]+)Z<', 1) AS TIMESTAMP) AS modified_at
     FROM (SELECT unnest(regexp_extract_all(xml, '(?s)<Contents>.*?</Contents>')) AS element FROM ({PAGES}))
+),
+newest AS (
+    SELECT *, regexp_extract(
+        object_key, '(?:^|/)([^/-]+)-[^/-]+-(\d{{4}}-\d\d)(-\d\d)?\.zip$', ['symbol', 'month', 'day']
+    ) AS parts
+    FROM listed
     WHERE ends_with(object_key, '.zip')
     QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY modified_at DESC NULLS LAST, size DESC NULLS LAST) = 1
 ),
 named AS (
-    SELECT *, regexp_extract(object_key, '(?:^|/)([^/-]+)-[^/-]+-(\d{{4}}-\d\d)(-\d\d)?\.zip$', ['symbol', 'month', 'day'])
-                  AS parts,
-           try_cast(parts['month'] || if(parts['day'] = '', '-01', parts['day']) AS DATE) AS period_start
-    FROM listed
+    SELECT *, try_cast(parts['month'] || if(parts['day'] = '', '-01', parts['day']) AS DATE) AS period_start FROM newest
 )
 SELECT object_key, 'https://archive.example/' || object_key AS url,
        regexp_extract(object_key, '(?s).*/') AS directory,

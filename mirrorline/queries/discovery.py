@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from mirrorline.execution import materialize
 from mirrorline.operators import discovery, listings, specs
 from mirrorline.operators.bundles import member_report
-from mirrorline.operators.deliveries import current_urls, latest_deliveries
+from mirrorline.operators.deliveries import delivered_urls, latest_deliveries
+from mirrorline.operators.outcomes import LISTING
 from mirrorline.plans import discover
 from mirrorline.queries.recording import CRAWL_DATE, Recording
 from mirrorline.sources.bundles import Bundles
 from mirrorline.sources.manifests import write_manifests
-from mirrorline.sources.run_log import LISTING
 
 
 def validate_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def resolve_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and paging state of each listing page. Unreadable pages are quarantined with their text."""
     recording = Recording(spark, tables_dir)
-    pages = materialize(listings.page_summaries(recording["listing_pages"].select("prefix", "marker", "xml", "error")))
+    pages = materialize(listings.page_summaries(recording.listing_pages().select("prefix", "marker", "xml", "error")))
     unreadable = pages.filter(~F.col("readable")).select("prefix", "marker", "xml", "error")
     recording.new_log("parse").quarantine("pages", unreadable)
     return pages.drop("xml", "error")
@@ -40,7 +40,7 @@ def parse_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The subdirectories and archives on each page, in order."""
-    return listings.listing_entries(Recording(spark, tables_dir)["listing_pages"])
+    return listings.listing_entries(Recording(spark, tables_dir).listing_pages())
 
 
 def list_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,19 +59,19 @@ def resume_listing_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def select_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The symbols that each spec's glob picks, and the directory of each."""
     recording = Recording(spark, tables_dir)
-    return discovery.select_symbols(specs.active_specs(recording["specs"]), recording.site().listings)
+    return discovery.select_symbols(specs.active_specs(recording["specs"]), recording.site().listings).drop("manifest")
 
 
 def discovery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per spec: symbols listed and matched, listings broken, URLs found, and whether it was aborted."""
     recording = Recording(spark, tables_dir)
-    return discovery.discover(recording["specs"], recording.site()).summary.drop("root")
+    return discovery.discover(recording["specs"], recording.site()).summary()
 
 
 def crawl_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every directory below the specs' roots, to find branches that the patterns miss."""
     recording = Recording(spark, tables_dir)
-    return discovery.crawl_tree(specs.active_specs(recording["specs"]), recording.site().listings)
+    return discovery.crawl_tree(specs.active_specs(recording["specs"]), recording.site())
 
 
 def discover_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,14 +86,15 @@ def discover_and_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     recording = Recording(spark, tables_dir)
     folder, log = recording.new_folder("bundles"), recording.new_log("discover")
     discover.discover_to_bundle(recording["specs"], recording.site(), CRAWL_DATE, folder, log)
-    return member_report(Bundles.from_files(spark, folder).members())
+    return member_report(Bundles.from_files(spark, folder).members(measure=True))
 
 
 def refresh_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Discover into a folder of the latest deliveries, and tell which were replaced, kept or added."""
     recording = Recording(spark, tables_dir)
     folder, lines = recording.new_folder("manifests"), recording["manifest_lines"]
-    write_manifests(current_urls(lines), folder, latest_deliveries(lines))
+    latest = latest_deliveries(lines)
+    write_manifests(delivered_urls(lines, latest), folder, latest)
     return discover.refresh_manifests(recording["specs"], recording.site(), folder, recording.new_log("discover"))
 
 

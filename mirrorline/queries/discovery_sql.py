@@ -123,8 +123,8 @@ counted AS (
 SELECT spec_id, manifest, n_symbols,
        if(n_symbols IS NULL, NULL, matched) AS n_matched,
        if(n_symbols IS NULL, NULL, broken) AS n_broken,
-       if(n_broken = 0, urls, NULL) AS n_urls,
-       n_urls IS NULL AS aborted
+       if(n_symbols IS NULL OR broken > 0, NULL, urls) AS n_urls,
+       n_symbols IS NULL OR broken > 0 AS aborted
 FROM counted
 """
 

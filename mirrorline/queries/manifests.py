@@ -24,12 +24,12 @@ def bundle_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = recording.new_folder("bundles")
     for load in _twice_a_day(recording["manifest_lines"]):
         bundle_deliveries(load, folder)
-    return bundles.member_report(Bundles.from_files(spark, folder).members())
+    return bundles.member_report(Bundles.from_files(spark, folder).members(measure=True))
 
 
 def audit_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which bundles are intact, and which still hold a current manifest."""
-    return bundles.audit_bundles(Bundles.from_table(Recording(spark, tables_dir)["bundles"]).members())
+    return bundles.audit_bundles(Bundles.from_table(Recording(spark, tables_dir)["bundles"]).members(measure=True))
 
 
 def validate_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,9 +44,8 @@ def dedupe_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the latest deliveries so that each URL stands once among them."""
     recording = Recording(spark, tables_dir)
     lines = recording["manifest_lines"]
-    return write_without_repeats(
-        deliveries.current_urls(lines), deliveries.latest_deliveries(lines), recording.new_folder("manifests")
-    )
+    latest = deliveries.latest_deliveries(lines)
+    return write_without_repeats(deliveries.delivered_urls(lines, latest), latest, recording.new_folder("manifests"))
 
 
 def manifest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mirrorline.execution import new_location
+from mirrorline.execution import new_location, task_count
 from mirrorline.operators.catalog import archive_catalog
 from mirrorline.operators.request_log import distinct_requests
-from mirrorline.sources.hosts import DOWNLOAD_POLICY, FetchPolicy, RecordedHost
+from mirrorline.sources.hosts import FetchPolicy, RecordedHost
 from mirrorline.sources.mirror import Mirror
 from mirrorline.sources.run_log import RunLog
 from mirrorline.sources.sites import RecordedSite
-from mirrorline.sources.tables import read_table
+from mirrorline.sources.tables import read_listing_pages, read_table
 
 # The archive that the tables record, and the day of their crawl.
 ARCHIVE_URL = "https://archive.example"
@@ -31,13 +31,17 @@ class Recording:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def listing_pages(self) -> DataFrame:
+        """The pages of the crawl, partitioned for parsing."""
+        return read_listing_pages(self.spark, self.tables_dir)
+
     def site(self) -> RecordedSite:
         """The archive's directories as the crawl saw them."""
-        return RecordedSite(ARCHIVE_URL, self["landing_pages"], self["listing_pages"])
+        return RecordedSite(ARCHIVE_URL, self["landing_pages"], self.listing_pages())
 
     def catalog(self) -> DataFrame:
         """The catalog of all listed archives."""
-        return archive_catalog(self["listing_pages"], ARCHIVE_URL)
+        return archive_catalog(self.listing_pages(), ARCHIVE_URL)
 
     def requests(self) -> DataFrame:
         """The request log without its repeated rows."""
@@ -48,9 +52,8 @@ class Recording:
         return RecordedHost(self["remote_objects"], self["remote_faults"])
 
     def policy(self) -> FetchPolicy:
-        """The usual attempts without waits. A replay burdens no server, so its limit grows with the cluster."""
-        slots = max(DOWNLOAD_POLICY.max_concurrency, self.spark.sparkContext.defaultParallelism)
-        return FetchPolicy(max_concurrency=slots, backoff_seconds=0, wave_size=None)
+        """The usual attempts without waits. A replay burdens no server, so its limit follows the cluster."""
+        return FetchPolicy(max_concurrency=task_count(self.spark), backoff_seconds=0, wave_length=None)
 
     def new_folder(self, purpose: str) -> str:
         """An unused output folder."""

@@ -6,22 +6,30 @@ import hashlib
 import math
 import time
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorline.execution import map_rows, materialize, new_location, union_all
+from mirrorline.execution import map_rows, materialize_table, new_location
 from mirrorline.sources.hosts import DOWNLOAD_POLICY, HTTP, FetchError, FetchPolicy, Get, Host
 
+_QUEUED_PER_THREAD = 500
 
-def fetch_with_retries(get: Get, request: dict, policy: FetchPolicy, consume: Callable[[Iterator[bytes]], dict]) -> dict:
+
+def fetch_with_retries(
+    get: Get, request: dict, policy: FetchPolicy, consume: Callable[[Iterator[bytes]], dict]
+) -> dict:
     """Try a request until ``consume`` has read a whole body, or the attempts are used up.
 
     Returns the number of ``attempts`` made, with what ``consume`` returned or the last ``error``.
+    ``consume`` is not called for an attempt that fails before its body begins.
     """
     for made, number in enumerate(policy.attempt_numbers, start=1):
         try:
-            return {"attempts": made, **consume(get(request, number))}
+            chunks = get(request, number)
+            return {"attempts": made, **consume(chain([next(chunks, b"")], chunks))}
         except FetchError as failure:
             error = str(failure)
         if made < policy.attempts and policy.backoff_seconds:
@@ -40,39 +48,45 @@ def measure(chunks: Iterator[bytes], write: Callable[[bytes], object] | None = N
     return {"size": size, "digest": digest.hexdigest()}
 
 
-def _waves(requests: DataFrame, wave_size: int | None) -> list[DataFrame]:
-    if wave_size is None:
+def _waves(requests: DataFrame, policy: FetchPolicy) -> Iterable[DataFrame]:
+    if policy.wave_length is None:
         return [requests]
-    requests = materialize(requests)
-    n_waves = math.ceil(requests.count() / wave_size)
+    n_waves = math.ceil(requests.count() / (policy.wave_length * policy.max_concurrency))
     if n_waves <= 1:
         return [requests]
     location = new_location(requests.sparkSession, "waves")
     numbered = requests.withColumn("wave", F.pmod(F.xxhash64("url"), F.lit(n_waves)))
     numbered.repartition("wave").write.partitionBy("wave").parquet(location)
     stored = requests.sparkSession.read.schema(numbered.schema).parquet(location)
-    return [stored.filter(F.col("wave") == wave).drop("wave") for wave in range(n_waves)]
+    return (stored.filter(F.col("wave") == wave).drop("wave") for wave in range(n_waves))
 
 
 def run_requests(
     requests: DataFrame, host: Host, policy: FetchPolicy, handle: Callable[[Get, dict], Iterable[dict]], schema: str
 ) -> DataFrame:
-    """Call ``handle`` for every row of ``requests``, now, and return the stored results.
+    """Call ``handle`` for every ``url`` row of the materialized ``requests``, now, and store the results.
 
-    Each of ``max_concurrency`` tasks has one connection and one request in flight, which makes the
-    limit hold across the cluster without any coordination. Leave speculative execution off.
+    The number of tasks and threads is what keeps the policy's limit across the cluster, without any
+    coordination, so leave speculative execution off. Neither a second use of the results nor a later
+    loss of an executor repeats a request.
     """
-    connect = host.connect
+    connect, n_threads = host.connect, policy.threads_per_task
 
     def task(rows: Iterator[dict]) -> Iterator[dict]:
         with connect(policy) as get:
             for request in rows:
                 yield from handle(get, request)
 
-    return union_all(
-        materialize(map_rows(wave.repartition(policy.max_concurrency, "url"), task, schema))
-        for wave in _waves(host.prepare(requests, policy), policy.wave_size)
-    )
+    def threaded_task(rows: Iterator[dict]) -> Iterator[dict]:
+        with connect(policy) as get, ThreadPoolExecutor(n_threads) as threads:
+            while queued := list(islice(rows, n_threads * _QUEUED_PER_THREAD)):
+                yield from chain.from_iterable(threads.map(lambda request: list(handle(get, request)), queued))
+
+    location = new_location(requests.sparkSession, "responses")
+    for wave in _waves(requests, policy):
+        slots = host.prepare(wave, policy).repartition(policy.max_concurrency // n_threads, "url")
+        map_rows(slots, task if n_threads == 1 else threaded_task, schema).write.parquet(location, mode="append")
+    return requests.sparkSession.read.schema(schema).parquet(location)
 
 
 def fetch_urls(
@@ -90,5 +104,6 @@ def fetch_urls(
     def handle(get: Get, request: dict) -> Iterator[dict]:
         yield {"url": request["url"], **fetch_with_retries(get, request, policy, keep if keep_content else measure)}
 
-    schema = "url string, attempts int, size bigint, digest string, error string" + ", content binary" * keep_content
-    return run_requests(urls.select("url").distinct(), host, policy, handle, schema)
+    schema = "url string, attempts int, size bigint, digest string, error string"
+    requests = materialize_table(urls.select("url").distinct())
+    return run_requests(requests, host, policy, handle, f"{schema}, content binary" if keep_content else schema)

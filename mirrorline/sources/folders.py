@@ -16,18 +16,19 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorline.execution import map_rows, materialize, task_count, union_all
+from mirrorline.execution import map_rows, materialize, spread, union_all, unsized
 
 # Folders with this prefix hold the library's own working files and are never listed.
 RESERVED_PREFIX = ".mirrorline-"
 CHUNK_BYTES = 1 << 20
-ENTRIES_PER_TASK = 5_000
+ENTRIES_PER_WALK = 5_000
 
 
 @dataclass(frozen=True)
@@ -70,10 +71,11 @@ class Folder:
 
     def children(self, path: str = "") -> Iterator[tuple[str, fs.FileInfo | None]]:
         """The entries of a directory, with their details where listing provides them for free."""
-        if isinstance(self.filesystem, fs.LocalFileSystem):
-            found = ((entry.name, None) for entry in os.scandir(self._full(path)))
+        directory = self._full(path)
+        if self.filesystem.type_name == "local":
+            found = ((entry.name, None) for entry in os.scandir(directory))
         else:
-            found = ((info.base_name, info) for info in self.filesystem.get_file_info(fs.FileSelector(self._full(path))))
+            found = ((info.base_name, info) for info in self.filesystem.get_file_info(fs.FileSelector(directory)))
         return ((posixpath.join(path, name), info) for name, info in found if not name.startswith(RESERVED_PREFIX))
 
     def open(self, path: str) -> pa.NativeFile:
@@ -86,10 +88,14 @@ class Folder:
             while chunk := stream.read(min(CHUNK_BYTES, stream.size())):
                 yield chunk
 
-    def make_directory(self, path: str) -> None:
-        """Create a directory and its parents, unless it exists."""
+    def create(self, path: str) -> pa.NativeFile:
+        """Open a new file for writing. Its bytes are stored unchanged, whatever its suffix."""
+        return self.filesystem.open_output_stream(self._full(path), compression=None)
+
+    def make_directory(self, path: str = "", parents: bool = True) -> None:
+        """Create a directory, unless it exists."""
         if not self.is_directory(path):
-            self.filesystem.create_dir(self._full(path))
+            self.filesystem.create_dir(self._full(path), recursive=parents)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or directory, creating the target's parents. A file replaces a file."""
@@ -101,54 +107,71 @@ class Folder:
         for child, _ in list(self.children(source)):
             self.move(child, posixpath.join(target, posixpath.basename(child)))
 
-    @contextmanager
-    def staging(self) -> Iterator[str]:
-        """Make a private directory for unfinished files, and remove it when the block ends."""
-        name = f"{RESERVED_PREFIX}staging-{uuid.uuid4().hex}"
-        self.make_directory(name)
-        try:
-            yield name
-        finally:
-            # Tasks of a cancelled job may still be writing for a moment.
-            for pause in (0, 0.1, 1, 5):
-                time.sleep(pause)
-                with suppress(OSError):
-                    self.filesystem.delete_dir(self._full(name))
-                if not self.exists(name):
-                    break
+
+class Staging:
+    """A job's private directory for unfinished files. A ``with`` block makes it and removes it again."""
+
+    def __init__(self, folder: Folder) -> None:
+        self.folder = folder
+        self.path = f"{RESERVED_PREFIX}staging-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> Staging:
+        self.folder.make_directory(self.path)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        # Tasks of a cancelled job may still be writing for a moment.
+        for pause in (0, 0.1, 1, 5):
+            time.sleep(pause)
+            with suppress(OSError):
+                self.folder.filesystem.delete_dir(f"{self.folder.base}/{self.path}")
+            if not self.folder.exists(self.path):
+                return
+
+    @cached_property
+    def _task_directory(self) -> str:
+        # Every task gets its own copy of this object, so tasks do not contend for one directory.
+        directory = f"{self.path}/{uuid.uuid4().hex}"
+        self.folder.make_directory(directory, parents=False)
+        return directory
+
+    def new_file(self) -> str:
+        """An unused path for an unfinished file."""
+        return f"{self._task_directory}/{uuid.uuid4().hex}"
 
     @contextmanager
-    def write_whole(self, path: str, staging: str) -> Iterator[pa.NativeFile]:
+    def write_whole(self, path: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears at ``path`` only once it is complete."""
-        unfinished = f"{staging}/{uuid.uuid4().hex}"
+        unfinished = self.new_file()
         try:
-            with self.filesystem.open_output_stream(self._full(unfinished), compression=None) as stream:
+            with self.folder.create(unfinished) as stream:
                 yield stream
-            self.move(unfinished, path)
+            self.folder.move(unfinished, path)
         except BaseException:
             with suppress(OSError):
-                self.filesystem.delete_file(self._full(unfinished))
+                self.folder.filesystem.delete_file(f"{self.folder.base}/{unfinished}")
             raise
 
 
-def list_files(spark: SparkSession, location: str, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
-    """Every file below a folder, listed by executors: ``path, size, modified_at``.
+def list_files(
+    spark: SparkSession, location: str, below: str = "", entries_per_walk: int = ENTRIES_PER_WALK
+) -> DataFrame:
+    """Every file in a folder, or only those at or ``below`` one path in it: ``path, size, modified_at``.
 
-    A task walks depth first until it has looked at ``entries_per_task`` entries. It then hands back
-    the names it has not looked at, and the next pass spreads them over the cluster. A deep or a very
-    wide directory therefore never stays with one task.
+    Executors do the listing. A walk goes depth first until it has met ``entries_per_walk`` entries. It
+    then hands back the names it has not looked at, and the next pass spreads them over the cluster. A
+    deep or a very wide directory therefore never stays with one task.
     """
     folder = Folder.at(location)
 
     def walk(starts: Iterator[dict]) -> Iterator[dict]:
-        allowance = entries_per_task
         for start in starts:
-            stack = [(start["path"], None)]
+            stack, allowance = [(start["path"], None)], entries_per_walk
             while stack:
                 path, info = stack.pop()
                 info = info or folder.info(path)
                 if info.is_file:
-                    yield {"path": path, "size": info.size, "modified_at": info.mtime}
+                    yield {"path": path, "size": info.size, "modified_at": info.mtime_ns // 1000}
                 elif info.type == fs.FileType.Directory:
                     for child, details in folder.children(path):
                         allowance -= 1
@@ -157,13 +180,10 @@ def list_files(spark: SparkSession, location: str, entries_per_task: int = ENTRI
                         else:
                             yield {"path": child}
 
-    # Spark has no size estimate for this seed, so it never takes what is read from the files for
-    # small enough to broadcast before it has measured it.
-    unvisited = spark.createDataFrame([("",)], "path string").coalesce(1)
-    passes = []
+    unvisited, passes = spark.range(1, numPartitions=1).select(F.lit(below).alias("path")), []
     while True:
         passes.append(materialize(map_rows(unvisited, walk, "path string, size bigint, modified_at timestamp_ntz")))
-        unvisited = passes[-1].filter(F.col("size").isNull()).select("path")
+        unvisited = passes[-1].filter("size IS NULL").select("path")
         if unvisited.isEmpty():
-            return union_all(passes).filter(F.col("size").isNotNull())
-        unvisited = unvisited.repartition(task_count(spark), "path")
+            return unsized(union_all(passes).filter("size IS NOT NULL"))
+        unvisited = spread(unvisited, "path")

@@ -11,7 +11,7 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorline.execution import materialize
+from mirrorline.execution import materialize_table
 from mirrorline.sources.folders import CHUNK_BYTES
 
 # Makes one attempt, given the request's row and the attempt's number. Yields the body in chunks.
@@ -26,24 +26,29 @@ class FetchError(Exception):
 class FetchPolicy:
     """How hard a host may be asked.
 
-    At most ``max_concurrency`` requests are in flight across the whole cluster. A URL gets
-    ``attempts`` tries, numbered from ``first_attempt``, with waits that double from
+    At most ``max_concurrency`` requests are in flight across the whole cluster. Each takes a task of
+    its own, unless ``threads_per_task`` lets a cluster with few cores run several in one.
+
+    A URL gets ``attempts`` tries, numbered from ``first_attempt``, with waits that double from
     ``backoff_seconds``. An attempt fails after ``silence_seconds`` without data, or when it has taken
-    ``deadline_seconds`` in all. Results are stored after every ``wave_size`` URLs, which bounds what a
-    lost executor has to request again; ``None`` runs everything as one wave.
+    ``deadline_seconds`` in all.
+
+    Results are stored after every ``wave_length`` URLs per request slot, which bounds what a lost
+    executor has to request again; ``None`` runs everything as one wave.
     """
 
     max_concurrency: int = 10
+    threads_per_task: int = 1
     attempts: int = 3
+    first_attempt: int = 1
     backoff_seconds: float = 1.0
     silence_seconds: float = 60.0
     deadline_seconds: float | None = None
-    wave_size: int | None = 50_000
-    first_attempt: int = 1
+    wave_length: int | None = 5_000
 
     def __post_init__(self) -> None:
-        if self.max_concurrency < 1 or self.attempts < 1:
-            raise ValueError("max_concurrency and attempts must be at least 1.")
+        if self.attempts < 1 or not 1 <= self.threads_per_task <= self.max_concurrency:
+            raise ValueError("A policy needs attempts >= 1 and max_concurrency >= threads_per_task >= 1.")
 
     @property
     def attempt_numbers(self) -> range:
@@ -118,7 +123,7 @@ HTTP = HttpHost()
 
 
 def _replay(request: dict, attempt: int) -> Iterator[bytes]:
-    fault = request[f"fault_{attempt}"]
+    fault = dict(request["faults"] or ()).get(attempt)
     if fault is not None:
         raise FetchError(fault)
     if request["content"] is None:
@@ -139,17 +144,22 @@ class RecordedHost:
 
     def limited_to(self, urls: DataFrame) -> RecordedHost:
         """Cut out the responses for these URLs, so that later requests do not scan the whole tables."""
-        return RecordedHost(*(materialize(table.join(urls, "url", "left_semi")) for table in (self.objects, self.faults)))
+        objects, faults = (table.join(urls, "url", "left_semi") for table in (self.objects, self.faults))
+        return RecordedHost(materialize_table(objects), materialize_table(faults))
 
     def prepare(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
-        """Join each request with its body and with the faults of the attempts that it may make."""
-        attempt, numbers = F.col("attempt"), policy.attempt_numbers
+        """Join each request with its body and with the faults of the attempts that it may make.
+
+        Bodies that nobody asks for are dropped where they are read if the requests are few enough to broadcast.
+        """
+        numbers = policy.attempt_numbers
         faults = (
-            self.faults.filter(attempt.between(numbers[0], numbers[-1]))
+            self.faults.filter(f"attempt BETWEEN {numbers[0]} AND {numbers[-1]}")
             .groupBy("url")
-            .agg(*(F.max(F.when(attempt == number, F.col("error"))).alias(f"fault_{number}") for number in numbers))
+            .agg(F.expr("map_from_entries(collect_list(struct(attempt, error))) AS faults"))
         )
-        return requests.join(faults, "url", "left").join(self.objects.select("url", "content"), "url", "left")
+        bodies = self.objects.select("url", "content").join(requests, "url", "left_semi")
+        return requests.join(faults.hint("merge"), "url", "left").join(bodies.hint("merge"), "url", "left")
 
     @staticmethod
     def connect(policy: FetchPolicy) -> AbstractContextManager[Get]:

@@ -6,24 +6,29 @@ import errno
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorline.execution import map_rows, task_count
-from mirrorline.functions.urls import MARKER_SUFFIX, is_safe_path
-from mirrorline.operators.inventory import with_held
+from mirrorline.execution import map_rows, spread
+from mirrorline.functions.urls import MARKER_SUFFIX, is_safe_path, mirror_path
+from mirrorline.operators.inventory import held_paths
 from mirrorline.operators.outcomes import DOWNLOADED, FAILED, UNSAFE_PATH
 from mirrorline.sources.fetching import fetch_with_retries, measure, run_requests
-from mirrorline.sources.folders import Folder, list_files
+from mirrorline.sources.folders import Folder, Staging, list_files
 from mirrorline.sources.hosts import DOWNLOAD_POLICY, HTTP, FetchPolicy, Get, Host
 
-OUTCOME_SCHEMA = "url string, path string, status string, attempts int, size bigint, digest string, error string"
+OUTCOME_SCHEMA = "url string, status string, attempts int, size bigint, digest string, error string"
 
 # Errors that concern one path alone. Any other, such as a full disk, fails the job.
 _UNUSABLE_PATH = {errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST}
 
 
+def _with_safe_path(urls: DataFrame) -> DataFrame:
+    """``url`` and its mirror ``path``, which is null if it would lead out of the mirror."""
+    path = mirror_path("url")
+    return urls.select("url", F.when(is_safe_path(path), path).alias("path"))
+
+
 @dataclass(frozen=True)
 class Mirror:
     """A mirror folder.
@@ -40,54 +45,61 @@ class Mirror:
         """A fresh inventory of the folder: ``path, size, modified_at``."""
         return list_files(spark, self.location)
 
-    def file_size(self, path: Column) -> Column:
-        """Length of the file at ``path``, looked up by executors; null if there is none."""
-        folder = Folder.at(self.location)
-
-        @F.arrow_udf("bigint")
-        def look_up(paths: pa.Array) -> pa.Array:
-            return pa.array([folder.info(path).size if path else None for path in paths.to_pylist()], pa.int64())
+    def missing(self, urls: DataFrame) -> DataFrame:
+        """The distinct ``url`` values that are not held. An unsafe path is never held.
 
-        return look_up.asNondeterministic()(F.when(is_safe_path(path), path))
+        Executors look up the paths that the inventory does not settle, so the cost follows the URLs
+        and not the size of the mirror. Store the result before downloading, which would change it.
+        """
+        folder = Folder.at(self.location)
 
-    def with_held(self, rows: DataFrame) -> DataFrame:
-        """Add ``held`` to rows with a ``path``.
+        def absent(rows: Iterator[dict]) -> Iterator[dict]:
+            for row in rows:
+                path = row["path"]
+                if path is None or not (folder.info(path).is_file or folder.info(path + MARKER_SUFFIX).is_file):
+                    yield row
 
-        Paths are looked up one by one, so the cost follows the rows and not the size of the mirror.
-        """
-        known = rows.withColumn("held", F.lit(False)) if self.inventory is None else with_held(rows, self.inventory)
-        if not Folder.at(self.location).exists():
-            return known
-        unknown = F.when(~F.col("held"), F.col("path"))
-        found = F.coalesce(self.file_size(unknown), self.file_size(F.concat(unknown, F.lit(MARKER_SUFFIX))))
-        return known.withColumn("held", F.col("held") | found.isNotNull())
+        unknown = urls.select("url").distinct()
+        if self.inventory is not None:
+            held = held_paths(self.inventory).filter(is_safe_path(F.col("path")))
+            unknown = unknown.withColumn("path", mirror_path("url")).join(held, "path", "left_anti").drop("path")
+        return map_rows(_with_safe_path(spread(unknown, "url")), absent, "url string") if folder.exists() else unknown
 
-    def download(self, objects: DataFrame, host: Host = HTTP, policy: FetchPolicy = DOWNLOAD_POLICY) -> DataFrame:
-        """Fetch ``url, path`` rows into the folder, held or not, and return their outcomes.
+    def download(self, urls: DataFrame, host: Host = HTTP, policy: FetchPolicy = DOWNLOAD_POLICY) -> DataFrame:
+        """Fetch materialized, distinct ``url`` rows into the folder, held or not, and return their outcomes.
 
         A body is streamed to a staging file and renamed when whole, so a failed or interrupted fetch
         leaves the path as it was. An unsafe path fails without a request.
         """
-        folder = Folder.at(self.location)
-        with folder.staging() as staging:
+        with Staging(Folder.at(self.location)) as staging:
+
+            def store(path: str, chunks: Iterator[bytes]) -> dict:
+                try:
+                    with staging.write_whole(path) as stream:
+                        return measure(chunks, stream.write)
+                except OSError as error:
+                    if error.errno not in _UNUSABLE_PATH:
+                        raise
+                    return {"error": f"unusable path ({errno.errorcode[error.errno]})"}
 
             def handle(get: Get, request: dict) -> Iterator[dict]:
-                def store(chunks: Iterator[bytes]) -> dict:
-                    try:
-                        with folder.write_whole(request["path"], staging) as stream:
-                            return measure(chunks, stream.write)
-                    except OSError as error:
-                        if error.errno not in _UNUSABLE_PATH:
-                            raise
-                        return {"error": f"unusable path ({errno.errorcode[error.errno]})"}
-
-                refused = {"attempts": 0, "error": UNSAFE_PATH}
-                result = fetch_with_retries(get, request, policy, store) if request["is_safe"] else refused
-                status = FAILED if "error" in result else DOWNLOADED
-                yield {"url": request["url"], "path": request["path"], "status": status, **result}
-
-            requests = objects.select("url", "path", is_safe_path(F.col("path")).alias("is_safe"))
-            return run_requests(requests, host, policy, handle, OUTCOME_SCHEMA)
+                if request["path"] is None:
+                    result = {"attempts": 0, "error": UNSAFE_PATH}
+                else:
+                    result = fetch_with_retries(get, request, policy, lambda chunks: store(request["path"], chunks))
+                yield {"url": request["url"], "status": FAILED if "error" in result else DOWNLOADED, **result}
+
+            return run_requests(_with_safe_path(urls), host, policy, handle, OUTCOME_SCHEMA)
+
+    def file_sizes(self, urls: DataFrame) -> DataFrame:
+        """``url, size`` with the length of each URL's file in the folder, null if there is none."""
+        folder = Folder.at(self.location)
+
+        def look_up(rows: Iterator[dict]) -> Iterator[dict]:
+            for row in rows:
+                yield {**row, "size": None if row["path"] is None else folder.info(row["path"]).size}
+
+        return map_rows(_with_safe_path(spread(urls, "url")), look_up, "url string, size bigint")
 
     def digests(self, files: DataFrame) -> DataFrame:
         """Read the file at each ``path`` back: ``path, size`` and its MD5 ``digest``."""
@@ -97,5 +109,4 @@ class Mirror:
             for row in rows:
                 yield {**row, **measure(folder.read_chunks(row["path"]))}
 
-        paths = files.select("path").repartition(task_count(files.sparkSession), "path")
-        return map_rows(paths, read_back, "path string, size bigint, digest string")
+        return map_rows(spread(files.select("path"), "path"), read_back, "path string, size bigint, digest string")

@@ -10,11 +10,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirrorline.execution import task_count
+from mirrorline.operators.outcomes import DOWNLOAD, LISTING
 from mirrorline.sources.folders import Folder
 from mirrorline.sources.tables import SCHEMAS
 
-LISTING, DOWNLOAD = "listing", "download"
-
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 _FAILURE_COLUMNS = {"manifest": "string", "url": "string", "attempts": "int", "error": "string"}
 
@@ -57,7 +57,7 @@ class RunLog:
 
     def import_failures(self, history: DataFrame) -> None:
         """Add the failure rows of earlier runs, as they are."""
-        by_run = history.repartition(history.sparkSession.sparkContext.defaultParallelism, "run_id", "stage")
+        by_run = history.hint("rebalance", task_count(history.sparkSession), "run_id", "stage")
         by_run.write.partitionBy("run_id", "stage").parquet(self._table("failures"), mode="append")
 
     def failures(self, spark: SparkSession) -> DataFrame:

@@ -90,7 +90,9 @@ class LiveSite:
         landing_pages = fetched.select("url", F.make_valid_utf8(F.col("content").cast("string")).alias("html"))
         first_page = listing_url(F.col("endpoint"), F.col("prefix"), F.lit(""), self.page_size)
         requests = directories.join(resolve_endpoints(landing_pages), "url").select("prefix", first_page.alias("url"))
-        listing_pages = run_requests(requests.dropna(), self.host, policy, page_through, SCHEMAS["listing_pages"])
+        listing_pages = run_requests(
+            materialize_table(requests.dropna()), self.host, policy, page_through, SCHEMAS["listing_pages"]
+        )
         return RecordedSite(self.base_url, landing_pages, listing_pages, self.suffix, self.page_size)
 
     def list(self, prefixes: DataFrame) -> Listings:

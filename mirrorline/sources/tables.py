@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mirrorline.execution import spread
+
 SCHEMAS = {
     "specs": "spec_id bigint, pattern string, symbol_glob string",
     "landing_pages": "url string, html string",
@@ -32,6 +34,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ``listing_pages`` for parsing. Pages compress so well that a crawl's files may occupy too few cores."""
+    pages = read_table(spark, folder, "listing_pages")
+    leaves_cores_idle = 2 * pages.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    return spread(pages, "prefix", "marker") if leaves_cores_idle else pages
+
+
 def stream_inbox(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """Stream the Parquet files that arrive anywhere below ``inbox`` as rows of the table ``name``."""
     return spark.readStream.schema(SCHEMAS[name]).options(**INBOX_OPTIONS).parquet(inbox)

@@ -9,13 +9,12 @@ from mirrorline.execution import materialize
 from mirrorline.operators.bundles import bundle_order, bundled_manifests, unreadable_bundles
 from mirrorline.sources.bundles import Bundles
 from mirrorline.sources.manifests import ManifestFolder, write_manifests
-from mirrorline.sources.store import Table
 from mirrorline.streaming.job import StreamJob
 
 
 def _newest(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("manifest").agg(
-        F.max(bundle_order(F.col("bundle")))["path"].alias("bundle"), F.count("*").alias("n_bundles")
+        F.max_by("bundle", bundle_order("bundle")).alias("bundle"), F.count_distinct("bundle").alias("n_bundles")
     )
 
 
@@ -25,27 +24,27 @@ class ManifestStore(StreamJob):
     Bundles are ordered by their dated names, not by arrival, so a late old bundle replaces nothing.
     """
 
-    _SIGHTINGS = Table("sightings", "manifest string, bundle string", keys=("manifest", "bundle"))
-    _UNREADABLE = Table("unreadable_bundles", "bundle string, error string")
-
     def __init__(self, spark: SparkSession, checkpoint: str, manifests_location: str) -> None:
         super().__init__(spark, checkpoint)
         self._manifests_location = manifests_location
+        self._sightings = self.table("sightings", "manifest string, bundle string, share int, member_no int")
+        self._unreadable = self.table("unreadable_bundles", "bundle string, error string")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         bundles = Bundles.from_table(batch)
         members = bundles.members()
-        arrived = materialize(bundled_manifests(members))
-        sighting = list(self._SIGHTINGS.keys)
-        earlier = self.store.read(self._SIGHTINGS, matching=arrived.select("manifest"))
-        winners = materialize(arrived.join(_newest(earlier.unionByName(arrived.select(*sighting))), sighting, "left_semi"))
-        write_manifests(bundles.urls(winners), self._manifests_location, winners)
-        self.store.commit({self._SIGHTINGS: arrived, self._UNREADABLE: unreadable_bundles(members)}, batch_id)
+        self._unreadable.add(unreadable_bundles(members), batch_id)
+        self._sightings.add(bundled_manifests(members), batch_id)
+        newest = _newest(self._sightings.read())
+        winners = materialize(self._sightings.read_batch(batch_id).join(newest, ["manifest", "bundle"], "left_semi"))
+        urls = bundles.urls(winners).withColumnRenamed("url_no", "line_no")
+        write_manifests(urls, self._manifests_location, winners)
 
     def result(self) -> DataFrame:
+        """``manifest, bundle, n_bundles``, with ``n_urls`` and ``digest`` read back from the stored manifest."""
         stored = ManifestFolder(self.spark, self._manifests_location).describe()
-        return _newest(self.store.read(self._SIGHTINGS)).join(stored.withColumnRenamed("n_lines", "n_urls"), "manifest")
+        return _newest(self._sightings.read()).join(stored.withColumnRenamed("n_lines", "n_urls"), "manifest")
 
     def quarantined(self) -> DataFrame:
         """``bundle, error`` of the unreadable bundles."""
-        return self.store.read(self._UNREADABLE)
+        return self._unreadable.read()

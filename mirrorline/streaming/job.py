@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from mirrorline.sources.batch_table import BatchTable
 from mirrorline.sources.folders import Folder
-from mirrorline.sources.store import TableStore
 
 # No row is ever dropped for being late, so state only grows and must not live on the heap.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -35,39 +38,32 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 class StreamJob(ABC):
     """A stream that keeps its offsets, its state and its results in one ``checkpoint`` folder.
 
-    A job started again on the same folder goes on where it stopped. Each batch is committed to the
-    store together with its number, so a batch that Spark replays takes effect once.
+    A job started again on the same folder goes on where it stopped. Results are stored under the
+    number of their batch, so a batch that Spark replays takes effect once.
     """
 
     output_mode = "append"
-    # How many commits a batch makes; they are numbered consecutively across batches.
-    steps_per_batch = 1
 
     def __init__(self, spark: SparkSession, checkpoint: str) -> None:
         self.spark = spark
         self.checkpoint = Folder.at(checkpoint).uri
-        self.store = TableStore(spark, f"{self.checkpoint}/tables")
+
+    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> BatchTable:
+        """One of the job's stored tables."""
+        return BatchTable(self.spark, f"{self.checkpoint}/tables/{name}", schema, keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as streaming operators."""
         return stream
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Commit one batch of :meth:`transform`'s output to the store."""
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch of :meth:`transform`'s output. It may be called again after a stop."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's result as of its last finished batch."""
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch, unless that was done before a restart."""
-        if self.store.has_step((batch_id + 1) * self.steps_per_batch - 1):
-            # Streaming state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.apply(batch, batch_id)
-
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the job: every ``interval`` until it is stopped, or once over what has arrived."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -77,7 +73,7 @@ class StreamJob(ABC):
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.checkpoint}/progress")
                 .trigger(**trigger)
-                .foreachBatch(self.process)
+                .foreachBatch(self.store_batch)
                 .start()
             )
 

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mirrorline.execution import materialize
-from mirrorline.functions.urls import ARCHIVE_SUFFIX, mirror_path, object_url
-from mirrorline.operators.cursors import follow_cursors, listing_states
+from mirrorline.functions.urls import mirror_path, object_url
+from mirrorline.operators.cursors import follow_cursors, listing_ends
 from mirrorline.operators.inventory import not_held
 from mirrorline.operators.listings import PAGE_KEY, parse_listings
-from mirrorline.sources.store import Table
 from mirrorline.streaming.job import StreamJob
 
 
@@ -20,38 +18,36 @@ class ArchiveQueue(StreamJob):
     Streaming state remembers the keys seen, so a batch never reads the queue to avoid repeats.
     """
 
-    _QUEUE = Table("queue", "url string, path string")
-    _UNREADABLE = Table("unreadable_pages", "prefix string, marker string, xml string, error string")
-
     def __init__(self, spark: SparkSession, checkpoint: str, base_url: str, mirror_files: DataFrame) -> None:
         super().__init__(spark, checkpoint)
-        self._base_url = base_url
-        self._mirror_files = mirror_files
+        self._base_url, self._mirror_files = base_url, mirror_files
+        self._queue = self.table("queue", "url string, path string")
+        self._unreadable = self.table("unreadable_pages", "prefix string, marker string, xml string, error string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # An unreadable page travels as a row without a key, so that one parse serves both tables.
-        keys = F.filter("objects.Key", lambda key: key.endswith(ARCHIVE_SUFFIX))
-        page = [F.when(~F.col("readable"), F.col(name)).alias(name) for name in (*PAGE_KEY, "xml", "error")]
+        page = [*PAGE_KEY, "xml", "error"]
         return (
             parse_listings(stream)
-            .select(keys.alias("keys"), *page)
-            .select(F.explode_outer("keys").alias("key"), *PAGE_KEY, "xml", "error")
+            .selectExpr("objects.Key AS keys", *(f"if(readable, NULL, {name}) AS {name}" for name in page))
+            .selectExpr("explode_outer(keys) AS key", *page)
             .dropDuplicates(["key", *PAGE_KEY])
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
         url = object_url(self._base_url, "key")
-        archives = batch.filter(F.col("key").isNotNull()).select(url.alias("url"), mirror_path(url).alias("path"))
-        unreadable = batch.filter(F.col("prefix").isNotNull())
-        self.store.commit({self._QUEUE: not_held(archives, self._mirror_files), self._UNREADABLE: unreadable}, batch_id)
+        archives = batch.filter("key IS NOT NULL").select(url.alias("url"), mirror_path(url).alias("path"))
+        self._queue.add(not_held(archives, self._mirror_files), batch_id)
+        self._unreadable.add(batch.filter("prefix IS NOT NULL"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.store.read(self._QUEUE)
+        """The queue: ``url, path``."""
+        return self._queue.read()
 
     def quarantined(self) -> DataFrame:
         """The unreadable pages, with their raw text."""
-        return self.store.read(self._UNREADABLE)
+        return self._unreadable.read()
 
 
 class ListingProgress(StreamJob):
@@ -61,25 +57,28 @@ class ListingProgress(StreamJob):
     be of any length. A batch walks again only the directories that it has pages for.
     """
 
-    _LINKS = Table(
-        "links", "prefix string, marker string, readable boolean, is_truncated boolean, next_cursor string, n_entries int"
-    )
-    _PROGRESS = Table(
-        "progress", "prefix string, state string, pages_read int, pages_unreached int, n_keys bigint", keys=("prefix",)
-    )
+    def __init__(self, spark: SparkSession, checkpoint: str) -> None:
+        super().__init__(spark, checkpoint)
+        self._links = self.table(
+            "links",
+            "prefix string, marker string, readable boolean, is_truncated boolean, next_cursor string, n_entries int",
+        )
+        self._progress = self.table(
+            "progress", "prefix string, state string, pages_read int, pages_unreached int, n_keys bigint", ["prefix"]
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        n_keys = F.coalesce("n_keys", F.lit(0)).alias("n_entries")
-        return parse_listings(stream).select(*PAGE_KEY, "readable", "is_truncated", "next_cursor", n_keys)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        links = arrived = materialize(batch.dropDuplicates(PAGE_KEY))
-        if self.store.has_table(self._LINKS):
-            known = materialize(self.store.read(self._LINKS, matching=arrived.select("prefix").distinct()))
-            arrived = materialize(arrived.join(known, PAGE_KEY, "left_anti"))
-            links = known.unionByName(arrived)
-        progress = listing_states(follow_cursors(links)).replace("missing", "waiting", "state")
-        self.store.commit({self._LINKS: arrived, self._PROGRESS: progress.withColumnRenamed("n_entries", "n_keys")}, batch_id)
+        link = [*PAGE_KEY, "readable", "is_truncated", "next_cursor"]
+        return parse_listings(stream).selectExpr(*link, "coalesce(n_keys, 0) AS n_entries")
+
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._links.add(batch, batch_id)
+        arrived = self._links.read_batch(batch_id)
+        earlier = self._links.read(before=batch_id).join(arrived.select("prefix").distinct(), "prefix", "left_semi")
+        listings = listing_ends(follow_cursors(materialize(arrived.unionByName(earlier))))
+        progress = listings.replace("missing", "waiting", "state").withColumnRenamed("n_entries", "n_keys")
+        self._progress.add(progress, batch_id)
 
     def result(self) -> DataFrame:
-        return self.store.read(self._PROGRESS)
+        """``prefix, state, pages_read, pages_unreached, n_keys``; a listing that lacks a page is ``waiting``."""
+        return self._progress.read()

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from mirrorline.operators.request_log import distinct_requests, hourly_error_rates, spent_fetches
-from mirrorline.sources.store import Table
 from mirrorline.streaming.job import StreamJob
 
 
@@ -17,21 +15,25 @@ class ErrorRateMonitor(StreamJob):
     """
 
     output_mode = "update"
-    _HOURS = Table(
-        "hours",
-        "host string, hour_start timestamp_ntz, n_requests bigint, n_failed bigint, n_throttled bigint, "
-        "n_retries bigint, n_bytes bigint, error_rate double",
-        keys=("host", "hour_start"),
-    )
+
+    def __init__(self, spark: SparkSession, checkpoint: str) -> None:
+        super().__init__(spark, checkpoint)
+        self._hours = self.table(
+            "hours",
+            "host string, hour_start timestamp_ntz, n_requests bigint, n_failed bigint, n_throttled bigint, "
+            "n_retries bigint, n_bytes bigint, error_rate double",
+            keys=["host", "hour_start"],
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return hourly_error_rates(distinct_requests(stream))
+        return hourly_error_rates(distinct_requests(stream.drop("run_id", "manifest")))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.commit({self._HOURS: batch}, batch_id)
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._hours.add(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.store.read(self._HOURS)
+        """One row per host and hour, with its counts and ``error_rate``."""
+        return self._hours.read()
 
 
 class ExhaustedFetches(StreamJob):
@@ -42,17 +44,22 @@ class ExhaustedFetches(StreamJob):
     """
 
     output_mode = "update"
-    _FETCHES = Table(
-        "fetches",
-        "run_id string, url string, n_requests bigint, last_started_at timestamp_ntz, last_error string, recovered boolean",
-        keys=("run_id", "url"),
-    )
+
+    def __init__(self, spark: SparkSession, checkpoint: str) -> None:
+        super().__init__(spark, checkpoint)
+        self._fetches = self.table(
+            "fetches",
+            "run_id string, url string, n_requests bigint, last_started_at timestamp_ntz, last_error string, "
+            "recovered boolean",
+            keys=["run_id", "url"],
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return spent_fetches(distinct_requests(stream))
+        return spent_fetches(distinct_requests(stream.drop("manifest", "elapsed_ms", "status", "size")))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.commit({self._FETCHES: batch}, batch_id)
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._fetches.add(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.store.read(self._FETCHES).filter(~F.col("recovered")).drop("recovered")
+        """``run_id, url, n_requests`` with the start and the error of the last request."""
+        return self._fetches.read().filter("NOT recovered").drop("recovered")
