@@ -9,6 +9,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,9 +73,10 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` for a step whose cost lies outside its rows, such as opening files.
 
-    Adaptive execution sizes tasks by shuffled bytes and would give such a step a single task.
+    Adaptive execution sizes tasks by shuffled bytes and would give such a step a single task. Keys are
+    hashed first, or Spark might take an earlier, adaptively sized shuffle on them as good enough.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

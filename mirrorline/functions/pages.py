@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The script assignment in which a landing page names the bucket endpoint.
-_ENDPOINT_ASSIGNMENT = r"var BUCKET_URL = '([^\n]*?)';"
+ENDPOINT_ASSIGNMENT = r"var BUCKET_URL = '([^\n]*?)';"
 
 # The parts of a bucket listing that are read. Elements that a page could repeat are arrays.
 LISTING_ROOT = "ListBucketResult"
@@ -37,7 +37,7 @@ _UTC_TIME = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|\+00:00)\z"
 
 def bucket_endpoint(html: Column | str) -> Column:
     """The first endpoint that a landing page assigns; null if there is none or it is empty."""
-    return F.nullif(F.regexp_extract(html, _ENDPOINT_ASSIGNMENT, 1), F.lit(""))
+    return F.nullif(F.regexp_extract(html, ENDPOINT_ASSIGNMENT, 1), F.lit(""))
 
 
 def listing_document(xml: Column) -> Column:
@@ -55,6 +55,6 @@ def listed_size(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
 
 
-def listed_time(text: Column) -> Column:
+def listed_time(text: Column | str) -> Column:
     """A listed time; null unless it is an ISO 8601 time in UTC."""
     return F.regexp_extract(text, _UTC_TIME, 1).try_cast("timestamp_ntz")

@@ -28,6 +28,11 @@ def mirror_path(url: Column | str) -> Column:
     return F.replace(url, F.lit(SCHEME), F.lit(""))
 
 
+def source_url(path: Column | str) -> Column:
+    """The URL that a mirror file came from."""
+    return F.concat(F.lit(SCHEME), path)
+
+
 def is_safe_path(path: Column) -> Column:
     """False for a path that would lead out of the mirror folder."""
     return ~(path.startswith("/") | F.concat(F.lit("/"), path, F.lit("/")).contains("/../"))

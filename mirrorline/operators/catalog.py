@@ -23,7 +23,7 @@ def archive_catalog(listing_pages: DataFrame, base_url: str) -> DataFrame:
     An archive named ``SYMBOL-TAG-<day or month>.zip`` is *dated*; for any other, ``symbol``,
     ``grain`` and ``period_start`` are null.
     """
-    version = F.struct(listed_time(F.col("LastModified")).alias("modified_at"), listed_size(F.col("Size")).alias("size"))
+    version = F.struct(listed_time("LastModified").alias("modified_at"), listed_size(F.col("Size")).alias("size"))
     key, period = F.col("object_key"), F.col("period")
     dated = period.try_cast("date").isNotNull()
     return (
@@ -120,7 +120,7 @@ def _rank_at(numerator: int, denominator: int) -> Callable[[Column], Column]:
 
 
 def unusual_archive_sizes(catalog: DataFrame, factor: float = 4.0, min_archives: int = 5) -> DataFrame:
-    """Dated archives more than ``factor`` times ``small``-er or ``large``-r than their directory's median."""
+    """Dated archives whose size is off their directory's median by more than ``factor``: ``small`` or ``large``."""
     size, median = F.col("size"), F.col("median_size")
     sized = materialize(dated_archives(catalog).filter(size.isNotNull()).select("object_key", "directory", size))
     middle = {"lower": _rank_at(1, 2), "upper": lambda n: floor_div(n, 2) + 1}
@@ -145,6 +145,6 @@ def publication_lag(catalog: DataFrame) -> DataFrame:
     group = ["market", "grain"]
     period_end = F.unix_date(_shift_period("period_start", 1)).cast("bigint") * DAY
     lag = floor_div(to_micros(F.col("modified_at")) - period_end, SECOND)
-    lags = materialize(dated_archives(catalog).filter(F.col("modified_at").isNotNull()).select(*group, lag.alias("lag")))
+    lags = materialize(dated_archives(catalog).filter("modified_at IS NOT NULL").select(*group, lag.alias("lag")))
     ranks = {"median_s": _rank_at(1, 2), "p95_s": _rank_at(19, 20), "max_s": _rank_at(1, 1)}
     return order_statistics(lags, group, "lag", ranks).withColumnRenamed("n_values", "n_archives")

@@ -10,33 +10,32 @@ from mirrorline.functions.urls import ARCHIVE_SUFFIX
 
 SIDECAR_SUFFIX = ".CHECKSUM"
 
+_VERDICT = """
+    CASE WHEN published IS NULL THEN 'no_sidecar'
+         WHEN published = '' THEN 'bad_sidecar'
+         WHEN published = actual THEN 'match'
+         ELSE 'mismatch' END
+"""
 
-def verify_checksums(objects: DataFrame) -> DataFrame:
-    """Compare the SHA-256 of each archive among ``url, content`` rows with its sidecar.
 
-    The ``verdict`` is ``match``, ``mismatch``, ``no_sidecar``, or ``bad_sidecar`` if the sidecar does
-    not begin with a digest. Bodies are hashed where they are read, in one scan; only digests move.
+def compare_checksums(digests: DataFrame, sidecars: DataFrame) -> DataFrame:
+    """Add ``expected`` and a ``verdict`` to ``url, actual`` SHA-256 rows, from ``url, content`` sidecars.
+
+    The verdict is ``match``, ``mismatch``, ``no_sidecar``, or ``bad_sidecar`` if the sidecar does not
+    begin with a digest.
     """
-    url = F.col("url")
-    is_archive = url.endswith(ARCHIVE_SUFFIX)
     head = F.decode(F.substring("content", 1, 65), "ISO-8859-1")
-    published = F.lower(F.regexp_extract(head, r"\A(\p{XDigit}{64})(?:\s|\z)", 1))
-    expected = F.col("expected")
-    verdict = (
-        F.when(expected.isNull(), "no_sidecar")
-        .when(expected == "", "bad_sidecar")
-        .when(expected == F.col("actual"), "match")
-        .otherwise("mismatch")
+    published = sidecars.select(
+        drop_last("url", len(SIDECAR_SUFFIX)).alias("url"),
+        F.lower(F.regexp_extract(head, r"\A(\p{XDigit}{64})(?:\s|\z)", 1)).alias("published"),
     )
-    return (
-        objects.filter(is_archive | url.endswith(ARCHIVE_SUFFIX + SIDECAR_SUFFIX))
-        .select(
-            F.when(is_archive, url).otherwise(drop_last(url, len(SIDECAR_SUFFIX))).alias("url"),
-            F.when(is_archive, F.sha2("content", 256)).alias("actual"),
-            F.when(~is_archive, published).alias("expected"),
-        )
-        .groupBy("url")
-        .agg(F.max("actual").alias("actual"), F.max("expected").alias("expected"))
-        .filter(F.col("actual").isNotNull())
-        .select("url", "actual", F.nullif(expected, F.lit("")).alias("expected"), verdict.alias("verdict"))
+    return digests.join(published, "url", "left").selectExpr(
+        "url", "actual", "nullif(published, '') AS expected", f"{_VERDICT} AS verdict"
     )
+
+
+def verify_checksums(objects: DataFrame) -> DataFrame:
+    """Check each archive among ``url, content`` rows. Bodies are hashed where they are read; only digests move."""
+    url = F.col("url")
+    digests = objects.filter(url.endswith(ARCHIVE_SUFFIX)).select(url, F.sha2("content", 256).alias("actual"))
+    return compare_checksums(digests, objects.filter(url.endswith(SIDECAR_SUFFIX)))

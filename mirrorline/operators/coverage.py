@@ -13,7 +13,7 @@ from mirrorline.functions.text import drop_last
 from mirrorline.functions.urls import mirror_path
 from mirrorline.operators.catalog import dated_archives
 from mirrorline.operators.inventory import held_paths, not_held, with_held
-from mirrorline.operators.running import running_totals
+from mirrorline.operators.running import line_up
 from mirrorline.operators.specs import active_specs
 
 _SERIES = ["directory", "symbol"]
@@ -58,7 +58,8 @@ def _count_specs(series: DataFrame, specs: DataFrame) -> DataFrame:
 def missing_archives(catalog: DataFrame, specs: DataFrame, mirror_files: DataFrame) -> DataFrame:
     """The dated archives that some spec selects and the mirror does not hold."""
     details = ["grain", "period_start", "size"]
-    missing = materialize(not_held(_archive_paths(dated_archives(catalog)), mirror_files).select("url", *_SERIES, *details))
+    missing = not_held(_archive_paths(dated_archives(catalog)), mirror_files)
+    missing = materialize(missing.select("url", *_SERIES, *details))
     wanted = materialize_table(_count_specs(missing.select(*_SERIES).distinct(), specs).filter("n_specs > 0"))
     return missing.join(wanted, _SERIES).select("url", "symbol", *details, "n_specs")
 
@@ -161,11 +162,9 @@ def monthly_first_plan(catalog: DataFrame, mirror_files: DataFrame) -> DataFrame
         with_held(_archive_paths(catalog), mirror_files).select(*details, "path", "held", month.alias("month"))
     )
     missing = dated_archives(listed).filter(~F.col("held"))
-    covered = (
-        listed.select("path").unionByName(held_paths(mirror_files)).filter(F.col("path").contains("/monthly/")).toDF("month")
-    )
+    covered = listed.select("path").union(held_paths(mirror_files)).filter("contains(path, '/monthly/')").toDF("month")
     # A daily archive without a month joins on its own path, so that nulls do not pile up in one task.
-    days = missing.filter(F.col("grain") == "daily").withColumn("month", F.coalesce("month", F.concat("path", F.lit("/"))))
+    days = missing.filter("grain = 'daily'").withColumn("month", F.expr("coalesce(month, path || '/')"))
     replaced = days.groupBy(F.col("month").alias("path")).agg(F.count("*").alias("n_replaced"))
     months = missing.filter(F.col("grain") == "monthly").join(replaced, "path", "left")
     return (
@@ -175,18 +174,6 @@ def monthly_first_plan(catalog: DataFrame, mirror_files: DataFrame) -> DataFrame
     )
 
 
-def line_up(rows: DataFrame, **weights: Column) -> DataFrame:
-    """Order rows by a hash of their unique ``url``, adding ``line_no`` and running totals of ``weights``.
-
-    The order depends on nothing but the URLs, and it spreads every directory over the sequence.
-    """
-    block = F.shiftright(F.xxhash64("url"), 48)
-    # The one group is keyed by a column: a constant key would be planned as a single partition.
-    keyed = rows.withColumn("_all", F.col("url").isNull())
-    placed = running_totals(keyed, ["_all"], ["url"], block, lines=F.lit(1), **weights)
-    return placed.withColumn("line_no", F.col("lines_before") + 1).drop("_all", "lines_before", "lines_total")
-
-
 def assign_shards(archives: DataFrame, n_shards: int = 10) -> DataFrame:
     """Split ``url, size`` rows into shards of about equal bytes: ``url, weight, shard, line_no``.
 
@@ -194,5 +181,5 @@ def assign_shards(archives: DataFrame, n_shards: int = 10) -> DataFrame:
     by more than one archive. An archive without a size weighs one byte.
     """
     weighted = materialize(archives.select("url", F.greatest("size", F.lit(1)).alias("weight")))
-    placed = line_up(weighted, bytes=F.col("weight").cast("decimal(20, 0)"))
+    placed = line_up(weighted, [], "url", bytes=F.col("weight").cast("decimal(20, 0)"))
     return placed.selectExpr("url", "weight", f"int(bytes_before * {n_shards} DIV bytes_total) AS shard", "line_no")

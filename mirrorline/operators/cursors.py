@@ -35,9 +35,9 @@ def follow_cursors(links: DataFrame, short_listing_pages: int = SHORT_LISTING_PA
     long_listings = links.groupBy("prefix").count().filter(f"count > {short_listing_pages}")
     if long_listings.isEmpty():
         return _walk_in_row(links).drop("ending")
-    long_listings = materialize_table(long_listings)
-    short = _walk_in_row(links.join(long_listings, "prefix", "left_anti"))
-    long = _walk_by_doubling(links.join(long_listings, "prefix", "left_semi"))
+    links = materialize(links.join(materialize_table(long_listings), "prefix", "left"))
+    short = _walk_in_row(links.filter("count IS NULL").drop("count"))
+    long = _walk_by_doubling(links.filter("count IS NOT NULL").drop("count"))
     return short.unionByName(long).drop("ending")
 
 
@@ -81,7 +81,7 @@ def _walk_by_doubling(links: DataFrame) -> DataFrame:
     steps = materialize(pages.join(targets, ["prefix", "next_marker"]).select("id", "target", "n_entries"))
 
     starts = pages.filter("marker = ''").join(sizes, "prefix").select("id", "n_pages")
-    visits = _first_visits(starts, steps, most_pages=sizes.agg(F.max("n_pages")).first()[0])
+    visits = _first_visits(starts, steps)
     reached = materialize(pages.join(visits, "id").join(steps.select("id", "target"), "id", "left"))
     ends = reached.groupBy("prefix").agg(
         F.max("page_no").alias("n_reached"),
@@ -91,7 +91,7 @@ def _walk_by_doubling(links: DataFrame) -> DataFrame:
     return union_all([reached.drop("id", "target").join(listings, "prefix"), listings.filter("n_reached = 0")])
 
 
-def _first_visits(starts: DataFrame, steps: DataFrame, most_pages: int) -> DataFrame:
+def _first_visits(starts: DataFrame, steps: DataFrame) -> DataFrame:
     """``id, page_no, entries_before`` of the pages that ``steps`` lead to from ``starts``.
 
     A route leads to a ``target``, either from the page ``origin`` or, without one, from before the first
@@ -104,12 +104,15 @@ def _first_visits(starts: DataFrame, steps: DataFrame, most_pages: int) -> DataF
             starts.selectExpr("id AS target", "1L AS length", "0L AS passed", "n_pages"),
         ]
     )
-    for _ in range((most_pages - 1).bit_length()):
+    distance = 1
+    while not routes.filter(f"origin IS NULL AND length = {distance}").isEmpty():
         onward = routes.selectExpr("origin AS target", "struct(target, length, passed) AS onward")
         longer = routes.join(onward, "target").selectExpr(
             "origin", "onward.target", "length + onward.length AS length", "passed + onward.passed AS passed", "n_pages"
         )
-        routes = materialize(longer.filter("n_pages IS NULL OR length <= n_pages").union(routes.filter("origin IS NULL")))
+        longer = longer.filter("origin IS NOT NULL OR length <= n_pages")
+        routes = materialize(longer.union(routes.filter("origin IS NULL")).hint("rebalance", "origin", "length"))
+        distance *= 2
     return (
         routes.filter("origin IS NULL")
         .groupBy(F.col("target").alias("id"))

@@ -39,7 +39,7 @@ def number_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def validate_urls(urls: DataFrame, base_url: str) -> DataFrame:
-    """Judge each distinct URL: ``unsafe``, ``not_https``, ``other_host``, ``not_zip`` or ``ok``."""
+    """A verdict on each distinct URL: ``unsafe``, ``not_https``, ``other_host``, ``not_zip`` or ``ok``."""
     url, path = F.col("url"), mirror_path("url")
     verdict = (
         F.when(~is_safe_path(path), "unsafe")

@@ -21,20 +21,21 @@ from mirrorline.operators.outcomes import download_failures
 def held_paths(mirror_files: DataFrame) -> DataFrame:
     """Every ``path`` that exists as a file or has a marker; one that has both comes twice.
 
-    Folding both cases into one column keeps the joins below on a single key.
+    Folding both cases into one column keeps the joins below on a single key. Those ask for a shuffle:
+    paths compress so well that Spark would broadcast an inventory of far more than its threshold.
     """
     return mirror_files.select(F.explode(paths_held_by(F.col("path"))).alias("path"))
 
 
 def not_held(rows: DataFrame, mirror_files: DataFrame) -> DataFrame:
     """The rows for whose ``path`` the mirror has neither file nor marker."""
-    return rows.join(held_paths(mirror_files), "path", "left_anti")
+    return rows.join(held_paths(mirror_files).hint("merge"), "path", "left_anti")
 
 
 def with_held(rows: DataFrame, mirror_files: DataFrame) -> DataFrame:
     """Add ``held``: the mirror has the row's ``path`` or its marker, of whatever size."""
     held = held_paths(mirror_files).distinct().withColumn("held", F.lit(True))
-    return rows.join(held, "path", "left").fillna({"held": False})
+    return rows.join(held.hint("merge"), "path", "left").fillna({"held": False})
 
 
 def mirror_objects(mirror_files: DataFrame) -> DataFrame:
@@ -134,10 +135,11 @@ def directory_usage(mirror_files: DataFrame) -> DataFrame:
         )
     )
     ancestor = F.concat(F.call_function("substring_index", F.col("parent"), F.lit("/"), F.col("depth")), F.lit("/"))
+    sums = [F.sum(name).alias(name) for name in ("n_files", "n_markers", "n_bytes")]
     return (
         parents.withColumn("depth", F.explode(F.sequence(F.lit(1), F.regexp_count("parent", F.lit("/")))))
         .groupBy(ancestor.alias("directory"), "depth")
-        .agg(*(F.sum(name).alias(name) for name in ("n_files", "n_markers", "n_bytes")), F.max("newest").alias("newest"))
+        .agg(*sums, F.max("newest").alias("newest"))
     )
 
 
@@ -147,7 +149,7 @@ def merge_downloads(mirror_files: DataFrame, downloads: DataFrame) -> DataFrame:
         rows.selectExpr("path", f"struct(size, modified_at) AS {name}")
         for rows, name in ((mirror_files, "old"), (downloads, "new"))
     )
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new.modified_at > old.modified_at THEN 'updated' ELSE 'kept' END"
+    action = "if(old IS NULL, 'inserted', if(new.modified_at > old.modified_at, 'updated', 'kept'))"
     return (
         old.join(new, "path", "full")
         .selectExpr("path", f"{action} AS action", "if(action = 'kept', old, new) AS file")

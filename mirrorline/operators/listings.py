@@ -17,10 +17,31 @@ from mirrorline.operators.cursors import follow_cursors, listing_ends
 PAGE_KEY = ["prefix", "marker"]
 NO_ENDPOINT = "no bucket endpoint"
 
+# What a parsed ``page`` says, given its ``prefix``, its stripped truncation ``flag`` and the archives' ``suffix``.
+_PAGE_FIELDS = {
+    "n_prefixes": "coalesce(array_size(page.CommonPrefixes), 0)",
+    "n_keys": "coalesce(array_size(page.Contents), 0)",
+    "is_truncated": "lower(flag) <=> 'true'",
+    "next_cursor": "coalesce(nullif(get(page.NextMarker, 0), ''), nullif(try_element_at(page.Contents, -1).Key, ''))",
+    "objects": "filter(coalesce(page.Contents, array()), listed -> endswith(listed.Key, suffix))",
+    "subdirectories": """
+        array_remove(transform(
+            array_compact(flatten(array_compact(coalesce(page.CommonPrefixes.Prefix, array())))),
+            value -> btrim(substr(value, length(prefix) + 1), '/')
+        ), '')
+    """,
+    "archives": """
+        array_remove(transform(
+            filter(coalesce(page.Contents.Key, array()), key -> endswith(key, suffix)),
+            key -> substr(key, length(prefix) + 1)
+        ), '')
+    """,
+}
+
 _IS_WHOLE = "state IN ('complete', 'no_cursor') AND endpoint IS NOT NULL"
 _LISTING_ERROR = f"""
     CASE WHEN state IS NULL THEN 'directory not listed'
-         WHEN endpoint IS NULL THEN '{NO_ENDPOINT}'
+         WHEN endpoint IS NULL THEN concat_ws(': ', '{NO_ENDPOINT}', error)
          WHEN state = 'missing' THEN 'listing page missing'
          WHEN state = 'unreadable' THEN coalesce(error, 'listing page unreadable')
          WHEN state = 'loop' THEN 'cursor loop' END
@@ -46,32 +67,12 @@ def parse_listings(listing_pages: DataFrame, suffix: str = ARCHIVE_SUFFIX) -> Da
     * ``objects``: ``Key``, ``LastModified`` and ``Size``, as text, of the keys that end in ``suffix``.
     * ``subdirectories``, ``archives``: names relative to the prefix, in document order.
     """
-    fields = {
-        "n_prefixes": "coalesce(array_size(page.CommonPrefixes), 0)",
-        "n_keys": "coalesce(array_size(page.Contents), 0)",
-        "is_truncated": "lower(flag) <=> 'true'",
-        "next_cursor": "coalesce(nullif(get(page.NextMarker, 0), ''), nullif(try_element_at(page.Contents, -1).Key, ''))",
-        "objects": "filter(coalesce(page.Contents, array()), listed -> endswith(listed.Key, suffix))",
-        "subdirectories": """
-            array_remove(transform(
-                array_compact(flatten(array_compact(coalesce(page.CommonPrefixes.Prefix, array())))),
-                value -> btrim(substr(value, length(prefix) + 1), '/')
-            ), '')
-        """,
-        "archives": """
-            array_remove(transform(
-                filter(coalesce(page.Contents.Key, array()), key -> endswith(key, suffix)),
-                key -> substr(key, length(prefix) + 1)
-            ), '')
-        """,
-    }
+    fields = [f"if(readable, {value}, NULL) AS {name}" for name, value in _PAGE_FIELDS.items()]
     return (
         listing_pages.withColumns({"page": listing_document(F.col("xml")), "suffix": F.lit(suffix)})
         .withColumn("flag", strip_space(F.get("page.IsTruncated", 0)))
         .selectExpr("*", "page IS NOT NULL AND page.malformed IS NULL AS readable")
-        .selectExpr(
-            *listing_pages.columns, "readable", *(f"if(readable, {value}, NULL) AS {name}" for name, value in fields.items())
-        )
+        .selectExpr(*listing_pages.columns, "readable", *fields)
     )
 
 
@@ -156,14 +157,14 @@ class Listings:
     def failures(self, prefixes: DataFrame | None = None) -> DataFrame:
         """``url, attempts, error`` of the request at which each broken listing stopped.
 
-        With ``prefixes``, exactly those are judged, including any that were never listed.
+        With ``prefixes``, exactly those are checked, including any that were never listed.
         """
-        judged = self._stops()
+        checked = self._stops()
         if prefixes is not None:
-            judged = prefixes.select("prefix").distinct().join(judged, "prefix", "left")
-        return judged.select(
+            checked = prefixes.select("prefix").distinct().join(checked, "prefix", "left")
+        return checked.select(
             F.coalesce("url", landing_url(self.base_url, "prefix")).alias("url"),
-            F.expr("if(state = 'unreadable' AND endpoint IS NOT NULL, attempts, NULL) AS attempts"),
+            F.expr("if(state = 'unreadable', attempts, NULL) AS attempts"),
             F.expr(f"{_LISTING_ERROR} AS error"),
         ).filter("error IS NOT NULL")
 
@@ -197,4 +198,5 @@ def list_prefixes(
         .join(resolve_endpoints(landing_pages).select("url", "endpoint"), "url", "left")
         .drop("url")
     )
-    return Listings(base_url, page_size, materialize_table(walk), parsed.select("page_id", "subdirectories", "archives"))
+    names = parsed.select("page_id", "subdirectories", "archives")
+    return Listings(base_url, page_size, materialize_table(walk), names)

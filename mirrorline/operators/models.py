@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirrorline.execution import materialize
+from mirrorline.execution import materialize, materialize_table
 from mirrorline.functions.times import DAY, to_micros
 from mirrorline.operators.catalog import dated_archives
 
@@ -49,23 +49,25 @@ class RetryModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> RetryModel:
         """Learn from :func:`retry_examples`."""
-        counts = materialize(
+        counts = materialize_table(
             _with_retry_traits(examples)
-            .groupBy(*_RETRY_TRAITS)
-            .agg(F.count("*").alias("n_seen"), F.count_if("recovered").alias("n_recovered"))
+            .rollup(*_RETRY_TRAITS)
+            .agg(
+                (len(_RETRY_TRAITS) - F.bit_count(F.grouping_id())).alias("depth"),
+                F.count("*").alias("n_seen"),
+                F.count_if("recovered").alias("n_recovered"),
+            )
         )
-        n_seen, n_recovered = counts.agg(F.sum("n_seen"), F.sum("n_recovered")).first()
-        return cls(counts, ((n_recovered or 0) + 1) / ((n_seen or 0) + 2))
+        n_seen, n_recovered = counts.filter("depth = 0").select("n_seen", "n_recovered").first() or (0, 0)
+        return cls(counts, (n_recovered + 1) / (n_seen + 2))
 
     def predict(self, failed_requests: DataFrame) -> DataFrame:
         """Add ``probability``."""
         scored = _with_retry_traits(failed_requests).withColumn("probability", F.lit(self.base_rate))
-        shrunk = (F.col("n_recovered") + self.prior_weight * F.col("probability")) / (F.col("n_seen") + self.prior_weight)
+        shrunk = F.expr(f"(n_recovered + {self.prior_weight}D * probability) / (n_seen + {self.prior_weight}D)")
         for depth in range(1, len(_RETRY_TRAITS) + 1):
             traits = _RETRY_TRAITS[:depth]
-            level = self.counts.groupBy(*traits).agg(
-                F.sum("n_seen").alias("n_seen"), F.sum("n_recovered").alias("n_recovered")
-            )
+            level = self.counts.filter(f"depth = {depth}").select(*traits, "n_seen", "n_recovered")
             scored = (
                 scored.join(level, traits, "left")
                 .withColumn("probability", F.coalesce(shrunk, "probability"))
@@ -131,7 +133,7 @@ def forecast_sizes(archives: DataFrame, history: int = 15) -> DataFrame:
 def backtest_size_forecast(catalog: DataFrame, min_archives: int = 4) -> DataFrame:
     """Forecast each directory's newest archive from the others, and show its true size beside."""
     archives = materialize(
-        dated_archives(catalog).filter(F.col("size").isNotNull()).select("directory", "period_start", "object_key", "size")
+        dated_archives(catalog).filter("size IS NOT NULL").select("directory", "period_start", "object_key", "size")
     )
     held_out = materialize(
         archives.groupBy("directory")

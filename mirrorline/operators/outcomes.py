@@ -44,7 +44,7 @@ def manifest_status(manifests: DataFrame, urls: DataFrame, outcomes: DataFrame)
         .groupBy("manifest")
         .agg(
             F.sum("count").alias("n_urls"),
-            *(F.expr(f"sum(count) FILTER (WHERE status = '{name}') AS n_{name}") for name in (SKIPPED, DOWNLOADED, FAILED)),
+            *(F.expr(f"sum(if(status = '{name}', count, 0)) AS n_{name}") for name in (SKIPPED, DOWNLOADED, FAILED)),
             F.sum("size").alias("bytes_downloaded"),
         )
     )
@@ -59,4 +59,5 @@ def download_failures(failures: DataFrame) -> DataFrame:
 def with_retired(status: DataFrame, failures: DataFrame) -> DataFrame:
     """Add ``retired``: the manifest is complete, and no download failure was ever recorded for it."""
     blocked = download_failures(failures).selectExpr("manifest", "true AS blocked").distinct()
-    return status.join(blocked, "manifest", "left").selectExpr(*status.columns, "complete AND blocked IS NULL AS retired")
+    retired = "complete AND blocked IS NULL AS retired"
+    return status.join(blocked, "manifest", "left").selectExpr(*status.columns, retired)

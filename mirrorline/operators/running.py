@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _BLOCK_BITS = 16
+_HASH_BLOCK_BITS = 14
 
 
 def block_of(number: Column | str) -> Column:
@@ -74,6 +75,18 @@ def renumber(rows: DataFrame, keys: Sequence[str], position: str, name: str) ->
     return counted.selectExpr(*rows.columns, f"n_before + 1 AS {name}")
 
 
+def line_up(rows: DataFrame, keys: Sequence[str], unique: str, **weights: Column) -> DataFrame:
+    """Number each group's rows from 1 as ``line_no``, in the order of a hash of their ``unique`` column.
+
+    That order is the same in every run and makes blocks of equal size. ``weights`` get running totals.
+    """
+    # Even a single group is keyed by a column: a constant key would be planned as a single partition.
+    keyed = rows.withColumn("_all", F.isnull(unique))
+    block = F.shiftright(F.xxhash64(unique), 64 - _HASH_BLOCK_BITS)
+    placed = running_totals(keyed, ["_all", *keys], [unique], block, lines=F.lit(1), **weights)
+    return placed.withColumn("line_no", F.expr("lines_before + 1")).drop("_all", "lines_before", "lines_total")
+
+
 def order_statistics(
     rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Callable[[Column], Column]]
 ) -> DataFrame:

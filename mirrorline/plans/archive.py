@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mirrorline.functions.patterns import manifest_file_name
 from mirrorline.operators.discovery import Site

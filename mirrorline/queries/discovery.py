@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from mirrorline.execution import materialize
 from mirrorline.operators import discovery, listings, specs
-from mirrorline.operators.bundles import member_report
-from mirrorline.operators.deliveries import delivered_urls, latest_deliveries
 from mirrorline.operators.outcomes import LISTING
 from mirrorline.plans import discover
 from mirrorline.queries.recording import CRAWL_DATE, Recording
 from mirrorline.sources.bundles import Bundles
-from mirrorline.sources.manifests import write_manifests
 
 
 def validate_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +56,17 @@ def resume_listing_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def select_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The symbols that each spec's glob picks, and the directory of each."""
     recording = Recording(spark, tables_dir)
-    return discovery.select_symbols(specs.active_specs(recording["specs"]), recording.site().listings).drop("manifest")
+    active = specs.active_specs(recording["specs"])
+    return discovery.select_symbols(active, recording.site().listings).drop("manifest")
+
+
+def symbol_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The entries under every selected symbol, of aborted specs too, to see what an abort holds back."""
+    recording = Recording(spark, tables_dir)
+    listed = recording.site().listings
+    symbols = discovery.select_symbols(specs.active_specs(recording["specs"]), listed)
+    objects = discovery.symbol_objects(symbols.withColumnRenamed("entry_no", "symbol_no"), listed)
+    return objects.select("spec_id", "symbol_no", "entry_no", "symbol", "kind", "url")
 
 
 def discovery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,16 +93,7 @@ def discover_and_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     recording = Recording(spark, tables_dir)
     folder, log = recording.new_folder("bundles"), recording.new_log("discover")
     discover.discover_to_bundle(recording["specs"], recording.site(), CRAWL_DATE, folder, log)
-    return member_report(Bundles.from_files(spark, folder).members(measure=True))
-
-
-def refresh_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Discover into a folder of the latest deliveries, and tell which were replaced, kept or added."""
-    recording = Recording(spark, tables_dir)
-    folder, lines = recording.new_folder("manifests"), recording["manifest_lines"]
-    latest = latest_deliveries(lines)
-    write_manifests(delivered_urls(lines, latest), folder, latest)
-    return discover.refresh_manifests(recording["specs"], recording.site(), folder, recording.new_log("discover"))
+    return Bundles.from_files(spark, folder).describe()
 
 
 def incremental_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:

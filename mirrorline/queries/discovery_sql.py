@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of :mod:`mirrorline.queries.discovery`."""
 
-from mirrorline.queries.recording_sql import CURRENT_URLS, LATEST_DELIVERIES, MANIFEST_TEXT, PAGES, SPACE
+from mirrorline.queries.recording_sql import MANIFEST_TEXT, PAGES, SPACE
 
 SPEC_STATUSES = """
 WITH checked AS (
@@ -105,6 +105,12 @@ FROM ({ACTIVE_SPECS}) JOIN ({DIRECTORY_ENTRIES}) entries ON entries.prefix = roo
 WHERE regexp_full_match(name, symbol_regex)
 """
 
+SYMBOL_OBJECTS = f"""
+SELECT spec_id, selected.entry_no AS symbol_no, entries.entry_no, symbol, kind,
+       'https://archive.example/' || prefix || name AS url
+FROM ({SELECTED_SYMBOLS}) selected JOIN ({DIRECTORY_ENTRIES}) entries USING (prefix)
+"""
+
 DISCOVERY_SUMMARY = f"""
 WITH sizes AS (
     SELECT prefix, count(name) AS n_entries
@@ -145,19 +151,6 @@ WHERE NOT aborted
 GROUP BY manifest
 """
 
-REFRESHED_MANIFESTS = f"""
-WITH older AS (
-    SELECT manifest, count(url) AS n_urls, md5({MANIFEST_TEXT}) AS digest
-    FROM ({LATEST_DELIVERIES}) LEFT JOIN ({CURRENT_URLS}) USING (manifest)
-    GROUP BY manifest
-)
-SELECT manifest,
-       CASE WHEN newer.n_urls IS NULL THEN 'kept' WHEN older.n_urls IS NULL THEN 'created' ELSE 'replaced' END AS action,
-       older.n_urls AS n_before, coalesce(newer.n_urls, older.n_urls) AS n_after,
-       coalesce(newer.digest, older.digest) AS digest
-FROM older FULL JOIN ({DISCOVERED_BUNDLE}) newer USING (manifest)
-"""
-
 DIRECTORY_TREE = f"""
 WITH RECURSIVE entries AS MATERIALIZED ({DIRECTORY_ENTRIES}),
 reached AS (

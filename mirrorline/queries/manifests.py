@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorline.operators import bundles, deliveries, sketches
-from mirrorline.plans.manifests import bundle_deliveries, write_without_repeats
+from mirrorline.plans import manifests as jobs
 from mirrorline.plans.records import UrlRegistry
-from mirrorline.queries.recording import ARCHIVE_URL, Recording
+from mirrorline.queries.recording import ARCHIVE_URL, CRAWL_DATE, Recording
+from mirrorline.sources import manifests as manifest_files
 from mirrorline.sources.bundles import Bundles
+from mirrorline.sources.lines import count_urls
 
 
 def _twice_a_day(manifest_lines: DataFrame) -> list[DataFrame]:
@@ -18,18 +20,35 @@ def _twice_a_day(manifest_lines: DataFrame) -> list[DataFrame]:
     return [manifest_lines.filter(morning), manifest_lines.filter(~morning)]
 
 
+def write_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the latest deliveries as clean text files, and give the length and digest of each as read back."""
+    recording = Recording(spark, tables_dir)
+    folder, lines = recording.new_folder("manifests"), recording["manifest_lines"]
+    latest = deliveries.latest_deliveries(lines)
+    manifest_files.write_manifests(deliveries.delivered_urls(lines, latest), folder, latest)
+    return manifest_files.ManifestFolder(spark, folder, suffix="").describe()
+
+
 def bundle_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack deliveries into daily bundles, mornings first, and describe the members read back."""
     recording = Recording(spark, tables_dir)
     folder = recording.new_folder("bundles")
     for load in _twice_a_day(recording["manifest_lines"]):
-        bundle_deliveries(load, folder)
-    return bundles.member_report(Bundles.from_files(spark, folder).members(measure=True))
+        jobs.bundle_deliveries(load, folder)
+    return Bundles.from_files(spark, folder).describe()
 
 
 def audit_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which bundles are intact, and which still hold a current manifest."""
-    return bundles.audit_bundles(Bundles.from_table(Recording(spark, tables_dir)["bundles"]).members(measure=True))
+    return bundles.audit_bundles(Bundles.from_table(Recording(spark, tables_dir)["bundles"]).members(count_urls))
+
+
+def compact_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the current manifests of all bundles into a single one, and describe the members read back."""
+    recording = Recording(spark, tables_dir)
+    folder, log = recording.new_folder("bundles"), recording.new_log("compact")
+    jobs.compact_bundles(Bundles.from_table(recording["bundles"]), CRAWL_DATE, folder, log)
+    return Bundles.from_files(spark, folder).describe()
 
 
 def validate_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +64,8 @@ def dedupe_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     recording = Recording(spark, tables_dir)
     lines = recording["manifest_lines"]
     latest = deliveries.latest_deliveries(lines)
-    return write_without_repeats(deliveries.delivered_urls(lines, latest), latest, recording.new_folder("manifests"))
+    urls = deliveries.delivered_urls(lines, latest)
+    return jobs.write_without_repeats(urls, latest, recording.new_folder("manifests"))
 
 
 def manifest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,12 @@
 
 from mirrorline.queries.recording_sql import CURRENT_URLS, IS_UNSAFE, LATEST_DELIVERIES, MANIFEST_TEXT, URL_LINES
 
+WRITTEN_MANIFESTS = f"""
+SELECT manifest, count(url) AS n_urls, md5({MANIFEST_TEXT}) AS digest
+FROM ({LATEST_DELIVERIES}) LEFT JOIN ({CURRENT_URLS}) USING (manifest)
+GROUP BY manifest
+"""
+
 DAILY_BUNDLES = f"""
 WITH members AS (
     SELECT strftime(delivered_at, 'urls/%Y%m%d.zip') AS bundle, manifest, max(delivered_at) AS delivered_at
@@ -61,7 +67,8 @@ GROUP BY 1, 2, 3, 4
 
 URL_REGISTRY = f"""
 SELECT manifest, url, min(lines.delivered_at) AS first_seen, max(lines.delivered_at) AS last_seen,
-       count(DISTINCT lines.delivered_at) AS n_deliveries, bool_or(lines.delivered_at = latest.delivered_at) AS is_current
+       count(DISTINCT lines.delivered_at) AS n_deliveries,
+       bool_or(lines.delivered_at = latest.delivered_at) AS is_current
 FROM ({URL_LINES}) lines JOIN ({LATEST_DELIVERIES}) latest USING (manifest)
 GROUP BY manifest, url
 """

@@ -129,7 +129,9 @@ WITH downloads AS (
 ),
 merged AS (
     SELECT path, files.size AS old_size, downloads.size AS new_size, modified_at, ended_at,
-           CASE WHEN modified_at IS NULL THEN 'inserted' WHEN ended_at > modified_at THEN 'updated' ELSE 'kept' END AS action
+           CASE WHEN modified_at IS NULL THEN 'inserted'
+                WHEN ended_at > modified_at THEN 'updated'
+                ELSE 'kept' END AS action
     FROM mirror_files files FULL JOIN downloads USING (path)
 )
 SELECT path, if(action = 'kept', old_size, new_size) AS size, greatest(modified_at, ended_at) AS modified_at, action

@@ -28,7 +28,9 @@ judged AS (
         ON earlier.run_id = retry.run_id AND earlier.url = retry.url AND earlier.attempt = retry.attempt - 1
         AND earlier.started_at <= retry.started_at
     WHERE retry.attempt >= 2
-    QUALIFY row_number() OVER (PARTITION BY retry.request_id ORDER BY earlier.started_at DESC, earlier.request_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY retry.request_id ORDER BY earlier.started_at DESC, earlier.request_id DESC
+    ) = 1
 )
 SELECT request_id, run_id, url, attempt, violation, wait_ms FROM judged WHERE violation IS NOT NULL
 """
@@ -38,7 +40,8 @@ WITH requests AS (FROM ({REQUESTS}) WHERE elapsed_ms > 0),
 loads AS (
     SELECT this.request_id, this.host, this.started_at, count(*) AS in_flight
     FROM requests this
-    JOIN requests other ON other.host = this.host AND other.started_at <= this.started_at AND this.started_at < other.ended_at
+    JOIN requests other
+        ON other.host = this.host AND other.started_at <= this.started_at AND this.started_at < other.ended_at
     GROUP BY ALL
 )
 SELECT host, date_trunc('hour', started_at) AS hour_start, count(*) AS n_requests, max(in_flight) AS peak,

@@ -5,7 +5,9 @@ from mirrorline.queries.discovery_sql import LISTING_STEPS
 from mirrorline.queries.recording_sql import IS_HELD, REQUESTS
 
 ARCHIVE_QUEUE = f"""
-SELECT url, path FROM (SELECT url, 'archive.example/' || object_key AS path FROM ({ARCHIVE_CATALOG})) WHERE NOT {IS_HELD}
+SELECT url, path
+FROM (SELECT url, 'archive.example/' || object_key AS path FROM ({ARCHIVE_CATALOG}))
+WHERE NOT {IS_HELD}
 """
 
 LISTING_PROGRESS = f"""

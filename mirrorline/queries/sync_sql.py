@@ -1,7 +1,8 @@
 """DuckDB SQL for the results of :mod:`mirrorline.queries.sync`."""
 
+from mirrorline.queries.catalog_sql import CHECKSUM_VERDICTS
 from mirrorline.queries.discovery_sql import DISCOVERED_URLS, DISCOVERY_SUMMARY
-from mirrorline.queries.mirror_sql import DAMAGED_FILES
+from mirrorline.queries.mirror_sql import DAMAGED_FILES, MISSING_ARCHIVES
 from mirrorline.queries.recording_sql import (
     CURRENT_URLS,
     FETCHABLE_OBJECTS,
@@ -26,12 +27,24 @@ GROUP BY url, path
 """
 
 FETCH_RESULTS = f"""
-SELECT url, coalesce(attempts, 3) AS attempts, size, digest, if(size IS NULL, coalesce(fault, 'HTTP 404'), NULL) AS error
+SELECT url, coalesce(attempts, 3) AS attempts, size, digest,
+       if(size IS NULL, coalesce(fault, 'HTTP 404'), NULL) AS error
 FROM (SELECT DISTINCT url FROM ({URL_LINES}))
 LEFT JOIN ({FETCHABLE_OBJECTS}) USING (url)
 LEFT JOIN ({_THIRD_FAULTS}) USING (url)
 """
 
+CATALOG_DOWNLOADS = f"""
+SELECT url, listed_size,
+       if(is_unsafe OR size IS NULL, 'failed', 'downloaded') AS status,
+       if(is_unsafe, 0, coalesce(attempts, 3)) AS attempts,
+       if(is_unsafe, NULL, size) AS size, if(is_unsafe, NULL, digest) AS digest,
+       CASE WHEN is_unsafe THEN 'unsafe path' WHEN size IS NULL THEN coalesce(fault, 'HTTP 404') END AS error
+FROM (SELECT url, size AS listed_size, contains(url, '/../') AS is_unsafe FROM ({MISSING_ARCHIVES}))
+LEFT JOIN ({FETCHABLE_OBJECTS}) USING (url)
+LEFT JOIN ({_THIRD_FAULTS}) USING (url)
+"""
+
 LINE_OUTCOMES = f"WITH wanted AS (SELECT manifest, line_no, url, path FROM ({CURRENT_URLS})) {SYNC_OUTCOMES}"
 
 MANIFEST_STATUS = f"""
@@ -43,7 +56,9 @@ GROUP BY manifest, delivered_at, blocked
 """
 
 FAILURES_AFTER_SYNC = f"""
-SELECT run_id, stage, manifest, url, attempts, error FROM failures WHERE run_id <> 'sync-20240710' OR stage <> 'download'
+SELECT run_id, stage, manifest, url, attempts, error
+FROM failures
+WHERE run_id <> 'sync-20240710' OR stage <> 'download'
 UNION ALL
 SELECT DISTINCT 'sync-20240710', 'download', manifest, url, attempts,
        if(attempts = 0, 'unsafe path', coalesce(fault, 'HTTP 404'))
@@ -51,6 +66,12 @@ FROM ({LINE_OUTCOMES}) LEFT JOIN ({_THIRD_FAULTS}) USING (url)
 WHERE status = 'failed'
 """
 
+FAILURE_LISTS = """
+SELECT DISTINCT if(stage = 'listing', 'failed.txt', coalesce(manifest, 'unknown') || '.failed') AS failure_list, url
+FROM failures
+WHERE stage IN ('listing', 'download')
+"""
+
 RETRY_OUTCOMES = f"""
 WITH wanted AS (
     SELECT url, replace(url, 'https://', '') AS path, count(DISTINCT run_id) AS n_runs
@@ -88,9 +109,18 @@ SELECT path, problem, damaged.size AS old_size, url IS NOT NULL AS repaired, coa
 FROM ({DAMAGED_FILES}) damaged LEFT JOIN ({FETCHABLE_OBJECTS}) fetched ON url = 'https://' || path
 """
 
+DOWNLOAD_VERDICTS = f"""
+SELECT url, actual, if(sidecar IS NULL, NULL, expected) AS expected,
+       if(sidecar IS NULL, 'no_sidecar', verdict) AS verdict
+FROM ({CHECKSUM_VERDICTS})
+SEMI JOIN (FROM ({LINE_OUTCOMES}) WHERE status = 'downloaded') USING (url)
+LEFT JOIN (SELECT url AS sidecar FROM ({FETCHABLE_OBJECTS})) ON sidecar = url || '.CHECKSUM'
+"""
+
 SPEC_OUTCOMES = f"""
 WITH wanted AS (
-    SELECT manifest, url, replace(url, 'https://', '') AS path, row_number() OVER (PARTITION BY manifest, url) AS copy_no
+    SELECT manifest, url, replace(url, 'https://', '') AS path,
+           row_number() OVER (PARTITION BY manifest, url) AS copy_no
     FROM ({DISCOVERED_URLS})
 ),
 counted AS (
@@ -99,7 +129,8 @@ counted AS (
     FROM (SELECT spec_id, manifest, aborted FROM ({DISCOVERY_SUMMARY})) LEFT JOIN ({SYNC_OUTCOMES}) USING (manifest)
     GROUP BY spec_id, manifest, aborted
 )
-SELECT spec_id, manifest, CASE WHEN aborted THEN 'aborted' WHEN n_failed > 0 THEN 'incomplete' ELSE 'complete' END AS state,
+SELECT spec_id, manifest,
+       CASE WHEN aborted THEN 'aborted' WHEN n_failed > 0 THEN 'incomplete' ELSE 'complete' END AS state,
        n_urls, n_skipped, n_downloaded, n_failed, bytes_downloaded
 FROM counted
 """

@@ -37,9 +37,9 @@ def fetch_with_retries(
     return {"attempts": policy.attempts, "error": error}
 
 
-def measure(chunks: Iterator[bytes], write: Callable[[bytes], object] | None = None) -> dict:
-    """``size`` and MD5 ``digest`` of a body, passing each chunk on to ``write``."""
-    digest, size = hashlib.md5(), 0
+def measure(chunks: Iterator[bytes], write: Callable[[bytes], object] | None = None, algorithm: str = "md5") -> dict:
+    """``size`` and ``digest`` of a body, passing each chunk on to ``write``."""
+    digest, size = hashlib.new(algorithm), 0
     for chunk in chunks:
         digest.update(chunk)
         size += len(chunk)
@@ -84,7 +84,7 @@ def run_requests(
 
     location = new_location(requests.sparkSession, "responses")
     for wave in _waves(requests, policy):
-        slots = host.prepare(wave, policy).repartition(policy.max_concurrency // n_threads, "url")
+        slots = host.prepare(wave, policy).repartition(policy.n_tasks, "url")
         map_rows(slots, task if n_threads == 1 else threaded_task, schema).write.parquet(location, mode="append")
     return requests.sparkSession.read.schema(schema).parquet(location)
 

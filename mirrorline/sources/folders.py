@@ -8,6 +8,7 @@ Arrow's file systems instead: a mounted path, or an ``hdfs://``, ``s3://`` or ``
 from __future__ import annotations
 
 import errno
+import io
 import os
 import posixpath
 import re
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import cached_property
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -30,6 +32,31 @@ RESERVED_PREFIX = ".mirrorline-"
 CHUNK_BYTES = 1 << 20
 ENTRIES_PER_WALK = 5_000
 
+# Errors that concern one path alone, unlike a full disk or a lost connection.
+UNUSABLE_PATH = {errno.ENAMETOOLONG, errno.EINVAL, errno.ENOTDIR, errno.EISDIR, errno.EEXIST}
+
+
+class _PythonFile(io.RawIOBase):
+    """An Arrow file that answers a seek before its start as Python's files do, which ``zipfile`` relies on."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file = file
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        return self._file.readinto(buffer)
+
+    def seek(self, offset: int, whence: int = os.SEEK_SET) -> int:
+        position = offset + (0, self._file.tell(), self._file.size())[whence]
+        if position < 0:
+            raise OSError(errno.EINVAL, "Cannot seek before the start of a file")
+        return self._file.seek(min(position, self._file.size()))
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -49,15 +76,16 @@ class Folder:
         return cls(filesystem, base.rstrip("/"), location.rstrip("/"))
 
     def _full(self, path: str) -> str:
+        if "\0" in path:
+            raise OSError(errno.EINVAL, "A path cannot hold a null character", path)
         return f"{self.base}/{path}" if path else self.base
 
     def info(self, path: str = "") -> fs.FileInfo:
         """Look a path up. One that the file system could not even hold counts as absent."""
         try:
-            if "\0" not in path:
-                return self.filesystem.get_file_info(self._full(path))
+            return self.filesystem.get_file_info(self._full(path))
         except OSError as error:
-            if error.errno != errno.ENAMETOOLONG:
+            if error.errno not in UNUSABLE_PATH:
                 raise
         return fs.FileInfo(path, fs.FileType.NotFound)
 
@@ -82,6 +110,12 @@ class Folder:
         """Open a file for reading at any position."""
         return self.filesystem.open_input_file(self._full(path))
 
+    @contextmanager
+    def open_buffered(self, path: str) -> Iterator[BinaryIO]:
+        """Open a file for the many small reads that Python's own libraries make."""
+        with self.open(path) as stream:
+            yield io.BufferedReader(_PythonFile(stream))
+
     def read_chunks(self, path: str) -> Iterator[bytes]:
         """The bytes of a file, a piece at a time."""
         with self.open(path) as stream:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
@@ -50,6 +51,15 @@ class FetchPolicy:
         if self.attempts < 1 or not 1 <= self.threads_per_task <= self.max_concurrency:
             raise ValueError("A policy needs attempts >= 1 and max_concurrency >= threads_per_task >= 1.")
 
+    def fitted_to(self, cores: int) -> FetchPolicy:
+        """This policy with as many threads per task as let all its tasks run at once on so many cores."""
+        return replace(self, threads_per_task=math.ceil(self.max_concurrency / cores))
+
+    @property
+    def n_tasks(self) -> int:
+        """How many tasks may make requests at once."""
+        return self.max_concurrency // self.threads_per_task
+
     @property
     def attempt_numbers(self) -> range:
         """The numbers of the attempts that one URL may get."""
@@ -159,7 +169,8 @@ class RecordedHost:
             .agg(F.expr("map_from_entries(collect_list(struct(attempt, error))) AS faults"))
         )
         bodies = self.objects.select("url", "content").join(requests, "url", "left_semi")
-        return requests.join(faults.hint("merge"), "url", "left").join(bodies.hint("merge"), "url", "left")
+        slots = requests.repartition(policy.n_tasks, "url")
+        return slots.join(faults.hint("merge"), "url", "left").join(bodies.hint("merge"), "url", "left")
 
     @staticmethod
     def connect(policy: FetchPolicy) -> AbstractContextManager[Get]:

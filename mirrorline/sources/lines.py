@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,20 @@ def split_urls(text: bytes, lone_cr: bool = True) -> list[str]:
     return list(filter(None, map(str.strip, lines)))
 
 
+def count_urls(chunks: Iterable[bytes]) -> dict:
+    """``n_urls`` of any manifest, given in chunks that end at line ends."""
+    return {"n_urls": sum(len(split_urls(chunk)) for chunk in chunks)}
+
+
+def describe_written(chunks: Iterable[bytes]) -> dict:
+    """``n_urls`` and MD5 ``digest`` of a manifest as this library writes it, with one line feed per URL."""
+    digest, n_urls = hashlib.md5(), 0
+    for chunk in chunks:
+        digest.update(chunk)
+        n_urls += chunk.count(b"\n")
+    return {"n_urls": n_urls, "digest": digest.hexdigest()}
+
+
 def explode_urls(blocks: DataFrame) -> DataFrame:
     """Replace each block's ``urls``, which follow ``n_before`` others, by ``url_no, url`` rows."""
     carried = blocks.drop("n_before", "urls").columns

@@ -10,18 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorline.execution import map_rows, spread
-from mirrorline.functions.urls import MARKER_SUFFIX, is_safe_path, mirror_path
-from mirrorline.operators.inventory import held_paths
+from mirrorline.functions.urls import MARKER_SUFFIX, is_safe_path, mirror_path, object_path
+from mirrorline.operators.inventory import not_held
 from mirrorline.operators.outcomes import DOWNLOADED, FAILED, UNSAFE_PATH
 from mirrorline.sources.fetching import fetch_with_retries, measure, run_requests
-from mirrorline.sources.folders import Folder, Staging, list_files
+from mirrorline.sources.folders import UNUSABLE_PATH, Folder, Staging, list_files
 from mirrorline.sources.hosts import DOWNLOAD_POLICY, HTTP, FetchPolicy, Get, Host
 
 OUTCOME_SCHEMA = "url string, status string, attempts int, size bigint, digest string, error string"
 
-# Errors that concern one path alone. Any other, such as a full disk, fails the job.
-_UNUSABLE_PATH = {errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST}
-
 
 def _with_safe_path(urls: DataFrame) -> DataFrame:
     """``url`` and its mirror ``path``, which is null if it would lead out of the mirror."""
@@ -61,8 +58,8 @@ class Mirror:
 
         unknown = urls.select("url").distinct()
         if self.inventory is not None:
-            held = held_paths(self.inventory).filter(is_safe_path(F.col("path")))
-            unknown = unknown.withColumn("path", mirror_path("url")).join(held, "path", "left_anti").drop("path")
+            safe_files = self.inventory.filter(is_safe_path(object_path(F.col("path"))))
+            unknown = not_held(unknown.withColumn("path", mirror_path("url")), safe_files).drop("path")
         return map_rows(_with_safe_path(spread(unknown, "url")), absent, "url string") if folder.exists() else unknown
 
     def download(self, urls: DataFrame, host: Host = HTTP, policy: FetchPolicy = DOWNLOAD_POLICY) -> DataFrame:
@@ -78,7 +75,7 @@ class Mirror:
                     with staging.write_whole(path) as stream:
                         return measure(chunks, stream.write)
                 except OSError as error:
-                    if error.errno not in _UNUSABLE_PATH:
+                    if error.errno not in UNUSABLE_PATH:
                         raise
                     return {"error": f"unusable path ({errno.errorcode[error.errno]})"}
 
@@ -101,12 +98,12 @@ class Mirror:
 
         return map_rows(_with_safe_path(spread(urls, "url")), look_up, "url string, size bigint")
 
-    def digests(self, files: DataFrame) -> DataFrame:
-        """Read the file at each ``path`` back: ``path, size`` and its MD5 ``digest``."""
+    def digests(self, files: DataFrame, algorithm: str = "md5") -> DataFrame:
+        """Read the file at each ``path`` back: ``path, size, digest``."""
         folder = Folder.at(self.location)
 
         def read_back(rows: Iterator[dict]) -> Iterator[dict]:
             for row in rows:
-                yield {**row, **measure(folder.read_chunks(row["path"]))}
+                yield {**row, **measure(folder.read_chunks(row["path"]), algorithm=algorithm)}
 
         return map_rows(spread(files.select("path"), "path"), read_back, "path string, size bigint, digest string")

@@ -9,14 +9,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from mirrorline.execution import task_count
 from mirrorline.operators.outcomes import DOWNLOAD, LISTING
-from mirrorline.sources.folders import Folder
+from mirrorline.sources.folders import Folder, list_files
 from mirrorline.sources.tables import SCHEMAS
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
-_FAILURE_COLUMNS = {"manifest": "string", "url": "string", "attempts": "int", "error": "string"}
+_RECORDING = ["run_id", "stage"]
 
 
 def new_run_id() -> str:
@@ -40,38 +40,49 @@ class RunLog:
         if not _RUN_ID.fullmatch(self.run_id):
             raise ValueError(f"A run id consists of letters, digits, '.', '_' and '-': {self.run_id!r}")
 
-    def _table(self, name: str) -> str:
-        return f"{Folder.at(self.location).uri}/{name}"
+    @property
+    def _folder(self) -> Folder:
+        return Folder.at(self.location)
+
+    def _write_own(self, rows: DataFrame, table: str, below: str = "") -> None:
+        own_partition = f"{self._folder.uri}/{table}/run_id={self.run_id}/{below}"
+        rows.hint("rebalance").write.parquet(own_partition, mode="overwrite")
 
     def record_failures(self, stage: str, failed: DataFrame) -> None:
         """Store this run's failed ``url`` rows, with ``manifest``, ``attempts`` and ``error`` if given."""
         if stage not in (LISTING, DOWNLOAD):
             raise ValueError(f"Unknown stage: {stage!r}")
-        columns = [
-            (F.col(name) if name in failed.columns else F.lit(None)).cast(data_type).alias(name)
-            for name, data_type in _FAILURE_COLUMNS.items()
-        ]
-        now = F.lit(f"{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
-        own_partition = self._table(f"failures/run_id={self.run_id}/stage={stage}")
-        failed.select(*columns, now.alias("failed_at")).hint("rebalance").write.parquet(own_partition, mode="overwrite")
+        now = F.expr(f"TIMESTAMP_NTZ '{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}'")
+        rows = failed.withColumn("failed_at", now).to(StructType.fromDDL(SCHEMAS["failures"]))
+        self._write_own(rows.drop(*_RECORDING), "failures", f"stage={stage}")
 
     def import_failures(self, history: DataFrame) -> None:
-        """Add the failure rows of earlier runs, as they are."""
-        by_run = history.hint("rebalance", task_count(history.sparkSession), "run_id", "stage")
-        by_run.write.partitionBy("run_id", "stage").parquet(self._table("failures"), mode="append")
+        """Add the failure rows of earlier runs, as they are.
+
+        They go to ``imported/``, in files sorted by run and stage. A reader can skip to one run as well as
+        with partitions, and a long history of small runs does not turn into millions of tiny files.
+        """
+        by_run = history.repartitionByRange(*_RECORDING, "url", "failed_at").sortWithinPartitions(*_RECORDING)
+        by_run.write.parquet(f"{self._folder.uri}/imported", mode="append")
 
     def failures(self, spark: SparkSession) -> DataFrame:
-        """The failures of all runs."""
-        Folder.at(self.location).make_directory("failures")
-        stored = spark.read.schema(SCHEMAS["failures"]).parquet(self._table("failures"))
-        # Spark reads an empty partition value back as null.
-        return stored.fillna("", ["run_id", "stage"]).select("run_id", "stage", *_FAILURE_COLUMNS, "failed_at")
+        """The failures of all runs. What a run has recorded stands in for its imported rows of that stage."""
+        folder, schema = self._folder, StructType.fromDDL(SCHEMAS["failures"])
+        folder.make_directory("failures")
+        recorded = spark.read.schema(schema).parquet(f"{folder.uri}/failures")
+        if folder.exists("imported"):
+            # A run without failures has a partition but no rows.
+            partitions = list_files(spark, self.location, below="failures").select(
+                *(F.regexp_extract("path", f"/{name}=([^/]*)", 1).alias(name) for name in _RECORDING)
+            )
+            imported = spark.read.schema(schema).parquet(f"{folder.uri}/imported")
+            recorded = recorded.unionByName(imported.join(partitions, _RECORDING, "left_anti"))
+        return recorded.select(*schema.names)
 
     def quarantine(self, kind: str, rows: DataFrame) -> None:
         """Store rows that this run had to set aside."""
-        own_partition = self._table(f"quarantine/{kind}/run_id={self.run_id}")
-        rows.hint("rebalance").write.parquet(own_partition, mode="overwrite")
+        self._write_own(rows, f"quarantine/{kind}")
 
     def quarantined(self, spark: SparkSession, kind: str) -> DataFrame:
         """The rows of one kind that any run set aside."""
-        return spark.read.parquet(self._table(f"quarantine/{kind}"))
+        return spark.read.parquet(f"{self._folder.uri}/quarantine/{kind}")

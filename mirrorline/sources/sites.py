@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import cached_property
+from functools import cached_property, partial
 from urllib.parse import quote
 from xml.etree import ElementTree
 
@@ -13,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorline.execution import materialize_table
-from mirrorline.functions.pages import LISTING_ROOT
+from mirrorline.functions.pages import ENDPOINT_ASSIGNMENT, LISTING_ROOT
 from mirrorline.functions.urls import ARCHIVE_SUFFIX, PAGE_SIZE, landing_url, listing_url
-from mirrorline.operators.listings import Listings, list_prefixes, resolve_endpoints
-from mirrorline.sources.fetching import fetch_urls, fetch_with_retries, run_requests
+from mirrorline.operators.listings import Listings, list_prefixes
+from mirrorline.sources.fetching import fetch_with_retries, run_requests
 from mirrorline.sources.hosts import HTTP, LISTING_POLICY, FetchPolicy, Get, HttpHost
 from mirrorline.sources.tables import SCHEMAS
 
@@ -53,6 +54,31 @@ def next_marker(xml: str) -> str | None:
     return next(filter(None, cursors), None)
 
 
+def _crawl_directory(policy: FetchPolicy, get: Get, directory: dict) -> Iterator[dict]:
+    """A directory's landing page, which has no marker, and then each of its listing pages."""
+
+    def as_text(chunks: Iterator[bytes]) -> dict:
+        return {"xml": b"".join(chunks).decode(errors="replace")}
+
+    def fetch(url: str, marker: str | None) -> dict:
+        answer = fetch_with_retries(get, {"url": url}, policy, as_text)
+        return {**directory, **answer, "marker": marker, "fetched_at": datetime.now(timezone.utc)}
+
+    landing = fetch(directory["url"], None)
+    yield landing
+    assignment = re.search(ENDPOINT_ASSIGNMENT, landing.get("xml", ""))
+    if not (assignment and assignment[1]):
+        # The first page cannot be asked for, and takes over the landing page's attempts and error.
+        yield {**landing, "marker": "", "xml": None}
+        return
+    marker, asked = "", set()
+    while marker is not None and marker not in asked:
+        asked.add(marker)
+        page = fetch(assignment[1] + directory["query"] + (f"&marker={quote(marker)}" if marker else ""), marker)
+        yield page
+        marker = next_marker(page.get("xml", ""))
+
+
 @dataclass(frozen=True)
 class LiveSite:
     """An archive on the web, whose landing pages name the bucket that answers listing requests."""
@@ -69,30 +95,13 @@ class LiveSite:
         Directories are crawled in parallel. Within one, every request needs the previous answer, so a
         task reads just the cursor and passes each page on as it arrives.
         """
-        policy = self.policy
-
-        def as_xml(chunks: Iterator[bytes]) -> dict:
-            return {"xml": b"".join(chunks).decode(errors="replace")}
-
-        def page_through(get: Get, directory: dict) -> Iterator[dict]:
-            marker, asked = "", set()
-            while marker is not None and marker not in asked:
-                asked.add(marker)
-                request = {"url": directory["url"] + (f"&marker={quote(marker)}" if marker else "")}
-                page = fetch_with_retries(get, request, policy, as_xml)
-                yield {"prefix": directory["prefix"], "marker": marker, "fetched_at": datetime.now(timezone.utc), **page}
-                marker = next_marker(page.get("xml", ""))
-
-        directories = materialize_table(
-            prefixes.select("prefix").distinct().withColumn("url", landing_url(self.base_url, "prefix"))
-        )
-        fetched = fetch_urls(directories, self.host, policy, keep_content=True)
-        landing_pages = fetched.select("url", F.make_valid_utf8(F.col("content").cast("string")).alias("html"))
-        first_page = listing_url(F.col("endpoint"), F.col("prefix"), F.lit(""), self.page_size)
-        requests = directories.join(resolve_endpoints(landing_pages), "url").select("prefix", first_page.alias("url"))
-        listing_pages = run_requests(
-            materialize_table(requests.dropna()), self.host, policy, page_through, SCHEMAS["listing_pages"]
-        )
+        directories = prefixes.select("prefix").distinct()
+        first_query = listing_url(F.lit(""), "prefix", F.lit(""), self.page_size)
+        requests = directories.withColumns({"url": landing_url(self.base_url, "prefix"), "query": first_query})
+        handle, schema = partial(_crawl_directory, self.policy), f"{SCHEMAS['listing_pages']}, url string"
+        answers = run_requests(materialize_table(requests), self.host, self.policy, handle, schema)
+        landing_pages = answers.filter("marker IS NULL").selectExpr("url", "xml AS html")
+        listing_pages = answers.filter("marker IS NOT NULL").drop("url")
         return RecordedSite(self.base_url, landing_pages, listing_pages, self.suffix, self.page_size)
 
     def list(self, prefixes: DataFrame) -> Listings:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorline.execution import spread
+from mirrorline.sources.folders import Folder
 
 SCHEMAS = {
     "specs": "spec_id bigint, pattern string, symbol_glob string",
@@ -34,6 +35,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_specs(spark: SparkSession, location: str) -> DataFrame:
+    """Read specs from a CSV file with a header. Lines that start with ``#`` are comments."""
+    reader = spark.read.schema(SCHEMAS["specs"]).options(header=True, enforceSchema=False, comment="#", mode="FAILFAST")
+    return reader.csv(Folder.at(location).uri, escape='"')
+
+
 def read_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``listing_pages`` for parsing. Pages compress so well that a crawl's files may occupy too few cores."""
     pages = read_table(spark, folder, "listing_pages")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mirrorline.execution import materialize
 from mirrorline.operators.bundles import bundle_order, bundled_manifests, unreadable_bundles
 from mirrorline.sources.bundles import Bundles
+from mirrorline.sources.folders import Folder
 from mirrorline.sources.manifests import ManifestFolder, write_manifests
 from mirrorline.streaming.job import StreamJob
 
@@ -26,6 +27,7 @@ class ManifestStore(StreamJob):
 
     def __init__(self, spark: SparkSession, checkpoint: str, manifests_location: str) -> None:
         super().__init__(spark, checkpoint)
+        Folder.at(manifests_location).make_directory()
         self._manifests_location = manifests_location
         self._sightings = self.table("sightings", "manifest string, bundle string, share int, member_no int")
         self._unreadable = self.table("unreadable_bundles", "bundle string, error string")
@@ -43,7 +45,7 @@ class ManifestStore(StreamJob):
     def result(self) -> DataFrame:
         """``manifest, bundle, n_bundles``, with ``n_urls`` and ``digest`` read back from the stored manifest."""
         stored = ManifestFolder(self.spark, self._manifests_location).describe()
-        return _newest(self._sightings.read()).join(stored.withColumnRenamed("n_lines", "n_urls"), "manifest")
+        return _newest(self._sightings.read()).join(stored, "manifest")
 
     def quarantined(self) -> DataFrame:
         """``bundle, error`` of the unreadable bundles."""
