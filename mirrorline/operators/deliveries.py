@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorline.execution import materialize, materialize_table
+from mirrorline.execution import materialize, materialize_table, spread
 from mirrorline.functions.urls import ARCHIVE_SUFFIX, SCHEME, is_safe_path, line_url, mirror_path, object_url
 from mirrorline.operators.running import renumber
 
 DELIVERY = ["manifest", "delivered_at"]
 
+_STRIP = 256
+
 
 def url_lines(lines: DataFrame) -> DataFrame:
     """Replace each ``line`` by its stripped ``url`` and drop the blank ones. Repeats stay."""
@@ -142,12 +144,15 @@ def manifest_overlap(urls: DataFrame) -> DataFrame:
         .groupBy("manifests")
         .agg(F.count("*").alias("n_urls"))
     )
-    members = combinations.selectExpr("*", "posexplode(manifests) AS (index, manifest_a)")
+    members = combinations.selectExpr("explode(manifests) AS manifest_a", "n_urls")
     sizes = materialize_table(members.groupBy("manifest_a").agg(F.sum("n_urls").alias("n_a")))
+    # The pairs of a long combination are made by many tasks, each for a strip of first partners.
+    strips = combinations.selectExpr("*", f"explode(sequence(1, size(manifests), {_STRIP})) AS start")
+    strips = strips.selectExpr("n_urls", "slice(manifests, start, size(manifests)) AS manifests")
     shared = (
-        members.selectExpr("manifest_a", "n_urls", "slice(manifests, index + 2, size(manifests)) AS later")
-        .repartition("manifest_a", "later")
-        .selectExpr("manifest_a", "n_urls", "explode(later) AS manifest_b")
+        spread(strips.filter("size(manifests) > 1"), "manifests")
+        .selectExpr("*", f"posexplode(slice(manifests, 1, {_STRIP})) AS (index, manifest_a)")
+        .selectExpr("manifest_a", "n_urls", "explode(slice(manifests, index + 2, size(manifests))) AS manifest_b")
         .groupBy("manifest_a", "manifest_b")
         .agg(F.sum("n_urls").alias("n_shared"))
     )

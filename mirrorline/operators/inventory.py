@@ -19,23 +19,20 @@ from mirrorline.operators.outcomes import download_failures
 
 
 def held_paths(mirror_files: DataFrame) -> DataFrame:
-    """Every ``path`` that exists as a file or has a marker; one that has both comes twice.
+    """Each distinct ``path`` that exists as a file or has a marker, so that a lookup joins on one key."""
+    return mirror_files.select(F.explode(paths_held_by(F.col("path"))).alias("path")).distinct()
 
-    Folding both cases into one column keeps the joins below on a single key. Those ask for a shuffle:
-    paths compress so well that Spark would broadcast an inventory of far more than its threshold.
-    """
-    return mirror_files.select(F.explode(paths_held_by(F.col("path"))).alias("path"))
+
+def with_held(rows: DataFrame, mirror_files: DataFrame) -> DataFrame:
+    """Add ``held`` to rows of distinct URLs: the mirror has their ``path`` or its marker, of whatever size."""
+    # Paths compress so well that Spark would otherwise broadcast an inventory far above its threshold.
+    held = held_paths(mirror_files).selectExpr("path", "true AS held").hint("merge")
+    return rows.join(held, "path", "left").fillna({"held": False})
 
 
 def not_held(rows: DataFrame, mirror_files: DataFrame) -> DataFrame:
     """The rows for whose ``path`` the mirror has neither file nor marker."""
-    return rows.join(held_paths(mirror_files).hint("merge"), "path", "left_anti")
-
-
-def with_held(rows: DataFrame, mirror_files: DataFrame) -> DataFrame:
-    """Add ``held``: the mirror has the row's ``path`` or its marker, of whatever size."""
-    held = held_paths(mirror_files).distinct().withColumn("held", F.lit(True))
-    return rows.join(held.hint("merge"), "path", "left").fillna({"held": False})
+    return with_held(rows, mirror_files).filter("NOT held").drop("held")
 
 
 def mirror_objects(mirror_files: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -118,10 +118,16 @@ class Listings:
     walk: DataFrame
     names: DataFrame
 
+    def only(self, prefixes: DataFrame) -> Listings:
+        """The listings of a few ``prefix`` values. The pages of all others are dropped before any shuffle."""
+        wanted = prefixes.select("prefix")
+        walk, names = (pages.join(wanted, "prefix", "left_semi") for pages in (self.walk, self.names))
+        return replace(self, walk=walk, names=names)
+
     def _pages(self, prefixes: DataFrame | None = None) -> DataFrame:
         places = self.walk.filter(_IS_WHOLE).select("prefix", "page_id", "page_no", "entries_before")
         wanted = places if prefixes is None else prefixes.join(places, "prefix")
-        return self.names.hint("merge").join(wanted, "page_id").drop("page_id")
+        return self.names.drop("prefix").hint("merge").join(wanted, "page_id").drop("page_id")
 
     def entries(self, prefixes: DataFrame | None = None) -> DataFrame:
         """``prefix, entry_no, page_no, kind, name`` of all listings, or joined to rows with a ``prefix``."""
@@ -198,5 +204,5 @@ def list_prefixes(
         .join(resolve_endpoints(landing_pages).select("url", "endpoint"), "url", "left")
         .drop("url")
     )
-    names = parsed.select("page_id", "subdirectories", "archives")
+    names = parsed.select("prefix", "page_id", "subdirectories", "archives")
     return Listings(base_url, page_size, materialize_table(walk), names)

@@ -13,9 +13,6 @@ from mirrorline.execution import materialize, materialize_table
 from mirrorline.functions.times import DAY, to_micros
 from mirrorline.operators.catalog import dated_archives
 
-# From coarse to fine, the traits by which retry rates are told apart.
-_RETRY_TRAITS = ["status_trait", "error_trait", "attempt_trait"]
-
 
 def retry_examples(requests: DataFrame) -> DataFrame:
     """The failed requests that were retried, with ``recovered`` telling whether the retry worked."""
@@ -25,21 +22,17 @@ def retry_examples(requests: DataFrame) -> DataFrame:
     return (
         requests.filter(F.col("error").isNotNull())
         .join(retries, ["run_id", "url", "attempt"])
-        .select("request_id", "started_at", "attempt", "status", "error", "recovered")
+        .select("request_id", "started_at", "error", "recovered")
     )
 
 
-def _with_retry_traits(requests: DataFrame) -> DataFrame:
-    traits = [F.coalesce("status", F.lit(-1)), F.col("error"), F.col("attempt") > 1]
-    return requests.withColumns(dict(zip(_RETRY_TRAITS, traits)))
-
-
 @dataclass(frozen=True)
 class RetryModel:
-    """Chance that a retry succeeds, by HTTP status, then error, then first or later attempt.
+    """Chance that a retry succeeds, by the error of the failed request.
 
-    Each level's observed rate is shrunk toward the level above, as if that had been seen
-    ``prior_weight`` times. Rare and unseen failures thus fall back on what is known of similar ones.
+    An error's observed rate is shrunk toward the overall one, as if that had been seen ``prior_weight``
+    times. An unseen error gets the overall rate. It does not borrow from errors of the same HTTP status,
+    because new errors mostly come with an outage and behave like none of the everyday ones.
     """
 
     counts: DataFrame
@@ -50,30 +43,16 @@ class RetryModel:
     def fit(cls, examples: DataFrame) -> RetryModel:
         """Learn from :func:`retry_examples`."""
         counts = materialize_table(
-            _with_retry_traits(examples)
-            .rollup(*_RETRY_TRAITS)
-            .agg(
-                (len(_RETRY_TRAITS) - F.bit_count(F.grouping_id())).alias("depth"),
-                F.count("*").alias("n_seen"),
-                F.count_if("recovered").alias("n_recovered"),
-            )
+            examples.groupBy("error").agg(F.count("*").alias("n_seen"), F.count_if("recovered").alias("n_recovered"))
         )
-        n_seen, n_recovered = counts.filter("depth = 0").select("n_seen", "n_recovered").first() or (0, 0)
+        n_seen, n_recovered = counts.agg(F.sum("n_seen"), F.sum("n_recovered")).fillna(0).first()
         return cls(counts, (n_recovered + 1) / (n_seen + 2))
 
     def predict(self, failed_requests: DataFrame) -> DataFrame:
         """Add ``probability``."""
-        scored = _with_retry_traits(failed_requests).withColumn("probability", F.lit(self.base_rate))
-        shrunk = F.expr(f"(n_recovered + {self.prior_weight}D * probability) / (n_seen + {self.prior_weight}D)")
-        for depth in range(1, len(_RETRY_TRAITS) + 1):
-            traits = _RETRY_TRAITS[:depth]
-            level = self.counts.filter(f"depth = {depth}").select(*traits, "n_seen", "n_recovered")
-            scored = (
-                scored.join(level, traits, "left")
-                .withColumn("probability", F.coalesce(shrunk, "probability"))
-                .drop("n_seen", "n_recovered")
-            )
-        return scored.select(*failed_requests.columns, "probability")
+        shrunk = (F.col("n_recovered") + self.prior_weight * self.base_rate) / (F.col("n_seen") + self.prior_weight)
+        probability = F.coalesce(shrunk, F.lit(self.base_rate)).alias("probability")
+        return failed_requests.join(self.counts, "error", "left").select(*failed_requests.columns, probability)
 
 
 def timed_downloads(requests: DataFrame) -> DataFrame:

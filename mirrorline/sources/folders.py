@@ -17,7 +17,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
-from functools import cached_property
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -69,7 +68,7 @@ class Folder:
     @classmethod
     def at(cls, location: str) -> Folder:
         """Open a URI, or a plain path that is mounted on every machine."""
-        if "://" not in location or location.startswith("file:"):
+        if location.startswith("file:") or not re.match(r"[\w+.-]+:/", location):
             base = os.path.abspath(re.sub("^file:(//)?", "", location))
             return cls(fs.LocalFileSystem(), base, f"file:{base}")
         filesystem, base = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
@@ -148,6 +147,7 @@ class Staging:
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
         self.path = f"{RESERVED_PREFIX}staging-{uuid.uuid4().hex}"
+        self._own_directory: str | None = None
 
     def __enter__(self) -> Staging:
         self.folder.make_directory(self.path)
@@ -162,16 +162,14 @@ class Staging:
             if not self.folder.exists(self.path):
                 return
 
-    @cached_property
-    def _task_directory(self) -> str:
-        # Every task gets its own copy of this object, so tasks do not contend for one directory.
-        directory = f"{self.path}/{uuid.uuid4().hex}"
-        self.folder.make_directory(directory, parents=False)
-        return directory
-
     def new_file(self) -> str:
         """An unused path for an unfinished file."""
-        return f"{self._task_directory}/{uuid.uuid4().hex}"
+        if self._own_directory is None:
+            # Every task gets its own copy of this object, so tasks do not contend for one directory.
+            directory = f"{self.path}/{uuid.uuid4().hex}"
+            self.folder.make_directory(directory, parents=False)
+            self._own_directory = directory
+        return f"{self._own_directory}/{uuid.uuid4().hex}"
 
     @contextmanager
     def write_whole(self, path: str) -> Iterator[pa.NativeFile]:

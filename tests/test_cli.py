@@ -7,7 +7,7 @@ import pytest
 from mirrorline.cli import main
 from mirrorline.operators.specs import validate_specs
 from mirrorline.sources.tables import read_specs
-from tests.support import BASE_URL, bag, files_in, put_files
+from tests.support import BASE_URL, bag, files_in, put_files, zip_members
 
 
 @pytest.fixture
@@ -41,6 +41,13 @@ def test_mirror_reports_what_is_undone_and_retry_finishes_it(spark, run, web, mi
     assert web.requested_keys() == {"pub/AZUD/1.zip": 1, "pub/BZUD/1.zip": 4, "pub/KOR/1.zip": 1}
 
 
+def test_mirror_reports_a_site_that_is_down(run, web, mirror, tmp_path):
+    web.faults = {"": [503] * 3}
+    options = f"--base-url {BASE_URL} --pattern pub/SYMBOL/ --symbol-glob * --date 2024-07-10"
+    assert run(f"mirror {options} --bundles {tmp_path} --mirror {mirror.location}") == 1
+    assert zip_members(tmp_path / "urls/20240710.zip") == []
+
+
 def test_watch_reads_each_text_manifest_once(spark, run, web, mirror, log, tmp_path):
     command = f"watch --inbox {tmp_path}/inbox --checkpoint {tmp_path}/job --mirror {mirror.location}"
     put_files(tmp_path / "inbox", {"1/a$*ZUD.txt": f"{BASE_URL}/pub/AZUD/1.zip\r\n".encode()})

@@ -8,13 +8,13 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from mirrorline.operators import sketches
-from mirrorline.operators.models import backtest_size_forecast
+from mirrorline.operators.models import RetryModel, backtest_size_forecast
 from mirrorline.queries import catalog, manifests, mirror, request_log
 from mirrorline.queries.catalog_sql import DATED_ARCHIVES
 from mirrorline.queries.mirror_sql import MISSING_ARCHIVES
 from mirrorline.queries.recording import Recording
 from mirrorline.queries.recording_sql import IS_HELD, REQUESTS, URL_LINES
-from tests.support import bag, files_in, run_sql
+from tests.support import bag, files_in, frame, run_sql
 
 SPLIT = datetime(2024, 7, 1)
 RETRIES = f"""
@@ -116,6 +116,13 @@ def test_retry_model_beats_the_base_rate(spark, recorded_dir):
     assert sum((row.probability - row.recovered) ** 2 for row in result) <= 0.9 * baseline
 
 
+def test_retry_model_gives_an_unseen_error_the_overall_rate(spark):
+    examples = frame(spark, [("timeout", True), ("HTTP 404", False)] * 95, "error string, recovered boolean")
+    failed = frame(spark, [("timeout",), ("HTTP 404",), ("no route",)], "error string")
+    expected = [("timeout", 0.975), ("HTTP 404", 0.025), ("no route", 0.5)]
+    assert bag(RetryModel.fit(examples).predict(failed)) == bag(expected)
+
+
 def test_download_time_model_beats_the_median(spark, recorded_dir):
     training, held_out = split_by_time(run_sql(recorded_dir, DURATIONS))
     result = request_log.predict_download_time(spark, recorded_dir).collect()

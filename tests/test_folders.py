@@ -53,3 +53,8 @@ def test_a_directory_moves_file_by_file_where_it_cannot_be_renamed(tmp_path):
     put_files(tmp_path, {"bucket/from/a": b"1", "bucket/from/sub/b": b"2"})
     Folder(fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "bucket", "store://bucket").move("from", "to")
     assert files_in(tmp_path) == {"bucket/to/a": b"1", "bucket/to/sub/b": b"2"}
+
+
+def test_an_unknown_scheme_is_not_taken_for_a_local_path():
+    with pytest.raises(ValueError):
+        Folder.at("unknownfs:/shared")
