@@ -18,6 +18,7 @@ from mirrorline.session import build_session
 from mirrorline.sources.bundles import Bundles
 from mirrorline.sources.folders import Folder
 from mirrorline.sources.hosts import DOWNLOAD_POLICY, HTTP, LISTING_POLICY, FetchPolicy, HttpHost
+from mirrorline.sources.logged_host import LoggedHost
 from mirrorline.sources.manifests import ManifestFolder
 from mirrorline.sources.mirror import Mirror
 from mirrorline.sources.run_log import RunLog, new_run_id
@@ -41,12 +42,13 @@ class _Jobs:
         retries = {"attempts": self.options.attempts, "backoff_seconds": self.options.backoff}
         return replace(defaults, max_concurrency=limit, **retries)
 
-    def _download_policy(self) -> FetchPolicy:
-        policy = self._policy(DOWNLOAD_POLICY, self.options.max_concurrency)
-        return policy.fitted_to(self.spark.sparkContext.defaultParallelism)
-
     def _target(self) -> tuple[Mirror, RunLog, HttpHost, FetchPolicy]:
-        return Mirror(self.options.mirror), self._log(), self.host, self._download_policy()
+        """What every download job takes."""
+        options, host = self.options, self.host
+        if options.request_log:
+            host = LoggedHost(host.session_factory, location=Folder.at(options.request_log).uri, run_id=options.run_id)
+        policy = self._policy(DOWNLOAD_POLICY, options.max_concurrency)
+        return Mirror(options.mirror), self._log(), host, policy.fitted_to(self.spark.sparkContext.defaultParallelism)
 
     def _site(self) -> LiveSite:
         return LiveSite(self.options.base_url, self.host, self._policy(LISTING_POLICY, self.options.max_listings))
@@ -87,8 +89,8 @@ class _Jobs:
     def watch(self) -> DataFrame:
         """Sync the manifests that are new in an inbox."""
         options = self.options
-        mirror, policy = Mirror(options.mirror), self._download_policy()
-        job = SyncStream(self.spark, options.checkpoint, mirror, self.host, policy, options.log)
+        mirror, log, host, policy = self._target()
+        job = SyncStream(self.spark, options.checkpoint, mirror, host, policy, log.location)
         job.start(stream_manifest_files(self.spark, options.inbox), options.interval).awaitTermination()
         return job.result()
 
@@ -117,6 +119,7 @@ def _add_download_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--max-concurrency", type=int, default=DOWNLOAD_POLICY.max_concurrency, help="downloads at once"
     )
+    parser.add_argument("--request-log", help="folder to which every download attempt is written as Parquet")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -88,7 +88,7 @@ def percent_encode(text: Column | str) -> Column:
 
 def listing_url(endpoint: Column | str, prefix: Column | str, marker: Column, page_size: int = PAGE_SIZE) -> Column:
     """Request for the page of ``prefix`` after ``marker``; null without an endpoint."""
-    resume = F.when(marker == "", "").otherwise(F.concat(F.lit("&marker="), percent_encode(marker)))
+    resume = F.when(F.length(marker) > 0, F.concat(F.lit("&marker="), percent_encode(marker))).otherwise("")
     return F.concat(
         endpoint, F.lit("?delimiter=/&prefix="), percent_encode(prefix), F.lit(f"&max-keys={page_size}"), resume
     )

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.speculation": "false",
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A full listing page is some 200 KB, too much for the default of 4,096 rows at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # A stream checkpoints intermediate rows in every batch; let Spark drop those it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs consist of many short queries, so what each costs to build and to compile adds up.

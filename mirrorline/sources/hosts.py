@@ -20,7 +20,11 @@ Get = Callable[[dict, int], Iterator[bytes]]
 
 
 class FetchError(Exception):
-    """One attempt failed. The message is what gets recorded."""
+    """One attempt failed. The message is what gets recorded; ``status`` is that of an HTTP error."""
+
+    def __init__(self, message: str, status: int | None = None) -> None:
+        super().__init__(message)
+        self.status = status
 
 
 @dataclass(frozen=True)
@@ -118,7 +122,7 @@ def _http_get(session: Any, url: str, policy: FetchPolicy) -> Iterator[bytes]:
     try:
         with session.get(url, stream=True, timeout=policy.silence_seconds) as response:
             if response.status_code >= 400:
-                raise FetchError(f"HTTP {response.status_code}")
+                raise FetchError(f"HTTP {response.status_code}", response.status_code)
             # A deadline is checked between reads, so it needs small ones.
             for chunk in response.iter_content(CHUNK_BYTES if policy.deadline_seconds is None else 8192):
                 if policy.deadline_seconds is not None and time.monotonic() - started > policy.deadline_seconds:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import cached_property, partial
 from urllib.parse import quote
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mirrorline.execution import materialize_table
 from mirrorline.functions.pages import ENDPOINT_ASSIGNMENT, LISTING_ROOT
 from mirrorline.functions.urls import ARCHIVE_SUFFIX, PAGE_SIZE, landing_url, listing_url
-from mirrorline.operators.listings import Listings, list_prefixes
+from mirrorline.operators.listings import PAGE_KEY, Listings, list_prefixes
 from mirrorline.sources.fetching import fetch_with_retries, run_requests
 from mirrorline.sources.hosts import HTTP, LISTING_POLICY, FetchPolicy, Get, HttpHost
 from mirrorline.sources.tables import SCHEMAS
@@ -55,7 +55,7 @@ def next_marker(xml: str) -> str | None:
 
 
 def _crawl_directory(policy: FetchPolicy, get: Get, directory: dict) -> Iterator[dict]:
-    """A directory's landing page, which has no marker, and then each of its listing pages."""
+    """A directory's landing page, which has no marker, and then its listing pages from its ``marker`` on."""
 
     def as_text(chunks: Iterator[bytes]) -> dict:
         return {"xml": b"".join(chunks).decode(errors="replace")}
@@ -69,9 +69,9 @@ def _crawl_directory(policy: FetchPolicy, get: Get, directory: dict) -> Iterator
     assignment = re.search(ENDPOINT_ASSIGNMENT, landing.get("xml", ""))
     if not (assignment and assignment[1]):
         # The first page cannot be asked for, and takes over the landing page's attempts and error.
-        yield {**landing, "marker": "", "xml": None}
+        yield {**landing, "marker": directory["marker"], "xml": None}
         return
-    marker, asked = "", set()
+    marker, asked = directory["marker"], set()
     while marker is not None and marker not in asked:
         asked.add(marker)
         page = fetch(assignment[1] + directory["query"] + (f"&marker={quote(marker)}" if marker else ""), marker)
@@ -95,7 +95,20 @@ class LiveSite:
         Directories are crawled in parallel. Within one, every request needs the previous answer, so a
         task reads just the cursor and passes each page on as it arrives.
         """
-        directories = prefixes.select("prefix").distinct()
+        return self._crawl_from(prefixes.selectExpr("prefix", "'' AS marker").distinct())
+
+    def resume(self, crawl: RecordedSite) -> RecordedSite:
+        """Complete an earlier crawl: each unfinished listing goes on at the page that it lacks."""
+        rest = self._crawl_from(crawl.listings.resume_requests().select("prefix", "marker"))
+        landing_pages = crawl.landing_pages.join(rest.landing_pages, "url", "left_anti")
+        listing_pages = crawl.listing_pages.join(rest.listing_pages, PAGE_KEY, "left_anti")
+        return replace(
+            crawl,
+            landing_pages=landing_pages.unionByName(rest.landing_pages),
+            listing_pages=listing_pages.unionByName(rest.listing_pages),
+        )
+
+    def _crawl_from(self, directories: DataFrame) -> RecordedSite:
         first_query = listing_url(F.lit(""), "prefix", F.lit(""), self.page_size)
         requests = directories.withColumns({"url": landing_url(self.base_url, "prefix"), "query": first_query})
         handle, schema = partial(_crawl_directory, self.policy), f"{SCHEMAS['listing_pages']}, url string"

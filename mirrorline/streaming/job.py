@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from mirrorline.execution import is_local, task_count
 from mirrorline.sources.batch_table import BatchTable
 from mirrorline.sources.folders import Folder
 
@@ -25,7 +26,11 @@ _STATE_DEFAULTS = {
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, for the queries started in the block."""
-    unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # State is never coalesced, and Spark's default would open 200 stores on the one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(task_count(spark))
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

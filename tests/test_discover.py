@@ -71,6 +71,19 @@ def test_a_landing_page_that_fails_is_recorded(spark, web, site, log):
     assert bag(log.failures(spark).select("url", "attempts", "error")) == bag([failure])
 
 
+def test_a_resumed_crawl_asks_only_for_the_pages_that_it_lacks(spark, web, site):
+    web.faults = {"marker=pub/AZUD/1m/1.zip.CHECKSUM": [503] * 3, "/?prefix=pub/KOR/1m/": [503] * 3}
+    crawl = site.crawl(frame(spark, [(f"pub/{symbol}/1m/",) for symbol in SYMBOLS], "prefix string"))
+    web.faults, n_earlier = {}, len(web.requests())
+
+    listings = site.resume(crawl).listings
+
+    expected = [(f"pub/{symbol}/1m/", n + 1, f"{n}.zip") for symbol in SYMBOLS for n in range(3)]
+    assert bag(listings.entries().select("prefix", "entry_no", "name")) == bag(expected)
+    # The last page of one directory, and all three of the other.
+    assert sum(request["url"].startswith(ENDPOINT) for request in web.requests()[n_earlier:]) == 4
+
+
 def test_a_second_run_of_the_day_adds_to_the_bundle(spark, site, log, tmp_path):
     for specs in (SPECS[:1], SPECS[1:]):
         discover.discover_to_bundle(frame(spark, specs, "specs"), site, date(2024, 3, 10), f"{tmp_path}/out", log)

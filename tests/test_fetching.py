@@ -4,9 +4,12 @@ import hashlib
 
 import pytest
 
+from mirrorline.operators.request_log import retry_policy_violations, run_report
 from mirrorline.sources import fetching
 from mirrorline.sources.fetching import fetch_urls, fetch_with_retries, measure
 from mirrorline.sources.hosts import DOWNLOAD_POLICY, LISTING_POLICY, FetchError, FetchPolicy
+from mirrorline.sources.logged_host import LoggedHost
+from mirrorline.sources.tables import read_table
 from tests.support import BASE_URL, bag, frame
 
 NO_WAITS = FetchPolicy(backoff_seconds=0)
@@ -81,3 +84,18 @@ def test_waves_request_each_url_once_however_often_the_result_is_used(spark, web
     fetched = fetch_urls(urls_of(spark, web.objects), web.host(), FetchPolicy(max_concurrency=2, wave_length=4))
     assert fetched.count() == fetched.distinct().count() == 30
     assert web.requested_keys() == dict.fromkeys(web.objects, 1)
+
+
+@pytest.mark.parametrize("flush_seconds", [0, 60])
+def test_a_logged_host_writes_the_log_that_reports_read(spark, web, tmp_path, flush_seconds):
+    web.objects, web.faults = {"fine": b"12", "third": b"345"}, {"third": [429, "refuse"]}
+    location = f"{tmp_path}/fetch_log.parquet"
+    host = LoggedHost(web.host().session_factory, location=location, run_id="run", flush_seconds=flush_seconds)
+    fetch_urls(urls_of(spark, web.objects), host, FetchPolicy(4, threads_per_task=2, backoff_seconds=0.05))
+
+    requests = read_table(spark, str(tmp_path), "fetch_log")
+    assert bag(requests.select("attempt", "status", "size", "error")) == bag(
+        [(1, 200, 2, None), (1, 429, None, "HTTP 429"), (2, None, None, "ConnectionError"), (3, 200, 3, None)]
+    )
+    assert run_report(requests).select("run_id", "n_requests", "n_recovered", "n_bytes").first() == ("run", 4, 1, 5)
+    assert retry_policy_violations(requests, backoff_ms=50).isEmpty()
