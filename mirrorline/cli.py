@@ -108,7 +108,7 @@ def _add_listing_options(parser: argparse.ArgumentParser) -> None:
     datasets = parser.add_mutually_exclusive_group(required=True)
     datasets.add_argument("--specs", help="CSV file with the columns spec_id, pattern and symbol_glob")
     datasets.add_argument("--pattern", help="one dataset's directory, with SYMBOL as a placeholder")
-    parser.add_argument("--symbol-glob", help="shell glob that picks the symbols for --pattern")
+    parser.add_argument("--symbol-glob", default="", help="shell glob that picks the symbols for --pattern")
     parser.add_argument("--max-listings", type=int, default=LISTING_POLICY.max_concurrency, help="listings at once")
     today = datetime.now(timezone.utc).date()
     parser.add_argument("--date", type=date.fromisoformat, default=today, help="day of the bundle, by default in UTC")

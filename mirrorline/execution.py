@@ -84,6 +84,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
 
 
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A DataFrame of a single row. Unlike ``createDataFrame``, it takes no Python tasks to read."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. Columns that a part lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -29,7 +29,7 @@ def compare_checksums(digests: DataFrame, sidecars: DataFrame) -> DataFrame:
         drop_last("url", len(SIDECAR_SUFFIX)).alias("url"),
         F.lower(F.regexp_extract(head, r"\A(\p{XDigit}{64})(?:\s|\z)", 1)).alias("published"),
     )
-    return digests.join(published, "url", "left").selectExpr(
+    return digests.join(published.hint("merge"), "url", "left").selectExpr(
         "url", "actual", "nullif(published, '') AS expected", f"{_VERDICT} AS verdict"
     )
 

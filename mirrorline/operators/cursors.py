@@ -111,7 +111,7 @@ def _first_visits(starts: DataFrame, steps: DataFrame) -> DataFrame:
             "origin", "onward.target", "length + onward.length AS length", "passed + onward.passed AS passed", "n_pages"
         )
         longer = longer.filter("origin IS NOT NULL OR length <= n_pages")
-        routes = materialize(longer.union(routes.filter("origin IS NULL")).hint("rebalance", "origin", "length"))
+        routes = materialize(longer.union(routes.filter("origin IS NULL")))
         distance *= 2
     return (
         routes.filter("origin IS NULL")

@@ -1,4 +1,8 @@
-"""Questions about a mirror's inventory: rows of ``path, size, modified_at``, one per file."""
+"""Questions about a mirror's inventory: rows of ``path, size, modified_at``, one per file.
+
+Inventories and catalogs compress so well that Spark would take them for small and broadcast far more
+than its threshold, so joins with them ask for a shuffle.
+"""
 
 from __future__ import annotations
 
@@ -25,7 +29,6 @@ def held_paths(mirror_files: DataFrame) -> DataFrame:
 
 def with_held(rows: DataFrame, mirror_files: DataFrame) -> DataFrame:
     """Add ``held`` to rows of distinct URLs: the mirror has their ``path`` or its marker, of whatever size."""
-    # Paths compress so well that Spark would otherwise broadcast an inventory far above its threshold.
     held = held_paths(mirror_files).selectExpr("path", "true AS held").hint("merge")
     return rows.join(held, "path", "left").fillna({"held": False})
 
@@ -69,7 +72,7 @@ def damaged_files(mirror_files: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(size > listed_size, "long")
     )
     return (
-        mirror_files.join(listed, "path")
+        mirror_files.join(listed.hint("merge"), "path")
         .select("path", problem.alias("problem"), size, listed_size)
         .filter(F.col("problem").isNotNull())
     )
@@ -88,7 +91,7 @@ def orphan_files(mirror_files: DataFrame, catalog: DataFrame, manifest_lines: Da
     )
     return (
         mirror_files.select("path", "size", F.explode(paths_held_by(F.col("path"))).alias("stands_for"))
-        .join(mentions, "stands_for", "left")
+        .join(mentions.hint("merge"), "stands_for", "left")
         .groupBy("path", "size")
         .agg(F.count_if("known").alias("n_known"), F.max("delivered_at").alias("last_listed_at"))
         .filter(F.col("n_known") == 0)
@@ -171,6 +174,6 @@ def open_failures(failures: DataFrame, mirror_files: DataFrame, catalog: DataFra
         .withColumn("path", mirror_path("url"))
         .transform(not_held, mirror_files)
         .drop("path")
-        .join(catalog.select("url", F.lit(True).alias("still_listed")), "url", "left")
+        .join(catalog.selectExpr("url", "true AS still_listed").hint("merge"), "url", "left")
         .fillna({"still_listed": False})
     )

@@ -22,9 +22,8 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mirrorline.execution import map_rows, materialize, spread, union_all, unsized
+from mirrorline.execution import map_rows, materialize, one_row, spread, union_all, unsized
 
 # Folders with this prefix hold the library's own working files and are never listed.
 RESERVED_PREFIX = ".mirrorline-"
@@ -212,7 +211,7 @@ def list_files(
                         else:
                             yield {"path": child}
 
-    unvisited, passes = spark.range(1, numPartitions=1).select(F.lit(below).alias("path")), []
+    unvisited, passes = one_row(spark, path=below), []
     while True:
         passes.append(materialize(map_rows(unvisited, walk, "path string, size bigint, modified_at timestamp_ntz")))
         unvisited = passes[-1].filter("size IS NULL").select("path")
