@@ -45,3 +45,8 @@ def glob_regex(glob: Column | str) -> Column:
     """
     pieces = F.transform(F.regexp_extract_all(glob, F.lit(_GLOB_PIECE), 0), _piece_regex)
     return F.concat(F.lit(r"(?s)\A"), F.array_join(pieces, ""), F.lit(r"\z"))
+
+
+def matches(name: Column | str, regex: Column | str) -> Column:
+    """Whether a name matches a :func:`glob_regex`. Unlike ``rlike``, this compiles a regex only when it changes."""
+    return F.regexp_instr(name, regex) > 0

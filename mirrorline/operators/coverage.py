@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mirrorline.execution import materialize, materialize_table
 from mirrorline.functions.archive_keys import monthly_twin
-from mirrorline.functions.globs import glob_regex
+from mirrorline.functions.globs import glob_regex, matches
 from mirrorline.functions.patterns import expand_prefix, pattern_tail
 from mirrorline.functions.text import drop_last
 from mirrorline.functions.urls import mirror_path
@@ -51,7 +51,7 @@ def _count_specs(series: DataFrame, specs: DataFrame) -> DataFrame:
         splits.join(patterns, ["root", "tail"])
         .filter(expand_prefix("pattern", symbol) == directory)
         .groupBy(*_SERIES)
-        .agg(F.count_if(F.rlike(symbol, "symbol_regex")).alias("n_specs"))
+        .agg(F.count_if(matches(symbol, "symbol_regex")).alias("n_specs"))
     )
 
 

@@ -152,7 +152,10 @@ def peak_concurrency(requests: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def outage_periods(requests: DataFrame, min_requests: int = 10) -> DataFrame:
-    """Runs of consecutive minutes in which a host failed most of at least ``min_requests`` requests."""
+    """Runs of consecutive minutes in which a host failed most of at least ``min_requests`` requests.
+
+    The window sees one row per bad minute, so the calendar bounds its size.
+    """
     host_minute = ["host", "minute"]
     sums = [F.sum("n_requests").alias("n_requests"), F.sum("n_failed").alias("n_failed")]
     per_run = materialize(

@@ -35,10 +35,10 @@ URLS = [f"{BASE_URL}/{key}" for keys in KEYS.values() for key in keys]
 ODD_LINES = [
     "",
     " \t\r",
-    f" {URLS[1]}\x1c\r",
-    f"﻿{URLS[2]}",
+    f"\u00a0{URLS[1]}\x1c\r",
+    f"\ufeff{URLS[2]}",
     "# a comment",
-    "inner\rreturn and separator",
+    "inner\rreturn and\u2028separator",
     URLS[3].removeprefix("https://"),
     URLS[4].replace("https", "http"),
     URLS[5].replace("https", "HTTPS"),

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from mirrorline.functions import times
-from mirrorline.functions.globs import glob_regex
+from mirrorline.functions.globs import glob_regex, matches
 from mirrorline.functions.pages import bucket_endpoint, listed_size, listed_time
 from mirrorline.functions.patterns import expand_prefix, manifest_file_name, manifest_name, root_prefix
 from mirrorline.functions.urls import is_safe_path, line_url, mirror_path, percent_encode
@@ -33,13 +33,13 @@ def test_globs_match_like_the_shell(spark):
     globs += ["{a,b}", "a.", "(a|b)", "a+", "$", "𠀋?", "[𠀀-𠀌]", "É*", "%", "_"]
     names = words("ab[]!-", 2) + ["c", "d", "A", "^", "&", "\\", "\\a", "a\n", "{a,b}", "a.", "𠀋", "𠀋𠀋", "É", "É"]
     candidates = F.lit(names)
-    matched = apply(spark, lambda glob: F.filter(candidates, lambda name: F.rlike(name, glob_regex(glob))), globs)
+    matched = apply(spark, lambda glob: F.filter(candidates, lambda name: matches(name, glob_regex(glob))), globs)
     assert matched == {glob: [name for name in names if fnmatchcase(name, glob)] for glob in globs}
 
 
 def test_lines_lose_exactly_the_white_space_that_python_strips(spark):
     characters = [chr(code) for code in range(sys.maxunicode + 1) if code < 0x3100 or chr(code).isspace()]
-    lines = [f"{c}https://h/a{c}b.zip{c}" for c in (*characters, "﻿", "")]
+    lines = [f"{c}https://h/a{c}b.zip{c}" for c in (*characters, "\ufeff", "")]
     assert apply(spark, line_url, lines) == {line: line.strip() for line in lines}
 
 
