@@ -78,9 +78,9 @@ def new_urls(urls: DataFrame, known: DataFrame) -> DataFrame:
     pair = ["manifest", "url"]
     others = urls.drop(*pair, "line_no").columns
     first_lines = (
-        urls.join(known.select(*pair), pair, "left_anti")
-        .groupBy(*pair)
+        urls.groupBy(*pair)
         .agg(F.min(F.struct("line_no", *others)).alias("first"))
+        .join(known.select(*pair).distinct(), pair, "left_anti")
         .select(*pair, "first.*")
     )
     return renumber(materialize(first_lines), ["manifest"], "line_no", "url_no").select(*pair, "url_no", *others)

@@ -118,11 +118,9 @@ class Listings:
     walk: DataFrame
     names: DataFrame
 
-    def only(self, prefixes: DataFrame) -> Listings:
-        """The listings of a few ``prefix`` values. The pages of all others are dropped before any shuffle."""
-        wanted = prefixes.select("prefix")
-        walk, names = (pages.join(wanted, "prefix", "left_semi") for pages in (self.walk, self.names))
-        return replace(self, walk=walk, names=names)
+    def narrowed_to(self, prefixes: DataFrame) -> Listings:
+        """Listings that will only be asked for a few ``prefix`` values, so other pages need not be shuffled."""
+        return replace(self, names=self.names.join(prefixes.select("prefix"), "prefix", "left_semi"))
 
     def _pages(self, prefixes: DataFrame | None = None) -> DataFrame:
         places = self.walk.filter(_IS_WHOLE).select("prefix", "page_id", "page_no", "entries_before")

@@ -29,7 +29,9 @@ def failed_urls(outcomes: DataFrame) -> DataFrame:
 
 def failed_lines(urls: DataFrame, outcomes: DataFrame) -> DataFrame:
     """``url, manifest, attempts, error`` for each URL that failed, once per manifest that lists it."""
-    return urls.select("manifest", "url").join(failed_urls(outcomes), "url").distinct()
+    lines = urls.select("manifest", "url").join(failed_urls(outcomes), "url")
+    # A plain distinct would rely on the join's partitioning, and so keep Spark from splitting a hot URL.
+    return lines.selectExpr("struct(*) AS line").distinct().select("line.*")
 
 
 def manifest_status(manifests: DataFrame, urls: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def spark():
     session = build_session(
         {
             # A task may fail once, as it would when its executor is lost.
-            "spark.master": "local[*, 2]",
+            "spark.master": "local[8, 2]",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mirrorline.execution import shared_folder, spread
 from mirrorline.operators.deliveries import current_urls
+from mirrorline.operators.outcomes import failed_lines, with_outcomes
 from mirrorline.operators.running import renumber
 from mirrorline.queries import catalog, discovery, manifests, mirror, request_log, sync
 from mirrorline.queries.recording import Recording
@@ -31,6 +32,14 @@ REPORTS = [
     sync.pending_objects,
 ]
 
+# Nothing is small enough to broadcast, and a few rows make a skewed partition.
+AS_ON_HUGE_TABLES = {
+    "autoBroadcastJoinThreshold": -1,
+    "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "adaptive.advisoryPartitionSizeInBytes": "1k",
+    "adaptive.forceOptimizeSkewedJoin": False,
+}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -44,13 +53,14 @@ def plan_of(capsys):
 
 @contextmanager
 def settings(spark, values):
+    earlier = {key: spark.conf.get(f"spark.sql.{key}") for key in values}
     for key, value in values.items():
         spark.conf.set(f"spark.sql.{key}", value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(f"spark.sql.{key}")
+        for key, value in earlier.items():
+            spark.conf.set(f"spark.sql.{key}", value)
 
 
 def largest_share(rows):
@@ -88,15 +98,20 @@ def test_one_huge_delivery_is_split_when_its_lookup_cannot_be_broadcast(spark):
         "id AS line_no",
         "string(id) AS line",
     )
-    scaled_down = {
-        "autoBroadcastJoinThreshold": -1,
-        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, scaled_down):
+    with settings(spark, AS_ON_HUGE_TABLES):
         assert largest_share(current_urls(lines)) < 0.3
 
 
+@pytest.mark.parametrize("look_up", [failed_lines, with_outcomes])
+def test_the_lines_of_one_hot_url_are_split_to_find_their_outcome(spark, plan_of, look_up):
+    urls = spark.range(100_000, numPartitions=8).selectExpr("hex(id) AS manifest", "hex(id DIV 99000 * id) AS url")
+    outcomes = spark.range(100).selectExpr("hex(id) AS url", "'failed' AS status", "3 AS attempts", "'gone' AS error")
+    with settings(spark, AS_ON_HUGE_TABLES):
+        lines = look_up(urls, outcomes)
+        lines.collect()
+        assert "skew=true" in plan_of(lines)
+
+
 def test_spreading_survives_an_aggregation_on_the_same_keys(spark):
     assert largest_share(spread(spark.range(1_000).selectExpr("string(id) AS path").distinct(), "path")) < 0.3
 
