@@ -50,19 +50,20 @@ def _walk_in_row(links: DataFrame) -> DataFrame:
     steps = """
         aggregate(
             pages,
-            array(int(array_position(pages.marker, ''))),
+            array(int(array_position(markers, ''))),
             (trail, _) -> array_append(trail, get(successors, element_at(trail, -1) - 1))
         )
     """
     return (
         links.groupBy("prefix")
         .agg(F.collect_list(F.struct(*links.drop("prefix").columns)).alias("pages"))
-        .selectExpr("*", "transform(pages, page -> int(array_position(pages.marker, page.next_marker))) AS successors")
+        .selectExpr("*", "transform(pages, page -> page.marker) AS markers")
+        .selectExpr("*", "transform(pages, page -> int(array_position(markers, page.next_marker))) AS successors")
         .selectExpr("*", f"array_distinct(filter({steps}, position -> position > 0)) AS trail")
         .selectExpr("*", "try_element_at(trail, -1) - 1 AS last")
         .selectExpr(
             "prefix",
-            "size(array_distinct(pages.marker)) AS n_pages",
+            "size(array_distinct(markers)) AS n_pages",
             "size(trail) AS n_reached",
             "coalesce(get(pages, last).ending, if(get(successors, last) > 0, 'loop', 'missing')) AS state",
             "transform(trail, position -> pages[position - 1]) AS reached",
@@ -95,8 +96,7 @@ def _first_visits(starts: DataFrame, steps: DataFrame) -> DataFrame:
     """``id, page_no, entries_before`` of the pages that ``steps`` lead to from ``starts``.
 
     A route leads to a ``target``, either from the page ``origin`` or, without one, from before the first
-    page. Each pass extends every route by the one from its target, which doubles the distance covered.
-    A loop would go on for ever, so no route gets longer than its listing has pages.
+    page. Routes are lengthened until no listing reaches as far as the ``distance`` that they cover.
     """
     routes = union_all(
         [
@@ -106,13 +106,8 @@ def _first_visits(starts: DataFrame, steps: DataFrame) -> DataFrame:
     )
     distance = 1
     while not routes.filter(f"origin IS NULL AND length = {distance}").isEmpty():
-        onward = routes.selectExpr("origin AS target", "struct(target, length, passed) AS onward")
-        longer = routes.join(onward, "target").selectExpr(
-            "origin", "onward.target", "length + onward.length AS length", "passed + onward.passed AS passed", "n_pages"
-        )
-        longer = longer.filter("origin IS NOT NULL OR length <= n_pages")
-        routes = materialize(longer.union(routes.filter("origin IS NULL")))
-        distance *= 2
+        # A checkpoint would keep the size estimate, which each join squares until planning takes minutes.
+        routes, distance = materialize_table(_doubled(_doubled(routes))), 4 * distance
     return (
         routes.filter("origin IS NULL")
         .groupBy(F.col("target").alias("id"))
@@ -120,6 +115,18 @@ def _first_visits(starts: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
+def _doubled(routes: DataFrame) -> DataFrame:
+    """Extend every route by the one from its target, and keep those from the start as well.
+
+    A loop would go on for ever, so no route from the start gets longer than its listing has pages.
+    """
+    onward = routes.selectExpr("origin AS target", "struct(target, length, passed) AS onward")
+    longer = routes.join(onward.hint("merge"), "target").selectExpr(
+        "origin", "onward.target", "length + onward.length AS length", "passed + onward.passed AS passed", "n_pages"
+    )
+    return longer.filter("origin IS NOT NULL OR length <= n_pages").union(routes.filter("origin IS NULL"))
+
+
 def listing_ends(walk: DataFrame) -> DataFrame:
     """The last row of each listing in a :func:`follow_cursors` result, made to describe the whole listing.
 
