@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorline.execution import unsized
-from mirrorline.operators.running import block_of
+
+# Spark keeps up to 128 collected groups on a task's heap before it spills, so blocks are kept small.
+_BLOCK_BITS = 12
 
 
 def text_blocks(urls: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join ``line_no, url`` rows into newline-terminated UTF-8 ``text``, one row per key and ``block``.
 
-    Line numbers are unique within a key, so a block holds at most 65,536 lines however long the text is.
+    Line numbers are unique within a key, so a block holds at most 4,096 lines however long the text is.
     """
     text = "binary(array_join(sort_array(collect_list(struct(line_no, url))).url, chr(10)) || chr(10))"
-    return urls.groupBy(*keys, block_of("line_no").alias("block")).agg(F.expr(text).alias("text"))
+    return urls.groupBy(*keys, F.shiftright("line_no", _BLOCK_BITS).alias("block")).agg(F.expr(text).alias("text"))
 
 
 def split_urls(text: bytes, lone_cr: bool = True) -> list[str]:
