@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorline.llm.arrays import tally
-from mirrorline.llm.frames import Annotator, annotate, store, whole_text
+from mirrorline.llm.frames import annotate, store, whole_text
 from mirrorline.llm.texts import as_objects, chunks
 
 UNDETERMINED = "und"
@@ -154,7 +154,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         return names[np.where(has_letter, evidence.argmax(axis=1), -1)], posterior * has_letter
 
-    def start() -> Annotator:
-        return identify
-
-    return annotate(docs, text_column, start, "lang_pred string, score double")
+    return annotate(docs, text_column, lambda: identify, "lang_pred string, score double")

@@ -7,11 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorline.llm import exact_dedup, language, packing, pieces, sharding
+from mirrorline.llm import exact_dedup, html_text, language, packing, pieces, sharding, toxicity
+from mirrorline.llm.identifiers import KINDS
+from mirrorline.llm.jaccard import JaccardJoin
+from mirrorline.llm.neighbours import PermutationIndex
+from mirrorline.llm.privacy import Sanitizer
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 N_SHARDS = 16
+N_NEIGHBOURS = 20
+TOXIC_FROM = 0.3
 
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,6 +48,12 @@ def predict_languages(docs: DataFrame) -> DataFrame:
     return language.identify_languages(marked, language.fit_languages(marked.filter("NOT held_out")))
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the greatest inner product found for each one whose id is divisible by 20."""
+    vectors = read_corpus_table(spark, tables_dir, "embeddings")
+    return PermutationIndex.build(vectors).search(vectors.filter("vec_id % 20 = 0"), N_NEIGHBOURS)
+
+
 def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return describe_pieces(read_corpus_table(spark, tables_dir, "documents"), tokenizer_dir)
@@ -61,6 +73,18 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = html_text.extract_text(read_corpus_table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group under links of Jaccard similarity 0.75 or more between five-word shingles."""
+    groups = JaccardJoin().groups(read_corpus_table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, the first one with the same text up to white space, and how many share that text."""
     return exact_dedup.find_copies(read_corpus_table(spark, tables_dir, "documents")).drop("text_hash")
@@ -81,3 +105,32 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of each document, of which a fifth were held out of training."""
     docs = read_corpus_table(spark, tables_dir, "documents")
     return predict_languages(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The identifiers in each document by kind, and the spans of these and of the terms that reveal them."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    digest = F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256")
+    return Sanitizer().sanitize(docs).select("doc_id", *counts, digest, listed("spans").alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's chance of being toxic with the evidence for it. A quarter of the labels is held out."""
+    docs, held_out = read_corpus_table(spark, tables_dir, "documents"), _in_fold(2, 4)
+    model = toxicity.fit_toxicity(docs, read_corpus_table(spark, tables_dir, "labels").filter(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.concat_ws(" ", "terms").alias("terms"),
+        F.get("evidence.example_id", 0).alias("nearest_example"),
+    )
