@@ -14,7 +14,7 @@ LISTING_SCHEMA = """
     IsTruncated array<string>,
     NextMarker array<string>,
     CommonPrefixes array<struct<Prefix: array<string>>>,
-    Contents array<struct<Key: string, LastModified: string, Size: string>>,
+    Contents array<struct<Key: array<string>, LastModified: string, Size: string>>,
     malformed string
 """
 _LISTING_OPTIONS = {
@@ -31,6 +31,15 @@ _DOCTYPE = r"(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)?"
 _OPENS_AS_LISTING = rf"(?s)\A\uFEFF?{_FILLER}{_DOCTYPE}{_FILLER}<(?:[^\s<>:]+:)?{LISTING_ROOT}[\s/>]"
 _ROOT_END = rf"{LISTING_ROOT}(?:(?<=</(?:[^<>]{{1,64}}:)?{LISTING_ROOT})\s*|(?:\s[^<>]*)?/)>"
 _GOES_ON_AFTER_ROOT = rf"(?s){_ROOT_END}(?!{_FILLER}\z)"
+# Sections in which a tag is only text. Of character data the start is kept, as it may not follow the root.
+_LITERAL_SECTION = r"(?s)(<!\[)CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>"
+
+# from_xml also ignores the case of tags. A name that differs only in case is doubled, which makes it unknown.
+_READ_TAGS = "Key|Size|Contents|LastModified|Prefix|CommonPrefixes|IsTruncated|NextMarker"
+_MISCASED_TAG = (
+    rf"(?s)<(?!/?(?:{_READ_TAGS})>)"
+    rf"(?:(!\[CDATA\[.*?\]\]>)|(/?+(?:[^\s<>:]++:)?+)(?!{_READ_TAGS})((?i:{_READ_TAGS}))(?=[\s/>]))"
+)
 
 _UTC_TIME = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|\+00:00)\z"
 
@@ -46,8 +55,9 @@ def listing_document(xml: Column) -> Column:
     The struct is null for an error page or any other document that is no listing, and its
     ``malformed`` field is set if the XML is not well-formed.
     """
-    is_listing = xml.rlike(_OPENS_AS_LISTING) & ~xml.rlike(_GOES_ON_AFTER_ROOT)
-    return F.from_xml(F.when(is_listing, xml), LISTING_SCHEMA, _LISTING_OPTIONS)
+    goes_on = xml.rlike(_GOES_ON_AFTER_ROOT) & F.regexp_replace(xml, _LITERAL_SECTION, "$1").rlike(_GOES_ON_AFTER_ROOT)
+    listing = F.when(xml.rlike(_OPENS_AS_LISTING) & ~goes_on, F.regexp_replace(xml, _MISCASED_TAG, "<$1$2$3$3"))
+    return F.from_xml(listing, LISTING_SCHEMA, _LISTING_OPTIONS)
 
 
 def listed_size(text: Column) -> Column:

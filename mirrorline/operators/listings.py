@@ -22,8 +22,15 @@ _PAGE_FIELDS = {
     "n_prefixes": "coalesce(array_size(page.CommonPrefixes), 0)",
     "n_keys": "coalesce(array_size(page.Contents), 0)",
     "is_truncated": "lower(flag) <=> 'true'",
-    "next_cursor": "coalesce(nullif(get(page.NextMarker, 0), ''), nullif(try_element_at(page.Contents, -1).Key, ''))",
-    "objects": "filter(coalesce(page.Contents, array()), listed -> endswith(listed.Key, suffix))",
+    "next_cursor": """
+        coalesce(nullif(get(page.NextMarker, 0), ''), nullif(get(try_element_at(page.Contents, -1).Key, 0), ''))
+    """,
+    "objects": """
+        flatten(transform(coalesce(page.Contents, array()), listed -> transform(
+            filter(coalesce(listed.Key, array()), key -> endswith(key, suffix)),
+            key -> named_struct('Key', key, 'LastModified', listed.LastModified, 'Size', listed.Size)
+        )))
+    """,
     "subdirectories": """
         array_remove(transform(
             array_compact(flatten(array_compact(coalesce(page.CommonPrefixes.Prefix, array())))),
@@ -32,7 +39,7 @@ _PAGE_FIELDS = {
     """,
     "archives": """
         array_remove(transform(
-            filter(coalesce(page.Contents.Key, array()), key -> endswith(key, suffix)),
+            filter(flatten(array_compact(coalesce(page.Contents.Key, array()))), key -> endswith(key, suffix)),
             key -> substr(key, length(prefix) + 1)
         ), '')
     """,
