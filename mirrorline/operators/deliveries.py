@@ -11,8 +11,6 @@ from mirrorline.operators.running import renumber
 
 DELIVERY = ["manifest", "delivered_at"]
 
-_STRIP = 256
-
 
 def url_lines(lines: DataFrame) -> DataFrame:
     """Replace each ``line`` by its stripped ``url`` and drop the blank ones. Repeats stay."""
@@ -130,31 +128,35 @@ def manifest_changes(manifest_lines: DataFrame) -> DataFrame:
     )
 
 
-def manifest_overlap(urls: DataFrame) -> DataFrame:
+def manifest_overlap(urls: DataFrame, bucket_size: int = 256) -> DataFrame:
     """For every two manifests that share HTTPS URLs: their sizes, overlap and Jaccard similarity.
 
-    URLs that belong to the same manifests are counted together first, so pairs arise once per
-    distinct combination of manifests and not once per URL. Each of those pairs is a result row, which
-    also bounds a combination's length by the square root of the result's.
+    A URL's manifests are cut into hash buckets of about ``bucket_size``, and every two buckets are paired,
+    so no row grows with a hot URL. Equal pairs of buckets are counted together first: pairs of manifests
+    then arise once per distinct combination and not once per URL.
     """
-    combinations = materialize(
-        urls.filter(F.col("url").startswith(SCHEME))
-        .groupBy("url")
-        .agg(F.sort_array(F.collect_set("manifest")).alias("manifests"))
-        .groupBy("manifests")
-        .agg(F.count("*").alias("n_urls"))
+    listed = materialize(urls.filter(F.col("url").startswith(SCHEME)).select("url", "manifest").distinct())
+    sizes = materialize_table(listed.groupBy(F.col("manifest").alias("manifest_a")).agg(F.count("*").alias("n_a")))
+    in_several = materialize_table(listed.groupBy("url").count().filter("count > 1"))
+    buckets = materialize(
+        listed.join(in_several, "url")
+        .selectExpr("url", "manifest", f"ceil(count / {bucket_size}) AS n_buckets")
+        .groupBy("url", F.expr("pmod(xxhash64(manifest), n_buckets) AS bucket"))
+        .agg(F.sort_array(F.collect_list("manifest")).alias("ours"))
+    )
+    across = (
+        buckets.filter("bucket > 0")
+        .selectExpr("url", "ours AS theirs", "explode(sequence(0, bucket - 1)) AS bucket")
+        .join(buckets.hint("merge"), ["url", "bucket"])
     )
-    members = combinations.selectExpr("explode(manifests) AS manifest_a", "n_urls")
-    sizes = materialize_table(members.groupBy("manifest_a").agg(F.sum("n_urls").alias("n_a")))
-    # The pairs of a long combination are made by many tasks, each for a strip of first partners.
-    strips = combinations.selectExpr("*", f"explode(sequence(1, size(manifests), {_STRIP})) AS start")
-    strips = strips.selectExpr("n_urls", "slice(manifests, start, size(manifests)) AS manifests")
+    combinations = buckets.selectExpr("ours", "ours AS theirs").union(across.select("ours", "theirs"))
     shared = (
-        spread(strips.filter("size(manifests) > 1"), "manifests")
-        .selectExpr("*", f"posexplode(slice(manifests, 1, {_STRIP})) AS (index, manifest_a)")
-        .selectExpr("manifest_a", "n_urls", "explode(slice(manifests, index + 2, size(manifests))) AS manifest_b")
-        .groupBy("manifest_a", "manifest_b")
-        .agg(F.sum("n_urls").alias("n_shared"))
+        spread(combinations.groupBy("ours", "theirs").count(), "ours", "theirs")
+        .selectExpr("count", "theirs", "ours = theirs AS within", "explode(ours) AS one")
+        .selectExpr("count", "within", "one", "explode(theirs) AS other")
+        .filter("NOT within OR one < other")
+        .groupBy(F.least("one", "other").alias("manifest_a"), F.greatest("one", "other").alias("manifest_b"))
+        .agg(F.sum("count").alias("n_shared"))
     )
     return (
         shared.join(sizes, "manifest_a")

@@ -13,6 +13,14 @@ def test_a_url_in_every_manifest_gives_each_pair_once(spark):
     assert bag(overlap) == bag((*pair, 2, 2, 1, 1 / 3, False) for pair in combinations(names, 2))
 
 
+def test_hot_urls_are_paired_bucket_by_bucket_without_losing_a_pair(spark):
+    sets = {f"m{number:02d}": {step for step in (1, 2, 3, 7) if number % step == 0} | {0} for number in range(60)}
+    lines = [(name, f"https://h/{url}") for name, urls in sets.items() for url in urls]
+    overlap = manifest_overlap(frame(spark, lines, "manifest string, url string"), bucket_size=4)
+    expected = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
+    assert bag(overlap.select("manifest_a", "manifest_b", "n_shared")) == bag(expected)
+
+
 def test_a_long_manifest_with_one_url_on_every_third_line_is_renumbered(spark):
     lines = spark.range(210_000).selectExpr("'m' AS manifest", "id AS line_no", "string(if(id % 3 = 0, 0, id)) AS url")
     kept = [number for number in range(210_000) if number == 0 or number % 3]
