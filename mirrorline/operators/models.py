@@ -92,20 +92,23 @@ class DownloadTimeModel:
         return requests.withColumn("predicted_ms", F.exp(F.greatest(F.lit(-7.0), F.least(F.lit(24.0), log_ms))))
 
 
-def forecast_sizes(archives: DataFrame, history: int = 15) -> DataFrame:
-    """``directory, predicted_size``: the median size over the directory's last ``history`` periods.
+def forecast_sizes(archives: DataFrame, memory: float = 10.0) -> DataFrame:
+    """``directory, predicted_size``: the median size over all of a directory's periods, weighted by recency.
 
-    A median follows a shift in level but ignores the odd empty or oversized upload. The window sees
-    one row per period, so the calendar bounds its size.
+    A period that lies ``memory`` periods back counts a quarter. A median follows a shift in level but
+    ignores the odd empty or oversized upload. The windows see one row per period, so the calendar
+    bounds their size.
     """
-    newest_first = Window.partitionBy("directory").orderBy(F.desc("period_start"))
+    directory = Window.partitionBy("directory")
+    age = F.row_number().over(directory.orderBy(F.desc("period_start"))) - 1
+    reaches_half = 2 * F.sum("weight").over(directory.orderBy("size")) >= F.sum("weight").over(directory)
     return (
         archives.groupBy("directory", "period_start")
         .agg(F.avg("size").alias("size"))
-        .withColumn("age", F.row_number().over(newest_first))
-        .filter(F.col("age") <= history)
+        .withColumn("weight", (1 + age / memory) ** -2)
+        .withColumn("reaches_half", reaches_half)
         .groupBy("directory")
-        .agg(F.median("size").alias("predicted_size"))
+        .agg(F.min(F.when(F.col("reaches_half"), F.col("size"))).alias("predicted_size"))
     )
 
 
