@@ -24,7 +24,7 @@ from mirrorline.sources.mirror import Mirror
 from mirrorline.sources.run_log import RunLog, new_run_id
 from mirrorline.sources.sites import LiveSite
 from mirrorline.sources.tables import read_specs
-from mirrorline.streaming.sync import SyncStream, stream_manifest_files
+from mirrorline.streaming.sync import BundleSyncStream, SyncStream
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ class _Jobs:
             return sync.sync_bundles(bundles, *self._target(), options.unfinished)
         if options.url_file:
             return sync.sync_manifest_folder(ManifestFolder.of_one(self.spark, options.url_file), *self._target())
-        return sync.sync_manifest_folder(ManifestFolder(self.spark, options.manifests), *self._target())
+        return sync.drain_inbox(self.spark, options.manifests, *self._target())
 
     def mirror(self) -> DataFrame:
         """Discover, pack the day's bundle and sync from it."""
@@ -86,14 +86,21 @@ class _Jobs:
         """Try again every download that the log records as failed."""
         return sync.retry_failures(self._log().failures(self.spark), *self._target())
 
-    def watch(self) -> DataFrame:
-        """Sync the manifests that are new in an inbox."""
+    def _follow(self, job_type: type[SyncStream | BundleSyncStream]) -> DataFrame:
         options = self.options
         mirror, log, host, policy = self._target()
-        job = SyncStream(self.spark, options.checkpoint, mirror, host, policy, log.location)
-        job.start(stream_manifest_files(self.spark, options.inbox), options.interval).awaitTermination()
+        job = job_type(self.spark, options.checkpoint, mirror, host, policy, log.location)
+        job.follow(options.inbox, options.interval).awaitTermination()
         return job.result()
 
+    def watch(self) -> DataFrame:
+        """Sync the manifests that are new in an inbox."""
+        return self._follow(SyncStream)
+
+    def watch_bundles(self) -> DataFrame:
+        """Sync the bundles that are new in an inbox."""
+        return self._follow(BundleSyncStream)
+
 
 def _add_common_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--log", required=True, help="folder for failures and rejected input")
@@ -128,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(job: Callable, undone: str, *option_sets: Callable) -> argparse.ArgumentParser:
         """Add a job. ``undone`` is true for the rows of its report that call for another run."""
-        own = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        own = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         own.set_defaults(job=job, undone=undone)
         for add_options in (*option_sets, _add_common_options):
             add_options(own)
@@ -141,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     syncing = command(_Jobs.sync, "NOT complete", _add_download_options)
     source = syncing.add_mutually_exclusive_group(required=True)
     source.add_argument("--url-file", help="one manifest")
-    source.add_argument("--manifests", help="folder of manifests")
+    source.add_argument("--manifests", help="folder of manifests, of which finished ones are retired in the log")
     source.add_argument("--bundle", help="one bundle, or a folder of bundles")
     syncing.add_argument("--unfinished", help="folder in which the incomplete manifests of --bundle are kept")
 
@@ -150,10 +157,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_Jobs.retry, "status = 'failed'", _add_download_options)
 
-    watching = command(_Jobs.watch, "status = 'failed'", _add_download_options)
-    watching.add_argument("--inbox", required=True, help="folder below which manifests arrive")
-    watching.add_argument("--checkpoint", required=True, help="folder that remembers what is done")
-    watching.add_argument("--interval", help="keep looking this often, such as '5 minutes', instead of once")
+    for job, undone in {_Jobs.watch: "status = 'failed'", _Jobs.watch_bundles: "state != 'complete'"}.items():
+        watching = command(job, undone, _add_download_options)
+        watching.add_argument("--inbox", required=True, help="folder below which the files arrive")
+        watching.add_argument("--checkpoint", required=True, help="folder that remembers what is done")
+        watching.add_argument("--interval", help="keep looking this often, such as '5 minutes', instead of once")
     return parser
 
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 8 << 20
+_FILES_PER_TASK = 5_000
+_BYTES_PER_TASK = 128 << 20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -71,17 +74,23 @@ def unsized(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Number of tasks that keeps the cluster busy: its cores, or more if shuffles are set to use more."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    """Least number of tasks for a step: the cores, or more if shuffles use more.
+
+    On a cluster Spark's default for shuffles counts too, since it may have few cores only for the moment.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    n_partitions = spark.conf.get(setting, "1") if is_local(spark) else spark.conf.get(setting)
+    return max(spark.sparkContext.defaultParallelism, int(n_partitions))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` for a step whose cost lies outside its rows, such as opening files.
+def spread(rows: DataFrame, *keys: str, n_files: int = 0, n_bytes: int = 0) -> DataFrame:
+    """Partition by ``keys`` for a step whose cost lies outside its rows: opening ``n_files``, reading ``n_bytes``.
 
     Adaptive execution sizes tasks by shuffled bytes and would give such a step a single task. Keys are
     hashed first, or Spark might take an earlier, adaptively sized shuffle on them as good enough.
     """
-    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+    n_tasks = max(task_count(rows.sparkSession), n_files // _FILES_PER_TASK, n_bytes // _BYTES_PER_TASK)
+    return rows.repartition(n_tasks, F.xxhash64(*keys))
 
 
 def one_row(spark: SparkSession, **values: object) -> DataFrame:
@@ -95,16 +104,26 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def _payload_size(value: object) -> int:
-    if isinstance(value, list):
-        return sum(map(len, value))
-    return len(value) if isinstance(value, (str, bytes)) else 0
+    if isinstance(value, (str, bytes)):
+        return len(value)
+    return value.nbytes if isinstance(value, pa.Array) else 0
+
+
+def _record_batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    def column(field: pa.Field) -> pa.Array:
+        values = [row.get(field.name) for row in rows]
+        if not pa.types.is_list(field.type):
+            return pa.array(values, field.type)
+        return pa.ListArray.from_arrays([0, *accumulate(map(len, values))], pa.concat_arrays(values), field.type)
+
+    return pa.record_batch(list(map(column, schema)), schema=schema)
 
 
 def map_rows(rows: DataFrame, task: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
     """Stream each partition through ``task``, for steps that wait on a file or a socket per row.
 
     Rows cross in Arrow batches. Output batches are cut by bytes as well as by rows, so a task may
-    yield any number of large texts or lists of texts. Columns that a yielded row leaves out are null.
+    yield any number of large values. A list is given as an Arrow array, and a column left out is null.
     """
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
@@ -115,10 +134,10 @@ def map_rows(rows: DataFrame, task: Callable[[Iterator[dict]], Iterable[dict]],
             ready.append(result)
             n_bytes += sum(map(_payload_size, result.values()))
             if len(ready) >= _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(ready, arrow_schema)
+                yield _record_batch(ready, arrow_schema)
                 ready, n_bytes = [], 0
         if ready:
-            yield pa.RecordBatch.from_pylist(ready, arrow_schema)
+            yield _record_batch(ready, arrow_schema)
 
     return rows.mapInArrow(run, struct)
 

@@ -38,6 +38,12 @@ def is_safe_path(path: Column) -> Column:
     return ~(path.startswith("/") | F.concat(F.lit("/"), path, F.lit("/")).contains("/../"))
 
 
+def is_plain_path(path: Column) -> Column:
+    """Whether a file can have exactly this path. File systems read an empty or ``.`` segment as no segment."""
+    enclosed = F.concat(F.lit("/"), path, F.lit("/"))
+    return is_safe_path(path) & ~enclosed.contains("//") & ~enclosed.contains("/./")
+
+
 def is_marker(path: Column) -> Column:
     """Whether a mirror file is a marker."""
     return path.endswith(MARKER_SUFFIX)

@@ -35,7 +35,9 @@ def with_held(rows: DataFrame, mirror_files: DataFrame) -> DataFrame:
 
 def not_held(rows: DataFrame, mirror_files: DataFrame) -> DataFrame:
     """The rows for whose ``path`` the mirror has neither file nor marker."""
-    return with_held(rows, mirror_files).filter("NOT held").drop("held")
+    # Spark would move an anti join below a preceding distinct, to where a hot URL is still many rows.
+    held = mirror_files.select(F.explode(paths_held_by(F.col("path"))).alias("path"), F.lit(True).alias("held"))
+    return rows.join(held.hint("merge"), "path", "left").filter("held IS NULL").drop("held")
 
 
 def mirror_objects(mirror_files: DataFrame) -> DataFrame:

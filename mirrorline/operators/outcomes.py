@@ -34,21 +34,22 @@ def failed_lines(urls: DataFrame, outcomes: DataFrame) -> DataFrame:
     return lines.selectExpr("struct(*) AS line").distinct().select("line.*")
 
 
-def manifest_status(manifests: DataFrame, urls: DataFrame, outcomes: DataFrame) -> DataFrame:
+def tally_lines(urls: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The ``n_lines`` of each manifest per outcome. Its skipped lines are one row without a ``url``."""
+    lines = with_outcomes(urls.select("manifest", "url"), outcomes)
+    url = F.when(F.col("status") != SKIPPED, F.col("url")).alias("url")
+    return lines.groupBy("manifest", url, "status", "attempts", "size", "error").agg(F.count("*").alias("n_lines"))
+
+
+def manifest_status(manifests: DataFrame, tally: DataFrame) -> DataFrame:
     """Add to each manifest its line counts by status, ``bytes_downloaded`` and ``complete``.
 
     Counts include repeated lines, bytes do not. A manifest without URLs is complete.
     """
-    totals = (
-        with_outcomes(urls.select("manifest", "url"), outcomes)
-        .groupBy("manifest", "status", "size", F.expr("if(size > 0, url, NULL)"))
-        .count()
-        .groupBy("manifest")
-        .agg(
-            F.sum("count").alias("n_urls"),
-            *(F.expr(f"sum(if(status = '{name}', count, 0)) AS n_{name}") for name in (SKIPPED, DOWNLOADED, FAILED)),
-            F.sum("size").alias("bytes_downloaded"),
-        )
+    totals = tally.groupBy("manifest").agg(
+        F.sum("n_lines").alias("n_urls"),
+        *(F.expr(f"sum(if(status = '{name}', n_lines, 0)) AS n_{name}") for name in (SKIPPED, DOWNLOADED, FAILED)),
+        F.sum("size").alias("bytes_downloaded"),
     )
     return manifests.join(totals, "manifest", "left").fillna(0, SYNC_TOTALS).selectExpr("*", "n_failed = 0 AS complete")
 

@@ -6,11 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from mirrorline.execution import materialize_table
 from mirrorline.functions.patterns import manifest_file_name
 from mirrorline.operators.discovery import Site
 from mirrorline.operators.outcomes import SYNC_TOTALS
-from mirrorline.plans.discover import discover_to_bundle
-from mirrorline.plans.sync import sync_bundles
+from mirrorline.plans.discover import discover_to_bundle, with_own_name
+from mirrorline.plans.sync import sync_manifests
 from mirrorline.sources.bundles import Bundles, bundle_location
 from mirrorline.sources.hosts import DOWNLOAD_POLICY, HTTP, FetchPolicy, Host
 from mirrorline.sources.mirror import Mirror
@@ -31,19 +32,16 @@ def mirror_archive(
 
     Returns one row per active spec with its line counts, its bytes and a ``state``: ``aborted`` if a
     listing broke, ``incomplete`` if a download failed, else ``complete``. Both kinds of failure are
-    recorded under the same run.
+    recorded under the same run. The members that this run wrote are synced whatever their names, and a
+    manifest that lost its name to another is synced without passing through the bundle.
     """
     found = discover_to_bundle(specs, site, run_date, bundles_location, log)
     bundle = Bundles.from_files(specs.sparkSession, bundle_location(bundles_location, run_date))
-    status = sync_bundles(bundle, mirror, log, host, policy).withColumnRenamed("manifest", "member")
-    return (
-        found.summary()
-        .select("spec_id", "manifest", "aborted", manifest_file_name("manifest").alias("member"))
-        .join(status, "member", "left")
-        .selectExpr(
-            "spec_id",
-            "manifest",
-            "CASE WHEN aborted THEN 'aborted' WHEN complete THEN 'complete' ELSE 'incomplete' END AS state",
-            *(f"if(aborted, 0, {name}) AS {name}" for name in SYNC_TOTALS),
-        )
-    )
+    summary = materialize_table(found.summary())
+    members = with_own_name(summary.filter("NOT aborted"), found).withColumn("member", manifest_file_name("manifest"))
+    urls = bundle.urls().selectExpr("manifest AS member", "url").join(members, "member").select("manifest", "url")
+    if found.displaced is not None:
+        urls = urls.union(found.urls().join(found.displaced, "manifest").select("manifest", "url"))
+    status = sync_manifests(urls, mirror, log, host, policy).status(summary.select("spec_id", "manifest", "aborted"))
+    state = "CASE WHEN aborted THEN 'aborted' WHEN complete THEN 'complete' ELSE 'incomplete' END AS state"
+    return status.selectExpr("spec_id", "manifest", state, *SYNC_TOTALS)

@@ -144,11 +144,15 @@ WHERE NOT aborted
 """
 
 DISCOVERED_BUNDLE = f"""
-SELECT 'urls/20240710.zip' AS bundle, manifest, count(url) AS n_urls,
+WITH members AS (
+    SELECT manifest, replace(manifest, '/', '%2F') AS name FROM ({DISCOVERY_SUMMARY})
+    WHERE NOT aborted
+    QUALIFY row_number() OVER (PARTITION BY name ORDER BY name <> manifest, spec_id DESC) = 1
+)
+SELECT 'urls/20240710.zip' AS bundle, name AS manifest, count(url) AS n_urls,
        strlen({MANIFEST_TEXT}) AS n_bytes, md5({MANIFEST_TEXT}) AS digest
-FROM ({DISCOVERY_SUMMARY}) LEFT JOIN ({DISCOVERED_URLS}) USING (manifest)
-WHERE NOT aborted
-GROUP BY manifest
+FROM members LEFT JOIN ({DISCOVERED_URLS}) USING (manifest)
+GROUP BY name
 """
 
 DIRECTORY_TREE = f"""

@@ -111,10 +111,13 @@ FROM ({DAMAGED_FILES}) damaged LEFT JOIN ({FETCHABLE_OBJECTS}) fetched ON url =
 
 DOWNLOAD_VERDICTS = f"""
 SELECT url, actual, if(sidecar IS NULL, NULL, expected) AS expected,
-       if(sidecar IS NULL, 'no_sidecar', verdict) AS verdict
+       CASE WHEN sidecar IS NOT NULL THEN verdict WHEN fault IS NULL THEN 'no_sidecar' ELSE 'unverified' END AS verdict,
+       if(sidecar IS NULL, fault, NULL) AS error
 FROM ({CHECKSUM_VERDICTS})
 SEMI JOIN (FROM ({LINE_OUTCOMES}) WHERE status = 'downloaded') USING (url)
 LEFT JOIN (SELECT url AS sidecar FROM ({FETCHABLE_OBJECTS})) ON sidecar = url || '.CHECKSUM'
+LEFT JOIN (SELECT url AS faulty, error AS fault FROM remote_faults WHERE attempt = 3 AND error <> 'HTTP 404')
+    ON faulty = url || '.CHECKSUM'
 """
 
 SPEC_OUTCOMES = f"""

@@ -21,18 +21,34 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import DataFrame, SparkSession
 
-from mirrorline.execution import map_rows, materialize, one_row, spread, union_all, unsized
+from mirrorline.execution import is_local, map_rows, materialize, one_row, spread, union_all, unsized
 
-# Folders with this prefix hold the library's own working files and are never listed.
-RESERVED_PREFIX = ".mirrorline-"
 CHUNK_BYTES = 1 << 20
 ENTRIES_PER_WALK = 5_000
 
 # Errors that concern one path alone, unlike a full disk or a lost connection.
 UNUSABLE_PATH = {errno.ENAMETOOLONG, errno.EINVAL, errno.ENOTDIR, errno.EISDIR, errno.EEXIST}
 
+_STAGING_PREFIX = ".mirrorline-staging-"
+_STAGING_NAME = re.compile(re.escape(_STAGING_PREFIX) + "[0-9a-f]{32}")
+
+
+def path_error(error: OSError) -> str:
+    """What to record of an error that concerns one path alone. Any other is raised again."""
+    if error.errno not in UNUSABLE_PATH:
+        raise error
+    return f"unusable path ({errno.errorcode[error.errno]})"
+
+
+def _on_cluster() -> bool:
+    try:
+        return not is_local(SparkSession.active())
+    except PySparkRuntimeError:
+        return False
+
 
 class _PythonFile(io.RawIOBase):
     """An Arrow file that answers a seek before its start as Python's files do, which ``zipfile`` relies on."""
@@ -66,8 +82,11 @@ class Folder:
 
     @classmethod
     def at(cls, location: str) -> Folder:
-        """Open a URI, or a plain path that is mounted on every machine."""
-        if location.startswith("file:") or not re.match(r"[\w+.-]+:/", location):
+        """Open a URI. A plain path is taken on a single machine only: a cluster would find it on every disk."""
+        is_plain = not re.match(r"[\w+.-]+:/", location)
+        if is_plain and _on_cluster():
+            raise ValueError(f"Name shared storage for {location!r}: hdfs://, s3a://, gs://, or file:// for a mount.")
+        if is_plain or location.startswith("file:"):
             base = os.path.abspath(re.sub("^file:(//)?", "", location))
             return cls(fs.LocalFileSystem(), base, f"file:{base}")
         filesystem, base = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
@@ -96,13 +115,29 @@ class Folder:
         return self.info(path).type == fs.FileType.Directory
 
     def children(self, path: str = "") -> Iterator[tuple[str, fs.FileInfo | None]]:
-        """The entries of a directory, with their details where listing provides them for free."""
+        """A directory's entries, with their details where these come for free. Staging directories are left out."""
         directory = self._full(path)
         if self.filesystem.type_name == "local":
             found = ((entry.name, None) for entry in os.scandir(directory))
         else:
             found = ((info.base_name, info) for info in self.filesystem.get_file_info(fs.FileSelector(directory)))
-        return ((posixpath.join(path, name), info) for name, info in found if not name.startswith(RESERVED_PREFIX))
+        return ((posixpath.join(path, name), info) for name, info in found if path or not self._is_staging(name))
+
+    def _is_staging(self, name: str) -> bool:
+        return bool(_STAGING_NAME.fullmatch(name)) and self.is_directory(name)
+
+    def file_names(self, path: str) -> Iterator[str]:
+        """The names of the files in a directory, from a single listing. There are none if it does not exist."""
+        try:
+            directory = self._full(path)
+            if self.filesystem.type_name == "local":
+                yield from (entry.name for entry in os.scandir(directory) if entry.is_file())
+            else:
+                entries = self.filesystem.get_file_info(fs.FileSelector(directory, allow_not_found=True))
+                yield from (entry.base_name for entry in entries if entry.is_file)
+        except OSError as error:
+            if error.errno not in {errno.ENOENT, *UNUSABLE_PATH}:
+                raise
 
     def open(self, path: str) -> pa.NativeFile:
         """Open a file for reading at any position."""
@@ -145,7 +180,7 @@ class Staging:
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
-        self.path = f"{RESERVED_PREFIX}staging-{uuid.uuid4().hex}"
+        self.path = f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
         self._own_directory: str | None = None
 
     def __enter__(self) -> Staging:
@@ -185,7 +220,11 @@ class Staging:
 
 
 def list_files(
-    spark: SparkSession, location: str, below: str = "", entries_per_walk: int = ENTRIES_PER_WALK
+    spark: SparkSession,
+    location: str,
+    below: str = "",
+    entries_per_walk: int = ENTRIES_PER_WALK,
+    recursive: bool = True,
 ) -> DataFrame:
     """Every file in a folder, or only those at or ``below`` one path in it: ``path, size, modified_at``.
 
@@ -203,7 +242,7 @@ def list_files(
                 info = info or folder.info(path)
                 if info.is_file:
                     yield {"path": path, "size": info.size, "modified_at": info.mtime_ns // 1000}
-                elif info.type == fs.FileType.Directory:
+                elif info.type == fs.FileType.Directory and (recursive or path == below):
                     for child, details in folder.children(path):
                         allowance -= 1
                         if allowance >= 0 or (details and details.is_file):
@@ -217,4 +256,4 @@ def list_files(
         unvisited = passes[-1].filter("size IS NULL").select("path")
         if unvisited.isEmpty():
             return unsized(union_all(passes).filter("size IS NOT NULL"))
-        unvisited = spread(unvisited, "path")
+        unvisited = spread(unvisited, "path", n_files=unvisited.count())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 from mirrorline.execution import materialize_table
 from mirrorline.sources.folders import CHUNK_BYTES
 
+NOT_FOUND = "HTTP 404"
+
 # Makes one attempt, given the request's row and the attempt's number. Yields the body in chunks.
 Get = Callable[[dict, int], Iterator[bytes]]
 
@@ -56,8 +57,9 @@ class FetchPolicy:
             raise ValueError("A policy needs attempts >= 1 and max_concurrency >= threads_per_task >= 1.")
 
     def fitted_to(self, cores: int) -> FetchPolicy:
-        """This policy with as many threads per task as let all its tasks run at once on so many cores."""
-        return replace(self, threads_per_task=math.ceil(self.max_concurrency / cores))
+        """This policy with the fewest threads per task that let so many cores make all its requests at once."""
+        n_tasks = max(n for n in range(1, cores + 1) if self.max_concurrency % n == 0)
+        return replace(self, threads_per_task=self.max_concurrency // n_tasks)
 
     @property
     def n_tasks(self) -> int:
@@ -141,7 +143,7 @@ def _replay(request: dict, attempt: int) -> Iterator[bytes]:
     if fault is not None:
         raise FetchError(fault)
     if request["content"] is None:
-        raise FetchError("HTTP 404")
+        raise FetchError(NOT_FOUND)
     yield request["content"]
 
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorline.execution import unsized
+from mirrorline.functions.text import WHITE_SPACE
 
 # Spark keeps up to 128 collected groups on a task's heap before it spills, so blocks are kept small.
 _BLOCK_BITS = 12
@@ -23,13 +26,14 @@ def text_blocks(urls: DataFrame, keys: Sequence[str]) -> DataFrame:
     return urls.groupBy(*keys, F.shiftright("line_no", _BLOCK_BITS).alias("block")).agg(F.expr(text).alias("text"))
 
 
-def split_urls(text: bytes, lone_cr: bool = True) -> list[str]:
+def split_urls(text: bytes, lone_cr: bool = True) -> pa.Array:
     """The stripped lines of a text that are not blank. Repeats stay, and so does a byte order mark.
 
     A line ends at a line feed and, with ``lone_cr``, also at a carriage return.
     """
-    lines = (text.replace(b"\r", b"\n") if lone_cr else text).decode(errors="replace").split("\n")
-    return list(filter(None, map(str.strip, lines)))
+    decoded = (text.replace(b"\r", b"\n") if lone_cr else text).decode(errors="replace")
+    lines = pc.utf8_trim(pc.split_pattern(pa.array([decoded]), "\n").values, WHITE_SPACE)
+    return lines.filter(pc.binary_length(lines).cast(pa.bool_()))
 
 
 def count_urls(chunks: Iterable[bytes]) -> dict:

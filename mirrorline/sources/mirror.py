@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import errno
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -10,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorline.execution import map_rows, spread
-from mirrorline.functions.urls import MARKER_SUFFIX, is_safe_path, mirror_path, object_path
+from mirrorline.functions.urls import is_plain_path, is_safe_path, mirror_path, object_path, parent_directory
 from mirrorline.operators.inventory import not_held
 from mirrorline.operators.outcomes import DOWNLOADED, FAILED, UNSAFE_PATH
 from mirrorline.sources.fetching import fetch_with_retries, measure, run_requests
-from mirrorline.sources.folders import UNUSABLE_PATH, Folder, Staging, list_files
+from mirrorline.sources.folders import Folder, Staging, list_files, path_error
 from mirrorline.sources.hosts import DOWNLOAD_POLICY, HTTP, FetchPolicy, Get, Host
 
 OUTCOME_SCHEMA = "url string, status string, attempts int, size bigint, digest string, error string"
@@ -43,24 +42,26 @@ class Mirror:
         return list_files(spark, self.location)
 
     def missing(self, urls: DataFrame) -> DataFrame:
-        """The distinct ``url`` values that are not held. An unsafe path is never held.
+        """The distinct ``url`` values that are not held. Paths compare exactly, and an unsafe one is never held.
 
-        Executors look up the paths that the inventory does not settle, so the cost follows the URLs
-        and not the size of the mirror. Store the result before downloading, which would change it.
+        Executors list, once each, the directories that the inventory leaves a question about. Calls to
+        the file system thus follow neither the URLs nor the rest of the mirror. Store the result before
+        downloading, which would change it.
         """
-        folder = Folder.at(self.location)
+        folder, path = Folder.at(self.location), F.col("path")
 
-        def absent(rows: Iterator[dict]) -> Iterator[dict]:
+        def list_directories(rows: Iterator[dict]) -> Iterator[dict]:
             for row in rows:
-                path = row["path"]
-                if path is None or not (folder.info(path).is_file or folder.info(path + MARKER_SUFFIX).is_file):
-                    yield row
+                yield from ({"path": row["parent"] + name} for name in folder.file_names(row["parent"].rstrip("/")))
 
-        unknown = urls.select("url").distinct()
+        unknown = urls.select("url").distinct().withColumn("path", mirror_path("url"))
         if self.inventory is not None:
-            safe_files = self.inventory.filter(is_safe_path(object_path(F.col("path"))))
-            unknown = not_held(unknown.withColumn("path", mirror_path("url")), safe_files).drop("path")
-        return map_rows(_with_safe_path(spread(unknown, "url")), absent, "url string") if folder.exists() else unknown
+            unknown = not_held(unknown, self.inventory.filter(is_safe_path(object_path(path))))
+        if folder.exists():
+            parent = F.when(is_plain_path(path), parent_directory(path)).otherwise("").alias("parent")
+            files = map_rows(spread(unknown.select(parent).distinct(), "parent"), list_directories, "path string")
+            unknown = not_held(unknown, files.filter(is_safe_path(object_path(path))))
+        return unknown.select("url")
 
     def download(self, urls: DataFrame, host: Host = HTTP, policy: FetchPolicy = DOWNLOAD_POLICY) -> DataFrame:
         """Fetch materialized, distinct ``url`` rows into the folder, held or not, and return their outcomes.
@@ -75,9 +76,7 @@ class Mirror:
                     with staging.write_whole(path) as stream:
                         return measure(chunks, stream.write)
                 except OSError as error:
-                    if error.errno not in UNUSABLE_PATH:
-                        raise
-                    return {"error": f"unusable path ({errno.errorcode[error.errno]})"}
+                    return {"error": path_error(error)}
 
             def handle(get: Get, request: dict) -> Iterator[dict]:
                 if request["path"] is None:
@@ -96,7 +95,9 @@ class Mirror:
             for row in rows:
                 yield {**row, "size": None if row["path"] is None else folder.info(row["path"]).size}
 
-        return map_rows(_with_safe_path(spread(urls, "url")), look_up, "url string, size bigint")
+        path = mirror_path("url")
+        files = spread(urls, "url").select("url", F.when(is_plain_path(path), path).alias("path"))
+        return map_rows(files, look_up, "url string, size bigint")
 
     def digests(self, files: DataFrame, algorithm: str = "md5") -> DataFrame:
         """Read the file at each ``path`` back: ``path, size, digest``."""

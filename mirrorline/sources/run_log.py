@@ -17,6 +17,7 @@ from mirrorline.sources.tables import SCHEMAS
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 _RECORDING = ["run_id", "stage"]
+_RETIRED = "inbox string, mirror string, path string, size bigint, modified_at timestamp_ntz"
 
 
 def new_run_id() -> str:
@@ -30,7 +31,7 @@ class RunLog:
 
     ``failures/`` is a Parquet table partitioned by run and stage. ``quarantine/<kind>/`` holds input
     that could not be used, partitioned by run. A run replaces its own partitions and no others, so
-    recording it twice does no harm.
+    recording it twice does no harm. ``retired/`` lists the manifest files that need no further sync.
     """
 
     location: str
@@ -48,6 +49,10 @@ class RunLog:
         own_partition = f"{self._folder.uri}/{table}/run_id={self.run_id}/{below}"
         rows.hint("rebalance").write.parquet(own_partition, mode="overwrite")
 
+    def _read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
+        self._folder.make_directory(table)
+        return spark.read.schema(schema).parquet(f"{self._folder.uri}/{table}")
+
     def record_failures(self, stage: str, failed: DataFrame) -> None:
         """Store this run's failed ``url`` rows, with ``manifest``, ``attempts`` and ``error`` if given."""
         if stage not in (LISTING, DOWNLOAD):
@@ -57,27 +62,38 @@ class RunLog:
         self._write_own(rows.drop(*_RECORDING), "failures", f"stage={stage}")
 
     def import_failures(self, history: DataFrame) -> None:
-        """Add the failure rows of earlier runs, as they are.
+        """Add the failure rows of earlier runs, as they are. A run's stage is imported only once.
 
         They go to ``imported/``, in files sorted by run and stage. A reader can skip to one run as well as
         with partitions, and a long history of small runs does not turn into millions of tiny files.
         """
+        if self._folder.exists("imported"):
+            known = self._read(history.sparkSession, "imported", SCHEMAS["failures"]).select(*_RECORDING).distinct()
+            history = history.join(known, _RECORDING, "left_anti")
         by_run = history.repartitionByRange(*_RECORDING, "url", "failed_at").sortWithinPartitions(*_RECORDING)
         by_run.write.parquet(f"{self._folder.uri}/imported", mode="append")
 
     def failures(self, spark: SparkSession) -> DataFrame:
         """The failures of all runs. What a run has recorded stands in for its imported rows of that stage."""
-        folder, schema = self._folder, StructType.fromDDL(SCHEMAS["failures"])
-        folder.make_directory("failures")
-        recorded = spark.read.schema(schema).parquet(f"{folder.uri}/failures")
-        if folder.exists("imported"):
+        schema = SCHEMAS["failures"]
+        recorded = self._read(spark, "failures", schema)
+        if self._folder.exists("imported"):
             # A run without failures has a partition but no rows.
             partitions = list_files(spark, self.location, below="failures").select(
                 *(F.regexp_extract("path", f"/{name}=([^/]*)", 1).alias(name) for name in _RECORDING)
             )
-            imported = spark.read.schema(schema).parquet(f"{folder.uri}/imported")
+            imported = self._read(spark, "imported", schema)
             recorded = recorded.unionByName(imported.join(partitions, _RECORDING, "left_anti"))
-        return recorded.select(*schema.names)
+        return recorded.select(*StructType.fromDDL(schema).names)
+
+    def retire(self, files: DataFrame) -> None:
+        """Note manifest files as finished: their ``inbox, path, size, modified_at``, and for which ``mirror``."""
+        rows = files.to(StructType.fromDDL(_RETIRED))
+        rows.hint("rebalance").write.parquet(f"{self._folder.uri}/retired", mode="append")
+
+    def retired(self, spark: SparkSession) -> DataFrame:
+        """The manifest files that any run has retired."""
+        return self._read(spark, "retired", _RETIRED)
 
     def quarantine(self, kind: str, rows: DataFrame) -> None:
         """Store rows that this run had to set aside."""

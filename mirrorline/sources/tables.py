@@ -16,6 +16,7 @@ SCHEMAS = {
     "manifest_lines": "manifest string, delivered_at timestamp_ntz, line_no bigint, line string",
     "bundles": "path string, content binary",
     "mirror_files": "path string, size bigint, modified_at timestamp_ntz",
+    "mirror_contents": "path string, content binary",
     "failures": (
         "run_id string, stage string, manifest string, url string, attempts int, error string, failed_at timestamp_ntz"
     ),

@@ -5,48 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorline.execution import materialize
+from mirrorline.execution import materialize, materialize_table
 from mirrorline.operators.bundles import bundle_order, bundled_manifests, unreadable_bundles
-from mirrorline.sources.bundles import Bundles
+from mirrorline.sources.bundles import BUNDLE_SUFFIX, Bundles
 from mirrorline.sources.folders import Folder
-from mirrorline.sources.manifests import ManifestFolder, write_manifests
-from mirrorline.streaming.job import StreamJob
+from mirrorline.sources.manifests import ManifestFolder, publish_manifests
+from mirrorline.streaming.job import InboxJob
 
 
-def _newest(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("manifest").agg(
-        F.max_by("bundle", bundle_order("bundle")).alias("bundle"), F.count_distinct("bundle").alias("n_bundles")
-    )
+class ManifestStore(InboxJob):
+    """Keeps each manifest of the last bundle that has it. Bundles come as ZIP files or as ``path, content`` rows.
 
-
-class ManifestStore(StreamJob):
-    """Takes a stream of ``path, content`` bundles and keeps each manifest of the last bundle that has it.
-
-    Bundles are ordered by their dated names, not by arrival, so a late old bundle replaces nothing.
+    They are ordered by their dated names, not by arrival, so a late old bundle replaces nothing. Only the
+    leading bundle of each manifest is remembered, and a batch looks up only the manifests that it brings.
     """
 
+    suffix = BUNDLE_SUFFIX
+
     def __init__(self, spark: SparkSession, checkpoint: str, manifests_location: str) -> None:
         super().__init__(spark, checkpoint)
         Folder.at(manifests_location).make_directory()
         self._manifests_location = manifests_location
-        self._sightings = self.table("sightings", "manifest string, bundle string, share int, member_no int")
-        self._unreadable = self.table("unreadable_bundles", "bundle string, error string")
+        self._leaders = self.table(
+            "leaders", "manifest string, bundle string, n_bundles bigint", ["manifest"], bucket_by="manifest"
+        )
+        self._unusable = self.table("unusable_bundles", "bundle string, error string")
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        bundles = Bundles.from_table(batch)
+        self._store(Bundles.from_table(batch), batch_id)
+
+    def store_files(self, files: DataFrame, inbox: str, batch_id: int) -> None:
+        self._store(Bundles.from_listing(files, inbox), batch_id)
+
+    def _store(self, bundles: Bundles, batch_id: int) -> None:
         members = bundles.members()
-        self._unreadable.add(unreadable_bundles(members), batch_id)
-        self._sightings.add(bundled_manifests(members), batch_id)
-        newest = _newest(self._sightings.read())
-        winners = materialize(self._sightings.read_batch(batch_id).join(newest, ["manifest", "bundle"], "left_semi"))
+        arrived = materialize_table(bundled_manifests(members))
+        earlier = self._leaders.read_near(arrived, before=batch_id).join(arrived, "manifest", "left_semi")
+        leaders = (
+            earlier.union(arrived.selectExpr("manifest", "bundle", "1L"))
+            .groupBy("manifest")
+            .agg(F.max_by("bundle", bundle_order("bundle")).alias("bundle"), F.sum("n_bundles").alias("n_bundles"))
+        )
+        self._leaders.add(leaders, batch_id)
+        winners = materialize(arrived.join(self._leaders.read_batch(batch_id), ["manifest", "bundle"], "left_semi"))
         urls = bundles.urls(winners).withColumnRenamed("url_no", "line_no")
-        write_manifests(urls, self._manifests_location, winners)
+        refused = publish_manifests(urls, self._manifests_location, winners).toDF("manifest", "error")
+        refused = refused.join(winners, "manifest").selectExpr("bundle", "manifest || ': ' || error")
+        self._unusable.add(unreadable_bundles(members).union(refused), batch_id)
 
     def result(self) -> DataFrame:
-        """``manifest, bundle, n_bundles``, with ``n_urls`` and ``digest`` read back from the stored manifest."""
-        stored = ManifestFolder(self.spark, self._manifests_location).describe()
-        return _newest(self._sightings.read()).join(stored, "manifest")
+        """``manifest, bundle``, the ``n_bundles`` that arrived with it, and its stored ``n_urls`` and ``digest``."""
+        return self._leaders.read().join(ManifestFolder(self.spark, self._manifests_location).describe(), "manifest")
 
     def quarantined(self) -> DataFrame:
-        """``bundle, error`` of the unreadable bundles."""
-        return self._unreadable.read()
+        """``bundle, error`` of the unreadable bundles, and of members whose name no file can have."""
+        return self._unusable.read()

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mirrorline.execution import is_local, task_count
+from mirrorline.execution import is_local, materialize, task_count
 from mirrorline.sources.batch_table import BatchTable
-from mirrorline.sources.folders import Folder
+from mirrorline.sources.folders import Folder, list_files
 
 # No row is ever dropped for being late, so state only grows and must not live on the heap.
 _STATE_DEFAULTS = {
@@ -53,9 +54,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.checkpoint = Folder.at(checkpoint).uri
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> BatchTable:
+    def table(self, name: str, schema: str, keys: Sequence[str] = (), **options: str) -> BatchTable:
         """One of the job's stored tables."""
-        return BatchTable(self.spark, f"{self.checkpoint}/tables/{name}", schema, keys)
+        return BatchTable(self.spark, f"{self.checkpoint}/tables/{name}", schema, keys, **options)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as streaming operators."""
@@ -71,14 +72,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the job: every ``interval`` until it is stopped, or once over what has arrived."""
+        return self._start(self.transform(stream), self.store_batch, interval)
+
+    def _start(self, stream: DataFrame, store: Callable[[DataFrame, int], None], interval: str | None) -> StreamingQuery:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with _state_defaults(stream.sparkSession):
             return (
-                self.transform(stream)
-                .writeStream.outputMode(self.output_mode)
+                stream.writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.checkpoint}/progress")
                 .trigger(**trigger)
-                .foreachBatch(self.store_batch)
+                .foreachBatch(store)
                 .start()
             )
 
@@ -86,3 +89,44 @@ class StreamJob(ABC):
         """Process everything that has arrived, stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+
+class InboxJob(StreamJob):
+    """A stream that can also take its input from the files with one ``suffix`` that arrive below a folder.
+
+    Spark's file sources pass over empty files and names that start with ``_`` or ``.``. Here a clock
+    drives the stream, and at each tick executors list the folder. A file is new if its path, size or time
+    is, so one that is delivered again is read again. Move files into the folder whole.
+    """
+
+    suffix: str
+
+    @abstractmethod
+    def store_files(self, files: DataFrame, inbox: str, batch_id: int) -> None:
+        """Store one batch of ``path, size, modified_at`` rows. It may be called again after a stop."""
+
+    def follow(self, inbox: str, interval: str | None = None) -> StreamingQuery:
+        """Start the job on a folder: every ``interval`` until it is stopped, or once over what has arrived."""
+        arrivals = self.table("arrivals", "path string, size bigint, modified_at timestamp_ntz")
+
+        def on_tick(_: DataFrame, batch_id: int) -> None:
+            files = list_files(self.spark, inbox).filter(F.col("path").endswith(self.suffix))
+            if arrivals.last_batch() < batch_id:
+                files = materialize(files.join(arrivals.read(), files.columns, "left_anti"))
+                if files.isEmpty():
+                    return
+                arrivals.add(files, batch_id)
+            else:
+                # A replay takes its own files again, unless they have gone or been replaced meanwhile.
+                files = materialize(files.join(arrivals.read_batch(batch_id), files.columns, "left_semi"))
+            self.store_files(files, inbox, batch_id)
+
+        if not Folder.at(inbox).is_directory():
+            raise FileNotFoundError(f"No inbox at {inbox}")
+        clock = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return self._start(clock, on_tick, interval)
+
+    def drain_folder(self, inbox: str) -> DataFrame:
+        """Process every file that has arrived, stop, and return the result."""
+        self.follow(inbox).awaitTermination()
+        return self.result()

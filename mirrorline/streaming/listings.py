@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mirrorline.execution import materialize
-from mirrorline.functions.urls import mirror_path, object_url
+from mirrorline.execution import materialize, materialize_table
+from mirrorline.functions.urls import mirror_path, object_url, parent_directory
 from mirrorline.operators.cursors import follow_cursors, listing_ends
-from mirrorline.operators.inventory import not_held
+from mirrorline.operators.inventory import held_paths
 from mirrorline.operators.listings import PAGE_KEY, parse_listings
 from mirrorline.streaming.job import StreamJob
 
@@ -15,12 +15,15 @@ from mirrorline.streaming.job import StreamJob
 class ArchiveQueue(StreamJob):
     """A queue that gets each listed archive once, unless the mirror holds it.
 
-    Streaming state remembers the keys seen, so a batch never reads the queue to avoid repeats.
+    Streaming state remembers the keys seen, so a batch never reads the queue to avoid repeats. The paths
+    that the mirror holds at the first batch are stored once, in buckets by directory. A batch reads only
+    the buckets of its own directories.
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str, base_url: str, mirror_files: DataFrame) -> None:
         super().__init__(spark, checkpoint)
         self._base_url, self._mirror_files = base_url, mirror_files
+        self._held = self.table("held", "path string, directory string", bucket_by="directory")
         self._queue = self.table("queue", "url string, path string")
         self._unreadable = self.table("unreadable_pages", "prefix string, marker string, xml string, error string")
 
@@ -38,7 +41,11 @@ class ArchiveQueue(StreamJob):
         batch = materialize(batch)
         url = object_url(self._base_url, "key")
         archives = batch.filter("key IS NOT NULL").select(url.alias("url"), mirror_path(url).alias("path"))
-        self._queue.add(not_held(archives, self._mirror_files), batch_id)
+        archives = materialize_table(archives.withColumn("directory", parent_directory("path")))
+        if self._held.last_batch() < 0:
+            self._held.replace(held_paths(self._mirror_files).withColumn("directory", parent_directory("path")), 0)
+        held = self._held.read_near(archives).join(archives, "path", "left_semi")
+        self._queue.add(archives.join(held.hint("merge"), "path", "left_anti"), batch_id)
         self._unreadable.add(batch.filter("prefix IS NOT NULL"), batch_id)
 
     def result(self) -> DataFrame:
@@ -54,7 +61,7 @@ class ListingProgress(StreamJob):
     """How far each directory's listing has come, while its pages arrive in any order.
 
     The links between pages are kept as rows, not as one state value per directory, so a listing may
-    be of any length. A batch walks again only the directories that it has pages for.
+    be of any length. A batch reads and walks again only the directories that it has pages for.
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str) -> None:
@@ -62,6 +69,7 @@ class ListingProgress(StreamJob):
         self._links = self.table(
             "links",
             "prefix string, marker string, readable boolean, is_truncated boolean, next_cursor string, n_entries int",
+            bucket_by="prefix",
         )
         self._progress = self.table(
             "progress", "prefix string, state string, pages_read int, pages_unreached int, n_keys bigint", ["prefix"]
@@ -74,7 +82,8 @@ class ListingProgress(StreamJob):
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._links.add(batch, batch_id)
         arrived = self._links.read_batch(batch_id)
-        earlier = self._links.read(before=batch_id).join(arrived.select("prefix").distinct(), "prefix", "left_semi")
+        prefixes = arrived.select("prefix").distinct()
+        earlier = self._links.read_near(prefixes, before=batch_id).join(prefixes, "prefix", "left_semi")
         listings = listing_ends(follow_cursors(materialize(arrived.unionByName(earlier))))
         progress = listings.replace("missing", "waiting", "state").withColumnRenamed("n_entries", "n_keys")
         self._progress.add(progress, batch_id)

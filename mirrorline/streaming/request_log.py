@@ -52,6 +52,7 @@ class ExhaustedFetches(StreamJob):
             "run_id string, url string, n_requests bigint, last_started_at timestamp_ntz, last_error string, "
             "recovered boolean",
             keys=["run_id", "url"],
+            removed="recovered",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -62,4 +63,4 @@ class ExhaustedFetches(StreamJob):
 
     def result(self) -> DataFrame:
         """``run_id, url, n_requests`` with the start and the error of the last request."""
-        return self._fetches.read().filter("NOT recovered").drop("recovered")
+        return self._fetches.read().drop("recovered")

@@ -197,6 +197,10 @@ def mirror_files():
     return [(path, dice.choice([0, 20, 21]), NIGHT + timedelta(days=dice.randint(0, 12))) for path in sorted(paths)]
 
 
+def mirror_contents():
+    return [(path, path.encode()[-size:] if size else b"") for path, size, _ in mirror_files()]
+
+
 def failures():
     dice = random.Random(6)
     records = [
@@ -246,13 +250,14 @@ TABLES = [
     manifest_lines,
     bundles,
     mirror_files,
+    mirror_contents,
     failures,
     fetch_log,
 ]
 
 
 def write_all(folder):
-    """Write the ten tables into a folder, and return it as text."""
+    """Write all tables into a folder, and return it as text."""
     for table in TABLES:
         write_table(f"{folder}/{table.__name__}.parquet", table(), table.__name__)
     return str(folder)

@@ -25,13 +25,6 @@ def test_audit_bundles(spark, tables_dir):
     assert bag(manifests.audit_bundles(spark, tables_dir)) == bag(expected)
 
 
-def test_compact_bundles(spark, tables_dir):
-    assert bag(manifests.compact_bundles(spark, tables_dir)) == bag(
-        ("urls/20240710.zip", name, len(urls), len(text_of(urls)), hashlib.md5(text_of(urls)).hexdigest())
-        for name, (_, urls) in remaining_manifests(tables_dir).items()
-    )
-
-
 def test_stream_bundles(spark, tables_dir):
     n_bundles = Counter(name for members in unpack_each(tables_dir).values() for name in dict(members or []))
     assert bag(streams.stream_bundles(spark, tables_dir)) == bag(

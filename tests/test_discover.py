@@ -7,9 +7,11 @@ import pytest
 
 from mirrorline.operators.discovery import crawl_tree
 from mirrorline.plans import discover
+from mirrorline.plans.archive import mirror_archive
+from mirrorline.sources.bundles import Bundles
 from mirrorline.sources.hosts import LISTING_POLICY
 from mirrorline.sources.sites import LiveSite
-from tests.support import BASE_URL, ENDPOINT, bag, files_in, frame, put_files, zip_members
+from tests.support import BASE_URL, ENDPOINT, bag, files_in, frame, put_files, zip_bytes, zip_members
 
 SYMBOLS = ["A&B+ZUD", "AZUD", "KOR", "ÉZUD"]
 SPECS = [(1, "pub/SYMBOL/1m/", "*ZUD"), (2, "pub/SYMBOL/1m/", "KOR"), (3, "pub/SYMBOL/1m/", "none"), (4, "pub/", "*")]
@@ -102,3 +104,52 @@ def test_a_live_tree_is_walked_down_to_its_broken_directories(spark, web, site):
     assert bag(tree) == bag(
         [("t/", 0, False, 2, 1), ("t/a/", 1, False, 1, 0), ("t/a/b/", 2, False, 0, 1), ("t/bad/", 1, True, None, None)]
     )
+
+
+# The first two have the same file name once the slash is escaped. They select different symbols.
+CLASHING = [(1, "pub/SYMBOL/1m/", "[K%2F]OR"), (2, "pub/SYMBOL/1m/", "[K/]OR"), (3, "pub/SYMBOL/1m/", "[A/]ZUD")]
+
+
+def failed_manifests(spark, log):
+    return {row.manifest: row.error for row in log.failures(spark).collect()}
+
+
+def test_a_manifest_that_gets_no_file_is_recorded_and_the_others_are_written(spark, web, site, log, tmp_path):
+    web.objects["pub/FOR/1m/0.zip"] = b""
+    specs = frame(spark, [*CLASHING, (4, "pub/SYMBOL/1m/", "*" * 300)], "specs")
+    discover.discover_to_folder(specs, site, f"{tmp_path}/out", log)
+    assert files_in(tmp_path / "out") == {
+        manifest("[K%2F]OR"): f"{BASE_URL}/pub/FOR/1m/0.zip\n{text_for('KOR')}".encode(),
+        manifest("[A%2F]ZUD"): text_for("AZUD").encode(),
+    }
+    assert failed_manifests(spark, log) == {
+        manifest("[K/]OR"): "name taken by another manifest",
+        manifest("*" * 300): "unusable path (ENAMETOOLONG)",
+    }
+
+
+def test_hidden_and_clashing_members_are_mirrored_but_never_merged(spark, web, site, mirror, log, tmp_path):
+    web.objects |= {"pub/FOR/1m/0.zip": b"1", ".pub/X/0.zip": b"22"}
+    specs = frame(spark, [*CLASHING, (4, ".pub/SYMBOL/", "*")], "specs")
+    report = mirror_archive(specs, site, date(2024, 7, 10), str(tmp_path), mirror, log, web.host())
+    assert sorted(report.drop("manifest", "n_skipped", "n_failed").collect()) == [
+        (1, "complete", 4, 4, 1),
+        (2, "complete", 3, 3, 0),
+        (3, "complete", 3, 3, 0),
+        (4, "complete", 1, 1, 2),
+    ]
+    assert zip_members(tmp_path / "urls/20240710.zip") == [
+        (".pub_SYMBOL_$*.txt", f"{BASE_URL}/.pub/X/0.zip\n"),
+        (manifest("[A%2F]ZUD"), text_for("AZUD")),
+        (manifest("[K%2F]OR"), f"{BASE_URL}/pub/FOR/1m/0.zip\n{text_for('KOR')}"),
+    ]
+    assert failed_manifests(spark, log) == {manifest("[K/]OR"): "name taken by another manifest"}
+
+
+def test_only_urls_that_the_bundled_manifest_lacks_are_written(spark, site, log, tmp_path):
+    *bundled, new = text_for("AZUD").splitlines(keepends=True)
+    folder = put_files(tmp_path / "bundles", {"1.zip": zip_bytes((manifest("[A%2F]ZUD"), "".join(bundled)))})
+    specs = frame(spark, [CLASHING[2], (4, "pub/SYMBOL/1m/", "none")], "specs")
+    fresh = discover.discover_new_urls(specs, site, Bundles.from_files(spark, folder), f"{tmp_path}/out", log)
+    assert fresh.collect() == [(manifest("[A/]ZUD"), new.strip(), 1, "AZUD")]
+    assert files_in(tmp_path / "out") == {manifest("[A%2F]ZUD"): new.encode(), manifest("none"): b""}

@@ -30,7 +30,7 @@ def test_unusable_policies_are_rejected(settings):
         FetchPolicy(**settings)
 
 
-@pytest.mark.parametrize(("cores", "n_tasks", "n_threads"), [(1, 1, 10), (4, 3, 3), (8, 5, 2), (100, 10, 1)])
+@pytest.mark.parametrize(("cores", "n_tasks", "n_threads"), [(1, 1, 10), (3, 2, 5), (4, 2, 5), (8, 5, 2), (100, 10, 1)])
 def test_a_fitted_policy_stays_within_cores_and_limit(cores, n_tasks, n_threads):
     fitted = DOWNLOAD_POLICY.fitted_to(cores)
     assert (fitted.n_tasks, fitted.threads_per_task) == (n_tasks, n_threads)

@@ -7,9 +7,12 @@ from pyarrow import fs
 
 from mirrorline.operators.inventory import mirror_objects
 from mirrorline.sources.folders import Folder, Staging, list_files
+from mirrorline.sources.run_log import RunLog
+from mirrorline.streaming.request_log import ErrorRateMonitor
 from tests.support import bag, files_in, put_files
 
 ODD_NAMES = ["_index", ".lock", "a b+c%20:d.zip", "𠀋/*[x]?.zip", "empty.zip.done", "deep/" * 12 + "end.gz"]
+ODD_NAMES += ["h/.mirrorline-x.zip", ".mirrorline-x/a", f".mirrorline-staging-{'0' * 32}"]
 
 
 @pytest.mark.parametrize("entries_per_walk", [5_000, 4])
@@ -58,3 +61,12 @@ def test_a_directory_moves_file_by_file_where_it_cannot_be_renamed(tmp_path):
 def test_an_unknown_scheme_is_not_taken_for_a_local_path():
     with pytest.raises(ValueError):
         Folder.at("unknownfs:/shared")
+
+
+def test_a_cluster_refuses_state_on_each_machines_own_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="shared storage"):
+        ErrorRateMonitor(spark, "state")
+    with pytest.raises(ValueError, match="shared storage"):
+        RunLog(f"{tmp_path}/log").failures(spark)
+    assert Folder.at(f"file://{tmp_path}").base == str(tmp_path)

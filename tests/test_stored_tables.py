@@ -42,12 +42,32 @@ def test_keyed_rows_replace_earlier_ones_and_reads_stay_short(spark, tmp_path):
         assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 2
 
 
+def test_a_lookup_after_many_batches_reads_few_files_and_only_its_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("mirrorline.sources.batch_table.ROWS_PER_BUCKET", 50)
+    table = BatchTable(spark, str(tmp_path), PAIRS, max_changes=3, bucket_by="name")
+    for batch_id in range(10):
+        table.add(spark.range(100, numPartitions=1).selectExpr("string(id) AS name", f"{batch_id} AS value"), batch_id)
+    assert table.read().count() == table.read().distinct().count() == 1000
+    near = table.read_near(frame(spark, [("7", 0)], PAIRS)).selectExpr("*", "input_file_name() AS file").collect()
+    assert sorted(row.value for row in near if row.name == "7") == list(range(10))
+    assert len(near) < 400 and len({row.file for row in near}) <= 3
+
+
+def test_removed_rows_leave_the_files_when_these_are_merged(spark, tmp_path):
+    schema = "name string, gone boolean"
+    table = BatchTable(spark, str(tmp_path), schema, keys=["name"], max_changes=2, removed="gone")
+    for batch_id, changes in enumerate([{"a": False, "b": False}, {"a": True}, {"c": False}]):
+        table.add(frame(spark, changes.items(), schema), batch_id)
+    assert bag(spark.read.parquet(*table.read().inputFiles()).select("name")) == bag([("b",), ("c",)])
+
+
 def test_recording_a_run_replaces_its_own_stage_and_touches_no_other(spark, log):
     def urls(*values):
         return frame(spark, zip(values), "url string")
 
     imported = [("run-1", stage, None, "old", None, None, datetime(2024, 1, 1)) for stage in ("listing", "download")]
-    log.import_failures(frame(spark, imported * 2, "failures"))
+    for _ in range(2):
+        log.import_failures(frame(spark, imported * 2, "failures"))
     replace(log, run_id="007").record_failures("download", urls("other"))
     earlier_files = files_in(log.location)
     others = [("007", "download", "other"), *[("run-1", "listing", "old")] * 2]

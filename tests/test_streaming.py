@@ -7,14 +7,26 @@ from pyspark.errors import StreamingQueryException
 
 from mirrorline.queries import streams_sql
 from mirrorline.sources.hosts import FetchPolicy
+from mirrorline.sources.manifests import write_manifests
 from mirrorline.sources.run_log import RunLog
 from mirrorline.sources.tables import read_table, stream_inbox
 from mirrorline.streaming.bundles import ManifestStore
 from mirrorline.streaming.listings import ArchiveQueue, ListingProgress
 from mirrorline.streaming.request_log import ErrorRateMonitor, ExhaustedFetches
-from mirrorline.streaming.sync import sync_inbox
+from mirrorline.streaming.sync import BundleSyncStream, SyncStream, sync_inbox
 from tests.odd_tables import NIGHT
-from tests.support import BASE_URL, assert_matches_sql, bag, files_in, put_files, read_records, write_table
+from tests.support import (
+    BASE_URL,
+    assert_matches_sql,
+    bag,
+    files_in,
+    frame,
+    listing_xml,
+    put_files,
+    read_records,
+    write_table,
+    zip_bytes,
+)
 from tests.unpacked_bundles import remaining_manifests
 
 
@@ -113,3 +125,66 @@ def test_an_interrupted_inbox_sync_requests_no_stored_path_again(spark, web, mir
     assert web.requested_keys() == {"a": 1, "b": 1, "c": 1, "gone": 6}
     failures = RunLog(f"{tmp_path}/job/log").failures(spark)
     assert bag(failures.select("manifest", "url")) == bag([("second", f"{BASE_URL}/gone")])
+
+
+def test_the_text_inbox_finds_every_url_of_every_manifest(spark, web, mirror, tmp_path):
+    def deliver(**manifests):
+        lines = [(f"{name}.txt", n, f"{BASE_URL}/{key}") for name in manifests for n, key in enumerate(manifests[name])]
+        write_manifests(frame(spark, lines, "manifest string, line_no bigint, url string"), inbox, part_bits=3)
+        job = SyncStream(spark, f"{tmp_path}/job", mirror, web.host(), FetchPolicy(backoff_seconds=0))
+        return {row.path.removeprefix("archive.example/"): row[1:4] for row in job.drain_folder(inbox).collect()}
+
+    inbox, many = f"{tmp_path}/inbox", [f"many/{number}" for number in range(30)]
+    web.objects = dict.fromkeys([*many, "p/a.zip", "dot", "again"], b"1")
+    deliver(**{"long": many, "_pub_SYMBOL_$*": ["p/a.zip"], ".hidden": ["dot"]})
+    result = deliver(**{".hidden": ["again", "p//a.zip"]})
+    assert result == dict.fromkeys(web.objects, ("downloaded", 1, 1)) | {"p//a.zip": ("failed", None, 1)}
+
+
+def test_a_bundle_inbox_goes_on_after_a_stop_without_redoing_bundles(spark, web, mirror, tmp_path, monkeypatch):
+    def arrive(bundles):
+        job = BundleSyncStream(spark, f"{tmp_path}/job", mirror, web.host(), FetchPolicy(backoff_seconds=0))
+        return job.drain_folder(put_files(tmp_path / "inbox", bundles))
+
+    def listing(*keys):
+        return zip_bytes(("m.txt", "\n".join(f"{BASE_URL}/{key}" for key in keys)), ("empty.txt", ""))
+
+    def record_and_stop(*arguments, record=RunLog.record_failures):
+        record(*arguments)
+        raise RuntimeError("stopped")
+
+    web.objects = {"a": b"1", "b": b"2"}
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(RunLog, "record_failures", record_and_stop)
+        arrive({"_x/2.zip": listing("a", "gone", "a"), "nothing.zip": b""})
+    assert sorted(arrive({"y/1.zip": listing("a", "b")}).collect()) == [
+        ("_x/2.zip", "incomplete", 2, 3, 0, 2, 1),
+        ("nothing.zip", "unreadable", 0, 0, 0, 0, 0),
+        ("y/1.zip", "complete", 2, 2, 0, 2, 0),
+    ]
+    assert arrive({}).count() == 3
+    assert web.requested_keys() == {"a": 1, "b": 1, "gone": 6}
+    assert RunLog(f"{tmp_path}/job/log").failures(spark).count() == 1
+
+
+def test_the_manifest_store_follows_a_folder_of_bundle_files(spark, tmp_path):
+    for path, text in {"a/20240702.zip": "new", "b/20240701.zip": "old"}.items():
+        inbox = put_files(tmp_path / "inbox", {path: zip_bytes(("m.txt", text), ("n" * 300 + ".txt", text))})
+        job = ManifestStore(spark, f"{tmp_path}/job", f"{tmp_path}/manifests")
+        result = job.drain_folder(inbox)
+    assert bag(result.drop("digest")) == bag([("m.txt", "a/20240702.zip", 2, 1)])
+    assert files_in(tmp_path / "manifests") == {"m.txt": b"new\n"}
+    assert [row.bundle for row in job.quarantined().collect()] == ["a/20240702.zip"]
+
+
+def test_a_later_batch_of_the_queue_does_not_read_the_inventory(spark, tmp_path, monkeypatch):
+    def queue_after(name, inventory):
+        page = ("p/", name, listing_xml([f"{name}/held.zip", f"{name}/new.zip"]), 1, None, NIGHT)
+        write_table(tmp_path / f"inbox/{name}.parquet", [page], "listing_pages")
+        job = ArchiveQueue(spark, f"{tmp_path}/job", BASE_URL, inventory)
+        return job.drain(stream_inbox(spark, f"{tmp_path}/inbox", "listing_pages"))
+
+    monkeypatch.setattr("mirrorline.sources.batch_table.ROWS_PER_BUCKET", 10)
+    queue_after("1", spark.range(100).selectExpr("concat('archive.example/', id, '/held.zip.done') AS path"))
+    queue = queue_after("2", spark.range(1).selectExpr("string(raise_error('inventory read')) AS path"))
+    assert sorted(row.path for row in queue.collect()) == ["archive.example/1/new.zip", "archive.example/2/new.zip"]

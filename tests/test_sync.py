@@ -1,5 +1,6 @@
 """What the download jobs request, store and record."""
 
+import hashlib
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
@@ -11,6 +12,7 @@ from pyspark.errors import PythonException
 
 from mirrorline.plans import sync
 from mirrorline.sources.bundles import Bundles
+from mirrorline.sources.folders import Folder
 from mirrorline.sources.hosts import FetchPolicy
 from mirrorline.sources.manifests import ManifestFolder
 from tests.support import BASE_URL, bag, files_in, frame, put_files, zip_bytes
@@ -143,3 +145,59 @@ def test_repair_replaces_a_file_only_by_a_whole_body(spark, web, mirror, log):
     sync.repair_mirror(catalog, mirror, log, web.host(), NO_WAITS)
     assert held_files(mirror) == before | {"short": b"new"}
     assert recorded(spark, log) == [("run-1", None, "stuck", "ConnectionResetError")]
+
+
+def watch_file_system(monkeypatch, journal):
+    """Note every path that any task hands to the file system."""
+
+    def noted(folder, path, full=Folder._full):
+        with open(journal, "a") as lines:
+            lines.write(f"{folder.base}/{path}\n")
+        return full(folder, path)
+
+    watched = type("Watched", (Folder,), {"_full": noted})
+    monkeypatch.setattr(Folder, "at", watched.at)
+
+
+def test_a_repeat_sync_asks_the_file_system_once_per_directory(spark, mirror, tmp_path, monkeypatch):
+    keys = [f"{directory}/{number}.zip" for directory in "abc" for number in range(100)]
+    hold(mirror, dict.fromkeys([*keys[1:], "unrelated/x.zip"], b""))
+    watch_file_system(monkeypatch, tmp_path / "calls")
+    missing = mirror.missing(lines_of(spark, one=[*keys, "a//1.zip", "a/./1.zip", "new/1.zip"]))
+    assert bag(missing) == bag((f"{BASE_URL}/{key}",) for key in ["a/0.zip", "a//1.zip", "a/./1.zip", "new/1.zip"])
+    below_host = [line.rpartition("/")[2] for line in (tmp_path / "calls").read_text().split() if "example/" in line]
+    assert sorted(below_host) == ["a", "b", "c", "new"]
+
+
+def test_a_finished_manifest_is_not_opened_again_until_it_is_delivered_anew(spark, web, mirror, log, tmp_path, monkeypatch):
+    def drain(run_id):
+        status = sync.drain_inbox(spark, inbox, mirror, replace(log, run_id=run_id), web.host(), NO_WAITS)
+        return {row.manifest: (row.n_skipped, row.n_downloaded, row.n_failed, row.retired) for row in status.collect()}
+
+    web.objects = {"done/a": b"1"}
+    manifests = {"_done.txt": f"{BASE_URL}/done/a".encode(), ".late.txt": f"{BASE_URL}/b".encode(), "blank.txt": b""}
+    inbox = put_files(tmp_path / "inbox", manifests)
+    assert drain("1") == {"_done.txt": (0, 1, 0, True), ".late.txt": (0, 0, 1, False), "blank.txt": (0, 0, 0, True)}
+
+    web.objects["b"] = b"2"
+    watch_file_system(monkeypatch, tmp_path / "calls")
+    assert drain("2") == {".late.txt": (0, 1, 0, False)}
+    assert "example/done" not in (tmp_path / "calls").read_text()
+
+    put_files(tmp_path / "inbox", {"_done.txt": manifests["_done.txt"]})
+    assert drain("3") == {"_done.txt": (1, 0, 0, True), ".late.txt": (1, 0, 0, False)}
+    assert files_in(inbox) == manifests
+
+
+def test_a_checksum_that_cannot_be_fetched_leaves_its_archive_unverified(spark, web, mirror):
+    hold(mirror, {f"{name}.zip": b"body" for name in ("good", "bad", "bare", "busy")})
+    published = {"good": b"body", "bad": b"other", "busy": b"other"}
+    web.objects = {f"{name}.zip.CHECKSUM": hashlib.sha256(body).hexdigest().encode() for name, body in published.items()}
+    web.faults = {"busy.zip.CHECKSUM": [503] * 3}
+    verdicts = sync.verify_mirror(spark, mirror, web.host(), NO_WAITS).collect()
+    assert {row.url.removeprefix(f"{BASE_URL}/"): (row.verdict, row.error) for row in verdicts} == {
+        "good.zip": ("match", None),
+        "bad.zip": ("mismatch", None),
+        "bare.zip": ("no_sidecar", None),
+        "busy.zip": ("unverified", "HTTP 503"),
+    }
