@@ -174,7 +174,8 @@ class _Page:
         column = f"<main>{column}</main>" if self._chance(0.3 * self._tag_rate) else self._wrap(column)
         columns = [self._maybe(0.2, self._sidebar), column, self._maybe(0.4, self._sidebar)]
         middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._chance(0.1) else self._wrap("".join(columns))
-        body = self._wrap(top + middle + self._maybe(0.15, self._signup, self._notice) + self._maybe(0.9, self._colophon))
+        bottom = self._maybe(0.15, self._signup, self._notice) + self._maybe(0.9, self._colophon)
+        body = self._wrap(top + middle + bottom)
         return f"<form>{body}</form>" if self._chance(0.03) else body
 
 

@@ -84,7 +84,8 @@ class JaccardJoin:
         sets, nodes = self._sets(docs)
         ids = lookup(nodes.selectExpr("node", "fingerprint", "first.doc_id AS id"))
         links = self._join(nodes, spanning=False).groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
-        links = links.join(ids.selectExpr("node AS a", "id AS x"), "a").join(ids.selectExpr("node AS b", "id AS y"), "b")
+        links = links.join(ids.selectExpr("node AS a", "id AS x"), "a")
+        links = links.join(ids.selectExpr("node AS b", "id AS y"), "b")
         members = sets.join(ids, "fingerprint", "left").selectExpr("doc_id", "nvl(id, doc_id) AS representative_id")
         return links.selectExpr("least(x, y) AS left_id", "greatest(x, y) AS right_id", "similarity"), members
 
@@ -106,6 +107,7 @@ class JaccardJoin:
         """``home, node, size`` for each home that a node's prefix leads to."""
         numerator, denominator = self._ratio.as_integer_ratio()
         least_overlap = f"(size * {numerator} + {denominator - 1}) DIV {denominator}"
+        # The hash only breaks ties, so that all the shingles of equally ordinary sets choose the same one.
         postings = nodes.selectExpr(
             "node",
             "size",
@@ -179,7 +181,7 @@ def _join_cell(cell: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
         others = others[upper[others] != upper[probe]] if across else others
         linked, similarities = join.similar(probe, others[labels[others] != labels[probe]])
         if not spanning:
-            links.append((np.minimum(nodes[linked], nodes[probe]), np.maximum(nodes[linked], nodes[probe]), similarities))
+            links.append((nodes[np.minimum(linked, probe)], nodes[np.maximum(linked, probe)], similarities))
         elif len(linked):
             merged = np.append(labels[linked], labels[probe])
             labels[np.isin(labels, merged, kind="sort")] = merged.min()

@@ -84,7 +84,8 @@ class Sanitizer:
         # The mark keeps the optimizer from making the call once for each field.
         rewriter = F.arrow_udf(rewrite, f"spans {_SPANS}, sanitized string").asNondeterministic()
         result, original = private_name(), F.col("row")[text_column].alias("sanitized")
-        changed = exposed.join(risky_terms, "text_key", "left").withColumn(result, rewriter("text", "mentions", "risky"))
+        changed = exposed.join(risky_terms, "text_key", "left")
+        changed = changed.withColumn(result, rewriter("text", "mentions", "risky"))
         unchanged = marked.filter("size(mentions) = 0")
         unchanged = unchanged.withColumn(result, F.struct(F.array().cast(_SPANS).alias("spans"), original))
         both = changed.select("row.*", result).union(unchanged.select("row.*", result))
@@ -166,9 +167,9 @@ class Sanitizer:
 
         entity_bits = F.log2(texts.count() / F.col("n_entity"))
         disclosed_bits = entity_bits + F.log2(F.col("n_both") / F.col("n_term"))
-        risky = together.join(counts, "term").filter((disclosed_bits > 0) & (disclosed_bits >= entity_bits / self.alpha))
+        reveals = (disclosed_bits > 0) & (disclosed_bits >= entity_bits / self.alpha)
         bits = disclosed_bits.alias("disclosed_bits"), entity_bits.alias("entity_bits")
-        risky = store(risky.select("cohort", "term", *bits))
+        risky = store(together.join(counts, "term").filter(reveals).select("cohort", "term", *bits))
         disclosures = entities.select("cohort", "entity").join(risky, "cohort").drop("cohort")
         return disclosures, meetings.join(risky, ["cohort", "term"]).select("text_key", "term")
 

@@ -95,7 +95,7 @@ class ToxicityModel:
     calibration: tuple[np.ndarray, np.ndarray] = (np.zeros(1), np.zeros(1))
 
     def _vote(self, similarity: np.ndarray, n_toxic: np.ndarray, n_examples: np.ndarray) -> tuple[float, np.ndarray]:
-        """The toxic share of the ``k`` nearest by inverse distance, and each row's seats. Equal vectors share theirs."""
+        """The toxic share of the ``k`` nearest by inverse distance, and the seats that each row's examples share."""
         seats = np.clip(self.k - offsets_of(n_examples)[:-1], 0, n_examples)
         weights = seats / (1 + _LEAST_DISTANCE - similarity)
         return weights @ (n_toxic / np.maximum(n_examples, 1)) / (weights.sum() or 1), seats
@@ -125,7 +125,8 @@ def _draw_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> Da
 
     Otherwise every word of a much-copied toxic text would look toxic.
     """
-    labels = labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    usable = labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    labels = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = texts.join(lookup(labels.orderBy(F.xxhash64("doc_id")).limit(max_examples)), "doc_id")
 
     def sketch(chunk: pa.Array) -> list[pa.Array]:
@@ -136,7 +137,8 @@ def _draw_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> Da
     sample = store(annotate(sample, "text", lambda: sketch, "sketch array<long>"))
     marks = sample.select("doc_id", "toxic", F.explode("sketch").alias("shingle"))
     firsts = lookup(marks.groupBy("toxic", "shingle").agg(F.min("doc_id").alias("first_id")))
-    novelty = marks.join(firsts, ["toxic", "shingle"]).groupBy("doc_id").agg(F.expr("avg(int(first_id = doc_id)) AS new"))
+    new_share = F.expr("avg(int(first_id = doc_id)) AS new")
+    novelty = marks.join(firsts, ["toxic", "shingle"]).groupBy("doc_id").agg(new_share)
     return sample.join(lookup(novelty.filter("new < 0.5")), "doc_id", "left_anti").drop("sketch")
 
 
@@ -203,9 +205,9 @@ def fit_toxicity(
     toxic examples as in clean ones; 0 for both keeps every term, up to ``max_terms``. Labels other than 0
     and 1 and null ids are ignored, and an id with both labels is toxic. Without examples all scores are 0.
     """
-    doc_id = F.col(id_column).cast("long").alias("doc_id")
+    doc_id, toxic = F.col(id_column).cast("long").alias("doc_id"), F.col(label_column).cast("int").alias("toxic")
     texts = docs.select(doc_id, whole_text(text_column).alias("text"))
-    examples = _draw_examples(texts, labels.select(doc_id, F.col(label_column).cast("int").alias("toxic")), max_examples)
+    examples = _draw_examples(texts, labels.select(doc_id, toxic), max_examples)
     vocabulary = _select_terms(examples, min_g, min_lift, max_terms)
     idf = _inverse_frequencies(texts, vocabulary)
 
@@ -232,7 +234,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     def score(texts: pa.Array) -> tuple[list, pa.Array, list]:
         vectors = weigh(count_terms(texts, model.vocabulary), model.idf)
         plain = model.judge(np.array([len(model.vocabulary)]), np.ones(1))
-        verdicts = [model.judge(*vectors.row(row)) if n > 1 else plain for row, n in enumerate(np.diff(vectors.offsets))]
+        has_terms = np.diff(vectors.offsets) > 1
+        verdicts = [model.judge(*vectors.row(row)) if has_terms[row] else plain for row in range(len(texts))]
         found = model.vocabulary.take(vectors.terms[vectors.terms < len(model.vocabulary)])
         scores, evidence = zip(*verdicts)
         return scores, pack_lists(found, vectors.offsets - np.arange(len(texts) + 1)), evidence

@@ -27,7 +27,7 @@ LAYOUTS = [
     f"<div class='cookieBar'>We use cookies to improve this site.</div><div id='top-menu'>{LINKS}</div>"
     f"<div class='wrap has-sidebar'><div class='entry'>{STORY}</div><div class='sidebar'>{RANT}</div></div>"
     f"<div class='comment-list'><div>{RANT}</div><div>{RANT}</div></div><div class='footer'>All rights reserved.</div>",
-    f"<article><header><h1>{TITLE}</h1></header><p>{FIRST}</p><div class='ad-slot'>Buy new shoes today, half price.</div>"
+    f"<article><header><h1>{TITLE}</h1></header><p>{FIRST}</p><div class='ad-slot'>New shoes today, half price.</div>"
     f"<p>{SECOND}</p><form><p>Get our letter every week.</p><input></form><div class='comments'>{RANT}</div></article>",
     f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>&copy; 2024 The Gazette</table>",
     f"<div class='x1'>{LINKS}</div><div class='x2'>{STORY}</div><div class='x3'><h3>Read on</h3>{LINKS}</div>",
@@ -59,8 +59,8 @@ def test_blocks_of_unseen_layouts():
     [
         ("<P>a &amp;lt; b&nbsp;\n &#x1F9EA;<b>c</b>d<p>e<br>f<br> <br>g", ["a &lt; b 🧪cd", "e f", "g"]),
         ("<script>x='</p>'</script><style>p{}</style><!-- <p>no --><p title='a>b'>1 < 2</div></p>3", ["1 < 2", "3"]),
-        ("<title>no</title><![if x]><ul><li>a<li>b<ul><li>c</ul></ul><button>no</button><p>cut <a hre", [*"abc", "cut"]),
-        ("<p>a<span hidden>no</span><span class='x'>b</span><span style='display:none'>n<span>o</span>!</span>c", ["abc"]),
+        ("<title>no</title><![if x]><ul><li>a<li>b<ul><li>c</ul></ul><button>no</button><p>d <a hre", [*"abcd"]),
+        ("<p>a<span hidden>no</span><span>b</span><span style='display:none'>n<span>o</span>!</span>c", ["abc"]),
         ("<p>&#" + "9" * 5000 + ";&#00065;", ["�A"]),
         ("<div>" * 30_000 + "deep", ["deep"]),
     ],

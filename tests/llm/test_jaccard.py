@@ -77,7 +77,7 @@ def test_cost_makes_small_sets_of_common_elements_light_and_large_ones_heavy():
     assert join.prefix_lengths[:2000].max() <= join.cheapest_boundary() < join.prefix_lengths[2000:].min()
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(chunk_bytes=50_000, cell_shingles=900)], ids=["one", "many"])
+@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(chunk_bytes=50_000, cell_shingles=900)])
 def test_groups_are_those_of_all_pairs_in_one_cell_or_many(spark, texts, join):
     sets = [shingles(text, 5) for text in texts]
     labels = smallest_reachable(len(sets), all_links(sets, 0.75))

@@ -26,7 +26,7 @@ def test_scores_are_the_posteriors_of_unhashed_counts(spark):
 
     def likelihood(lang, text):
         total = counts[lang].total() + 0.1 * len(known)
-        return math.prod(((counts[lang][gram] + 0.1) / total) ** n for gram, n in bigrams(text).items() if gram in known)
+        return math.prod((counts[lang][gram] + 0.1) / total for gram in bigrams(text).elements() if gram in known)
 
     model = fit_languages(frame(spark, examples, LABELLED), ngrams=Ngrams(max_order=2))
     assert model.languages == ["xx", "yy"]
@@ -49,7 +49,8 @@ def test_odd_rows_ties_and_the_end_of_a_long_text(spark):
     late_turn = prose(Random(0), 20_000, "αβγδεζ") + prose(Random(0), 30_000, "абвгде")
     texts = [None, "", " 12 🧪!", "q", late_turn, (None, "ΑΒΓ ΔΕΖ " * 9), (None, "ΑΒΓ ΔΕΖ " * 9)]
     docs = with_columns(documents(spark, texts), "score", "lang_pred")
-    expected = [(0, "und", 0.0), (1, "und", 0.0), (2, "und", 0.0), (3, "el", 0.5), (4, "ru", 1.0), *[(None, "el", 1.0)] * 2]
+    expected = [(0, "und", 0.0), (1, "und", 0.0), (2, "und", 0.0), (3, "el", 0.5), (4, "ru", 1.0)]
+    expected += [(None, "el", 1.0)] * 2
     assert bag(identify_languages(docs, model).select("doc_id", "lang_pred", "score")) == bag(expected)
     assert identify_languages(docs.limit(0), model).collect() == []
 

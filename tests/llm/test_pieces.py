@@ -1,8 +1,8 @@
 """The prefix-table encoder and the decoder against the sentencepiece package."""
 
 import hashlib
-import itertools
 import os
+from itertools import pairwise, starmap
 from random import Random
 
 import pyarrow as pa
@@ -67,7 +67,7 @@ def test_vocabularies_with_ties_and_unreachable_pieces_match_plain_merging():
         encoder = PieceEncoder(PieceModel(ids, scores, [piece.encode() for piece in pieces], []))
         for text in ("".join(random.choices("ab", k=20)) for _ in range(10)):
             symbols = list(f" {text}")
-            while merges := [(-scores[ids[a + b]], n) for n, (a, b) in enumerate(itertools.pairwise(symbols)) if a + b in ids]:
+            while merges := [(-scores[ids[a + b]], n) for n, (a, b) in enumerate(pairwise(symbols)) if a + b in ids]:
                 _, at = min(merges)
                 symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
             assert encoder.encode(pa.array([text])).to_pylist() == [[ids[symbol] for symbol in symbols]]
@@ -79,7 +79,7 @@ def test_recorded_documents(spark, recorded_dir, package):
         spelled = ",".join(map(str, ids)), package.decode(ids)
         return doc_id, len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in spelled)
 
-    expected = itertools.starmap(describe, read_records(recorded_dir, "documents"))
+    expected = starmap(describe, read_records(recorded_dir, "documents"))
     assert bag(queries.piece_round_trip(spark, recorded_dir)) == bag(expected)
 
 

@@ -29,7 +29,7 @@ def plain_spans(text):
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, pattern, holds in rules for match in re.finditer(pattern, text) if holds(match[0])]
+    return [(kind, *m.span()) for kind, pattern, holds in rules for m in re.finditer(pattern, text) if holds(m[0])]
 
 
 def test_identifiers_are_those_of_the_plain_patterns():
