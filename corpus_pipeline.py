@@ -17,11 +17,11 @@ from mirrorline.llm.privacy import Sanitizer
 from mirrorline.llm.queries import describe_pieces, read_corpus_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_SCORE = 0.65
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in no learned language more likely than not.
+    """Drop texts that are null, have no letter, or reach ``MIN_LANGUAGE_SCORE`` in no learned language.
 
     Languages are learned from the rows that name one. If none does, only the texts without a letter go.
     """
