@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorline.execution import materialize_table
+from mirrorline.execution import materialize_table, unsized
 from mirrorline.functions.pages import bucket_endpoint, listing_document
 from mirrorline.functions.text import strip_space
 from mirrorline.functions.urls import ARCHIVE_SUFFIX, PAGE_SIZE, landing_url, listing_url
@@ -117,7 +117,7 @@ class Listings:
     names no endpoint, or if it has no pages. It then has no entries, since a part could pass for the whole.
 
     ``walk`` is a :func:`follow_cursors` result with each directory's ``endpoint``. ``names`` holds the
-    entries of each ``page_id``. They are joined by page, which spreads even one huge listing evenly.
+    entries of each ``page_id``. Only the pages asked for are joined, and by page, which spreads a huge listing.
     """
 
     base_url: str
@@ -125,14 +125,11 @@ class Listings:
     walk: DataFrame
     names: DataFrame
 
-    def narrowed_to(self, prefixes: DataFrame) -> Listings:
-        """Listings that will only be asked for a few ``prefix`` values, so other pages need not be shuffled."""
-        return replace(self, names=self.names.join(prefixes.select("prefix"), "prefix", "left_semi"))
-
     def _pages(self, prefixes: DataFrame | None = None) -> DataFrame:
-        places = self.walk.filter(_IS_WHOLE).select("prefix", "page_id", "page_no", "entries_before")
-        wanted = places if prefixes is None else prefixes.join(places, "prefix")
-        return self.names.drop("prefix").hint("merge").join(wanted, "page_id").drop("page_id")
+        # Names compress so well that Spark would take their files for small enough to broadcast.
+        names = unsized(self.names) if prefixes is None else unsized(self.names).join(prefixes, "prefix")
+        places = self.walk.filter(_IS_WHOLE).select("page_id", "page_no", "entries_before")
+        return names.join(places, "page_id").drop("page_id")
 
     def entries(self, prefixes: DataFrame | None = None) -> DataFrame:
         """``prefix, entry_no, page_no, kind, name`` of all listings, or joined to rows with a ``prefix``."""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _BLOCK_BITS = 16
+BLOCK_ROWS = 1 << _BLOCK_BITS
 _HASH_BLOCK_BITS = 14
 
 
@@ -28,20 +29,24 @@ def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **weights: Column | str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None, **weights: Column | str
 ) -> DataFrame:
     """For each named weight add ``<name>_before``, its sum over the group's earlier rows, and ``<name>_total``.
 
-    Rows are ordered by ``block``, then by ``order``. A null weight counts as 0.
+    Rows are ordered by ``block``, then by ``order``. A null weight counts as 0. Groups that are known to
+    have at most ``BLOCK_ROWS`` rows need no ``block``, and are then read once.
     """
-    blocked = rows.withColumn("_block", block)
-    block_keys = [*keys, "_block"]
-    group, earlier_blocks = Window.partitionBy(*keys), _earlier(keys, ["_block"])
-    earlier_rows = _earlier(block_keys, order)
+    group = Window.partitionBy(*keys)
 
     def total(weight: Column | str, window: WindowSpec) -> Column:
         return F.coalesce(F.sum(weight).over(window), F.lit(0))
 
+    if block is None:
+        windows = {"before": _earlier(keys, order), "total": group}
+        return rows.withColumns({f"{n}_{kind}": total(weights[n], windows[kind]) for n in weights for kind in windows})
+
+    blocked, block_keys = rows.withColumn("_block", block), [*keys, "_block"]
+    earlier_blocks, earlier_rows = _earlier(keys, ["_block"]), _earlier(block_keys, order)
     carried = (
         blocked.groupBy(*block_keys)
         .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))

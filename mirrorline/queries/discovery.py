@@ -85,7 +85,7 @@ def discover_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the manifest of every spec, and return their lines."""
     recording = Recording(spark, tables_dir)
     folder, log = recording.new_folder("manifests"), recording.new_log("discover")
-    return discover.discover_to_folder(recording["specs"], recording.site(), folder, log).urls()
+    return discover.discover_to_folder(recording["specs"], recording.site(), folder, log, keep_urls=True).urls()
 
 
 def discover_and_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ class StreamJob(ABC):
         """Start the job: every ``interval`` until it is stopped, or once over what has arrived."""
         return self._start(self.transform(stream), self.store_batch, interval)
 
-    def _start(self, stream: DataFrame, store: Callable[[DataFrame, int], None], interval: str | None) -> StreamingQuery:
+    def _start(self, stream: DataFrame, store: Callable, interval: str | None) -> StreamingQuery:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with _state_defaults(stream.sparkSession):
             return (

@@ -169,7 +169,7 @@ def test_a_repeat_sync_asks_the_file_system_once_per_directory(spark, mirror, tm
     assert sorted(below_host) == ["a", "b", "c", "new"]
 
 
-def test_a_finished_manifest_is_not_opened_again_until_it_is_delivered_anew(spark, web, mirror, log, tmp_path, monkeypatch):
+def test_a_finished_manifest_rests_until_it_is_delivered_anew(spark, web, mirror, log, tmp_path, monkeypatch):
     def drain(run_id):
         status = sync.drain_inbox(spark, inbox, mirror, replace(log, run_id=run_id), web.host(), NO_WAITS)
         return {row.manifest: (row.n_skipped, row.n_downloaded, row.n_failed, row.retired) for row in status.collect()}
@@ -192,7 +192,7 @@ def test_a_finished_manifest_is_not_opened_again_until_it_is_delivered_anew(spar
 def test_a_checksum_that_cannot_be_fetched_leaves_its_archive_unverified(spark, web, mirror):
     hold(mirror, {f"{name}.zip": b"body" for name in ("good", "bad", "bare", "busy")})
     published = {"good": b"body", "bad": b"other", "busy": b"other"}
-    web.objects = {f"{name}.zip.CHECKSUM": hashlib.sha256(body).hexdigest().encode() for name, body in published.items()}
+    web.objects = {f"{key}.zip.CHECKSUM": hashlib.sha256(body).hexdigest().encode() for key, body in published.items()}
     web.faults = {"busy.zip.CHECKSUM": [503] * 3}
     verdicts = sync.verify_mirror(spark, mirror, web.host(), NO_WAITS).collect()
     assert {row.url.removeprefix(f"{BASE_URL}/"): (row.verdict, row.error) for row in verdicts} == {
