@@ -52,6 +52,8 @@ MARKS = {name: 1 << bit for bit, name in enumerate([*TAG_GROUPS, *HINT_GROUPS])}
 
 _TAG_MARKS = {tag: MARKS[group] for group, tags in TAG_GROUPS.items() for tag in tags.split()}
 _HINT_MARKS = {word: MARKS[group] for group, words in HINT_GROUPS.items() for word in words.split()}
+# Hints that also count inside a longer word, such as "cookiebar" or "topnav".
+_HINT_IN_COMPOUND = regex.compile("comment(?!ar)|sidebar|footer|cookie|advert|sponsor|newsletter|banner|menu|nav$")
 _ANY_TAG = sum(MARKS[group] for group in TAG_GROUPS)
 _CONTENT = MARKS["article"] | MARKS["main"] | MARKS["content"]
 _SURROUNDINGS = sum(MARKS[name] for name in ["nav", "header", "footer", "aside", "form", *HINT_GROUPS]) & ~_CONTENT
@@ -79,8 +81,9 @@ def _hints(attributes: str) -> int:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop", "aria-label"):
-            for word in _ATTRIBUTE_WORD.findall(value):
-                marks |= _HINT_MARKS.get(word.lower(), 0)
+            for word in map(str.lower, _ATTRIBUTE_WORD.findall(value)):
+                part = _HINT_IN_COMPOUND.search(word)
+                marks |= _HINT_MARKS.get(part[0] if part else word, 0)
         elif name == "hidden" or (name == "aria-hidden" and "true" in value) or _INVISIBLE_STYLE.search(value):
             marks |= MARKS["hidden"]
     return marks
