@@ -19,11 +19,12 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorline.llm.arrays import pack_bytes, unpack_bytes, unpack_lists
+from mirrorline.llm.arrays import pack_bytes, pack_lists, unpack_bytes, unpack_lists
 from mirrorline.llm.frames import Annotator, annotate
 from mirrorline.llm.texts import SegmentEncoder, as_objects
 
@@ -33,7 +34,7 @@ SPACE_MARK = "▁"
 _NO_TOKEN = -1
 _NO_MERGE = -math.inf
 # Shows any normalization, any squeezing of spaces and any other way of choosing pieces.
-_PROBE = "  Internationalisation Ａﬁ é\t\n 2024   unbelievably​ tokenisers \U0001f9ea "
+_PROBE = "  Internationalisation Ａﬁ\u00a0e\u0301\t\n 2024   unbelievably\u200b tokenisers \U0001f9ea "
 
 
 @dataclass(frozen=True)
@@ -175,8 +176,9 @@ class PieceDecoder:
         self._n_ids = len(model.surfaces)
         self._is_silent = np.array([not surface for surface in model.surfaces])
         # The second half holds each piece as the first of a text, which sheds the space that encoding added.
-        opening = [surface.removeprefix(b" ") for surface in model.surfaces]
-        opening[model.byte_ids[ord(" ")]] = b" "
+        opening = list(model.surfaces)
+        for piece, token in model.ids.items():
+            opening[token] = piece.removeprefix(" ").encode()
         self._surfaces = pa.array(model.surfaces + opening, pa.binary())
 
     def decode(self, encoded: pa.ListArray) -> pa.Array:
@@ -188,12 +190,18 @@ class PieceDecoder:
         ids, offsets = np.delete(ids, silent), offsets - np.searchsorted(silent, offsets)
         ids[offsets[:-1][np.diff(offsets) > 0]] += self._n_ids
         data, byte_offsets = unpack_bytes(self._surfaces.take(ids))
-        spelled = pack_bytes(data, byte_offsets[offsets])
-        try:
-            return spelled.cast(pa.string())
-        except pa.ArrowInvalid:
-            escaped = (text.decode(errors="surrogateescape") for text in as_objects(spelled))
-            return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped])
+        # Bytes on the two sides of a control id do not make one character.
+        bounds = np.union1d(offsets, silent - np.arange(len(silent)))
+        runs = _as_text(pack_bytes(data, byte_offsets[bounds]))
+        return pc.binary_join(pack_lists(runs, np.searchsorted(bounds, offsets)), "")
+
+
+def _as_text(runs: pa.Array) -> pa.Array:
+    try:
+        return runs.cast(pa.string())
+    except pa.ArrowInvalid:
+        escaped = (run.decode(errors="surrogateescape") for run in as_objects(runs))
+        return pa.array([re.sub("[\udc80-\udcff]", "\ufffd", run) for run in escaped])
 
 
 def encode_texts(docs: DataFrame, model: PieceModel, text_column: str = "text", decoded: bool = False) -> DataFrame:

@@ -61,7 +61,7 @@ def test_blocks_of_unseen_layouts():
         ("<script>x='</p>'</script><style>p{}</style><!-- <p>no --><p title='a>b'>1 < 2</div></p>3", ["1 < 2", "3"]),
         ("<title>no</title><![if x]><ul><li>a<li>b<ul><li>c</ul></ul><button>no</button><p>d <a hre", [*"abcd"]),
         ("<p>a<span hidden>no</span><span>b</span><span style='display:none'>n<span>o</span>!</span>c", ["abc"]),
-        ("<p>&#" + "9" * 5000 + ";&#00065;", ["�A"]),
+        ("<p>&#" + "9" * 5000 + ";&#00065;", ["\ufffdA"]),
         ("<div>" * 30_000 + "deep", ["deep"]),
     ],
     ids=range(6),

@@ -71,7 +71,7 @@ def test_generated_columns_beat_filling_with_the_widest_first():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizer(spark, name):
     random = Random(0)
-    bits = [*"  \n\t.,!'a7é  　\x85\x1c", "'s", "word", "<|endoftext|>"]
+    bits = [*"  \n\t.,!'a7é\u00a0\u2028\u3000\x85\x1c", "'s", "word", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(random.choices(bits, k=random.randint(1, 14))) for _ in range(4000))]
     found = tokenize(documents(spark, texts), tokenizer_path(name), 1).orderBy("doc_id").toArrow()["ids"]
     assert found.to_pylist() == ids_of(texts, name)

@@ -8,7 +8,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from mirrorline.llm import queries
@@ -54,6 +54,7 @@ def test_every_piece_and_every_run_of_spaces_gets_the_same_ids(package, model, e
 
 
 @settings(deadline=None, max_examples=200)
+@example([[0, 264], [3 + 0xC3, 1, 3 + 0xA9], [], [1, 3 + 0xC3, 3 + 0xA9, 2], [1, 28705, 264], [3 + 0x20, 264]])
 @given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31_999)), max_size=5))
 def test_any_ids_get_the_same_text(package, decoder, encoded):
     assert decoder.decode(pa.array(encoded, pa.list_(pa.int32()))).to_pylist() == list(map(package.decode, encoded))
