@@ -92,7 +92,7 @@ class StreamJob(ABC):
 
 
 class InboxJob(StreamJob):
-    """A stream that can also take its input from the files with one ``suffix`` that arrive below a folder.
+    """A stream that can also take its input from the files that arrive below a folder, by their ``suffix``.
 
     Spark's file sources pass over empty files and names that start with ``_`` or ``.``. Here a clock
     drives the stream, and at each tick executors list the folder. A file is new if its path, size or time
@@ -105,12 +105,13 @@ class InboxJob(StreamJob):
     def store_files(self, files: DataFrame, inbox: str, batch_id: int) -> None:
         """Store one batch of ``path, size, modified_at`` rows. It may be called again after a stop."""
 
-    def follow(self, inbox: str, interval: str | None = None) -> StreamingQuery:
+    def follow(self, inbox: str, interval: str | None = None, suffix: str | None = None) -> StreamingQuery:
         """Start the job on a folder: every ``interval`` until it is stopped, or once over what has arrived."""
+        suffix = self.suffix if suffix is None else suffix
         arrivals = self.table("arrivals", "path string, size bigint, modified_at timestamp_ntz")
 
         def on_tick(_: DataFrame, batch_id: int) -> None:
-            files = list_files(self.spark, inbox).filter(F.col("path").endswith(self.suffix))
+            files = list_files(self.spark, inbox).filter(F.col("path").endswith(suffix))
             if arrivals.last_batch() < batch_id:
                 files = materialize(files.join(arrivals.read(), files.columns, "left_anti"))
                 if files.isEmpty():
