@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -25,18 +26,24 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _folder_until_exit() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="mirrorline-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. A cluster must name one, because
-    whatever is kept there has to outlive any single machine.
+    A local session without the setting gets a temporary folder until Python exits. A cluster must name
+    one, because whatever is kept there has to outlive any single machine.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="mirrorline-"))
+        context.setCheckpointDir(configured or _folder_until_exit())
     return context.getCheckpointDir()
 
 

@@ -7,7 +7,7 @@ import pytest
 from mirrorline.cli import main
 from mirrorline.operators.specs import validate_specs
 from mirrorline.sources.tables import read_specs
-from tests.support import BASE_URL, bag, files_in, put_files, zip_members
+from tests.support import BASE_URL, bag, files_in, put_files, zip_bytes, zip_members
 
 
 @pytest.fixture
@@ -58,6 +58,12 @@ def test_watch_reads_each_text_manifest_once(spark, run, web, mirror, log, tmp_p
     assert [row.manifest for row in log.failures(spark).collect()] == ["a$* [+]%.txt"]
 
 
+def test_watch_bundles_reports_an_unreadable_one(run, mirror, tmp_path):
+    put_files(tmp_path / "inbox", {"1.zip": zip_bytes(("m.txt", f"{BASE_URL}/pub/KOR/1.zip")), "2.zip": b""})
+    assert run(f"watch-bundles --inbox {tmp_path}/inbox --checkpoint {tmp_path}/job --mirror {mirror.location}") == 1
+    assert symbols_in(mirror) == ["KOR"]
+
+
 def test_the_example_specs_are_all_active(spark):
     specs = read_specs(spark, str(Path(__file__).parents[1] / "examples/market_data_specs.csv"))
     assert [row.status for row in validate_specs(specs).collect()] == ["active"] * 9

@@ -42,6 +42,13 @@ def test_page_size_does_not_change_the_manifest(spark, web, site, log, tmp_path,
     assert not any("prefix=pub/KOR" in url for url in urls)
 
 
+def test_a_root_too_long_for_one_task_is_numbered_alike(spark, site, log, tmp_path, monkeypatch):
+    monkeypatch.setattr("mirrorline.operators.discovery.BLOCK_ROWS", 2)
+    monkeypatch.setattr("mirrorline.operators.running._BLOCK_BITS", 1)
+    discover.discover_pattern(spark, "pub/SYMBOL/1m/", "*ZUD", site, f"{tmp_path}/out", log)
+    assert files_in(tmp_path / "out") == {manifest("*ZUD"): text_for("A&B+ZUD", "AZUD", "ÉZUD").encode()}
+
+
 def test_an_invalid_pattern_is_rejected_before_any_request(spark, web, site, log, tmp_path):
     with pytest.raises(ValueError, match="no_slash"):
         discover.discover_pattern(spark, "pub/SYMBOL", "*", site, f"{tmp_path}/out", log)

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from mirrorline.operators import sketches
-from mirrorline.operators.models import RetryModel, backtest_size_forecast
+from mirrorline.operators.models import RetryModel, backtest_size_forecast, forecast_sizes
 from mirrorline.queries import catalog, manifests, mirror, request_log
 from mirrorline.queries.catalog_sql import DATED_ARCHIVES
 from mirrorline.queries.mirror_sql import MISSING_ARCHIVES
@@ -162,3 +162,11 @@ def test_size_forecast_does_not_see_the_held_out_sizes(spark, odd_dir):
     altered = backtest_size_forecast(archives.withColumn("size", F.when(is_held_out, 10**9).otherwise(F.col("size"))))
     assert honest and all(0 <= row.predicted_size < math.inf for row in honest)
     assert bag(altered.select("directory", "predicted_size")) == bag((row[0], row.predicted_size) for row in honest)
+
+
+def test_every_period_has_a_say_in_a_forecast_and_recent_ones_more(spark):
+    recent = [10, 500] * 7 + [10]
+    histories = {"short": recent, "long": recent + [500] * 40, "shifted": [10] * 15 + [500] * 400}
+    records = [(name, -age, size) for name, sizes in histories.items() for age, size in enumerate(sizes)]
+    forecasts = forecast_sizes(frame(spark, records, "directory string, period_start int, size bigint"))
+    assert dict(forecasts.collect()) == {"short": 10, "long": 500, "shifted": 10}
