@@ -65,8 +65,8 @@ _IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
 # Comments, declarations and elements that show no text of the page, or else one tag and its parts.
 _MARKUP = regex.compile(
     r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*+>?
-    | (script|style|title|textarea|noscript|template|iframe|svg|select|button|object|video|audio|canvas)
-      (?=[\s>])[^>]*+(?<!/)>.*?(?:</\1\s*+>|\Z)
+    | (?| (script|style|title|textarea) (?=[\s>])[^>]*+(?<!/)> .*? (?:</\1\s*+>|\Z)
+        | (noscript|template|iframe|svg|select|button|object|video|audio|canvas) [\s>] (?:(?!<\1[\s>]).)*? </\1\s*+> )
     | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>? )""",
     regex.DOTALL | regex.IGNORECASE | regex.VERBOSE,
 )
@@ -115,10 +115,12 @@ class Nodes:
         """Add one page. As in a browser, stray end tags are passed over and missing ones supplied."""
         root = self._add(len(self.texts), 0, 0)
         path, n_open = [("", root)], Counter()
-        run, link_chars, n_tags, in_link, after_break, n_unseen = [], 0, 0, False, False, 0
+        run, link_chars, n_tags, link_depth, after_break, n_unseen = [], 0, 0, 0, False, 0
 
         def close() -> str:
+            nonlocal link_depth
             tag, node = path.pop()
+            link_depth = link_depth if link_depth <= len(path) else 0
             n_open[tag] -= 1
             self._rows[node][1] = len(self.texts)
             return tag
@@ -128,13 +130,13 @@ class Nodes:
         for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
             if text and not n_unseen:
                 run.append(_decode(text))
-                link_chars += len(text) * in_link
+                link_chars += len(text) if link_depth else 0
                 after_break = after_break and text.isspace()
             tag = tag.lower() if tag else ""
             if tag not in _TAG_MARKS and tag != "hr" and not (tag == "br" and after_break):
                 n_tags += 1
                 if tag == "a":
-                    in_link = not closing
+                    link_depth = 0 if closing else len(path)
                 elif tag == "br":
                     run.append(" ")
                     after_break = True

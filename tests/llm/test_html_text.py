@@ -32,6 +32,7 @@ LAYOUTS = [
     f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>&copy; 2024 The Gazette</table>",
     f"<div class='x1'>{LINKS}</div><div class='x2'>{STORY}</div><div class='x3'><h3>Read on</h3>{LINKS}</div>",
     f"<form><nav>{LINKS}</nav><div id='content'>{STORY}<p style='display: none'>Unseen words.</p></div></form>",
+    f"<nav><a href='/'>Home <button>Open <svg/></nav><div>{STORY}</div><footer><button>Top</button></footer>",
     f"<html><body>{STORY}</body></html>",
 ]
 
