@@ -128,6 +128,7 @@ def _draw_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> Da
     usable = labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)")
     labels = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = texts.join(lookup(labels.orderBy(F.xxhash64("doc_id")).limit(max_examples)), "doc_id")
+    sample = sample.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
     def sketch(chunk: pa.Array) -> list[pa.Array]:
         hashes, offsets = shingle_sets(pa.chunked_array([chunk]), _SKETCH_WORDS)
@@ -203,7 +204,8 @@ def fit_toxicity(
 
     A term needs a G statistic of ``min_g`` (15.1 is p = 0.0001) and must be ``min_lift`` times as common in
     toxic examples as in clean ones; 0 for both keeps every term, up to ``max_terms``. Labels other than 0
-    and 1 and null ids are ignored, and an id with both labels is toxic. Without examples all scores are 0.
+    and 1 and null ids are ignored, an id with both labels is toxic, and one with several texts stands for
+    the first in sort order. Without examples all scores are 0.
     """
     doc_id, toxic = F.col(id_column).cast("long").alias("doc_id"), F.col(label_column).cast("int").alias("toxic")
     texts = docs.select(doc_id, whole_text(text_column).alias("text"))
