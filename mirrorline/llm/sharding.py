@@ -27,13 +27,18 @@ _CELLS_PER_PARTITION = 4
 def draw_hypergeometric(random: np.random.Generator, urn: np.ndarray, n_draws: int) -> np.ndarray:
     """How many balls of each colour ``n_draws`` without replacement take. Exact also beyond NumPy's 10**9.
 
-    Balls are taken, or put back, independently until the total is right. Each step treats all balls
-    alike, so the final subset is uniform.
+    Balls are taken, or put back, independently until the total is nearly right, and the last few are
+    picked by number. Each step treats all balls alike, so the final subset is uniform.
     """
     drawn = np.zeros_like(urn)
     while missing := int(n_draws - drawn.sum()):
         pool = urn - drawn if missing > 0 else drawn
-        drawn += np.sign(missing) * random.binomial(pool, abs(missing) / pool.sum())
+        if abs(missing) > len(urn) // 8:
+            moved = random.binomial(pool, abs(missing) / pool.sum())
+        else:
+            balls = random.choice(pool.sum(), abs(missing), replace=False)
+            moved = np.bincount(np.searchsorted(pool.cumsum(), balls, side="right"), minlength=len(urn))
+        drawn += np.sign(missing) * moved
     return drawn
 
 

@@ -19,8 +19,9 @@ def assert_even_and_gapless(rows, n_shards):
     assert places == sorted((number % n_shards, number // n_shards) for number in range(len(rows)))
 
 
-def test_draws_follow_the_hypergeometric_law():
-    random, urn = np.random.default_rng(0), np.array([3, 2, 4])
+@pytest.mark.parametrize("n_empty_colours", [0, 20])
+def test_draws_follow_the_hypergeometric_law(n_empty_colours):
+    random, urn = np.random.default_rng(0), np.array([3, *[0] * n_empty_colours, 2, 4])
     seen = Counter(tuple(draw_hypergeometric(random, urn, 4).tolist()) for _ in range(6000))
     for drawn, times in seen.items():
         expected = 6000 * math.prod(map(math.comb, urn, drawn)) / math.comb(9, 4)
