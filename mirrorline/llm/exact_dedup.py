@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorline.execution import new_location
-from mirrorline.llm.frames import keep_rows, keyed_texts, store
+from mirrorline.llm.frames import deal_groups, keep_rows, keyed_texts, store
 from mirrorline.llm.texts import as_objects
 from mirrorline.sources.folders import Folder, Staging
 
@@ -222,7 +222,7 @@ class TextIndex:
         folder.make_directory("pages")
 
         def own(assignment: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first_slot, width, old_page = (value.as_py() for value in assignment)
+            _, first_slot, width, old_page = (value.as_py() for value in assignment)
             bucket = _Bucket(_read_page(folder, old_page, first_slot << slot_bits, (first_slot + width) << slot_bits))
             entry_ids, records = array("q"), array("q")
             for batch in batches:
@@ -242,13 +242,13 @@ class TextIndex:
             }
             yield from pa.table(receipts).to_batches()
 
-        slots = {"bucket": directory.bucket, "width": directory.width, "page": directory.page}
-        slots = entries.sparkSession.createDataFrame(pa.table({"slot": np.arange(len(directory.page)), **slots}))
+        buckets, owner = np.unique(directory.bucket, return_inverse=True)
+        duty = {"owner": np.int32(owner), "bucket": directory.bucket, "width": directory.width, "page": directory.page}
+        slots = entries.sparkSession.createDataFrame(pa.table({"slot": np.arange(len(owner)), **duty}))
         first_id, n_rows = F.col("doc_ids")[0].alias("first_id"), F.size("doc_ids").alias("n_rows")
         routed = entries.select("entry", "key", "text", first_id, n_rows, _slot(directory.depth))
-        routed = routed.join(F.broadcast(slots), "slot")
-        assignment, n_buckets = ("bucket", "width", "page"), int(round((1 / directory.width).sum()))
-        return store(routed.repartition(n_buckets, *assignment).groupBy(*assignment).applyInArrow(own, _RECEIPTS))
+        routed = deal_groups(routed.join(F.broadcast(slots), "slot"), "owner", len(buckets), self.bucket_bytes)
+        return store(routed.groupBy(*duty).applyInArrow(own, _RECEIPTS))
 
     def _publish(self, directory: Directory) -> None:
         name = f"directories/{self._version() + 1}.parquet"

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mirrorline.execution import new_location
+from mirrorline.execution import new_location, task_count
 from mirrorline.llm.texts import chunks
 
 MAX_BROADCAST_ROWS = 1_000_000
+_TASK_BYTES = 256 << 20
 
 Annotator = Callable[[pa.Array], Sequence]
 
@@ -38,6 +39,12 @@ def lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def deal_groups(rows: DataFrame, group: str, n_groups: int, group_bytes: int) -> DataFrame:
+    """Partition by a ``group`` number below ``n_groups``. Unlike hashing, this gives tasks equally many groups."""
+    n_tasks = min(n_groups, max(task_count(rows.sparkSession), n_groups * group_bytes // _TASK_BYTES))
+    return rows.repartitionById(n_tasks, group)
+
+
 def private_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"

@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorline.llm.arrays import offsets_of, pack_bytes, pack_lists, tally, unpack_bytes
+from mirrorline.llm.frames import deal_groups
 from mirrorline.llm.texts import as_objects, split_words
 
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _LEVELS_PER_DOUBLING = 6
-_CHUNKS_PER_TASK = 2
 
 _COUNTS = "chunk int, owner int, keys binary, counts binary"
 _ANSWERS = "chunk int, owner int, levels binary"
@@ -100,9 +100,8 @@ def shared_shingles(texts: DataFrame, n_words: int, threshold: Fraction, chunk_b
         return pa.table(sets)
 
     chunk = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_chunks)).cast("int")
-    n_tasks = n_chunks // _CHUNKS_PER_TASK + 1
-    chunked = texts.withColumn("chunk", chunk).repartition(n_tasks, "chunk")
+    chunked = deal_groups(texts.withColumn("chunk", chunk), "chunk", n_chunks, chunk_bytes)
     counts = chunked.groupBy("chunk").applyInArrow(count, _COUNTS)
-    answers = counts.repartition(n_tasks, "owner").groupBy("owner").applyInArrow(_add_up, _ANSWERS)
-    answers = answers.withColumnRenamed("chunk", "asker").repartition(n_tasks, "asker")
+    answers = deal_groups(counts, "owner", n_chunks, chunk_bytes).groupBy("owner").applyInArrow(_add_up, _ANSWERS)
+    answers = deal_groups(answers.withColumnRenamed("chunk", "asker"), "asker", n_chunks, chunk_bytes)
     return chunked.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(reduce, _SETS)
