@@ -26,8 +26,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorline.execution import new_location
-from mirrorline.llm.frames import deal_groups, keep_rows, keyed_texts, store
+from mirrorline.llm.frames import deal_groups, keep_rows, keyed_texts, scratch_folder, store
 from mirrorline.llm.texts import as_objects
 from mirrorline.sources.folders import Folder, Staging
 
@@ -171,22 +170,15 @@ class TextIndex:
         Texts of any length are compared whole, other columns are ignored, and no rows give no rows.
         """
         entries = keyed_texts(docs, id_column, text_column).mapInArrow(self._collapse, _ENTRIES)
-        entries = store(entries.withColumn("entry", F.monotonically_increasing_id()))
-        directory = self.directory()
-        directory = directory.with_room_for(self._incoming_bytes(entries, directory), self.bucket_bytes)
-        receipts = self._run_owners(entries, directory)
+        with scratch_folder(docs.sparkSession) as scratch:
+            entries = store(entries.withColumn("entry", F.monotonically_increasing_id()), f"{scratch}/entries")
+            directory = self.directory()
+            directory = directory.with_room_for(self._incoming_bytes(entries, directory), self.bucket_bytes)
+            receipts = self._run_owners(entries, directory)
+            verdicts = store(_row_verdicts(entries, receipts))
         written = receipts.select("bucket", "page", "page_bytes").distinct().toArrow()
         self._publish(directory.with_pages(*(column.to_numpy() for column in written.columns)))
-
-        members = entries.select("entry", "text_sha256", F.posexplode(F.arrays_zip("doc_ids", "text_hashes")))
-        return members.join(receipts, "entry").selectExpr(
-            "col.doc_ids AS doc_id",
-            "keep_id",
-            "group_size",
-            "has_keeper AND pos = 0 AS kept",
-            "text_sha256",
-            "col.text_hashes AS text_hash",
-        )
+        return verdicts
 
     def _collapse(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One entry per distinct text of a batch of rows, so that an owner never sees a hot text's rows."""
@@ -256,6 +248,18 @@ class TextIndex:
             pq.write_table(pa.table(directory._asdict()), file)
 
 
+def _row_verdicts(entries: DataFrame, receipts: DataFrame) -> DataFrame:
+    members = entries.select("entry", "text_sha256", F.posexplode(F.arrays_zip("doc_ids", "text_hashes")))
+    return members.join(receipts, "entry").selectExpr(
+        "col.doc_ids AS doc_id",
+        "keep_id",
+        "group_size",
+        "has_keeper AND pos = 0 AS kept",
+        "text_sha256",
+        "col.text_hashes AS text_hash",
+    )
+
+
 def _read_page(folder: Folder, page: int, low_key: int, high_key: int) -> pa.Table:
     if page == _NO_PAGE:
         return _PAGE.empty_table()
@@ -273,8 +277,9 @@ def _write_page(folder: Folder, records: pa.Table) -> int:
 
 
 def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The result of :meth:`TextIndex.insert` into a new index in the shared folder."""
-    return TextIndex(new_location(docs.sparkSession, "text-index")).insert(docs, id_column, text_column)
+    """The result of :meth:`TextIndex.insert` into a new index, which is not kept."""
+    with scratch_folder(docs.sparkSession) as scratch:
+        return TextIndex(scratch).insert(docs, id_column, text_column)
 
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mirrorline.execution import new_location, task_count
+from mirrorline.execution import new_location, shared_folder, task_count
 from mirrorline.llm.texts import chunks
+from mirrorline.sources.folders import Folder, Staging
 
 MAX_BROADCAST_ROWS = 1_000_000
 _TASK_BYTES = 256 << 20
@@ -23,9 +25,16 @@ Annotator = Callable[[pa.Array], Sequence]
 _STORE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 << 20}
 
 
-def store(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in the shared one for bulky steps, and remove it when the block ends."""
+    with Staging(Folder.at(shared_folder(spark))) as staging:
+        yield f"{staging.folder.uri}/{staging.path}"
+
+
+def store(rows: DataFrame, location: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a compressed table in the shared folder, where they outlive any executor."""
-    location = new_location(rows.sparkSession, "corpus")
+    location = location or new_location(rows.sparkSession, "corpus")
     rows.write.options(**_STORE_OPTIONS).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
