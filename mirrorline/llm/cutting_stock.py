@@ -11,7 +11,7 @@ import numpy as np
 
 _EPSILON = 1e-7
 # The program stops this close to its lower bound, in sequences and as a share of them.
-_ABSOLUTE_GAP, _RELATIVE_GAP = 0.5, 1e-4
+_ABSOLUTE_GAP, _RELATIVE_GAP = 0.5, 5e-4
 _MAX_PRICINGS = 300
 
 
@@ -70,6 +70,11 @@ def _starting_patterns(widths: np.ndarray, demand: np.ndarray, capacity: int) ->
     return np.array(patterns)
 
 
+def _worth(patterns: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    # A matrix product would wake a pool of threads for each of thousands of small steps.
+    return np.einsum("ij,j->i", patterns, prices)
+
+
 def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns and their fractional uses that meet the demand in nearly the fewest sequences.
 
@@ -83,7 +88,7 @@ def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> t
     pool, prices = _starting_patterns(widths, demand, capacity).astype(float), inverse.sum(axis=0)
     for _ in range(_MAX_PRICINGS):
         for _ in range(4 * len(pool)):
-            gains = pool @ prices - 1
+            gains = _worth(pool, prices) - 1
             pattern, gain = pool[gains.argmax()], gains.max()
             if gain <= _RELATIVE_GAP / 10:
                 break
@@ -101,7 +106,7 @@ def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> t
         lower_bound = max(lower_bound, prices @ demand / max(priced[0] @ prices, 1))
         if uses.sum() - lower_bound <= _ABSOLUTE_GAP + _RELATIVE_GAP * lower_bound:
             break
-        pool = np.vstack([priced, pool[np.argsort(pool @ prices)[-3 * len(widths) :]]])
+        pool = np.vstack([priced, pool[np.argsort(_worth(pool, prices))[-3 * len(widths) :]]])
     return basis, uses
 
 

@@ -21,6 +21,7 @@ from mirrorline.llm.tokens import ID_BYTES, tokenize
 from mirrorline.operators.running import block_of, running_totals
 
 _SHORTEST_GRAIN = 16
+_DOCUMENT = ("row", "doc_id", "doc_tokens")
 
 
 @dataclass(frozen=True)
@@ -76,24 +77,43 @@ class _Plan(NamedTuple):
         return spark.createDataFrame(pa.table(list(np.array(runs, np.int64).reshape(-1, len(names)).T), names))
 
 
-def _cut(tokens: DataFrame, capacity: int, halvings: int) -> DataFrame:
-    """Cut off full sequences and then, ``halvings`` times over, a half, a quarter and so on where one fits."""
-    n_tokens = F.col("doc_tokens")
-    rest, inner = n_tokens % capacity, []
+def _cut(docs: DataFrame, capacity: int) -> DataFrame:
+    """Cut ``doc_id, ids`` rows at the multiples of ``capacity``."""
+    # A lambda's variable is read without a copy, which a column would cost for every piece of a long document.
+    pieces = f"""
+        transform(array(ids), whole -> transform(
+            sequence(0, doc_tokens - 1, {capacity}),
+            start -> struct(start, substring(whole, start * {ID_BYTES} + 1, {capacity * ID_BYTES}))
+        ))[0]
+    """
+    n_tokens = F.expr(f"octet_length(ids) DIV {ID_BYTES}")
+    numbered = docs.withColumns({"row": F.monotonically_increasing_id(), "doc_tokens": n_tokens})
+    cut = numbered.filter("doc_tokens > 0").selectExpr(*_DOCUMENT, f"inline({pieces}) AS (start, ids)")
+    return cut.withColumn("length", n_tokens)
+
+
+def _cut_finer(pieces: DataFrame, capacity: int, halvings: int) -> DataFrame:
+    """From each shorter piece cut half a sequence, a quarter and so on, ``halvings`` times, where one fits."""
+    length = F.col("length")
+    rest, inner = length % capacity, []
     for halving in range(1, halvings + 1):
         rest %= capacity >> halving
-        inner.append(n_tokens - rest)
-    bounds = F.array_distinct(F.concat(F.sequence(F.lit(0), n_tokens, F.lit(capacity)), F.array(*inner, n_tokens)))
-    spans = F.expr("transform(slice(bounds, 1, size(bounds) - 1), (start, i) -> struct(start, bounds[i + 1] - start))")
-    cut = tokens.withColumn("bounds", bounds).select(*tokens.columns, F.inline(spans).alias("start", "length"))
-    return cut.withColumn("ids", F.expr(f"substring(ids, start * {ID_BYTES} + 1, length * {ID_BYTES})"))
+        inner.append(length - rest)
+    bounded = pieces.withColumn("bounds", F.array_distinct(F.array(F.lit(0), *inner, length)))
+    spans = "transform(slice(bounds, 2, size(bounds)), (high, index) -> struct(bounds[index], high))"
+    return bounded.selectExpr("*", f"inline({spans}) AS (low, high)").selectExpr(
+        *_DOCUMENT,
+        "start + low AS start",
+        f"substring(ids, low * {ID_BYTES} + 1, (high - low) * {ID_BYTES}) AS ids",
+        "high - low AS length",
+    )
 
 
-def _choose_plan(tokens: DataFrame, capacity: int, max_padding: float, max_classes: int) -> _Plan:
+def _choose_plan(coarse: DataFrame, capacity: int, max_padding: float, max_classes: int) -> _Plan:
     """The plan with the fewest cuts that keeps to ``max_padding``, or else the one with the fewest sequences."""
     plans = []
     for halvings in range(max((capacity // _SHORTEST_GRAIN).bit_length(), 1)):
-        pieces = _cut(tokens, capacity, halvings)
+        pieces = _cut_finer(coarse, capacity, halvings) if halvings else coarse
         histogram = pieces.groupBy("length").count().toArrow().sort_by("length")
         lengths, counts = (column.to_numpy() for column in histogram.columns)
         widths, demand = length_classes(lengths, counts, max_classes)
@@ -109,7 +129,7 @@ def pack_ids(
     id_column: str = "doc_id",
     ids_column: str = "ids",
     max_padding: float = 0.01,
-    max_classes: int = 512,
+    max_classes: int = 256,
 ) -> Packing:
     """Pack documents whose ids are little-endian 32-bit numbers in a binary column.
 
@@ -122,13 +142,8 @@ def pack_ids(
     """
     if capacity < 1 or max_classes < 1:
         raise ValueError("Packing needs a capacity and a number of length classes of at least 1.")
-    tokens = docs.select(
-        F.monotonically_increasing_id().alias("row"),
-        F.col(id_column).alias("doc_id"),
-        (F.octet_length(ids_column) / ID_BYTES).cast("long").alias("doc_tokens"),
-        F.col(ids_column).alias("ids"),
-    )
-    plan = _choose_plan(store(tokens).filter("doc_tokens > 0"), capacity, max_padding, max_classes)
+    coarse = store(_cut(docs.select(F.col(id_column).alias("doc_id"), F.col(ids_column).alias("ids")), capacity))
+    plan = _choose_plan(coarse, capacity, max_padding, max_classes)
 
     sized = plan.pieces.select("row", "start", "length").join(F.broadcast(plan.classes(docs.sparkSession)), "length")
     ranked = running_totals(sized, ["width"], ["row", "start"], block_of("row"), pieces=F.lit(1))
