@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorline.llm.arrays import owners, pack_lists, tally
-from mirrorline.llm.frames import annotate, private_name, store, whole_text
+from mirrorline.llm.frames import annotate, lookup, private_name, store, whole_text
 from mirrorline.llm.identifiers import TELLTALE, Mention, find_identifiers
 from mirrorline.llm.texts import TERM_CHARACTERS, as_objects, chunks, split_terms
 
@@ -58,7 +58,7 @@ class Sanitizer:
     """
 
     alpha: float = 1.25
-    min_support: int = 3
+    min_support: int = 2
     names: frozenset[str] = frozenset()
     broader: Mapping[str, str] = field(default_factory=dict)
     stem_length: int = 3
@@ -162,7 +162,8 @@ class Sanitizer:
         together = meetings.groupBy("cohort", "n_entity", "term")
         together = together.agg(F.count("*").alias("support"), F.sum("copies").alias("n_both"))
         together = store(together.filter(F.col("support") >= self.min_support))
-        counts = self._document_counts(texts).join(together, "term", "left_semi")
+        suspects = lookup(together.select(F.xxhash64("term").alias("term_key")).distinct())
+        counts = self._document_counts(texts).join(suspects, F.xxhash64("term") == F.col("term_key"), "left_semi")
         counts = store(counts.groupBy("term").agg(F.sum("n").alias("n_term")))
 
         entity_bits = F.log2(texts.count() / F.col("n_entity"))

@@ -55,7 +55,7 @@ def test_disclosures_are_those_of_counting_every_pair(spark):
     for entity, term in itertools.product([*entities, "10.9.9.1", "10.9.9.2"], set().union(*terms)):
         with_entity = [n for n, text in enumerate(texts) if entity in text.split()]
         both = [texts[n] for n in with_entity if term in terms[n]]
-        if len(set(both)) >= 3:
+        if len(set(both)) >= 2:
             bits = math.log2(len(texts) / len(with_entity))
             disclosed = bits + math.log2(len(both) / sum(term in own for own in terms))
             expected += [(entity, term, disclosed, bits)] * (disclosed >= bits / 2)
