@@ -19,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorline.execution import union_all
@@ -128,14 +128,17 @@ class JaccardJoin:
             numerator, denominator = self._ratio.as_integer_ratio()
             centres = nodes.selectExpr("node AS home", "size AS home_size", "shared AS home_shared")
             centres = store(centres.join(lookup(members.select("home").distinct()), "home"))
-            members = members.join(nodes.select("node", "shared"), "node").join(centres, "home")
+            members = nodes.select("node", "shared").join(lookup(members), "node").join(centres, "home")
             overlap = F.size(F.array_intersect("shared", "home_shared")).cast("long")
             settled = overlap * (numerator + denominator) >= (F.col("size") + F.col("home_size")) * numerator
         members = store(members.select("home", "node", "size", settled.alias("settled")))
-        n_tiles = members.groupBy("home").agg(
-            F.expr(f"ceil(sum(if(settled, 0, size)) / {self.cell_shingles}) AS n_open"),
-            F.expr(f"ceil(sum(if(settled, size, 0)) / {self.cell_shingles}) AS n_settled"),
-        )
+
+        def tiles_for(chosen: Column) -> Column:
+            weight = F.sum(F.when(chosen, F.col("size")).otherwise(0))
+            return F.least(F.count_if(chosen), F.ceil(weight / self.cell_shingles))
+
+        n_open, n_settled = tiles_for(~F.col("settled")), tiles_for(F.col("settled"))
+        n_tiles = members.groupBy("home").agg(n_open.alias("n_open"), n_settled.alias("n_settled"))
         tile = "if(settled, n_open + pmod(xxhash64(node), n_settled), pmod(xxhash64(node), n_open))"
         partners = "sequence(0, n_open + if(settled, 0, n_settled) - 1)"
         placed = members.join(lookup(n_tiles.filter("n_open > 0")), "home")
@@ -164,7 +167,7 @@ class JaccardJoin:
         def join_cell(cell: pa.Table) -> pa.Table:
             return _join_cell(cell, ratio, spanning)
 
-        filled = union_all([pooled, *cells]).join(nodes.select("node", "size", "shared"), "node")
+        filled = nodes.select("node", "size", "shared").join(lookup(union_all([pooled, *cells])), "node")
         found = filled.groupBy("home", "low", "high").applyInArrow(join_cell, "a long, b long, similarity double")
         return union_all([found, *links])
 
