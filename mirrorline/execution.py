@@ -100,6 +100,11 @@ def spread(rows: DataFrame, *keys: str, n_files: int = 0, n_bytes: int = 0) -> D
     return rows.repartition(n_tasks, F.xxhash64(*keys))
 
 
+def extent_of(files: DataFrame) -> dict[str, int]:
+    """The ``n_files`` and ``n_bytes`` of stored rows with a ``size``, as :func:`spread` takes them."""
+    return files.selectExpr("count(*) AS n_files", "coalesce(sum(size), 0) AS n_bytes").first().asDict()
+
+
 def one_row(spark: SparkSession, **values: object) -> DataFrame:
     """A DataFrame of a single row. Unlike ``createDataFrame``, it takes no Python tasks to read."""
     return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))

@@ -10,7 +10,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorline.execution import map_rows, materialize, materialize_table, spread
+from mirrorline.execution import extent_of, map_rows, materialize, materialize_table, spread
 from mirrorline.functions.urls import ARCHIVE_SUFFIX, MARKER_SUFFIX
 from mirrorline.operators.inventory import mirror_objects
 from mirrorline.sources.batch_table import BatchTable
@@ -57,7 +57,7 @@ class ArchiveTable:
 
         is_due = F.col("path").endswith(ARCHIVE_SUFFIX) & F.col("has_file") & ~F.col("has_marker")
         due = materialize_table(mirror_objects(mirror.scan(self._spark)).filter(is_due).select("path", "size"))
-        extent = due.selectExpr("count(*) AS n_files", "coalesce(sum(size), 0) AS n_bytes").first().asDict()
+        extent = extent_of(due)
         parts = (
             due.join(self.read().filter("part_no = 0"), "path", "left_anti")
             .selectExpr("path", f"int(greatest(size - 1, 0) DIV {part_bytes}) + 1 AS n_parts")

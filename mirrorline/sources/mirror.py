@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorline.execution import map_rows, spread
+from mirrorline.execution import extent_of, map_rows, spread
 from mirrorline.functions.urls import is_plain_path, is_safe_path, mirror_path, object_path, parent_directory
 from mirrorline.operators.inventory import not_held
 from mirrorline.operators.outcomes import DOWNLOADED, FAILED, UNSAFE_PATH
@@ -100,11 +100,12 @@ class Mirror:
         return map_rows(files, look_up, "url string, size bigint")
 
     def digests(self, files: DataFrame, algorithm: str = "md5") -> DataFrame:
-        """Read the file at each ``path`` back: ``path, size, digest``."""
+        """Read the files of a :meth:`scan` back, in as many tasks as their sizes call for: ``path, size, digest``."""
         folder = Folder.at(self.location)
 
         def read_back(rows: Iterator[dict]) -> Iterator[dict]:
             for row in rows:
                 yield {**row, **measure(folder.read_chunks(row["path"]), algorithm=algorithm)}
 
-        return map_rows(spread(files.select("path"), "path"), read_back, "path string, size bigint, digest string")
+        paths = spread(files.select("path"), "path", **extent_of(files))
+        return map_rows(paths, read_back, "path string, size bigint, digest string")

@@ -7,9 +7,10 @@ from pyarrow import fs
 
 from mirrorline.operators.inventory import mirror_objects
 from mirrorline.sources.folders import Folder, Staging, list_files
+from mirrorline.sources.mirror import Mirror
 from mirrorline.sources.run_log import RunLog
 from mirrorline.streaming.request_log import ErrorRateMonitor
-from tests.support import bag, files_in, put_files
+from tests.support import bag, files_in, frame, put_files
 
 ODD_NAMES = ["_index", ".lock", "a b+c%20:d.zip", "𠀋/*[x]?.zip", "empty.zip.done", "deep/" * 12 + "end.gz"]
 ODD_NAMES += ["h/.mirrorline-x.zip", ".mirrorline-x/a", f".mirrorline-staging-{'0' * 32}"]
@@ -70,3 +71,8 @@ def test_a_cluster_refuses_state_on_each_machines_own_disk(spark, tmp_path, monk
     with pytest.raises(ValueError, match="shared storage"):
         RunLog(f"{tmp_path}/log").failures(spark)
     assert Folder.at(f"file://{tmp_path}").base == str(tmp_path)
+
+
+def test_tasks_that_hash_a_mirror_grow_with_its_bytes(spark, tmp_path):
+    files = frame(spark, [(f"h/{n}.zip", 128 << 20) for n in range(50)], "path string, size bigint")
+    assert Mirror(str(tmp_path)).digests(files).rdd.getNumPartitions() == 50
