@@ -163,12 +163,14 @@ class PermutationIndex:
             depth = max(rerank_least * k, math.ceil(rerank_share * len(shard)))
             found = _nearest(shard, block, n_pivots, width, k, depth, skip_own_id) if len(shard) and len(block) else ()
             nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-            return pa.table([np.concatenate(part) for part in zip(nothing, *found)], ["query_id", "vec_id", "score"])
+            pairs = pa.table([np.concatenate(part) for part in zip(nothing, *found)], ["query_id", "vec_id", "score"])
+            # Both sides are dealt by id, so all repeats of a pair of ids are here.
+            best = pairs.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
+            return best.rename_columns({"score_max": "score"})
 
         shards = deal(self.rows, "shard", n_shards, "block", n_blocks).groupBy("shard", "block")
         blocks = deal(asked, "block", n_blocks, "shard", n_shards).groupBy("shard", "block")
         found = shards.cogroup(blocks).applyInArrow(search_shard, "query_id long, vec_id long, score double")
-        found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 

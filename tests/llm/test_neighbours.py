@@ -66,6 +66,15 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert found == {(1, 3): (1, 2.0), (1, 4): (2, 2.0), (1, 2): (3, -3.0)}
 
 
+def test_queries_that_share_an_id_are_answered_together_after_one_exchange(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 3.0]), (3, [2.0, 2.0]), (4, [-1.0, -1.0])], SCHEMA)
+    asked = spark.createDataFrame([(9, [1.0, 0.0]), (9, [0.0, 1.0]), (9, [0.0, 1.0])], SCHEMA)
+    result = PermutationIndex.build(rows).search(asked, 3, shard_rows=2)
+    after_search = result._jdf.queryExecution().executedPlan().toString().split("FlatMapCoGroupsInArrow")[0]
+    assert after_search.count("Exchange") == 1
+    assert sorted(map(tuple, result.collect())) == [(9, 1, 2, 3.0), (9, 2, 3, 2.0), (9, 3, 1, 1.0)]
+
+
 def test_no_vectors_give_no_rows(spark):
     rows = spark.createDataFrame([], SCHEMA)
     assert PermutationIndex.build(rows).search(rows, 5).collect() == []
