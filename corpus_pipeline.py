@@ -12,23 +12,26 @@ from pyspark.sql import functions as F
 from mirrorline.execution import materialize_table
 from mirrorline.llm.exact_dedup import drop_copies
 from mirrorline.llm.jaccard import JaccardJoin
-from mirrorline.llm.language import UNDETERMINED, fit_languages, identify_languages
+from mirrorline.llm.language import fit_languages, identify_languages
 from mirrorline.llm.privacy import Sanitizer
 from mirrorline.llm.queries import describe_pieces, read_corpus_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.65
+# Single characters are a quarter of all n-grams, so a text in a language's own characters always has this much.
+MIN_FAMILIARITY = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or reach ``MIN_LANGUAGE_SCORE`` in no learned language.
+    """Drop texts that are null, have no letter, or are not clearly in one of the learned languages.
 
+    A text needs ``MIN_LANGUAGE_SCORE`` and ``MIN_FAMILIARITY``, which one in an unlearned script lacks.
     Languages are learned from the rows that name one. If none does, only the texts without a letter go.
     """
     model = fit_languages(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    is_known = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("familiarity") >= MIN_FAMILIARITY)
     return identify_languages(docs.select(*COLUMNS), model).filter(is_known).select(*COLUMNS)
 
 

@@ -24,6 +24,8 @@ from mirrorline.llm.texts import as_objects, chunks
 UNDETERMINED = "und"
 
 _WINDOW = 1 << 16
+# Bounds n-grams times languages in one step of scoring.
+_PRODUCT_ENTRIES = 1 << 21
 _LANGUAGES_PER_FLUSH = 32
 # An odd multiplier with well-spread bits: 2**32 divided by the golden ratio.
 _MIXER = np.uint32(0x9E3779B1)
@@ -40,7 +42,7 @@ class Ngrams:
         if self.max_order < 1 or not 1 <= self.bits <= 24:
             raise ValueError("N-grams need an order of at least 1, and from 1 to 24 bits.")
 
-    def count(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def count(self, texts: pa.Array, window: int = _WINDOW) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Sparse counts ``(text, bucket, occurrences)``, ordered by text, for one window of characters at a time."""
         # A text's number and a bucket share 32 bits. The highest number marks the padding between texts.
         padding, tail = (1 << (32 - self.bits)) - 1, self.max_order - 1
@@ -50,8 +52,8 @@ class Ngrams:
             characters = np.frombuffer(padded.encode("utf-32-le"), "<u4")
             runs = np.array([(number, len(text) + 1, padding, tail) for number, text in enumerate(lowered)])
             owner = np.repeat(runs[:, ::2].astype(np.uint32).ravel() << self.bits, runs[:, 1::2].ravel())
-            for start in range(0, len(owner), _WINDOW):
-                cells, occurrences = tally(self._cells(characters[start:], owner[start : start + _WINDOW]))
+            for start in range(0, len(owner), window):
+                cells, occurrences = tally(self._cells(characters[start:], owner[start : start + window]))
                 real = np.searchsorted(cells, np.uint32(padding << self.bits))
                 cells = cells[:real].astype(np.intp)
                 yield (cells >> self.bits) + chunk.start, cells & ((1 << self.bits) - 1), occurrences[:real]
@@ -100,6 +102,17 @@ def _count_ngrams(examples: DataFrame, ngrams: Ngrams) -> DataFrame:
     return partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
 
 
+def _collect_totals(counts: DataFrame, n_buckets: int) -> dict[str, np.ndarray]:
+    """Each language's counts as one array. Tasks pack them, so only four bytes per bucket are collected."""
+
+    def pack(cells: pa.Table) -> pa.Table:
+        totals = np.bincount(cells["bucket"].to_numpy(), cells["n"].to_numpy(), n_buckets + 1)
+        return pa.table({"lang": cells["lang"][:1], "totals": [totals.astype("<f4").tobytes()]})
+
+    packed = counts.groupBy("lang").applyInArrow(pack, "lang string, totals binary").toArrow()
+    return {lang.as_py(): np.frombuffer(totals.as_buffer(), "<f4") for lang, totals in zip(*packed.columns)}
+
+
 def fit_languages(
     docs: DataFrame,
     text_column: str = "text",
@@ -120,38 +133,55 @@ def fit_languages(
     if len(languages) > max_languages:
         raise ValueError(f"Column {language_column} holds more than {max_languages} languages.")
 
-    cells = counts.toArrow()
-    matrix = np.zeros((n_buckets + 1, len(languages)))
-    columns = pc.index_in(cells["lang"], pa.array(languages, pa.string())).to_numpy()
-    matrix[cells["bucket"].to_numpy(), columns] = cells["n"].to_numpy()
-    occurrences, n_texts = matrix[:-1], matrix[-1]
+    totals = _collect_totals(counts, n_buckets)
     # An n-gram that no language has shown says nothing. Smoothed, it would favour the smallest language.
-    seen = occurrences.any(axis=1)
-    smoothed = occurrences[seen] + smoothing
-    log_probabilities = np.zeros(occurrences.shape, np.float32)
-    log_probabilities[seen] = np.log(smoothed / smoothed.sum(axis=0))
+    seen = np.flatnonzero(sum(total[:-1] for total in totals.values()))
+    log_probabilities = np.zeros((n_buckets, len(languages)), np.float32)
+    for column, language in enumerate(languages):
+        smoothed = totals[language][seen].astype(float) + smoothing
+        log_probabilities[seen, column] = np.log(smoothed / smoothed.sum())
+    n_texts = np.array([totals[language][-1] for language in languages], float)
     return LanguageModel(ngrams, languages, np.log(n_texts / n_texts.sum()), log_probabilities)
 
 
+def _weigh_ngrams(texts: pa.Array, ngrams: Ngrams, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text and language: the log-likelihood, and the share of n-grams that are usual in the language."""
+    n_buckets, n_languages = log_probabilities.shape
+    window = int(np.clip(_PRODUCT_ENTRIES // (ngrams.max_order * n_languages), 1, _WINDOW))
+    (log_likelihoods, n_usual), n_all = np.zeros((2, len(texts), n_languages)), np.zeros((len(texts), 1))
+    even_spread = np.float32(-np.log(n_buckets))
+    for rows, buckets, occurrences in ngrams.count(texts, window):
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        lines, weights = log_probabilities.take(buckets, axis=0), occurrences[:, None]
+        log_likelihoods[rows[starts]] += np.add.reduceat(lines * weights, starts)
+        # A line of zeros stands for a bucket that no language has shown.
+        n_usual[rows[starts]] += np.add.reduceat(((even_spread < lines) & (lines < 0)) * weights, starts)
+        n_all[rows[starts]] += np.add.reduceat(weights, starts)
+    return log_likelihoods, n_usual / n_all
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add ``lang_pred``, the likeliest language of each whole text, and ``score``, its posterior probability.
+    """Add ``lang_pred``, the likeliest language of each whole text, its posterior ``score``, and ``familiarity``.
+
+    The posterior only compares the learned languages, and is often near 1 for a text in none of them.
+    ``familiarity`` tells such a text apart: it is the share of its n-grams that the predicted language
+    uses more often than an even spread over the buckets would.
 
-    A tie goes to the language that sorts first. A text that is null or has no letter gets ``und`` and 0,
+    A tie goes to the language that sorts first. A text that is null or has no letter gets ``und`` and zeros,
     as every text does if the model knows no language. Each row is scored on its own, so repeated rows
     stay. Other columns are kept unless they bear one of the new names.
     """
     ngrams, log_priors, names = model.ngrams, model.log_priors, np.array([*model.languages, UNDETERMINED], object)
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
 
-    def identify(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def identify(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if not len(log_priors):
-            return names.repeat(len(texts)), np.zeros(len(texts))
-        evidence = np.tile(log_priors, (len(texts), 1))
-        for rows, buckets, occurrences in ngrams.count(texts):
-            starts = np.flatnonzero(np.diff(rows, prepend=-1))
-            evidence[rows[starts]] += np.add.reduceat(matrix.value.take(buckets, axis=0) * occurrences[:, None], starts)
-        posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+            return names.repeat(len(texts)), np.zeros(len(texts)), np.zeros(len(texts))
+        log_likelihoods, familiarities = _weigh_ngrams(texts, ngrams, matrix.value)
+        evidence = log_priors + log_likelihoods
+        best, posterior = evidence.argmax(axis=1), 1 / np.exp(evidence - evidence.max(axis=1)[:, None]).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-        return names[np.where(has_letter, evidence.argmax(axis=1), -1)], posterior * has_letter
+        familiarity = familiarities[np.arange(len(texts)), best]
+        return names[np.where(has_letter, best, -1)], posterior * has_letter, familiarity * has_letter
 
-    return annotate(docs, text_column, lambda: identify, "lang_pred string, score double")
+    return annotate(docs, text_column, lambda: identify, "lang_pred string, score double, familiarity double")

@@ -23,6 +23,7 @@ def corpus():
         5: None,
         6: "1234 !",
         7: long_text,
+        8: prose(random, 3000, "абвгдежз"),
         None: prose(random, 20),
     }
     records = [(n, text, {1: "aa", 4: "zz"}.get(n), None, text and len(text)) for n, text in texts.items()]

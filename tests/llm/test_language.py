@@ -34,6 +34,8 @@ def test_scores_are_the_posteriors_of_unhashed_counts(spark):
         joint = {"xx": 2 * likelihood("xx", row.text), "yy": likelihood("yy", row.text)}
         assert row.lang_pred == max(joint, key=joint.get)
         assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-4)
+        is_usual = [gram in known for gram in bigrams(row.text).elements()]
+        assert row.familiarity == pytest.approx(sum(is_usual) / len(is_usual))
 
 
 def test_held_out_documents_are_recognised(spark, recorded_dir):
@@ -55,9 +57,27 @@ def test_odd_rows_ties_and_the_end_of_a_long_text(spark):
     assert identify_languages(docs.limit(0), model).collect() == []
 
 
+def test_a_text_in_an_unlearned_script_is_unfamiliar_however_high_its_score(spark):
+    random = Random(0)
+    examples = [("aa", prose(random, 20_000, "abcdefgh")), ("zz", prose(random, 20_000, "stuvwxyz"))]
+    docs = documents(spark, [prose(random, 300, "abcdefgh"), prose(random, 300, "абвгдежз"), "12 + 34"])
+    model = fit_languages(frame(spark, examples, LABELLED))
+    learned, foreign, letterless = identify_languages(docs, model).orderBy("doc_id").collect()
+    assert learned.familiarity > 0.9 and letterless.familiarity == 0
+    assert foreign.score > 0.9 and foreign.familiarity < 0.15
+
+
+def test_many_languages_are_told_apart_over_many_windows(spark):
+    random = Random(0)
+    scripts = {f"l{n:03}": "".join(chr(0x4E00 + 6 * n + letter) for letter in range(6)) for n in range(100)}
+    model = fit_languages(frame(spark, [(lang, prose(random, 200, own)) for lang, own in scripts.items()], LABELLED))
+    docs = frame(spark, [(lang, prose(random, 1500, own)) for lang, own in scripts.items()], LABELLED).coalesce(1)
+    assert bag(identify_languages(docs, model).select("lang", "lang_pred")) == bag(zip(scripts, scripts))
+
+
 def test_without_examples_every_language_is_undetermined(spark):
     model = fit_languages(frame(spark, [], LABELLED))
-    assert identify_languages(documents(spark, ["words"]), model).first()[2:] == ("und", 0)
+    assert identify_languages(documents(spark, ["words"]), model).first()[2:] == ("und", 0, 0)
 
 
 def test_too_many_languages_are_refused(spark):
