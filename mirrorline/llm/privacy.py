@@ -52,13 +52,13 @@ def _replace_spans(text: str, edits: list[tuple[int, int, str]]) -> str:
 class Sanitizer:
     """Protects every direct identifier, and every one of the lower-case terms in ``names``.
 
-    A greater ``alpha`` is stricter; at 1 only terms that never occur without the entity go. A term must
-    stand beside the entity in ``min_support`` different texts to count as evidence. ``broader`` maps
-    terms to more general ones. Any other term is generalised to its first ``stem_length`` characters.
+    A greater ``alpha`` is stricter; at 1 only terms that never occur without the entity go. Every term
+    beside an entity is tested, so an entity in a single text takes that text's rare words with it: counts
+    cannot tell a name from a word that is rare by chance. ``broader`` maps terms to more general ones.
+    Any other term is generalised to its first ``stem_length`` characters.
     """
 
     alpha: float = 1.25
-    min_support: int = 2
     names: frozenset[str] = frozenset()
     broader: Mapping[str, str] = field(default_factory=dict)
     stem_length: int = 3
@@ -69,8 +69,8 @@ class Sanitizer:
         Identifiers come first, by kind and then start, followed by ``name`` and revealing ``term`` spans.
         A term is changed only in texts that mention an entity it reveals, so a text without any is
         returned as it is, and null stays null. Texts of any length are searched whole. Repeated rows
-        stay, and weigh in the probabilities but not in the support. Other columns are kept unless they
-        bear one of the new names, and no rows give no rows.
+        stay, and each weighs in the probabilities. Other columns are kept unless they bear one of the
+        new names, and no rows give no rows.
         """
         marked = self._with_mentions(docs.select(F.struct("*").alias("row"), whole_text(text_column).alias("text")))
         exposed = store(marked.filter("size(mentions) > 0").withColumn("text_key", F.xxhash64("text")))
@@ -150,18 +150,16 @@ class Sanitizer:
         mentioned = store(mentioned.groupBy("text_key", "entity").agg(F.count("*").alias("copies")))
         # Entities that stand in the very same texts, as in a long address list, are one cohort and counted once.
         entities = mentioned.groupBy("entity").agg(
-            F.count("*").alias("support"), F.sum("copies").alias("n_entity"), F.bit_xor("text_key").alias("cohort")
+            F.sum("copies").alias("n_entity"), F.bit_xor("text_key").alias("cohort")
         )
-        entities = store(entities.filter(F.col("support") >= self.min_support))
+        entities = store(entities)
         cohorts = mentioned.join(entities, "entity").groupBy("text_key", "copies")
         cohorts = store(cohorts.agg(F.collect_set(F.struct("cohort", "n_entity")).alias("cohorts")))
         contexts = exposed.select("text_key", "text").dropDuplicates(["text_key"]).join(cohorts, "text_key")
         meetings = store(self._terms_of(contexts)).select("text_key", "copies", "terms", F.inline("cohorts"))
         meetings = meetings.withColumn("term", F.explode("terms")).drop("terms")
 
-        together = meetings.groupBy("cohort", "n_entity", "term")
-        together = together.agg(F.count("*").alias("support"), F.sum("copies").alias("n_both"))
-        together = store(together.filter(F.col("support") >= self.min_support))
+        together = store(meetings.groupBy("cohort", "n_entity", "term").agg(F.sum("copies").alias("n_both")))
         suspects = lookup(together.select(F.xxhash64("term").alias("term_key")).distinct())
         counts = self._document_counts(texts).join(suspects, F.xxhash64("term") == F.col("term_key"), "left_semi")
         counts = store(counts.groupBy("term").agg(F.sum("n").alias("n_term")))

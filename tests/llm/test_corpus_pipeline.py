@@ -38,7 +38,8 @@ def test_each_stage_takes_effect(spark):
         kept.append(sorted(row.doc_id or 0 for row in docs.collect()))
     assert kept == [[0, 1, 1, 2, 3, 4, 7], [0, 1, 3, 4, 7], [0, 1, 4, 7], [0, 1, 4, 7]]
     (changed,) = bag(docs) - bag(corpus())
-    assert changed[0] == 4 and changed[1].endswith(" to [EMAIL]") and changed[4] == len(changed[1])
+    # No other text has any of the 81 words or their stems, so each gives the address away.
+    assert changed[0] == 4 and changed[1] == "[REMOVED] " * 81 + "[EMAIL]" and changed[4] == len(changed[1])
 
 
 def test_a_run_packs_the_documents_that_stay(spark, tmp_path):

@@ -55,7 +55,7 @@ def test_disclosures_are_those_of_counting_every_pair(spark):
     for entity, term in itertools.product([*entities, "10.9.9.1", "10.9.9.2"], set().union(*terms)):
         with_entity = [n for n, text in enumerate(texts) if entity in text.split()]
         both = [texts[n] for n in with_entity if term in terms[n]]
-        if len(set(both)) >= 2:
+        if both:
             bits = math.log2(len(texts) / len(with_entity))
             disclosed = bits + math.log2(len(both) / sum(term in own for own in terms))
             expected += [(entity, term, disclosed, bits)] * (disclosed >= bits / 2)
@@ -73,6 +73,17 @@ def test_revealing_terms_are_generalised_or_removed_beside_their_entity(spark):
     assert all((row.sanitized, row.spans) == (row.text, []) for row in rows[3:])
 
 
+@pytest.mark.parametrize("n_copies", [1, 5])
+def test_an_address_in_a_single_text_loses_its_name_word(spark, n_copies):
+    exposed = ["Ask Quillon of Zyxtown at quillon.02@mail.example"] * n_copies
+    others = ["Zyxtown is far.", *(f"Ask {n} of the quiet ones at home." for n in range(100))]
+    rows = Sanitizer().sanitize(documents(spark, [*exposed, *others])).orderBy("doc_id").collect()
+    for row in rows[:n_copies]:
+        assert row.sanitized == "Ask qui* of [REMOVED] at [EMAIL]"
+        assert row.spans == [("email", 26, 49), ("term", 4, 11), ("term", 15, 22)]
+    assert [(row.sanitized, row.spans) for row in rows[n_copies:]] == [(text, []) for text in others]
+
+
 def test_recorded_documents_keep_their_base_spans(spark, recorded_dir):
     texts = {doc_id: text for doc_id, text, *_ in read_records(recorded_dir, "documents")}
     rows = queries.personal_data(spark, recorded_dir).collect()
@@ -87,7 +98,11 @@ def test_recorded_documents_keep_their_base_spans(spark, recorded_dir):
 
 @pytest.mark.parametrize("n_rows", [0, 20])
 def test_odd_rows_and_overlapping_identifiers(spark, n_rows):
-    changed = {"🧪 +1 10.0.0.1 555 end": "🧪 [PHONE] end", "y " * 50_000 + "a@b.c": "y " * 50_000 + "[EMAIL]"}
+    # Neither "end" nor "y" occurs without its identifier, so each gives that away.
+    changed = {
+        "🧪 +1 10.0.0.1 555 end": "🧪 [PHONE] [REMOVED]",
+        "y " * 50_000 + "a@b.c": "[REMOVED] " * 50_000 + "[EMAIL]",
+    }
     records = [*enumerate(ODD_TEXTS), *((None, text) for text in [*changed, *changed])][:n_rows]
     docs = with_columns(documents(spark, records), "spans", "row", "mentions", "a.b")
     result = Sanitizer().sanitize(docs).drop("spans")
