@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from mirrorline.execution import materialize, run_tasks
 from mirrorline.plans.manifests import read_bundles
 from mirrorline.sources.bundles import Bundles, write_bundles
 from mirrorline.sources.zip_blocks import combine_crc
@@ -58,6 +59,21 @@ def test_a_member_of_many_blocks_comes_back_in_order(spark, tmp_path, log):
     assert bag(read_back.select("bundle", "manifest", "url_no", "url")) == bag(lines)
 
 
+def test_the_task_that_joins_a_bundle_gets_only_the_names_of_its_parts(spark, tmp_path, monkeypatch):
+    handed = []
+
+    def watched(rows, task):
+        handed.append(materialize(rows))
+        run_tasks(handed[-1], task)
+
+    monkeypatch.setattr("mirrorline.sources.bundles.run_tasks", watched)
+    lines = frame(spark, [("d.zip", "a.txt", n << 18, f"u{n}") for n in reversed(range(12))], LINES)
+    write_bundles(lines, lines.limit(1), str(tmp_path))
+    assert zip_members(tmp_path / "d.zip") == [("a.txt", "".join(f"u{n}\n" for n in range(12)))]
+    (parts,) = handed
+    assert "binary" not in dict(parts.dtypes).values() and parts.filter("n_bytes > 0").count() == 3
+
+
 @pytest.mark.parametrize("share_bytes", [1 << 20, 100])
 def test_a_folder_of_bundles_is_unpacked_in_order_and_damage_is_reported(spark, tmp_path, odd_dir, log, share_bytes):
     bundles = Bundles.from_files(spark, put_files(tmp_path / "in", dict(odd_tables.bundles())), share_bytes)
