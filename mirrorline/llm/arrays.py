document_languages: make fewer passes over the n-grams

Symptom: Language identification took 246 CPU seconds per GB, 199 of them in Python.
Evidence: On 0.51 GB, training took 50 task seconds and scoring 81. Both go to array passes over every n-gram: training sorted them by text only to add them up, and scoring built two weighted copies of the model's lines before summing them.
Fix: Training adds n-grams straight to their buckets, and scoring multiplies each text's counts with the model's lines. Hashing works in place on cache-sized chunks, and tally picks distinct values by position. The model and the scores stay the same.
Effect: at 0.6 GB of input CPU 287 -> 275 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1713 -> 1157 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 225 -> 224 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -22,9 +22,21 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def run_offsets(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, followed by where the last one ends."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in ascending order, and how often each occurs."""
-    return np.unique(values, return_counts=True)
+    """The distinct integers in ascending order, and how often each occurs.
+
+    They are picked by position, which is faster than the mask that ``np.unique`` applies.
+    """
+    ordered = np.sort(values, axis=None)
+    offsets = run_offsets(ordered)
+    return ordered.take(offsets[:-1]), np.diff(offsets)
 
 
 def unpack_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorline.llm.arrays import tally
+from mirrorline.llm.arrays import run_offsets, tally
 from mirrorline.llm.frames import annotate, store, whole_text
 from mirrorline.llm.texts import as_objects, chunks
 
 UNDETERMINED = "und"
 
-_WINDOW = 1 << 16
+# Steps are small, so that their arrays stay in the processor's cache from one pass to the next.
+_CHUNK_BYTES = 1 << 18
+_WINDOW = 1 << 15
 # Bounds n-grams times languages in one step of scoring.
 _PRODUCT_ENTRIES = 1 << 21
 _LANGUAGES_PER_FLUSH = 32
@@ -42,28 +45,45 @@ class Ngrams:
         if self.max_order < 1 or not 1 <= self.bits <= 24:
             raise ValueError("N-grams need an order of at least 1, and from 1 to 24 bits.")
 
+    @property
+    def _padding(self) -> int:
+        """A text's number and a bucket share 32 bits. This highest number marks the padding between texts."""
+        return (1 << (32 - self.bits)) - 1
+
     def count(self, texts: pa.Array, window: int = _WINDOW) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Sparse counts ``(text, bucket, occurrences)``, ordered by text, for one window of characters at a time."""
-        # A text's number and a bucket share 32 bits. The highest number marks the padding between texts.
-        padding, tail = (1 << (32 - self.bits)) - 1, self.max_order - 1
-        for chunk in chunks(texts, max_rows=padding):
+        for chunk, repeated in self._windows(texts, window):
+            cells, occurrences = tally(repeated)
+            real = np.searchsorted(cells, np.uint32(self._padding << self.bits))
+            cells = cells[:real]
+            yield (cells >> self.bits) + chunk.start, cells & ((1 << self.bits) - 1), occurrences[:real]
+
+    def add_to(self, totals: np.ndarray, texts: pa.Array) -> None:
+        """Add every n-gram to the ``totals`` of its bucket. Texts are not told apart, so nothing is sorted."""
+        for _, cells in self._windows(texts, _WINDOW):
+            buckets = cells[cells < self._padding << self.bits] & ((1 << self.bits) - 1)
+            np.add.at(totals, buckets, 1)
+
+    def _windows(self, texts: pa.Array, window: int) -> Iterator[tuple[slice, np.ndarray]]:
+        padding, tail = self._padding, self.max_order - 1
+        for chunk in chunks(texts, _CHUNK_BYTES, max_rows=padding):
             lowered = as_objects(pc.utf8_lower(texts[chunk]))
             padded = "".join(f" {text}{' ' * tail}" for text in lowered) + " " * tail
             characters = np.frombuffer(padded.encode("utf-32-le"), "<u4")
             runs = np.array([(number, len(text) + 1, padding, tail) for number, text in enumerate(lowered)])
             owner = np.repeat(runs[:, ::2].astype(np.uint32).ravel() << self.bits, runs[:, 1::2].ravel())
             for start in range(0, len(owner), window):
-                cells, occurrences = tally(self._cells(characters[start:], owner[start : start + window]))
-                real = np.searchsorted(cells, np.uint32(padding << self.bits))
-                cells = cells[:real].astype(np.intp)
-                yield (cells >> self.bits) + chunk.start, cells & ((1 << self.bits) - 1), occurrences[:real]
+                yield chunk, self._cells(characters[start:], owner[start : start + window])
 
     def _cells(self, characters: np.ndarray, owner: np.ndarray) -> np.ndarray:
-        hashes, cells = np.zeros(len(owner), np.uint32), []
+        hashes, cells = np.zeros(len(owner), np.uint32), np.empty((self.max_order, len(owner)), np.uint32)
         for order in range(self.max_order):
-            hashes = (hashes + characters[order : order + len(owner)]) * _MIXER
-            cells.append(hashes >> (32 - self.bits) | owner)
-        return np.concatenate(cells)
+            hashes += characters[order : order + len(owner)]
+            hashes *= _MIXER
+            cells[order] = hashes
+        cells >>= 32 - self.bits
+        cells |= owner
+        return cells.ravel()
 
 
 @dataclass(frozen=True)
@@ -92,8 +112,7 @@ def _count_ngrams(examples: DataFrame, ngrams: Ngrams) -> DataFrame:
             for language in batch["lang"].unique().to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
                 totals[language][n_buckets] += len(texts)
-                for _, buckets, occurrences in ngrams.count(texts):
-                    np.add.at(totals[language], buckets, occurrences)
+                ngrams.add_to(totals[language], texts)
                 if len(totals) >= _LANGUAGES_PER_FLUSH:
                     yield from flush(totals)
         yield from flush(totals)
@@ -151,12 +170,15 @@ def _weigh_ngrams(texts: pa.Array, ngrams: Ngrams, log_probabilities: np.ndarray
     (log_likelihoods, n_usual), n_all = np.zeros((2, len(texts), n_languages)), np.zeros((len(texts), 1))
     even_spread = np.float32(-np.log(n_buckets))
     for rows, buckets, occurrences in ngrams.count(texts, window):
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        lines, weights = log_probabilities.take(buckets, axis=0), occurrences[:, None]
-        log_likelihoods[rows[starts]] += np.add.reduceat(lines * weights, starts)
+        lines, weights = log_probabilities.take(buckets, axis=0), occurrences.astype(float)
         # A line of zeros stands for a bucket that no language has shown.
-        n_usual[rows[starts]] += np.add.reduceat(((even_spread < lines) & (lines < 0)) * weights, starts)
-        n_all[rows[starts]] += np.add.reduceat(weights, starts)
+        is_usual = (even_spread < lines) & (lines < 0)
+        offsets = run_offsets(rows)
+        present = rows[offsets[:-1]]
+        for row, (start, end) in zip(present.tolist(), pairwise(offsets.tolist())):
+            log_likelihoods[row] += weights[start:end] @ lines[start:end]
+            n_usual[row] += weights[start:end] @ is_usual[start:end]
+        n_all[present, 0] += np.add.reduceat(weights, offsets[:-1])
     return log_likelihoods, n_usual / n_all
 
 

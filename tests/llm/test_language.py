@@ -1,14 +1,18 @@
 """Naive Bayes against counting by hand, and on held-out documents."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from mirrorline.llm import queries
-from mirrorline.llm.language import Ngrams, fit_languages, identify_languages
+from mirrorline.llm.arrays import tally
+from mirrorline.llm.language import Ngrams, _weigh_ngrams, fit_languages, identify_languages
 from tests.llm.corpus import documents, prose, with_columns
 from tests.support import bag, frame, read_records
 
@@ -38,6 +42,53 @@ def test_scores_are_the_posteriors_of_unhashed_counts(spark):
         assert row.familiarity == pytest.approx(sum(is_usual) / len(is_usual))
 
 
+@pytest.mark.parametrize("max_order, n_languages", [(1, 1), (4, 3), (6, 200)])
+def test_every_ngram_of_empty_repeated_and_long_texts_is_counted_and_weighed_once(max_order, n_languages):
+    def buckets_of(text):
+        padded = f" {text.lower()}{' ' * max_order}"
+        for start in range(len(text) + 1):
+            hashed = 0
+            for character in padded[start : start + max_order]:
+                hashed = (hashed + ord(character)) * 0x9E3779B1 % 2**32
+                yield hashed >> 24
+
+    texts = ["", "a", "a", " \0\n", "Жук 🧪" * 900, "", prose(Random(0), 4_000, "abcdefgh"), "z" * 20_000, ""]
+    matrix = np.random.default_rng(0).uniform(-10, -1, (256, n_languages)).astype(np.float32)
+    matrix[::7] = 0
+    weighed = _weigh_ngrams(pa.array(texts), Ngrams(max_order, bits=8), matrix)
+    for text, log_likelihoods, familiarities in zip(texts, *weighed, strict=True):
+        counts = np.bincount(list(buckets_of(text)), minlength=256)
+        assert np.array_equal(log_likelihoods, counts @ matrix)
+        assert np.array_equal(familiarities, counts @ ((-math.log(256) < matrix) & (matrix < 0)) / counts.sum())
+
+    totals = np.zeros(256, np.int64)
+    Ngrams(max_order, bits=8).add_to(totals, pa.array(texts))
+    assert np.array_equal(totals, np.bincount([bucket for text in texts for bucket in buckets_of(text)], minlength=256))
+
+
+@pytest.mark.parametrize("values", [[], [7], [3, 3], [5, -1, 5, 2**62, -1, 5], [[2, 1], [1, 0]]])
+def test_tally_agrees_with_numpy(values):
+    values = np.array(values, np.int64)
+    for found, expected in zip(tally(values), np.unique(values, return_counts=True), strict=True):
+        assert found.dtype == expected.dtype and np.array_equal(found, expected)
+
+
+def test_a_window_may_hold_nothing_but_the_padding_after_a_text():
+    for length in range(2**16 - 5, 2**16 + 1):
+        log_likelihoods, _ = _weigh_ngrams(pa.array(["a" * length]), Ngrams(bits=8), np.full((256, 1), -1, np.float32))
+        assert log_likelihoods.item() == -4 * (length + 1)
+
+
+def test_weighing_a_batch_takes_little_memory():
+    texts, matrix = pa.array(["some words " * 300] * 1_200), np.full((1 << 18, 4), -9, np.float32)
+    tracemalloc.start()
+    try:
+        _weigh_ngrams(texts, Ngrams(), matrix)
+        assert tracemalloc.get_traced_memory()[1] < 3 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_held_out_documents_are_recognised(spark, recorded_dir):
     languages = {doc_id: lang for doc_id, _, lang, *_ in read_records(recorded_dir, "documents")}
     rows = queries.document_languages(spark, recorded_dir).collect()
