@@ -85,6 +85,15 @@ def test_urls_read_from_files_are_not_broadcast_unmeasured(spark, tmp_path, plan
     assert "Broadcast" not in plan_of(spark.range(10**10).selectExpr("string(id) AS url").join(urls, "url"))
 
 
+@pytest.mark.parametrize("range_bytes, is_counted", [(8, False), (7, True)])
+def test_lines_are_counted_ahead_only_in_manifests_of_several_ranges(spark, tmp_path, plan_of, range_bytes, is_counted):
+    files = {"a.txt": b"a\n\nbb\n\nc", "b.txt": b"d\nd\n", "blank.txt": b" \n", "empty.txt": b""}
+    urls = ManifestFolder(spark, put_files(tmp_path, files)).urls(range_bytes=range_bytes).drop("directory")
+    expected = [("a.txt", 1, "a"), ("a.txt", 2, "bb"), ("a.txt", 3, "c"), ("b.txt", 1, "d"), ("b.txt", 2, "d")]
+    assert sorted(urls.collect()) == expected
+    assert ("Window" in plan_of(urls).partition("== Initial Plan ==")[0]) == is_counted
+
+
 def test_one_huge_group_is_numbered_by_many_tasks(spark):
     lines = spark.range(2_000_000).selectExpr("string(id DIV 2000000) AS manifest", "id AS line_no")
     with settings(spark, {"adaptive.coalescePartitions.enabled": False}):
